@@ -5,12 +5,13 @@ are written out the way people write them, and a classifier learns each word's r
 """
 
 from dataclasses import dataclass
+from itertools import cycle
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platbook.functions.address import DIRECTIONS, STREET_TYPES, abbreviated, is_street_address, tidy_line
@@ -20,6 +21,8 @@ from platbook.operators.linkage import best_per_key
 from platbook.operators.ranking import first_per_group
 from platbook.operators.similarity import typo_pairs
 from platbook.operators.skew import lookup
+from platbook.schemas import TEXT, define
+from platbook.sources.frames import local_frame
 from platbook.sources.scratch import materialize
 from platbook.transforms.linking import SAME_ADDRESS, parcel_line
 from platbook.transforms.sales import current_sales
@@ -83,6 +86,14 @@ def _with_context(lines: DataFrame) -> DataFrame:
     return exploded.withColumn("context", context).drop("words", *tokens)
 
 
+def _primer(spark: SparkSession) -> DataFrame:
+    """An example of each postal word, so that the classifier knows those that a small feed happens to lack."""
+    rows = []
+    for direction, kind, unit in zip(COMPASS.values(), cycle(STREET_TYPES.values()), cycle(UNIT_WORDS)):
+        rows += [("9", direction, "ELM", kind, "", unit, "9"), ("9 9/9", "", "MAPLE", kind, direction, "", "")]
+    return local_frame(spark, rows, define(**dict.fromkeys(PARTS, TEXT)))
+
+
 def _written_out(addresses: DataFrame) -> DataFrame:
     """Each address in the feed's own style and in three looser ones, as `words` with their `roles`."""
     style = F.col("style")
@@ -116,10 +127,9 @@ class AddressParser:
         forms |= {part: F.regexp_replace(forms[part], "[0-9]+", "9") for part in ("house_number", "unit")}
         patterns = given.groupBy(*(form.alias(part) for part, form in forms.items()))
         patterns = materialize(patterns.agg(F.sum("count").alias("uses")).where(F.col("street_name") != ""))
-        if patterns.isEmpty():
-            raise ValueError("The snapshots hold no street address to learn from.")
 
-        labelled = _with_context(_written_out(patterns)).select("context", F.get("roles", "position").alias("label"))
+        examples = patterns.drop("uses").unionByName(_primer(snapshots.sparkSession))
+        labelled = _with_context(_written_out(examples)).select("context", F.get("roles", "position").alias("label"))
         steps = [
             CountVectorizer(inputCol="context", outputCol="features", vocabSize=VOCABULARY),
             LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40, tol=1e-4),

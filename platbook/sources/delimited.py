@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from platbook.schemas import PERIOD, TEXT, WHOLE, define
 from platbook.sources.filesystem import literal_path
-from platbook.sources.frames import local_frame, union_all
+from platbook.sources.frames import local_frame, quoted, union_all
 from platbook.sources.manifest import Delivery, parse_header, with_delivery
 
 # A quote inside a quoted field is doubled. Spark's default would treat backslashes as escapes.
@@ -37,8 +37,8 @@ def _positions(delivery: Delivery, fields: Sequence[str]) -> list[int]:
 
 def _name_cells(records: DataFrame, deliveries: Sequence[Delivery], fields: Sequence[str]) -> DataFrame:
     stamped = with_delivery(records, deliveries, positions=[_positions(each, fields) for each in deliveries])
-    named = [F.get("cells", F.get("positions", index)).alias(name) for index, name in enumerate(fields)]
-    return stamped.select("record_id", "file_path", *named, *PERIOD)
+    named = [f"cells[positions[{index}]] AS {quoted(name)}" for index, name in enumerate(fields)]
+    return stamped.selectExpr("record_id", "file_path", *named, *PERIOD)
 
 
 def split_records(records: DataFrame, deliveries: Sequence[Delivery], fields: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from platbook.schemas import PERIOD, TEXT, WHOLE, define
 from platbook.sources.filesystem import SharedPath, literal_path
-from platbook.sources.frames import local_frame
+from platbook.sources.frames import local_frame, quoted
 from platbook.sources.manifest import Delivery, with_delivery
 
 LINES = define(line_id=WHOLE, file_path=TEXT, line_text=TEXT)
@@ -60,9 +60,8 @@ def cut_fields(lines: DataFrame, deliveries: Sequence[Delivery], fields: Sequenc
         starts=[[start for start, _ in layout] for layout in spans],
         widths=[[width for _, width in layout] for layout in spans],
     )
-
-    def cut(index: int) -> Column:
-        padded = F.substring("line_text", F.get("starts", index), F.get("widths", index))
-        return F.nullif(F.btrim(padded, F.lit(PADDING)), F.lit(""))
-
-    return stamped.select(*lines.columns, *(cut(i).alias(name) for i, name in enumerate(fields)), *PERIOD)
+    cuts = [
+        f"nullif(btrim(substring(line_text, starts[{index}], widths[{index}]), '{PADDING}'), '') AS {quoted(name)}"
+        for index, name in enumerate(fields)
+    ]
+    return stamped.selectExpr(*map(quoted, lines.columns), *cuts, *PERIOD)

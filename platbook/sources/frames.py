@@ -10,6 +10,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def quoted(name: str) -> str:
+    """A column name for use in SQL text. Wide projections are written as text, which plans faster."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows as a relation whose size the optimizer knows and that needs no Python worker."""
     records = [dict(zip(schema.names, row)) for row in rows]
@@ -25,12 +30,12 @@ def write_counted(
     rows: DataFrame,
     path: str,
     conditions: dict[str, Column],
-    columns: Sequence[Column | str] = ("*",),
+    columns: Sequence[str] = ("*",),
     partition_by: Sequence[str] = (),
 ) -> dict[str, int]:
-    """Write `columns` to a new Parquet folder, counting `rows` and each condition on the way."""
+    """Write the SQL expressions `columns` to a new Parquet folder, counting rows and each condition on the way."""
     observation = Observation()
     counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
     observed = rows.observe(observation, F.count("*").alias("rows"), *counts)
-    observed.select(*columns).write.partitionBy(*partition_by).parquet(path)
+    observed.selectExpr(*columns).write.partitionBy(*partition_by).parquet(path)
     return observation.get

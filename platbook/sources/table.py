@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from platbook.functions.logic import all_of, any_of
 from platbook.sources.filesystem import SharedPath, literal_path
-from platbook.sources.frames import local_frame, union_all, write_counted
+from platbook.sources.frames import local_frame, quoted, union_all, write_counted
 
 
 @dataclass(frozen=True)
@@ -115,7 +115,7 @@ class Table:
 
     def _write(self, rows: DataFrame, conditions: dict[str, Column]) -> tuple[list[_Folder], dict[str, int]]:
         name = f"write={uuid4()}"
-        columns = [F.col(column.name).cast(column.dataType) for column in self.schema]
+        columns = [f"CAST({quoted(each.name)} AS {each.dataType.simpleString()})" for each in self.schema]
         counts = write_counted(rows, f"{self.path}/data/{name}", conditions, columns, self.partition_by)
         return [_Folder(name, counts["rows"])] if counts["rows"] else [], counts
 
@@ -153,7 +153,7 @@ class Table:
         scans = []
         for (is_seed, replaced), paths in alike.items():
             rows = self._scan_seed(*paths) if is_seed else self._scan_writes(paths)
-            scans.append(rows.where(~self._in_partitions(replaced)).select(*self.schema.names))
+            scans.append(rows.where(~self._in_partitions(replaced)).selectExpr(*map(quoted, self.schema.names)))
         return union_all(scans) if scans else local_frame(self.spark, [], self.schema)
 
     def _scan_writes(self, names: list[str]) -> DataFrame:

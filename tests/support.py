@@ -89,3 +89,25 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: str | Path
         types = [spark_names.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
         assert_same_rows(result, expected.fetchall())
+
+
+def write_delivery_files(data_dir: str, root: Path) -> str:
+    """Lay out a data folder's deliveries as real files, with their manifests and specs."""
+    root.mkdir()
+    with duck(data_dir) as connection:
+        for name, spec in connection.sql("FROM field_references").fetchall():
+            (root / name).write_text(spec, encoding="utf-8")
+        for feed in ("address", "sale"):
+            listed = f"SELECT start_date, end_date, field_reference, file_path AS path FROM deliveries WHERE feed = '{feed}'"
+            connection.sql(listed).write_csv(str(root / f"{feed}.csv"))
+        contents = connection.sql("FROM snapshot_lines UNION ALL FROM sale_csv_records ORDER BY 1").fetchall()
+        for file_path, header in connection.sql("SELECT file_path, header_line FROM deliveries").fetchall():
+            lines = ([header] if header else []) + [text for _, path, text in contents if path == file_path]
+            (root / file_path).parent.mkdir(parents=True, exist_ok=True)
+            (root / file_path).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(root)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as adaptive execution left it if the DataFrame has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
