@@ -1,10 +1,9 @@
 """Keeping the tables that summarize the snapshots up to date."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platbook.functions.logic import any_of
 from platbook.jobs.ingest import merge_snapshots
 from platbook.jobs.report import Report, report
 from platbook.operators.history import update_runs
@@ -26,8 +25,9 @@ def rebuild_states(warehouse: Warehouse) -> Report:
 def upsert_addresses(warehouse: Warehouse, delivered: DataFrame) -> Report:
     """Fold delivered snapshot rows into the address table, without reading the stored snapshots."""
     table = warehouse.addresses
-    changes = {kind: F.col("change_type") == kind for kind in ("inserted", "updated")}
-    counts = table.replace(addresses.upsert_addresses(table.read(), delivered), **changes)
+    stored = table.read()
+    rows = addresses.with_change_type(addresses.upsert_addresses(stored, delivered), stored)
+    counts = table.replace(rows, **{kind: F.col("change_type") == kind for kind in ("inserted", "updated")})
     return report("Addresses inserted", counts["inserted"], updated=counts["updated"])
 
 
@@ -35,13 +35,14 @@ def merge_states(warehouse: Warehouse, inbox: Inbox) -> Report:
     """Merge the address deliveries into the snapshots, and then into the stored state history.
 
     An ordinary new quarter only extends stored runs, and no old snapshot is read. A late or reissued one
-    reopens the addresses whose history reaches it. If the job stops between its two commits, run it again.
+    reopens just the runs that cover it. If the job stops between its two commits, run it again.
     """
     quarters = [change.partition[0] for change in merge_snapshots(warehouse, inbox).details["periods"]]
     snapshots, runs = warehouse.address_snapshots.read(), warehouse.address_states.read()
-    arrived = snapshots.where(F.col("start_date").isin(quarters))
-    reopened = runs.where(F.col("end_date") >= min(quarters, default=date.max))
-    merged = update_runs(runs, arrived, reopened, snapshots, addresses.STATE_TRACKING)
+    is_delivered = F.col("start_date").isin(quarters)
+    arrived, earlier = snapshots.where(is_delivered), snapshots.where(~is_delivered)
+    covers_a_delivery = any_of(F.lit(day).between(F.col("start_date"), F.col("end_date")) for day in quarters)
+    merged = update_runs(runs, arrived, covers_a_delivery, earlier, addresses.STATE_TRACKING)
     return report("State runs after the merge", warehouse.address_states.replace(merged)["rows"])
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from platbook.jobs.report import Report, log, report
 from platbook.operators.validation import SchemaError
@@ -50,7 +51,10 @@ def reload_sales(warehouse: Warehouse, inbox: Inbox) -> Report:
 def _read_sales(warehouse: Warehouse, inbox: Inbox, chosen: Sequence[Delivery]) -> tuple[DataFrame, int]:
     """The typed rows of the chosen deliveries. The values that had to become null are stored and counted."""
     checked = deliveries.checked_sales(inbox.sale_text(chosen))
-    return checked.lenient(), warehouse.sale_violations.replace(deliveries.unfit_sale_values(checked))["rows"]
+    table = warehouse.sale_violations
+    is_chosen = F.col("file_path").isin([delivery.file_path for delivery in chosen])
+    findings = table.read().where(~is_chosen).unionByName(deliveries.unfit_sale_values(checked))
+    return checked.lenient(), table.replace(findings, found=is_chosen)["found"]
 
 
 def _refuse(refused: Sequence[Delivery]) -> list[str]:

@@ -34,7 +34,7 @@ def chord_for(metres: float) -> float:
 
 
 def metres_for(chord: Column) -> Column:
-    return 2 * EARTH_RADIUS_M * F.asin(chord / (2 * EARTH_RADIUS_M))
+    return 2 * EARTH_RADIUS_M * F.asin(F.least(chord / (2 * EARTH_RADIUS_M), F.lit(1.0)))
 
 
 def _length(offsets: Sequence[Column]) -> Column:

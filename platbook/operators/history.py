@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platbook.operators.ranking import first_per_group
 from platbook.operators.skew import HotKeys, lookup_null_safe
-from platbook.sources.frames import union_all
+from platbook.sources.frames import quoted, union_all
 from platbook.sources.scratch import materialize_counted
 
 START, END = "start_date", "end_date"
@@ -28,16 +28,38 @@ class Tracking:
         return [*self.keys, START, END, *self.state, *self.carried]
 
 
-def _least(names: Sequence[str]) -> list[Column]:
-    return [F.min(name).alias(name) for name in names]
+def _span() -> list[Column]:
+    return [F.min(START).alias(START), F.max(END).alias(END)]
 
 
-def collapse_entities(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], *more: Column) -> DataFrame:
-    """One row per key: its first and last day, each field's own least value, and any `more` aggregates.
+def collapse_entities(
+    rows: DataFrame, keys: Sequence[str], fields: Sequence[str], latest: Sequence[str] = ()
+) -> DataFrame:
+    """One row per key: its first and last day, and each field's own least value.
 
-    The result has the shape of the input, so it can be collapsed again together with newer rows.
+    Each `latest` column takes its greatest value among the rows that end last. The result has the shape of the
+    input, so it can be collapsed again together with newer rows.
     """
-    return rows.groupBy(*keys).agg(F.min(START).alias(START), F.max(END).alias(END), *_least(fields), *more)
+    # The least of some texts takes a sort. A hash aggregation first leaves it only the distinct spellings.
+    spellings = rows.groupBy(*keys, *fields, *latest).agg(*_span())
+    return spellings.groupBy(*keys).agg(
+        *_span(),
+        *(F.min(name).alias(name) for name in fields),
+        *(F.max(F.struct(END, name))[name].alias(name) for name in latest),
+    )
+
+
+def _packed(rows: DataFrame, tracking: Tracking, *more: str) -> DataFrame:
+    """Hold the state and the carried columns as two structs, which Spark copies and compares as plain bytes."""
+    # A struct cannot be empty, so the keys fill in if nothing is carried.
+    groups = {"_state": tracking.state, "_carried": tracking.carried or tracking.keys}
+    structs = [f"struct({', '.join(map(quoted, columns))}) AS {name}" for name, columns in groups.items()]
+    return rows.selectExpr(*map(quoted, [*tracking.keys, START, END, *more]), *structs)
+
+
+def _least_carried(tracking: Tracking) -> Column:
+    fields = map(quoted, tracking.carried or tracking.keys)
+    return F.expr(f"struct({', '.join(f'min(_carried.{name}) AS {name}' for name in fields)})").alias("_carried")
 
 
 def collapse_runs(rows: DataFrame, tracking: Tracking, hot: HotKeys | None = None) -> DataFrame:
@@ -46,20 +68,24 @@ def collapse_runs(rows: DataFrame, tracking: Tracking, hot: HotKeys | None = Non
     Null is a value. Missing periods don't end a run, and conflicting rows of one period give runs that
     overlap. Each carried column takes its own least value in the run. Ordinary keys are shuffled once.
     """
-    ordinary, heavy = (hot or HotKeys.of(rows, tracking.keys)).split(rows.select(*tracking.columns))
+    ordinary, heavy = (hot or HotKeys.of(rows, tracking.keys)).split(_packed(rows, tracking))
     if heavy is None:
-        return _runs_by_window(ordinary, tracking)
-    outer, inner = _outer_and_inner_states(heavy, tracking)
-    return _runs_by_window(ordinary.unionByName(outer), tracking).unionByName(inner)
+        runs = _runs_by_window(ordinary, tracking)
+    else:
+        outer, inner = _outer_and_inner_states(heavy, tracking)
+        runs = _runs_by_window(ordinary.unionByName(outer), tracking).unionByName(inner)
+    carried = ["_carried.*"] if tracking.carried else []
+    return runs.select(*tracking.keys, START, END, "_state.*", *carried)
 
 
 def _runs_by_window(rows: DataFrame, tracking: Tracking) -> DataFrame:
-    timeline = Window.partitionBy(*tracking.keys).orderBy(START, *tracking.state)
-    state = F.struct(*tracking.state)
-    flagged = rows.withColumn("_changed", ~state.eqNullSafe(F.lag(state).over(timeline)))
+    timeline = Window.partitionBy(*tracking.keys).orderBy(START, "_state")
+    flagged = rows.withColumn("_changed", ~F.col("_state").eqNullSafe(F.lag("_state").over(timeline)))
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = flagged.withColumn("_run", F.sum(F.col("_changed").cast("int")).over(so_far))
-    return collapse_entities(numbered, [*tracking.keys, "_run"], [*tracking.state, *tracking.carried]).drop("_run")
+    run = [*tracking.keys, "_run", "_state"]
+    variants = numbered.groupBy(*run, "_carried").agg(*_span())
+    return variants.groupBy(*run).agg(*_span(), _least_carried(tracking)).drop("_run")
 
 
 def _outer_and_inner_states(rows: DataFrame, tracking: Tracking) -> tuple[DataFrame, DataFrame]:
@@ -69,8 +95,8 @@ def _outer_and_inner_states(rows: DataFrame, tracking: Tracking) -> tuple[DataFr
     in between is a finished run of its own, so those never have to meet in one task.
     """
     period = [*tracking.keys, START]
-    states = rows.groupBy(*period, *tracking.state).agg(F.max(END).alias(END), *_least(tracking.carried))
-    content = F.struct(*tracking.state, END, *tracking.carried)
+    states = rows.groupBy(*period, "_state").agg(F.max(END).alias(END), _least_carried(tracking))
+    content = F.struct("_state", END, "_carried")
     extremes = states.groupBy(*period).agg(F.array(F.min(content), F.max(content)).alias("_ends"))
     outer = extremes.select(*period, F.inline(F.array_distinct("_ends")))
     # Comparing whole rows lets both results share the shuffles above.
@@ -78,22 +104,24 @@ def _outer_and_inner_states(rows: DataFrame, tracking: Tracking) -> tuple[DataFr
 
 
 def update_runs(
-    runs: DataFrame, arrived: DataFrame, reopened: DataFrame, snapshots: DataFrame, tracking: Tracking
+    runs: DataFrame, arrived: DataFrame, is_reopened: Column, earlier_rows: DataFrame, tracking: Tracking
 ) -> DataFrame:
     """Bring stored `runs` up to date with the `arrived` rows.
 
-    A stored run can stand in for the rows it came from as long as everything new is later. So only the
-    `reopened` keys, whose past has changed, are reread from `snapshots`, which include the arrived rows.
+    A stored run stands in for the rows that it came from, unless it covers a period whose rows have changed;
+    `is_reopened` must hold for those runs. Only the rows behind them are taken from `earlier_rows`, which isn't
+    read at all if there are none.
     """
     keys = tracking.keys
-    rows = union_all(part.select(*tracking.columns) for part in (runs, arrived))
-    reopened, reopened_count = materialize_counted(reopened.select(*keys).distinct())
-    if not reopened_count:
-        return collapse_runs(rows, tracking)
-    snapshots = snapshots.select(*tracking.columns)
-    extended = lookup_null_safe(rows, reopened, keys, "left_anti")
-    reread = lookup_null_safe(snapshots, reopened, keys, "left_semi")
-    return collapse_runs(extended.unionByName(reread), tracking, HotKeys.of(snapshots, keys))
+    parts = [runs.where(~is_reopened), arrived]
+    spans = runs.where(is_reopened).groupBy(*keys).agg(F.min(START).alias("_from"), F.max(END).alias("_until"))
+    spans, reopened_keys = materialize_counted(spans)
+    hot = None
+    if reopened_keys:
+        hot = HotKeys.of(union_all(part.select(*keys) for part in (arrived, earlier_rows)), keys)
+        reread = lookup_null_safe(earlier_rows, spans, keys, "inner")
+        parts.append(reread.where(F.col(START).between(F.col("_from"), F.col("_until"))))
+    return collapse_runs(union_all(part.select(*tracking.columns) for part in parts), tracking, hot)
 
 
 def runs_as_of(runs: DataFrame, tracking: Tracking, days: Sequence[date]) -> DataFrame:
@@ -105,26 +133,30 @@ def runs_as_of(runs: DataFrame, tracking: Tracking, days: Sequence[date]) -> Dat
     )
 
 
-def change_log(rows: DataFrame, tracking: Tracking, prefer: Sequence[Column] = ()) -> DataFrame:
+def change_log(rows: DataFrame, tracking: Tracking, edited: str) -> DataFrame:
     """One row per key, period and state column that differs from the key's previous period.
 
-    Of several rows for a key and period, the first by `prefer` and then by state counts.
+    Of several rows for a key and period, the one with the latest `edited` counts, and then the least state.
     """
-    kept = first_per_group(rows, [*tracking.keys, START], [*prefer, *tracking.state])
-    previous = F.lag(F.struct(START, *tracking.state)).over(Window.partitionBy(*tracking.keys).orderBy(START))
-    before = F.col("_before")
-    changed = kept.withColumn("_before", previous).where(before.dropFields(START) != F.struct(*tracking.state))
+    kept = first_per_group(_packed(rows, tracking, edited), [*tracking.keys, START], [F.desc(edited), "_state"])
+    timeline = Window.partitionBy(*tracking.keys).orderBy(START)
+    compared = kept.withColumns(
+        {"previous_start_date": F.lag(START).over(timeline), "_before": F.lag("_state").over(timeline)}
+    )
+    before, after = F.col("_before"), F.col("_state")
     differences = [
         F.struct(
             F.lit(name).alias("column_name"),
             before[name].cast("string").alias("old_value"),
-            F.col(name).cast("string").alias("new_value"),
+            after[name].cast("string").alias("new_value"),
         )
         for name in tracking.state
     ]
-    return changed.select(
-        *tracking.keys, START, before[START].alias("previous_start_date"), F.inline(F.array(*differences))
-    ).where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    return (
+        compared.where(before != after)
+        .select(*tracking.keys, START, "previous_start_date", F.inline(F.array(*differences)))
+        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    )
 
 
 def loaded_periods(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact neighbourhood queries on the globe: totals within a radius, patches, and nearest recent points.
+"""Exact neighbourhood queries on the globe: totals within a radius, patches, and nearest points.
 
 All inputs have valid `longitude` and `latitude` columns. Points are compared one by one only in sparse
 cells. Crowded cells are judged by their subdivisions' bounding boxes, so a dense pile is never paired up.
@@ -57,6 +57,33 @@ def _within_reach(
     return union_all(part.select(*kept, *measures) for part in found)
 
 
+def with_nearest_distance(rows: DataFrame, points: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    """Add the metres from each row to the nearest of the points that equal it in `by`, or null without any."""
+    whole_group = F.array().cast("array<long>")
+    sites = materialize(points.select(*by, site_of().alias("site")).distinct().withColumn("cell", whole_group))
+    rows = rows.withColumn("origin", site_of())
+    seeker, cell, origin = [*by, "origin"], [*by, "cell"], F.col("origin")
+    probes = rows.select(*seeker).distinct().withColumn("cell", whole_group)
+    chord = chord_between(origin, F.col("site")).alias("chord")
+
+    found = []
+    for sparse, dense in cells.levels(sites, by):
+        found.append(lookup(probes, sparse, cell, "inner").select(*seeker, chord))
+        if dense is not None:
+            # Each subdivision offers one of its points. Those that lie wholly beyond the nearest are done with.
+            children = dense.groupBy(*cell, "child").agg(bounding_box().alias("box"), F.min("site").alias("site"))
+            met = materialize(
+                lookup(probes, children, cell, "inner")
+                .select(*seeker, "child", chord, Box.named("box").nearest(Box.at(origin)).alias("nearest"))
+                .withColumn("chord", F.min("chord").over(Window.partitionBy(*seeker)))
+                .where(F.col("nearest") <= F.col("chord"))
+            )
+            found.append(met.select(*seeker, "chord"))
+            probes = met.select(*seeker, F.col("child").alias("cell"))
+    nearest = union_all(found).groupBy(*seeker).agg(cells.metres_for(F.min("chord")).alias(name))
+    return lookup(rows, nearest, seeker).drop("origin")
+
+
 def with_patches(points: DataFrame, by: Sequence[str], member: str, radius_m: float, patch: str, size: str) -> DataFrame:
     """Add each point's patch: the points equal in `by` that it can reach in steps of at most the radius.
 

@@ -9,7 +9,6 @@ from platbook.jobs import history
 from platbook.plans.common import delivered_rows
 from platbook.sources.folder import DataFolder
 from platbook.sources.inbox import TableInbox
-from platbook.sources.scratch import materialize
 from platbook.sources.warehouse import Warehouse
 from platbook.transforms import addresses
 
@@ -29,9 +28,8 @@ def unique_addresses_upsert(spark: SparkSession, data_dir: str, warehouse_dir: s
     if warehouse.addresses.is_empty():
         history.rebuild_addresses(warehouse)
     before = warehouse.addresses.read()
-    delivered = materialize(addresses.unique_addresses(delivered_rows(warehouse.inputs)))
-    history.upsert_addresses(warehouse, delivered)
-    return addresses.upsert_addresses(before, delivered)
+    history.upsert_addresses(warehouse, delivered_rows(warehouse.inputs))
+    return addresses.with_change_type(warehouse.addresses.read(), before)
 
 
 def state_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -9,20 +9,20 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
-from platbook.schemas import PERIOD, TEXT, WHOLE, define
+from platbook.schemas import PERIOD, TEXT, define
 from platbook.sources.filesystem import literal_path
-from platbook.sources.frames import local_frame, quoted, union_all
-from platbook.sources.manifest import Delivery, parse_header, with_delivery
+from platbook.sources.frames import quoted
+from platbook.sources.manifest import Delivery, parse_header, read_files, with_delivery
 
 # A quote inside a quoted field is doubled. Spark's default would treat backslashes as escapes.
 _DIALECT = {"escape": '"'}
 
-_SPLIT_RECORDS = define(record_id=WHOLE, file_path=TEXT, cells=ArrayType(TEXT))
 
-
-def _cells(count: int) -> StructType:
+def _cells(deliveries: Sequence[Delivery]) -> StructType:
+    """Enough text columns for the widest of the files."""
+    count = max([1, *(len(each.header) for each in deliveries)])
     return define(**{f"cell_{index}": TEXT for index in range(count)})
 
 
@@ -43,7 +43,7 @@ def _name_cells(records: DataFrame, deliveries: Sequence[Delivery], fields: Sequ
 
 def split_records(records: DataFrame, deliveries: Sequence[Delivery], fields: Sequence[str]) -> DataFrame:
     """Split a table or stream of whole CSV records. Empty records and unlisted files are dropped."""
-    widest = _cells(max([1, *(len(each.header) for each in deliveries)]))
+    widest = _cells(deliveries)
     parsed = records.where(F.col("record_text") != "").withColumn(
         "parsed", F.from_csv("record_text", widest.simpleString(), _DIALECT)
     )
@@ -65,10 +65,7 @@ def read_records(
     A file whose fields may hold line breaks is read by one task. Pass `multi_line=False` for feeds that
     have none, so that Spark can split large files.
     """
-    scans = [local_frame(spark, [], _SPLIT_RECORDS).drop("record_id")]
-    for delivery in {each.file_path: each for each in deliveries}.values():
-        cells = _cells(len(delivery.header))
-        path = literal_path(f"{root}/{delivery.file_path}")
-        scan = spark.read.csv(path, cells, header=True, multiLine=multi_line, **_DIALECT)
-        scans.append(scan.select(F.lit(delivery.file_path).alias("file_path"), F.array(*cells.names).alias("cells")))
-    return _name_cells(union_all(scans).withColumn("record_id", F.monotonically_increasing_id()), deliveries, fields)
+    widest = _cells(deliveries)
+    records = read_files(spark, root, deliveries, "csv", widest, header=True, multiLine=multi_line, **_DIALECT)
+    records = records.select(F.col("row_id").alias("record_id"), "file_path", F.array(*widest.names).alias("cells"))
+    return _name_cells(records, deliveries, fields)

@@ -38,9 +38,21 @@ class SharedPath:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self.uri())
 
-    def temporary_folder(self, prefix: str) -> str:
-        """Make a uniquely named folder in this one. It alone is removed when the application ends."""
-        folder = self._jvm.org.apache.hadoop.fs.Path(self._path, f"{prefix}-{uuid4().hex}")
-        self._files.mkdirs(folder)
-        self._files.deleteOnExit(folder)
-        return folder.toString()
+    def names(self) -> list[str]:
+        """What this folder holds, if it exists."""
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
+
+
+class TemporaryFolder(SharedPath):
+    """A new, uniquely named folder in `parent`. These are the only paths that this package ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/platbook-{uuid4().hex}"
+        super().__init__(spark, self.path)
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now instead of when the application ends."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -1,40 +1,23 @@
 """Fixed-width files without a header."""
 
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, starmap
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platbook.schemas import PERIOD, TEXT, WHOLE, define
-from platbook.sources.filesystem import SharedPath, literal_path
-from platbook.sources.frames import local_frame, quoted
-from platbook.sources.manifest import Delivery, with_delivery
+from platbook.sources.frames import quoted
+from platbook.sources.manifest import Delivery, read_files, with_delivery
 
 LINES = define(line_id=WHOLE, file_path=TEXT, line_text=TEXT)
 PADDING = " \t"
 
 
-def _without_scheme(uri: Column) -> Column:
-    """Hadoop writes the same location as 'file:/a' or as 'file:///a'."""
-    return F.regexp_replace(uri, "^[^:/]+:/+", "")
-
-
 def read_lines(spark: SparkSession, root: str, deliveries: Sequence[Delivery]) -> DataFrame:
-    """The lines of the delivered files under `root`, in one scan. line_id is unique but has gaps."""
-    paths = {each.file_path: f"{root}/{each.file_path}" for each in deliveries}
-    if not paths:
-        return local_frame(spark, [], LINES)
-    uris = [(file_path, SharedPath(spark, path).uri()) for file_path, path in paths.items()]
-    files = local_frame(spark, uris, define(file_path=TEXT, uri=TEXT))
-    lines = spark.read.text([literal_path(path) for path in paths.values()]).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("line_text"),
-        _without_scheme(F.col("_metadata.file_path")).alias("uri"),
-    )
-    return lines.join(F.broadcast(files.withColumn("uri", _without_scheme(F.col("uri")))), "uri").select(
-        *LINES.names
-    )
+    """The lines of the delivered files under `root`. Spark splits large files between tasks."""
+    lines = read_files(spark, root, deliveries, "text", define(line_text=TEXT))
+    return lines.withColumnRenamed("row_id", "line_id").select(*LINES.names)
 
 
 def _spans(delivery: Delivery, fields: Sequence[str]) -> list[tuple[int, int]]:
@@ -60,8 +43,17 @@ def cut_fields(lines: DataFrame, deliveries: Sequence[Delivery], fields: Sequenc
         starts=[[start for start, _ in layout] for layout in spans],
         widths=[[width for _, width in layout] for layout in spans],
     )
-    cuts = [
-        f"nullif(btrim(substring(line_text, starts[{index}], widths[{index}]), '{PADDING}'), '') AS {quoted(name)}"
-        for index, name in enumerate(fields)
-    ]
-    return stamped.selectExpr(*map(quoted, lines.columns), *cuts, *PERIOD)
+
+    # Finding a character means scanning the line from its start, while bytes are reached directly. Nearly all
+    # lines are ASCII without tabs, and cutting those as bytes takes about half the time.
+    line = F.col("line_text")
+    is_plain = (F.length(line) == F.octet_length(line)) & ~line.contains("\t")
+    stamped = stamped.withColumn("plain_bytes", F.when(is_plain, line.cast("binary")))
+
+    def cut(index: int, name: str) -> str:
+        span = f"starts[{index}], widths[{index}]"
+        from_bytes = f"trim(string(substring(plain_bytes, {span})))"
+        from_text = f"btrim(substring(line_text, {span}), '{PADDING}')"
+        return f"nullif(coalesce({from_bytes}, {from_text}), '') AS {quoted(name)}"
+
+    return stamped.selectExpr(*map(quoted, lines.columns), *starmap(cut, enumerate(fields)), *PERIOD)

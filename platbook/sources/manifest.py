@@ -10,11 +10,11 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cache
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from platbook.schemas import DATE, TEXT, define
+from platbook.schemas import DATE, TEXT, WHOLE, define
 from platbook.sources.filesystem import SharedPath, literal_path
 from platbook.sources.frames import local_frame
 
@@ -80,6 +80,27 @@ def deliveries_from_csv(spark: SparkSession, manifest_path: str, spec_dir: str)
     ]
 
 
+def read_files(
+    spark: SparkSession, root: str, deliveries: Sequence[Delivery], file_format: str, schema: StructType, **options
+) -> DataFrame:
+    """All delivered files under `root` in one scan, with the manifest's file_path and a unique row_id."""
+    paths = {each.file_path: f"{root}/{each.file_path}" for each in deliveries}
+    if not paths:
+        return local_frame(spark, [], define(schema, row_id=WHOLE, file_path=TEXT))
+
+    def location(uri: str) -> Column:
+        # Hadoop writes the same place as 'file:/a' or as 'file:///a'.
+        return F.regexp_replace(uri, "^[^:/]+:/+", "").alias("location")
+
+    uris = [(file_path, SharedPath(spark, path).uri()) for file_path, path in paths.items()]
+    files = local_frame(spark, uris, define(file_path=TEXT, uri=TEXT)).select("file_path", location("uri"))
+    rows = spark.read.load([literal_path(path) for path in paths.values()], file_format, schema, **options)
+    rows = rows.select("*", F.monotonically_increasing_id().alias("row_id"), location("_metadata.file_path"))
+    unplaced = F.raise_error(F.concat(F.lit("The manifest has no entry for the file "), "location"))
+    placed = rows.join(F.broadcast(files), "location", "left")
+    return placed.withColumn("file_path", F.coalesce("file_path", unplaced)).drop("location")
+
+
 def with_delivery(rows: DataFrame, deliveries: Sequence[Delivery], **numbers: list[list[int]]) -> DataFrame:
     """Keep the rows whose file_path is listed, and stamp them with their delivery's period.
 

@@ -2,17 +2,21 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from platbook.sources.filesystem import SharedPath, literal_path
+from platbook.sources.filesystem import TemporaryFolder, literal_path
 from platbook.sources.frames import write_counted
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_own_folders: dict[str, str] = {}
+_application_folders: dict[str, TemporaryFolder] = {}
+_scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -35,11 +39,26 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path under `spark.checkpoint.dir` that lasts until the application ends."""
-    shared = _shared_folder(spark)
-    if shared not in _own_folders:
-        _own_folders[shared] = SharedPath(spark, shared).temporary_folder("platbook")
-    return f"{_own_folders[shared]}/{purpose}-{uuid4().hex}"
+    """An unused path under `spark.checkpoint.dir`, which lasts as long as the application or `scratch_scope`."""
+    folder = _scoped_folder.get()
+    if folder is None:
+        shared = _shared_folder(spark)
+        if shared not in _application_folders:
+            _application_folders[shared] = TemporaryFolder(spark, shared)
+        folder = _application_folders[shared]
+    return f"{folder.path}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space used in this block when it ends. No DataFrame built in it may be used later."""
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    token = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(token)
+        folder.remove()
 
 
 def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:

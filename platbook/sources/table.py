@@ -85,6 +85,11 @@ class Table:
         """The sizes of the writes that make up the table, oldest first. A seed counts as 0."""
         return [folder.rows for folder in self._latest().folders]
 
+    def unused_folders(self) -> list[str]:
+        """The data of superseded and failed writes, for an administrator to clear away while no job runs."""
+        unused = set(SharedPath(self.spark, f"{self.path}/data").names()) - {each.path for each in self._latest().folders}
+        return [f"{self.path}/data/{name}" for name in sorted(unused)]
+
     def replace(self, rows: DataFrame, batch: Batch | None = None, **conditions: Column) -> dict[str, int]:
         """Make `rows` the whole table. They may be computed from the table itself."""
         version = self._latest()

@@ -54,11 +54,12 @@ def track_states(snapshots: DataFrame, warehouse: Warehouse, every: str | None =
     states, observations = live_states(warehouse), warehouse.live_observations
 
     def update(rows: DataFrame, batch: Batch) -> None:
+        earlier = observations.read()
         observations.append(rows, batch)
-        touched = rows.groupBy(KEY).agg(F.min("start_date").alias("earliest_arrival"))
+        touched = rows.groupBy(KEY).agg(F.min("start_date").alias("first_new"), F.max("start_date").alias("last_new"))
         stored = lookup_null_safe(states.read(), touched, [KEY], "inner")
-        reopened = stored.where(F.col("end_date") >= F.col("earliest_arrival"))
-        runs = update_runs(stored, rows, reopened, observations.read(), addresses.STATE_TRACKING)
+        overlaps_the_batch = (F.col("start_date") <= F.col("last_new")) & (F.col("end_date") >= F.col("first_new"))
+        runs = update_runs(stored, rows, overlaps_the_batch, earlier, addresses.STATE_TRACKING)
         states.merge(runs.withColumn("batch_id", F.lit(batch.number)), batch)
 
     return for_each_batch(snapshots, warehouse.checkpoint("states"), update, every)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from platbook.sources.scratch import scratch_scope
 from platbook.sources.table import Batch, Table
 
 # A merged table is compacted at the latest when it consists of this many writes.
@@ -20,7 +21,8 @@ def for_each_batch(
     def apply_batch(rows: DataFrame, number: int) -> None:
         # The id is saved in the checkpoint, so it changes exactly when batch numbers start over.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(rows, Batch(query_id or checkpoint, number))
+        with scratch_scope(rows.sparkSession):
+            apply(rows, Batch(query_id or checkpoint, number))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint).trigger(**trigger).start()

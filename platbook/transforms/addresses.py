@@ -51,17 +51,20 @@ def addresses_with_vacancy(snapshots: DataFrame) -> DataFrame:
 
 def combine_addresses(parts: DataFrame) -> DataFrame:
     """Combine several results of `addresses_with_vacancy`, in any order."""
-    latest = F.max(F.struct("end_date", "vacant_now"))["vacant_now"]
-    return history.collapse_entities(parts, [KEY], ADDRESS_FIELDS, latest.alias("vacant_now"))
+    return history.collapse_entities(parts, [KEY], ADDRESS_FIELDS, latest=["vacant_now"])
 
 
 def upsert_addresses(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Fold delivered snapshot rows into the address table, telling each key's change_type."""
+    """Fold delivered snapshot rows into the address table. Nothing is ever withdrawn."""
+    return unique_addresses(stored.unionByName(delivered.select(*stored.columns)))
+
+
+def with_change_type(addresses: DataFrame, before: DataFrame) -> DataFrame:
+    """Mark each address as inserted, updated or unchanged, compared with an earlier version of the table."""
     content = F.struct(*PERIOD, *ADDRESS_FIELDS)
-    both = stored.withColumn("before", content).unionByName(delivered.select(*stored.columns), allowMissingColumns=True)
-    folded = history.collapse_entities(both, [KEY], ADDRESS_FIELDS, F.max("before").alias("before"))
+    compared = lookup_null_safe(addresses, before.select(KEY, content.alias("before")), [KEY])
     change = F.when(F.isnull("before"), "inserted").when(F.col("before") != content, "updated").otherwise("unchanged")
-    return folded.withColumn("change_type", change).drop("before")
+    return compared.withColumn("change_type", change).drop("before")
 
 
 def state_history(snapshots: DataFrame) -> DataFrame:
@@ -77,7 +80,7 @@ def state_as_of(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
 
 def state_change_log(snapshots: DataFrame) -> DataFrame:
     """Which state column of which address changed when. The vendor's latest edit settles conflicting rows."""
-    changes = history.change_log(keyed(snapshots), STATE_ONLY, prefer=[F.desc_nulls_last("update_date")])
+    changes = history.change_log(keyed(snapshots), STATE_ONLY, edited="update_date")
     return changes.select(KEY, "start_date", "column_name", "previous_start_date", "old_value", "new_value")
 
 

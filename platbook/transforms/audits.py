@@ -13,12 +13,13 @@ from platbook.transforms.geocoding import lacks_point
 
 def delivery_calendar(snapshots: DataFrame, manifest: DataFrame) -> DataFrame:
     """Every quarter of the series: whether it is loaded, waiting, reissued or missing, and its rows' defects."""
-    state, has_key = F.struct(*STATE_COLUMNS), F.isnotnull(KEY)
-    per_key = snapshots.groupBy(KEY, "start_date").agg(
-        F.count("*").alias("rows"),
-        (F.min(state) != F.max(state)).alias("conflicting"),
-        F.count_if(F.col("file_release_date") > F.col("end_date")).alias("late"),
+    per_state = snapshots.groupBy(KEY, "start_date", F.struct(*STATE_COLUMNS)).agg(
+        F.count("*").alias("rows"), F.count_if(F.col("file_release_date") > F.col("end_date")).alias("late")
     )
+    per_key = per_state.groupBy(KEY, "start_date").agg(
+        F.sum("rows").alias("rows"), F.sum("late").alias("late"), (F.count("*") > 1).alias("conflicting")
+    )
+    has_key = F.isnotnull(KEY)
     counts = {
         "row_count": F.sum("rows"),
         "address_keys": F.count_if(has_key),

@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platbook.functions.address import address_line, is_in_city, standard_parts
-from platbook.functions.geo import distance_m, has_valid_point, valid_point
+from platbook.functions.geo import has_valid_point
 from platbook.functions.text import has_text
 from platbook.operators.linkage import MatchRule, Side, best_per_key, link_records
+from platbook.operators.proximity import with_nearest_distance
 from platbook.operators.ranking import top_per_group
 from platbook.operators.skew import lookup, lookup_null_safe
 from platbook.schemas import KEY, LINKS
+from platbook.sources.scratch import materialize
 from platbook.transforms.addresses import keyed
 from platbook.transforms.geocoding import street_addresses
 
@@ -122,12 +124,12 @@ def link_ambiguity(addresses: DataFrame, parcels: DataFrame, city: str) -> DataF
 
 def link_distance_check(links: DataFrame, parcels: DataFrame, geocodes: DataFrame, near_m: float = 100) -> DataFrame:
     """How far each linked address's geocode lies from its parcel's nearest listed centre."""
-    centres = parcels.where(has_valid_point()).select("parcel_id", valid_point().alias("centre")).distinct()
-    located = matches(links).join(geocodes.select(KEY, valid_point().alias("point")), KEY, "left")
-    nearest = F.min(distance_m(F.col("point"), F.col("centre")))
-    measured = lookup(located, centres, ["parcel_id"]).groupBy(KEY, "parcel_id").agg(nearest.alias("distance_m"))
+    linked = materialize(matches(links).join(geocodes.select(KEY, "longitude", "latitude"), KEY, "left"))
+    located = has_valid_point()
+    measured = with_nearest_distance(linked.where(located), parcels.where(located), ["parcel_id"], "distance_m")
     verdict = F.when(F.isnull("distance_m"), "unknown").when(F.col("distance_m") <= near_m, "near").otherwise("far")
-    return measured.withColumn("verdict", verdict)
+    everything = measured.unionByName(linked.where(~located), allowMissingColumns=True)
+    return everything.select(KEY, "parcel_id", "distance_m", verdict.alias("verdict"))
 
 
 def review_sample(links: DataFrame, per_stratum: int = 20) -> DataFrame:

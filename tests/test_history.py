@@ -2,6 +2,8 @@ import random
 from datetime import date
 from itertools import groupby
 
+from pyspark.sql import functions as F
+
 from platbook.operators.history import Tracking, collapse_runs, update_runs
 from platbook.schemas import CARRIED_COLUMNS, SNAPSHOTS, STATE_COLUMNS, WHOLE
 from platbook.transforms.addresses import state_history, unique_addresses
@@ -79,10 +81,19 @@ def test_later_quarters_extend_runs_without_the_old_snapshots(any_spark):
     old, new = random_rows(2, range(2000, 2015)), random_rows(3, range(2015, 2024))
     runs = frame(any_spark, SCHEMA, plain_runs(old))
     unreadable = frame(any_spark, SCHEMA, old).where("raise_error('old snapshots were read') IS NULL")
-    updated = update_runs(runs, frame(any_spark, SCHEMA, new), runs.limit(0), unreadable, TRACKING)
+    updated = update_runs(runs, frame(any_spark, SCHEMA, new), F.lit(False), unreadable, TRACKING)
     assert_same_rows(updated, plain_runs(old + new))
 
 
+def test_reissued_and_late_quarters_reopen_only_the_runs_that_cover_them(any_spark):
+    old, new = random_rows(4, range(2000, 2012)), random_rows(5, [2003, 2008])[:25]
+    days = sorted({row[1] for row in new})
+    kept = [row for row in old if row[1] not in days]
+    covers_one = F.exists(F.lit(days), lambda day: day.between(F.col("start_date"), F.col("end_date")))
+    runs, arrived, earlier = (frame(any_spark, SCHEMA, rows) for rows in (plain_runs(old), new, kept))
+    assert_same_rows(update_runs(runs, arrived, covers_one, earlier, TRACKING), plain_runs(kept + new))
+
+
 def test_ordinary_keys_are_shuffled_once_and_stay_in_the_jvm(spark, tiny_data):
     plan = plan_of(state_history(spark.read.parquet(f"{tiny_data}/address_snapshots.parquet")))
     assert plan.count("Exchange") == 1

@@ -4,7 +4,7 @@ import math
 import random
 from datetime import date, timedelta
 
-from platbook.operators.proximity import nearest_recent, sum_within, with_patches
+from platbook.operators.proximity import nearest_recent, sum_within, with_nearest_distance, with_patches
 from platbook.transforms.relinking import link_by_outline
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -45,6 +45,14 @@ def test_sum_within(any_spark):
     assert_same_rows(found.select("id", "weight"), expected)
 
 
+def test_nearest_distance(any_spark):
+    rows, points = ([(id, id % 2, *point) for id, point in enumerate(scattered(seed, 200))] for seed in (6, 7))
+    seekers = frame(any_spark, POINTS, [*rows, (-1, 7, 10.0, 50.0)])
+    found = with_nearest_distance(seekers, frame(any_spark, POINTS, points), ["layer"], "metres")
+    expected = {row[0]: min(metres(row[2:], point[2:]) for point in points if point[1] == row[1]) for row in rows}
+    assert dict(rows_of(found, "id", "metres")) == pytest.approx(expected | {-1: None}, abs=1e-7)
+
+
 def test_patches(any_spark):
     points = [(id, id % 2, *point) for id, point in enumerate(scattered(3, 400))]
     patches = []

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from platbook.schemas import DATE, TEXT, WHOLE, define
 from platbook.sources.filesystem import SharedPath
-from platbook.sources.scratch import CHECKPOINT_DIR, materialize, scratch_path
+from platbook.sources.scratch import CHECKPOINT_DIR, materialize, scratch_path, scratch_scope
 from platbook.sources.table import Batch, PartitionChange, Table
 from tests.support import frame, rows_of
 
@@ -36,6 +36,7 @@ def test_a_table_can_be_replaced_from_itself_and_by_nothing(spark, table):
     table.replace(before.where("id = 9"))
     assert table.read().collect() == [] and table.read().columns == SCHEMA.names
     assert before.count() == 2
+    assert len(table.unused_folders()) == 3
 
 
 def test_a_failed_write_changes_nothing(spark, table):
@@ -88,6 +89,14 @@ def test_intermediate_results_are_files(spark):
     assert stored.inputFiles() and all(spark.conf.get(CHECKPOINT_DIR, "") in path for path in stored.inputFiles())
 
 
+def test_a_scope_frees_its_own_scratch_space_and_no_other(spark):
+    lasting = materialize(spark.range(3))
+    with scratch_scope(spark):
+        passing = materialize(spark.range(3)).inputFiles()
+    assert not any(SharedPath(spark, path).exists() for path in passing)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_gets_no_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
