@@ -4,6 +4,8 @@ Spark's casts are more forgiving than a loader should be: they read ' 7' as a nu
 double and '2024' as a date. These expressions check the form first and give null for anything else.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,19 +16,19 @@ YEAR_FIRST_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 MONTH_FIRST_DATE = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
 
 
-def parse_date(text: Column) -> Column:
-    """A real calendar date written as yyyy-MM-dd or MM/dd/yyyy, else null."""
+def parse_date(text: Column, other_formats: Sequence[str] = ()) -> Column:
+    """A real calendar date written as yyyy-MM-dd, MM/dd/yyyy or one of the `other_formats`, else null."""
     reordered = F.concat_ws("-", text.substr(7, 4), text.substr(1, 2), text.substr(4, 2))
     year_first = F.when(text.rlike(MONTH_FIRST_DATE), reordered).when(text.rlike(YEAR_FIRST_DATE), text)
-    return year_first.try_cast("date")
+    return F.coalesce(year_first.try_cast("date"), *(F.try_to_date(text, pattern) for pattern in other_formats))
 
 
-def parse_text(text: Column, kind: T.DataType) -> Column:
+def parse_text(text: Column, kind: T.DataType, other_date_formats: Sequence[str] = ()) -> Column:
     """The value of type `kind` that the text spells, else null. Decimals round half up."""
     if isinstance(kind, T.DateType):
-        return parse_date(text)
+        return parse_date(text, other_date_formats)
     if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
-        return F.coalesce(parse_date(text).cast(kind), text.try_cast(kind))
+        return F.coalesce(parse_date(text, other_date_formats).cast(kind), text.try_cast(kind))
     if isinstance(kind, T.IntegralType):
         return F.when(text.rlike(WHOLE_NUMBER), text.try_cast(kind))
     if isinstance(kind, T.FractionalType):

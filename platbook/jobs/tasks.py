@@ -142,4 +142,6 @@ def run_tasks(run: Run, tasks: Sequence[Task] = TASKS) -> Outcome:
             log.exception("Task %s failed", task.name)
             rows, error = 0, f"{type(failure).__name__}: {failure}"
         results.append(TaskResult(task.name, position, task.phase, rows, error is None, error))
+    if failed := [result.task_name for result in results if not result.success]:
+        log.error("The run failed in: %s", ", ".join(failed))
     return Outcome(results)

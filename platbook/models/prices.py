@@ -72,8 +72,9 @@ def predict_prices(sales: DataFrame, parcels: DataFrame, cutoff: date) -> Scored
         )
     )
 
-    typical = rows.agg(F.percentile_approx("log_price", 0.5)).first()[0] or 0.0
-    spread = math.log(PLAUSIBLE_FACTOR)
+    median = rows.agg(F.percentile_approx("log_price", 0.5)).first()[0] or 0.0
+    # The median is approximate, so it is rounded to keep the choice of training rows the same in every run.
+    typical, spread = round(median, 1), math.log(PLAUSIBLE_FACTOR)
     is_training = F.abs(F.col("log_price") - typical) <= spread
     base = fit_linear(rows.where(is_training), list(building), "log_price")
     rows, premiums = _with_premiums(rows.withColumn("residual", F.when(is_training, F.col("log_price") - base)))
@@ -83,7 +84,7 @@ def predict_prices(sales: DataFrame, parcels: DataFrame, cutoff: date) -> Scored
 
     predicted = F.greatest(F.round(F.exp(bounded), 2), F.lit(0.01)).alias("predicted_price")
     held_out = rows.where(F.col("sale_date") >= cutoff).select("sale_id", "price", predicted)
-    errors = {"median_error": F.log("predicted_price"), "median_error_of_one_price": F.lit(typical)}
+    errors = {"median_error": F.log("predicted_price"), "median_error_of_one_price": F.lit(median)}
     quality = held_out.agg(
         *(F.percentile_approx(F.abs(guess - F.log("price")), 0.5).alias(name) for name, guess in errors.items())
     )

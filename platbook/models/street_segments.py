@@ -41,7 +41,7 @@ def street_segments(snapshots: DataFrame, late_from: date, segments: int = 4) ->
         worst = points.orderBy(nearest["distance"].desc(), *RATES).first()
         centres = [*(centres[centre] for centre, *_ in means), worst[:2]]
 
-    in_order = [centre for centre, *_ in sorted(means, key=lambda row: row[1:])]
+    in_order = [centre for centre, *_ in sorted(means, key=lambda row: [round(mean, 12) for mean in row[1:]])]
     return streets.withColumn("segment", F.array_position(F.lit(in_order), nearest["centre"]).cast("int"))
 
 

@@ -1,7 +1,7 @@
 """Following links through chains of any length.
 
 Both algorithms alternate a step inside each task, which resolves whatever the task can see, with a shuffle
-that at least halves what is left. Every round is stored on shared storage.
+that shortens the paths that are left. The result of every pass is kept on shared storage.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -38,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     while True:
         # Contracting before the shuffle leaves a node one link per task, however many neighbours it has.
-        links = materialize(_contracted(_contracted(links).repartition("node").sortWithinPartitions("node")))
+        links = materialize(_contracted(_contracted(links).repartition("node")))
         if _is_settled(links):
             return links.withColumnRenamed("parent", "component")
         grandparents = links.groupBy("node").agg(F.min("parent").alias("_next")).withColumnRenamed("node", "parent")
@@ -98,6 +98,7 @@ def _chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
 
 
 def _contracted(links: DataFrame) -> DataFrame:
+    """Turn each task's links into stars. They are sorted first, so a task that is rerun gives the same stars."""
     chunk_rows = GRAPH_CHUNK_ROWS.of(links.sparkSession)
 
     def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +114,7 @@ def _contracted(links: DataFrame) -> DataFrame:
 
     kind = links.schema["node"].dataType
     proper = links.where(F.col("node") != F.col("parent")).select("node", "parent")
-    return proper.mapInArrow(contract, define(node=kind, parent=kind))
+    return proper.sortWithinPartitions("node", "parent").mapInArrow(contract, define(node=kind, parent=kind))
 
 
 def _as_stars(links: pa.Table) -> pa.Table:

@@ -1,4 +1,4 @@
-"""Exact neighbourhood queries on the globe: totals within a radius, patches, and nearest points.
+"""Exact neighbourhood queries on the globe: totals within a radius, the nearest point, and patches.
 
 All inputs have valid `longitude` and `latitude` columns. Points are compared one by one only in sparse
 cells. Crowded cells are judged by their subdivisions' bounding boxes, so a dense pile is never paired up.
@@ -7,13 +7,13 @@ cells. Crowded cells are judged by their subdivisions' bounding boxes, so a dens
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from platbook.functions.geo import distance_m, make_point
 from platbook.operators import cells
 from platbook.operators.cells import AXES, Box, bounding_box, cell_of, chord_between, chord_for, site_of
 from platbook.operators.graph import connected_components
-from platbook.operators.ranking import top_per_group
 from platbook.operators.skew import lookup
 from platbook.sources.frames import union_all
 from platbook.sources.scratch import materialize
@@ -59,29 +59,28 @@ def _within_reach(
 
 def with_nearest_distance(rows: DataFrame, points: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     """Add the metres from each row to the nearest of the points that equal it in `by`, or null without any."""
-    whole_group = F.array().cast("array<long>")
-    sites = materialize(points.select(*by, site_of().alias("site")).distinct().withColumn("cell", whole_group))
-    rows = rows.withColumn("origin", site_of())
-    seeker, cell, origin = [*by, "origin"], [*by, "cell"], F.col("origin")
-    probes = rows.select(*seeker).distinct().withColumn("cell", whole_group)
-    chord = chord_between(origin, F.col("site")).alias("chord")
+    point, whole_group = make_point(F.col("longitude"), F.col("latitude")), F.array().cast("array<long>")
+    seeker, cell = [*by, "start"], [*by, "cell"]
+    sites = points.select(*by, point.alias("end"), site_of().alias("site")).distinct()
+    rows = rows.withColumn("start", point)
+    probes = rows.select(*seeker, site_of().alias("origin")).distinct().withColumn("cell", whole_group)
 
     found = []
-    for sparse, dense in cells.levels(sites, by):
-        found.append(lookup(probes, sparse, cell, "inner").select(*seeker, chord))
+    for sparse, dense in cells.levels(materialize(sites.withColumn("cell", whole_group)), by):
+        found.append(lookup(probes, sparse, cell, "inner").select(*seeker, "end"))
         if dense is not None:
             # Each subdivision offers one of its points. Those that lie wholly beyond the nearest are done with.
-            children = dense.groupBy(*cell, "child").agg(bounding_box().alias("box"), F.min("site").alias("site"))
-            met = materialize(
+            children = dense.groupBy(*cell, "child").agg(bounding_box().alias("box"), F.min("site").alias("sample"))
+            origin = F.col("origin")
+            probes = materialize(
                 lookup(probes, children, cell, "inner")
-                .select(*seeker, "child", chord, Box.named("box").nearest(Box.at(origin)).alias("nearest"))
-                .withColumn("chord", F.min("chord").over(Window.partitionBy(*seeker)))
-                .where(F.col("nearest") <= F.col("chord"))
+                .withColumn("nearest", Box.named("box").nearest(Box.at(origin)))
+                .withColumn("bound", F.min(chord_between(origin, F.col("sample"))).over(Window.partitionBy(*seeker)))
+                .where(F.col("nearest") <= F.col("bound"))
+                .select(*seeker, "origin", F.col("child").alias("cell"))
             )
-            found.append(met.select(*seeker, "chord"))
-            probes = met.select(*seeker, F.col("child").alias("cell"))
-    nearest = union_all(found).groupBy(*seeker).agg(cells.metres_for(F.min("chord")).alias(name))
-    return lookup(rows, nearest, seeker).drop("origin")
+    nearest = union_all(found).groupBy(*seeker).agg(F.min(distance_m(F.col("start"), F.col("end"))).alias(name))
+    return lookup(rows, nearest, seeker).drop("start")
 
 
 def with_patches(points: DataFrame, by: Sequence[str], member: str, radius_m: float, patch: str, size: str) -> DataFrame:
@@ -142,88 +141,3 @@ def _linked_cells(nodes: DataFrame, placed: DataFrame, by: Sequence[str], reach:
     )
     confirmed = _within_reach(probes, sites, by, reach)
     return union_all(part.select("node", "parent") for part in (pairs.where(F.isnull("doubt")), confirmed))
-
-
-def nearest_recent(
-    points: DataFrame, member: str, subject: str, day: str, days_back: int, radius_m: int, count: int
-) -> DataFrame:
-    """Each point's `count` nearest points that have another `subject` and are 1 to `days_back` days older.
-
-    Distances are rounded to whole metres, and ties go to the least `member`, which must be unique. The
-    result has `member`, neighbour, distance_m and rank.
-    """
-    reach = chord_for(radius_m + 1)
-    sides = {**dict.fromkeys(AXES, 2 * reach), "day": days_back}
-    site, origin = F.col("site"), F.col("origin")
-    placed = points.select(
-        F.col(member).alias("neighbour"),
-        F.col(subject).alias("subject"),
-        site_of().withField("day", F.unix_date(day)).alias("site"),
-    )
-    placed = materialize(placed.withColumn("cell", cell_of(site, sides)))
-
-    earliest, latest = origin["day"] - days_back, origin["day"] - 1
-    seekers = placed.select(
-        F.col("neighbour").alias(member), F.col("subject").alias("own"), site.alias("origin"), F.lit(radius_m).alias("bound")
-    )
-    probes = cells.with_touched_cells(seekers, {**cells.widened(Box.at(origin), reach), "day": (earliest, latest)}, sides)
-
-    def distance_if_eligible(other: Column) -> Column:
-        eligible = other["site"]["day"].between(earliest, latest) & (other["subject"] != F.col("own"))
-        return F.when(eligible, _whole_metres(chord_between(origin, other["site"])))
-
-    def candidates(searching: DataFrame, offered: DataFrame) -> DataFrame:
-        pairs = lookup(searching, offered, ["cell"], "inner")
-        measured = pairs.withColumn("distance_m", distance_if_eligible(F.struct("site", "subject")))
-        return measured.where(F.col("distance_m") <= F.col("bound")).select(member, "neighbour", "distance_m")
-
-    box = Box.named("box")
-    nearest, farthest = (_whole_metres(chord(Box.at(origin))) for chord in (box.nearest, box.farthest))
-    overlaps = (box.high["day"] >= earliest) & (box.low["day"] <= latest)
-    # Every point of a uniform subdivision is equally far and recent enough, so only the ids differ.
-    uniform = (box.low["day"] >= earliest) & (box.high["day"] <= latest) & (nearest == farthest)
-    by_sample = Window.partitionBy(member).orderBy(F.asc_nulls_last("sample_m"))
-    nth_sample = F.nth_value("sample_m", count).over(by_sample.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-
-    found = []
-    for sparse, dense in cells.levels(placed, [], _by_place_then_day):
-        found.append(candidates(probes, sparse))
-        if dense is not None:
-            oldest, newest = (pick(F.struct("site", "subject"), site["day"]) for pick in (F.min_by, F.max_by))
-            children = dense.groupBy("cell", "child").agg(
-                bounding_box(list(sides)).alias("box"), oldest.alias("oldest"), newest.alias("newest")
-            )
-            # Each subdivision offers a real point. Nothing beyond the nearest `count` of those can matter.
-            met = materialize(
-                lookup(probes, children, ["cell"], "inner")
-                .where(overlaps & (nearest <= F.col("bound")))
-                .select(
-                    *seekers.columns,
-                    F.col("child").alias("cell"),
-                    nearest.alias("nearest_m"),
-                    uniform.alias("uniform"),
-                    F.least(*(distance_if_eligible(F.col(end)) for end in ("oldest", "newest"))).alias("sample_m"),
-                )
-                .withColumn("bound", F.least("bound", nth_sample))
-                .where(F.col("nearest_m") <= F.col("bound"))
-                .drop("nearest_m", "sample_m")
-            )
-            found.append(candidates(met.where("uniform"), _shortlist(dense.withColumn("cell", F.col("child")), count)))
-            probes = met.where(~F.col("uniform"))
-    return top_per_group(union_all(found), [member], ["distance_m", "neighbour"], count)
-
-
-def _whole_metres(chord: Column) -> Column:
-    return F.floor(cells.metres_for(chord) + 0.5)
-
-
-def _by_place_then_day(site: Column, box: Box) -> list[Column]:
-    """Subdivide by place, and also by day once place hardly tells the points apart."""
-    by_day = cells.slice_of(site, box, "day", box.extent("day"), 16)
-    return [*cells.quartered(site, box), F.when(box.extent(*AXES) < 0.25, by_day).otherwise(0)]
-
-
-def _shortlist(points: DataFrame, count: int) -> DataFrame:
-    """Enough of each cell's points to hold its least `count` ids, whichever subject is excluded."""
-    per_subject = top_per_group(points, ["cell", "subject"], ["neighbour"], count)
-    return top_per_group(per_subject, ["cell"], ["neighbour"], 2 * count).drop("rank")

@@ -27,7 +27,7 @@ def require_columns(rows: DataFrame, names: Sequence[str]) -> None:
 class Validation:
     """The outcomes of checking `rows` against `schema`. Each is a lazy plan without a shuffle."""
 
-    def __init__(self, rows: DataFrame, schema: T.StructType):
+    def __init__(self, rows: DataFrame, schema: T.StructType, other_date_formats: Sequence[str] = ()):
         require_columns(rows, schema.names)
         self._rows = rows
         self._schema = schema
@@ -37,7 +37,8 @@ class Validation:
             given = value = F.col(field.name)
             given_type = rows.schema[field.name].dataType
             if given_type.simpleString() != field.dataType.simpleString():
-                value = self._converted[field.name] = _convert(given, given_type, field.dataType)
+                value = _convert(given, given_type, field.dataType, other_date_formats)
+                self._converted[field.name] = value
                 self._unfit[field.name] = given.isNotNull() & value.isNull()
             if not field.nullable:
                 self._unfit[field.name] = value.isNull()
@@ -84,9 +85,9 @@ class Validation:
         return field.dataType.simpleString() + ("" if field.nullable else " not null")
 
 
-def _convert(value: Column, given: T.DataType, wanted: T.DataType) -> Column:
+def _convert(value: Column, given: T.DataType, wanted: T.DataType, other_date_formats: Sequence[str]) -> Column:
     if isinstance(given, T.StringType):
-        return parse_text(value, wanted)
+        return parse_text(value, wanted, other_date_formats)
     if isinstance(wanted, T.IntegralType) and isinstance(given, T.FractionalType):
         return F.when(value.try_cast(wanted) == value, value.try_cast(wanted))
     return value.try_cast(wanted)

@@ -9,6 +9,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The jobs of a run share much of their generated code, more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platbook.schemas import PERIOD, TEXT, WHOLE, define
-from platbook.sources.frames import quoted
+from platbook.sources.frames import quoted, spread
 from platbook.sources.manifest import Delivery, read_files, with_delivery
 
 LINES = define(line_id=WHOLE, file_path=TEXT, line_text=TEXT)
@@ -38,7 +38,7 @@ def cut_fields(lines: DataFrame, deliveries: Sequence[Delivery], fields: Sequenc
     """
     spans = [_spans(delivery, fields) for delivery in deliveries]
     stamped = with_delivery(
-        lines.where(F.btrim("line_text", F.lit(PADDING)) != ""),
+        spread(lines).where(F.btrim("line_text", F.lit(PADDING)) != ""),
         deliveries,
         starts=[[start for start, _ in layout] for layout in spans],
         widths=[[width for _, width in layout] for layout in spans],

@@ -22,6 +22,12 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return frame if records else frame.where(F.lit(False))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores if it has too few splits, as compressed files do, ahead of costly parsing."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second), frames)
 

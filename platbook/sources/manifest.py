@@ -5,12 +5,14 @@ A file's period comes only from the manifest, because file names and contents do
 
 import csv
 import json
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cache
+from posixpath import dirname
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
@@ -22,7 +24,10 @@ ADDRESS_FEED = "address"
 SALE_FEED = "sale"
 
 # The manifest is held in memory and broadcast, so a longer one is refused.
-MAX_DELIVERIES = 100_000
+MAX_FILES = 100_000
+
+# Hadoop writes one place as 'file:/a' or as 'file:///a', so locations are compared without this part.
+_SCHEME = "^[^:/]+:/+"
 
 
 @dataclass(frozen=True)
@@ -46,9 +51,9 @@ class Delivery:
 
 
 def _listed(manifest: DataFrame) -> list[Row]:
-    entries = manifest.orderBy("start_date", "end_date").take(MAX_DELIVERIES + 1)
-    if len(entries) > MAX_DELIVERIES:
-        raise ValueError(f"The manifest lists more than {MAX_DELIVERIES} files. Load it in parts.")
+    entries = manifest.orderBy("start_date", "end_date").take(MAX_FILES + 1)
+    if len(entries) > MAX_FILES:
+        raise ValueError(f"The manifest lists more than {MAX_FILES} files. Load it in parts.")
     return entries
 
 
@@ -83,24 +88,32 @@ def deliveries_from_csv(spark: SparkSession, manifest_path: str, spec_dir: str)
 def read_files(
     spark: SparkSession, root: str, deliveries: Sequence[Delivery], file_format: str, schema: StructType, **options
 ) -> DataFrame:
-    """All delivered files under `root` in one scan, with the manifest's file_path and a unique row_id."""
+    """All deliveries under `root` in one scan, with the manifest's file_path and a unique row_id.
+
+    A delivery is a file, which may be compressed, or a folder of such files.
+    """
     paths = {each.file_path: f"{root}/{each.file_path}" for each in deliveries}
     if not paths:
         return local_frame(spark, [], define(schema, row_id=WHOLE, file_path=TEXT))
 
-    def location(uri: str) -> Column:
-        # Hadoop writes the same place as 'file:/a' or as 'file:///a'.
-        return F.regexp_replace(uri, "^[^:/]+:/+", "").alias("location")
-
-    uris = [(file_path, SharedPath(spark, path).uri()) for file_path, path in paths.items()]
-    files = local_frame(spark, uris, define(file_path=TEXT, uri=TEXT)).select("file_path", location("uri"))
     rows = spark.read.load([literal_path(path) for path in paths.values()], file_format, schema, **options)
-    rows = rows.select("*", F.monotonically_increasing_id().alias("row_id"), location("_metadata.file_path"))
+    listed = {_location(SharedPath(spark, path).uri()): file_path for file_path, path in paths.items()}
+    located = [(place, listed.get(place) or listed[dirname(place)]) for place in map(_location, rows.inputFiles())]
+    if len(located) > MAX_FILES:
+        raise ValueError(f"The deliveries consist of more than {MAX_FILES} files. Load them in parts.")
+    files = local_frame(spark, located, define(location=TEXT, file_path=TEXT))
+
+    location = F.regexp_replace("_metadata.file_path", _SCHEME, "")
+    rows = rows.withColumns({"row_id": F.monotonically_increasing_id(), "location": location})
     unplaced = F.raise_error(F.concat(F.lit("The manifest has no entry for the file "), "location"))
     placed = rows.join(F.broadcast(files), "location", "left")
     return placed.withColumn("file_path", F.coalesce("file_path", unplaced)).drop("location")
 
 
+def _location(uri: str) -> str:
+    return re.sub(_SCHEME, "", uri)
+
+
 def with_delivery(rows: DataFrame, deliveries: Sequence[Delivery], **numbers: list[list[int]]) -> DataFrame:
     """Keep the rows whose file_path is listed, and stamp them with their delivery's period.
 

@@ -13,7 +13,7 @@ from platbook.sources.table import Table
 
 
 class _Stored:
-    """Declares a warehouse table, which is stored under the name of its attribute."""
+    """Declares a warehouse table, which is stored under the name of its attribute and opened on first use."""
 
     def __init__(self, schema: StructType, partition_by: Sequence[str] = ()):
         self.schema = schema
@@ -26,7 +26,9 @@ class _Stored:
         inputs = warehouse.inputs
         is_seeded = self.name not in warehouse.start_empty and inputs.has(self.name)
         seed = inputs.path(self.name) if is_seeded else None
-        return Table(warehouse.spark, f"{warehouse.root}/{self.name}", self.schema, self.partition_by, seed)
+        table = Table(warehouse.spark, f"{warehouse.root}/{self.name}", self.schema, self.partition_by, seed)
+        setattr(warehouse, self.name, table)
+        return table
 
 
 class Warehouse:

@@ -57,7 +57,7 @@ def track_states(snapshots: DataFrame, warehouse: Warehouse, every: str | None =
         earlier = observations.read()
         observations.append(rows, batch)
         touched = rows.groupBy(KEY).agg(F.min("start_date").alias("first_new"), F.max("start_date").alias("last_new"))
-        stored = lookup_null_safe(states.read(), touched, [KEY], "inner")
+        stored = _newest_runs(lookup_null_safe(states.table.read(), touched, [KEY], "inner"))
         overlaps_the_batch = (F.col("start_date") <= F.col("last_new")) & (F.col("end_date") >= F.col("first_new"))
         runs = update_runs(stored, rows, overlaps_the_batch, earlier, addresses.STATE_TRACKING)
         states.merge(runs.withColumn("batch_id", F.lit(batch.number)), batch)

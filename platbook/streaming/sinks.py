@@ -40,10 +40,11 @@ class MergedTable:
     combine: Callable[[DataFrame], DataFrame]
 
     def read(self) -> DataFrame:
-        return self.combine(self.table.read())
+        stored = self.table.read()
+        return self.combine(stored) if len(self.table.rows_per_write()) > 1 else stored
 
     def merge(self, rows: DataFrame, batch: Batch) -> None:
-        """Upsert rows. Combine them first to keep the table small."""
+        """Upsert rows that are already combined among themselves."""
         compacted, *appended = self.table.rows_per_write() or [0]
         if appended and (sum(appended) >= compacted or len(appended) + 1 >= MAX_WRITES):
             stored = self.table.read()

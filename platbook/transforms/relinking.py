@@ -73,22 +73,34 @@ def link_by_outline(geocodes: DataFrame, parcels: DataFrame) -> DataFrame:
     outlined = materialize(outlined)
     located = geocodes.where(has_valid_point()).select(KEY, *point)
     shapes = outlined.select("shape", "outline").dropDuplicates(["shape"])
-    hits = points_in_outlines(located.select(*point).distinct(), shapes, *point, "outline")
-    claims = lookup(hits, _parcels_per_shape(outlined), ["shape"], "inner").drop("shape").distinct()
-    totals = claims.groupBy(*point).agg(F.min("parcel_id").alias("parcel_id"), F.sum("parcels").alias("parcels"))
+    hits = materialize(points_in_outlines(located.select(*point).distinct(), shapes, *point, "outline"))
+
+    claims = lookup(hits, materialize(_parcels_per_shape(outlined)), ["shape"], "inner")
+    is_main = F.col("shape") == F.col("main_shape")
+    main_hits = hits.withColumnRenamed("shape", "main_shape")
+    outside_main = lookup(claims.where(~is_main), main_hits, main_hits.columns, "left_anti")
+    counted_once = claims.where(is_main).drop("shape").unionByName(outside_main.drop("shape").distinct())
+    totals = counted_once.groupBy(*point).agg(F.min("parcel_id").alias("parcel_id"), F.sum("parcels").alias("parcels"))
     return lookup(located, totals, point).drop(*point).fillna(0, ["parcels"])
 
 
 def _parcels_per_shape(outlined: DataFrame) -> DataFrame:
-    """Each shape's parcels as a count and a least id.
+    """Each shape's parcels in groups, given by their count and least id.
 
-    A parcel with several outlines gets rows of its own, so that a point in two of them counts it once.
+    A parcel may have several outlines, and must count once for a point in more than one. It counts under its
+    `main_shape`, the one it shares with most others, and under another only for points outside that. So only
+    parcels with three or more outlines ever need a group of their own.
     """
     pairs = outlined.select("parcel_id", "shape").distinct()
-    apart = F.when(F.col("count") > 1, F.col("parcel_id"))
+    per_parcel = (
+        lookup(pairs, pairs.groupBy("shape").count(), ["shape"])
+        .groupBy("parcel_id")
+        .agg(F.max(F.struct("count", "shape"))["shape"].alias("main_shape"), F.count("*").alias("shapes"))
+    )
+    apart = F.when((F.col("shapes") > 2) & (F.col("shape") != F.col("main_shape")), F.col("parcel_id"))
     return (
-        lookup(pairs, pairs.groupBy("parcel_id").count(), ["parcel_id"])
-        .groupBy("shape", apart.alias("apart"))
+        lookup(pairs, per_parcel, ["parcel_id"])
+        .groupBy("shape", "main_shape", apart.alias("apart"))
         .agg(F.min("parcel_id").alias("parcel_id"), F.count("*").alias("parcels"))
         .drop("apart")
     )

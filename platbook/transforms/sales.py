@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from platbook.functions.address import standard_parts
 from platbook.functions.geo import has_valid_point
+from platbook.operators.neighbours import RecentNeighbours
 from platbook.operators.ordered import Carry, along_groups
-from platbook.operators.proximity import nearest_recent
 from platbook.operators.ranking import exact_median, first_per_group
 from platbook.operators.skew import HotKeys, lookup, lookup_null_safe
 from platbook.schemas import SALE_FIELDS, SALES
@@ -105,7 +105,7 @@ def comparable_sales(sales: DataFrame, count: int = 5, radius_m: int = 500, days
     """For each market sale, the nearest market sales of other parcels in the time before it."""
     market = market_sales(sales, "parcel_id", "longitude", "latitude")
     market = materialize(market.where(has_valid_point() & F.isnotnull("parcel_id")))
-    nearest = nearest_recent(market, "sale_id", "parcel_id", "sale_date", days_back, radius_m, count)
+    nearest = RecentNeighbours(count, radius_m, days_back).of(market, "sale_id", "parcel_id", "sale_date")
     prices = market.select(F.col("sale_id").alias("neighbour"), "price")
     return lookup(nearest, prices, ["neighbour"]).select(
         "sale_id",

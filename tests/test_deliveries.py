@@ -1,4 +1,5 @@
 import csv
+import gzip
 import io
 import random
 from datetime import date
@@ -59,6 +60,15 @@ def test_files_and_landed_tables_give_the_same_rows(spark, tiny_data, tmp_path):
     assert_same_rows(files.sale_text(readable).drop("record_id"), tables.sale_text(readable).drop("record_id"))
 
 
+def test_a_delivery_may_be_a_folder_of_compressed_parts(spark, tmp_path):
+    (tmp_path / "spring").mkdir()
+    (tmp_path / "spring" / "1.dat.gz").write_bytes(gzip.compress(b"a\r\nb\r\n"))
+    (tmp_path / "spring" / "2.dat").write_text("c")
+    (tmp_path / "summer.dat").write_text("d\n")
+    lines = fixed_width.read_lines(spark, str(tmp_path), [Delivery("spring", *SPRING, {}), Delivery("summer.dat", *SUMMER, {})])
+    assert rows_of(lines, "line_text", "file_path") == [("a", "spring"), ("b", "spring"), ("c", "spring"), ("d", "summer.dat")]
+
+
 def test_validation_modes(spark):
     rows = frame(spark, "id int, stop string, day string", [(1, "07", None), (2, "12X", "00/00/0000"), (3, "x", "2024-04-01")])
     checked = Validation(rows, define(stop=WHOLE, day=DATE))

@@ -73,6 +73,7 @@ def test_dates(check):
     leap_day = date(2024, 2, 29)
     unfit = ["02/29/2023", "00/00/0000", "0000-01-01", "2/9/2024", "2024", "2024-02-29 10:00", "13/01/2024"]
     check(lambda text: parse_text(text, DATE), {"2024-02-29": leap_day, "02/29/2024": leap_day} | dict.fromkeys(unfit))
+    check(lambda text: parse_text(text, DATE, ["dd.MM.yyyy"]), {"29.02.2024": leap_day, "2024-02-29": leap_day})
     check(lambda text: parse_text(text, TimestampNTZType()), {"02/29/2024": datetime(2024, 2, 29), "soon": None})
 
 

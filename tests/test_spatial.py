@@ -4,7 +4,8 @@ import math
 import random
 from datetime import date, timedelta
 
-from platbook.operators.proximity import nearest_recent, sum_within, with_nearest_distance, with_patches
+from platbook.operators.neighbours import RecentNeighbours
+from platbook.operators.proximity import sum_within, with_nearest_distance, with_patches
 from platbook.transforms.relinking import link_by_outline
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -49,8 +50,8 @@ def test_nearest_distance(any_spark):
     rows, points = ([(id, id % 2, *point) for id, point in enumerate(scattered(seed, 200))] for seed in (6, 7))
     seekers = frame(any_spark, POINTS, [*rows, (-1, 7, 10.0, 50.0)])
     found = with_nearest_distance(seekers, frame(any_spark, POINTS, points), ["layer"], "metres")
-    expected = {row[0]: min(metres(row[2:], point[2:]) for point in points if point[1] == row[1]) for row in rows}
-    assert dict(rows_of(found, "id", "metres")) == pytest.approx(expected | {-1: None}, abs=1e-7)
+    expected = [(row[0], min(metres(row[2:], point[2:]) for point in points if point[1] == row[1])) for row in rows]
+    assert_same_rows(found.select("id", "metres"), [*expected, (-1, None)])
 
 
 def test_patches(any_spark):
@@ -63,7 +64,7 @@ def test_patches(any_spark):
     assert_same_rows(found.select("id", "patch", "size"), [(p[0], min(patch)[0], len(patch)) for patch in patches for p in patch])
 
 
-def test_nearest_recent(any_spark):
+def test_recent_neighbours(any_spark):
     chance = random.Random(4)
     days = [date(2020, 1, 1) + timedelta(chance.choice([0, 365, 366, chance.randrange(900)])) for _ in range(500)]
     sales = [(id, chance.choice([0, id % 90]), days[id], *point) for id, point in enumerate(scattered(5, 500))]
@@ -73,7 +74,7 @@ def test_nearest_recent(any_spark):
         nearest = sorted(pair for pair in eligible if pair[0] <= 200)[:3]
         expected += [(id, other, distance, rank) for rank, (distance, other) in enumerate(nearest, 1)]
     points = frame(any_spark, "id long, lot int, day date, longitude double, latitude double", sales)
-    assert_same_rows(nearest_recent(points, "id", "lot", "day", 365, 200, 3), expected)
+    assert_same_rows(RecentNeighbours(count=3, radius_m=200, days_back=365).of(points, "id", "lot", "day"), expected)
 
 
 def test_outlines_may_be_concave_shared_or_huge(spark):
@@ -85,8 +86,11 @@ def test_outlines_may_be_concave_shared_or_huge(spark):
         ("flat 1", ell),
         ("flat 1", ell),
         ("flat 2", ell),
-        ("two lots", ell[::-1]),
-        ("two lots", ring((1, 1), (1.6, 1), (1.6, 1.6), (1, 1.6))),
+        ("flat 2", ell[::-1]),
+        ("scattered", ell[::-1]),
+        ("scattered", ell[1:] + ell[:1]),
+        ("scattered", ring((1, 1), (1.6, 1), (1.6, 1.6), (1, 1.6))),
+        *((name, ring((7, 1), (8, 1), (8, 2))) for name in ("scattered", "shed 1", "shed 2")),
         ("estate", ring((-170, -80), (-170, -80), (-10, -80), (-90, 80))),
         ("line", ring((5, 5), (6, 6))),
         ("broken", ring((0, 0), (9, 0), (9, 9))),
