@@ -1,19 +1,21 @@
 """Keeping the geocode table and the geocode cache up to date."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platbook.jobs.report import Report, log, report
 from platbook.operators.batch_calls import CallLimits, Client, call_in_batches
-from platbook.operators.incremental import key_range_batches, pending_rows
+from platbook.operators.incremental import key_range_batches, pending_rows, process_pending
 from platbook.operators.validation import Validation
 from platbook.schemas import ANSWER, GEOCODE_CACHE, GEOCODE_RESULTS, KEY, REQUEST, REQUEST_PARTS
 from platbook.sources.scratch import materialize, materialize_counted
 from platbook.sources.warehouse import Warehouse
 from platbook.transforms import geocoding
 from platbook.transforms.geocoding import CACHE, RESOLVER, UNRESOLVED, Resolver
+from platbook.transforms.sales import locate_sales, unlocated_sales
 
 # Addresses per saved batch. Each batch is a distributed job, and the most that a failure can lose.
 BATCH_ROWS = 50_000_000
@@ -67,6 +69,15 @@ def backfill_points(warehouse: Warehouse) -> Report:
     return report("Points filled", missing)
 
 
+def geocode_sales(
+    warehouse: Warehouse, parcels: DataFrame, street_ranges: DataFrame, batch_rows: int = BATCH_ROWS
+) -> Report:
+    """Find a place for the sales that came without one and that earlier runs haven't tried."""
+    sales = unlocated_sales(warehouse.property_sales.read())
+    locate = partial(locate_sales, parcels=parcels, street_ranges=street_ranges)
+    return report("Sales geocoded", process_pending(sales, warehouse.sale_geocodes, ["sale_id"], locate, batch_rows))
+
+
 def _as_cache_entries(answers: DataFrame, cache: DataFrame) -> DataFrame:
     """New entries for the successful answers, with ids above all that the cache has."""
     first_id = (cache.agg(F.max("entry_id")).first()[0] or 0) + 1

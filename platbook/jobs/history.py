@@ -50,4 +50,5 @@ def extend_vacancy_sketches(warehouse: Warehouse, quarters: DataFrame) -> Report
     """Summarize whole quarters of snapshot rows, leaving the summaries of other quarters as they are."""
     table = warehouse.vacancy_sketches
     kept = table.read().join(quarters.select("start_date").distinct(), "start_date", "left_anti")
-    return report("Vacancy sketches stored", table.replace(kept.unionByName(estimates.vacancy_sketches(quarters)))["rows"])
+    sketches = kept.unionByName(estimates.vacancy_sketches(quarters))
+    return report("Vacancy sketches stored", table.replace(sketches)["rows"])

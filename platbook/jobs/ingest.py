@@ -66,7 +66,8 @@ def _refuse(refused: Sequence[Delivery]) -> list[str]:
 def load_snapshots(warehouse: Warehouse, inbox: Inbox, strict: bool = False) -> Report:
     """Rebuild the snapshot table from all address deliveries. If `strict`, one bad line fails the job."""
     rows, unfit_values = _read_snapshots(warehouse, inbox, strict)
-    return report("Snapshot rows inserted", warehouse.address_snapshots.replace(rows)["rows"], unfit_values=unfit_values)
+    inserted = warehouse.address_snapshots.replace(rows)["rows"]
+    return report("Snapshot rows inserted", inserted, unfit_values=unfit_values)
 
 
 def merge_snapshots(warehouse: Warehouse, inbox: Inbox, strict: bool = False) -> Report:

@@ -143,7 +143,8 @@ class AddressParser:
         Missing parts are ''. Directions and types are abbreviated, and `respelt` marks a corrected name.
         """
         words = _with_context(lines.select("line").distinct().withColumn("words", _words(_normalized(F.col("line")))))
-        tagged = self.tagger.transform(words).withColumn("confidence", F.array_max(vector_to_array(F.col("probability"))))
+        likeliest = F.array_max(vector_to_array(F.col("probability")))
+        tagged = self.tagger.transform(words).withColumn("confidence", likeliest)
 
         def text_of(role: int) -> Column:
             in_role = F.collect_list(F.when(F.col("prediction") == role, F.struct("position", "word")))
@@ -176,12 +177,14 @@ def link_sale_addresses(parser: AddressParser, sales: DataFrame, parcels: DataFr
     '12A', '12 1/2' and '12-14' all lie on the lot numbered 12. The sales' own street fields and parcel ids
     play no part except to judge the result.
     """
-    sold = current_sales(sales, "parcel_id", "address", "street_number", "street_name").where(has_text(F.col("address")))
+    sold = current_sales(sales, "parcel_id", "address", "street_number", "street_name")
+    sold = sold.where(has_text(F.col("address")))
     sold = materialize(sold.toDF("sale_id", "given_parcel_id", "line", "given_number", "given_name"))
     listed = parcels.select("parcel_id", parcel_line().alias("line"))
     parsed = materialize(parser.parse(sold.select("line").union(listed.select("line"))))
 
-    lots = parsed.withColumn("house_number", F.regexp_extract("house_number", "^[0-9]+", 0)).select("line", *SAME_ADDRESS.on)
+    lot_number = F.regexp_extract("house_number", "^[0-9]+", 0)
+    lots = parsed.withColumn("house_number", lot_number).select("line", *SAME_ADDRESS.on)
     best = best_per_key(lookup(listed, lots, ["line"]), SAME_ADDRESS, ["parcel_id"]).drop("line")
     placed = parsed.join(lookup(lots, best, SAME_ADDRESS.on).select("line", "parcel_id"), "line")
     rows = materialize(lookup(sold, placed, ["line"], "inner"))
@@ -194,5 +197,6 @@ def link_sale_addresses(parser: AddressParser, sales: DataFrame, parcels: DataFr
     }
     quality = rows.agg(*(F.avg(holds.cast("int")).alias(name) for name, holds in checks.items())).first()
     return Scored(
-        rows.select("sale_id", F.col("line").alias("address"), *PARTS, "confidence", "respelt", "parcel_id"), quality.asDict()
+        rows.select("sale_id", F.col("line").alias("address"), *PARTS, "confidence", "respelt", "parcel_id"),
+        quality.asDict(),
     )

@@ -25,28 +25,14 @@ def resolve_owners(sales: DataFrame) -> DataFrame:
     """
     deeds = materialize(current_sales(sales, "parcel_id", "sale_date", "grantor", "grantee"))
     mentions = deeds.select("parcel_id", F.explode(F.array("grantor", "grantee")).alias("name"))
-    last_deeds = first_per_group(
-        deeds.where(F.trim("grantee") != "").dropna(subset=["parcel_id", "sale_date"]),
-        PARCEL,
-        [F.desc(column) for column in IN_ORDER_OF_SALE],
-    )
-    held = last_deeds.groupBy(F.col("grantee").alias("name")).agg(F.count("*").alias("held"))
-    names = mentions.groupBy("name").agg(F.count("*").alias("mentions")).join(held, "name", "left")
+    names = mentions.groupBy("name").agg(F.count("*").alias("mentions")).join(_holdings(deeds), "name", "left")
     names = names.withColumn("party", party_name(F.col("name"))).withColumn("node", name_key(F.col("party")))
     names = materialize(names).where(F.col("node") != "")
 
     dealings = lookup(mentions, names.select("name", "node"), ["name"], "inner").select("node", "parcel_id")
     components = connected_components(_slips(names, dealings.distinct()))
     names = lookup(names, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
-    sums = [F.sum("mentions").alias("mentions"), F.sum("held").alias("held")]
-    parties = names.groupBy("component", "party").agg(F.count("*").alias("spellings"), *sums)
-    owners = parties.groupBy("component").agg(
-        F.min(F.struct(-F.col("mentions"), "party"))["party"].alias("owner"),
-        F.sum("spellings").alias("owner_spellings"),
-        F.sum("mentions").alias("owner_mentions"),
-        F.coalesce(F.sum("held"), F.lit(0)).alias("parcels_held"),
-    )
-    return lookup(names, owners, ["component"]).select(
+    return lookup(names, _owners(names), ["component"]).select(
         "name",
         "mentions",
         "owner",
@@ -57,6 +43,26 @@ def resolve_owners(sales: DataFrame) -> DataFrame:
     )
 
 
+def _holdings(deeds: DataFrame) -> DataFrame:
+    """For each written name, the number of parcels (`held`) whose last named buyer it is."""
+    named = deeds.where(F.trim("grantee") != "").dropna(subset=["parcel_id", "sale_date"])
+    last_deeds = first_per_group(named, PARCEL, [F.desc(column) for column in IN_ORDER_OF_SALE])
+    return last_deeds.groupBy(F.col("grantee").alias("name")).agg(F.count("*").alias("held"))
+
+
+def _owners(names: DataFrame) -> DataFrame:
+    """Each component's commonest party name and its totals."""
+    parties = names.groupBy("component", "party").agg(
+        F.count("*").alias("spellings"), F.sum("mentions").alias("mentions"), F.sum("held").alias("held")
+    )
+    return parties.groupBy("component").agg(
+        F.min(F.struct(-F.col("mentions"), "party"))["party"].alias("owner"),
+        F.sum("spellings").alias("owner_spellings"),
+        F.sum("mentions").alias("owner_mentions"),
+        F.coalesce(F.sum("held"), F.lit(0)).alias("parcels_held"),
+    )
+
+
 def _slips(names: DataFrame, dealings: DataFrame) -> DataFrame:
     """Link each misspelt key (node) to the commoner key (parent) that was most likely meant.
 

@@ -46,7 +46,9 @@ def _with_premiums(rows: DataFrame) -> tuple[DataFrame, list[str]]:
     """Add the mean `residual` of the other sales in each of a sale's groups. Null residuals don't count."""
     groups = F.posexplode(F.array(*PREMIUM_GROUPS)).alias("kind", "group")
     memberships = rows.select("sale_id", "residual", groups)
-    totals = memberships.groupBy("kind", "group").agg(F.sum("residual").alias("total"), F.count("residual").alias("size"))
+    totals = memberships.groupBy("kind", "group").agg(
+        F.sum("residual").alias("total"), F.count("residual").alias("size")
+    )
     others = F.col("size") - F.isnotnull("residual").cast("int")
     premium = (F.col("total") - F.coalesce("residual", F.lit(0.0))) / (others + SHRINKAGE)
     names = [f"{group}_premium" for group in PREMIUM_GROUPS]

@@ -55,6 +55,10 @@ def _standings(snapshots: DataFrame, origins: Sequence[date]) -> DataFrame:
     )
 
 
+def _smoothed_log_rate(total: Column, addresses: Column) -> Column:
+    return F.log((total + PRIOR_RATE * PRIOR_WEIGHT) / (addresses + PRIOR_WEIGHT))
+
+
 def _with_features(standings: DataFrame) -> tuple[DataFrame, list[str]]:
     """The occupied standings with their features. An address is left out of its own areas' rates."""
     rows = standings.withColumn("ever_vacant", F.col("vacant_share") > 0)
@@ -65,10 +69,10 @@ def _with_features(standings: DataFrame) -> tuple[DataFrame, list[str]]:
         totals = rows.groupBy("origin", area).agg(
             F.count("*").alias("size"), *(F.sum(own).alias(name) for name, own in rates.items())
         )
-        weight = F.col("size") - 1 + PRIOR_WEIGHT
+        others = F.col("size") - 1
         occupied = (
             lookup(occupied, totals, ["origin", area])
-            .withColumns({name: F.log((F.col(name) - own + PRIOR_RATE * PRIOR_WEIGHT) / weight) for name, own in rates.items()})
+            .withColumns({name: _smoothed_log_rate(F.col(name) - own, others) for name, own in rates.items()})
             .drop("size")
         )
         features += rates
@@ -83,5 +87,7 @@ def vacancy_risk(snapshots: DataFrame, quarter: date, training_years: int = 3) -
     training = rows.where((F.col("origin") < quarter) & F.isnotnull("turned_vacant"))
     risk = F.round(fit_probability(training, features, "turned_vacant"), 6)
     scored = rows.where(F.col("origin") == quarter).select(KEY, "turned_vacant", risk.alias("risk"))
-    means = scored.dropna().agg(F.avg("risk").alias("mean_risk"), F.avg(F.col("turned_vacant").cast("int")).alias("share_turned"))
+    means = scored.dropna().agg(
+        F.avg("risk").alias("mean_risk"), F.avg(F.col("turned_vacant").cast("int")).alias("share_turned")
+    )
     return Scored(scored, {"area_under_roc": area_under_roc(scored, "turned_vacant", "risk"), **means.first().asDict()})

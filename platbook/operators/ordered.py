@@ -49,10 +49,12 @@ def carry_across_tasks(
     block = [*keys, "_block"]
 
     last_by = F.min_by if reverse else F.max_by
-    tails = blocks.groupBy(*block).agg(last_by("_value", F.when(F.isnotnull("_value"), F.struct(*order))).alias("_tail"))
+    tail = last_by("_value", F.when(F.isnotnull("_value"), F.struct(*order)))
+    tails = blocks.groupBy(*block).agg(tail.alias("_tail"))
     inherited = carry_in_one_task(tails, keys, ["_block"], "_inherited", F.col("_tail")).drop("_tail")
 
-    carried = carry_in_one_task(lookup_null_safe(blocks, inherited, block), block, order, name, F.col("_value"), reverse)
+    heirs = lookup_null_safe(blocks, inherited, block)
+    carried = carry_in_one_task(heirs, block, order, name, F.col("_value"), reverse)
     return carried.withColumn(name, F.coalesce(name, "_inherited")).drop("_value", "_block", "_inherited")
 
 

@@ -45,7 +45,8 @@ def _within_reach(
     origin, box = Box.at(F.col("origin")), Box.named("box")
     found = []
     for sparse, dense in cells.levels(sites, by):
-        found.append(lookup(probes, sparse, cell, "inner").where(chord_between(F.col("origin"), F.col("site")) <= reach))
+        pairs = lookup(probes, sparse, cell, "inner")
+        found.append(pairs.where(chord_between(F.col("origin"), F.col("site")) <= reach))
         if dense is not None:
             children = dense.groupBy(*cell, "child").agg(
                 bounding_box().alias("box"), *(F.sum(name).alias(name) for name in measures)
@@ -83,7 +84,9 @@ def with_nearest_distance(rows: DataFrame, points: DataFrame, by: Sequence[str],
     return lookup(rows, nearest, seeker).drop("start")
 
 
-def with_patches(points: DataFrame, by: Sequence[str], member: str, radius_m: float, patch: str, size: str) -> DataFrame:
+def with_patches(
+    points: DataFrame, by: Sequence[str], member: str, radius_m: float, patch: str, size: str
+) -> DataFrame:
     """Add each point's patch: the points equal in `by` that it can reach in steps of at most the radius.
 
     `patch` is the least `member` in it. Cells are so small that their points are all linked, which makes
@@ -108,7 +111,9 @@ def with_patches(points: DataFrame, by: Sequence[str], member: str, radius_m: fl
     return lookup(placed, labels, [*by, "cell"], "inner").drop("site", "cell", "component")
 
 
-def _linked_cells(nodes: DataFrame, placed: DataFrame, by: Sequence[str], reach: float, search_side: float) -> DataFrame:
+def _linked_cells(
+    nodes: DataFrame, placed: DataFrame, by: Sequence[str], reach: float, search_side: float
+) -> DataFrame:
     """Links (node, parent) between the cells that have a pair of points within reach."""
     sides = dict.fromkeys(AXES, search_side)
     summary = F.struct("node", "cell", "box", "sample")

@@ -9,4 +9,6 @@ FROM (
   WHERE latitude IS NOT NULL AND longitude IS NOT NULL
 )
 QUALIFY row_number() OVER (
-  PARTITION BY house_number, street_name, street_type, city, state_code, zip_code ORDER BY cached_at DESC, entry_id DESC) = 1
+  PARTITION BY house_number, street_name, street_type, city, state_code, zip_code
+  ORDER BY cached_at DESC, entry_id DESC
+) = 1

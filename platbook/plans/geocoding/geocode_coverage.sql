@@ -1,5 +1,6 @@
 -- uses: unique_addresses
-SELECT zip_code, count(*) AS addresses, count(*) FILTER (outcome = 1) AS excluded, count(*) FILTER (outcome = 2) AS pending,
+SELECT zip_code, count(*) AS addresses, count(*) FILTER (outcome = 1) AS excluded,
+  count(*) FILTER (outcome = 2) AS pending,
   count(*) FILTER (outcome = 3) AS located, count(*) FILTER (outcome = 4) AS failed,
   avg(confidence) FILTER (outcome = 3 AND confidence BETWEEN 0 AND 1) AS mean_confidence
 FROM (

@@ -5,6 +5,7 @@ SELECT * EXCLUDE (number), if(number IS NULL, 'failed', 'ok') AS status,
 FROM (
   SELECT house_number, street_name, street_type, city, state_code, zip_code, count(*) AS addresses,
     CASE WHEN regexp_full_match(house_number, '\d{1,9}') THEN house_number::BIGINT END AS number
-  FROM address_requests ANTI JOIN best_cache_entries USING (house_number, street_name, street_type, city, state_code, zip_code)
+  FROM address_requests
+  ANTI JOIN best_cache_entries USING (house_number, street_name, street_type, city, state_code, zip_code)
   GROUP BY ALL
 )

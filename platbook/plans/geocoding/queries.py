@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platbook.functions.address import is_street_address
+from platbook.functions.geo import make_point, point_text
 from platbook.jobs import geocode
 from platbook.jobs.report import log, report
 from platbook.operators import incremental
@@ -113,6 +114,14 @@ def geocode_live_service(
     return warehouse.geocodes.read().join(before, KEY, "left_anti").select(*GEOCODE_RESULTS.names)
 
 
+def sale_geocodes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """A place for each sale that came without one, also as text that a GIS can load."""
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    geocode.geocode_sales(warehouse, warehouse.inputs.read("parcels"), warehouse.inputs.read("street_ranges"))
+    point = make_point(F.col("longitude"), F.col("latitude"))
+    return warehouse.sale_geocodes.read().withColumn("point_text", point_text(point))
+
+
 def geocode_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many addresses have no geocode yet, exactly and as estimated from table sizes."""
     warehouse = Warehouse(spark, data_dir)

@@ -1,6 +1,7 @@
 -- uses: unique_addresses, standard_parcels
 WITH lines AS (
-  SELECT address_key, zip_code, concat(street_num, ' ', street_pre_directional, ' ', street_name, ' ', street_suffix) AS line
+  SELECT address_key, zip_code,
+    concat(street_num, ' ', street_pre_directional, ' ', street_name, ' ', street_suffix) AS line
   FROM unique_addresses
   WHERE address_key IS NOT NULL AND trim(street_name, ' ') <> 'PO BOX' AND upper(trim(city_name, ' ')) = 'MARROWGATE'
 )

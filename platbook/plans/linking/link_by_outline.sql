@@ -1,6 +1,7 @@
 -- uses: valid_geocodes
 WITH rings AS (
-  SELECT DISTINCT parcel_id, outline, list_transform(outline, lambda c: c.x) AS xs, list_transform(outline, lambda c: c.y) AS ys
+  SELECT DISTINCT parcel_id, outline,
+    list_transform(outline, lambda c: c.x) AS xs, list_transform(outline, lambda c: c.y) AS ys
   FROM parcels
   WHERE len(outline) >= 3 AND len(outline) = len(list_filter(outline,
     lambda c: c.y BETWEEN -90 AND 90 AND c.x BETWEEN -180 AND 180 AND NOT (c.x = 0 AND c.y = 0)))

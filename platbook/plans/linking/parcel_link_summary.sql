@@ -7,7 +7,8 @@ FROM (
   SELECT *, CASE WHEN parcel_id IS NOT NULL THEN 0
     WHEN '' IN (address_house_number, address_street_name) THEN 1
     WHEN NOT EXISTS (FROM standard_parcels WHERE street_name = address_street_name) THEN 2
-    WHEN NOT EXISTS (FROM standard_parcels WHERE street_name = address_street_name AND house_number = address_house_number)
+    WHEN NOT EXISTS (FROM standard_parcels WHERE street_name = address_street_name
+      AND house_number = address_house_number)
       THEN 3
     ELSE 4 END AS reason
   FROM parcel_link

@@ -82,6 +82,12 @@ def link_by_outline(spark: SparkSession, data_dir: str) -> DataFrame:
     return relinking.link_by_outline(data.read("geocodes"), data.read("parcels"))
 
 
+def link_cascade(spark: SparkSession, data_dir: str, city: str = CITY) -> DataFrame:
+    """The best parcel for each address from all the ways of linking, and the way that found it."""
+    data = DataFolder(spark, data_dir)
+    return relinking.link_cascade(address_parcels(data, city), data.read("parcels"), data.read("geocodes"))
+
+
 def street_name_variants(spark: SparkSession, data_dir: str, city: str = CITY) -> DataFrame:
     """A spelling list: likely mail street names for the names that only the parcel roll uses."""
     data = DataFolder(spark, data_dir)

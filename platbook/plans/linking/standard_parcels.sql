@@ -1,2 +1,4 @@
-WITH lines AS (SELECT parcel_id, zip_code, concat(street_number, ' ', street_prefix, ' ', street_name) AS line FROM parcels)
+WITH lines AS (
+  SELECT parcel_id, zip_code, concat(street_number, ' ', street_prefix, ' ', street_name) AS line FROM parcels
+)
 SELECT * FROM (${standard_lines})

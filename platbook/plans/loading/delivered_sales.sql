@@ -13,4 +13,8 @@ SELECT
   field['street_name'] AS street_name, field['street_type'] AS street_type, field['unit_number'] AS unit_number,
   field['longitude']::DOUBLE AS longitude, field['latitude']::DOUBLE AS latitude,
   start_date, end_date, record_id
-FROM (SELECT record_id, start_date, end_date, map_from_entries(list((field_name, value))) AS field FROM sale_values GROUP BY ALL)
+FROM (
+  SELECT record_id, start_date, end_date, map_from_entries(list((field_name, value))) AS field
+  FROM sale_values
+  GROUP BY ALL
+)

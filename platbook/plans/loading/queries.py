@@ -61,7 +61,8 @@ def snapshot_merge_deliveries(spark: SparkSession, data_dir: str, warehouse_dir:
 def snapshot_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value in the address files that gets its line quarantined."""
     checked = deliveries.checked_snapshots(TableInbox(DataFolder(spark, data_dir)).address_text())
-    return deliveries.quarantined_values(checked).select("line_id", "field_name", "file_path", "raw_value", "expected_type")
+    violations = deliveries.quarantined_values(checked)
+    return violations.select("line_id", "field_name", "file_path", "raw_value", "expected_type")
 
 
 def pending_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:

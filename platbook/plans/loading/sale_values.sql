@@ -13,7 +13,8 @@ WITH records AS (
 SELECT *, CASE expected_type
   WHEN 'varchar' THEN raw_value
   WHEN 'bigint' THEN CASE WHEN regexp_full_match(raw_value, '[+-]?\d+') THEN try_cast(raw_value AS BIGINT)::VARCHAR END
-  WHEN 'date' THEN CASE WHEN regexp_full_match(raw_value, '\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}') AND raw_value NOT LIKE '%0000%'
+  WHEN 'date' THEN CASE WHEN regexp_full_match(raw_value, '\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}')
+    AND raw_value NOT LIKE '%0000%'
     THEN try_strptime(raw_value, ['%Y-%m-%d', '%m/%d/%Y'])::DATE::VARCHAR END
   ELSE CASE WHEN NOT regexp_full_match(raw_value, '[+-]?(\d+\.?\d*|\.\d+)') THEN NULL
     WHEN expected_type = 'double' THEN raw_value ELSE try_cast(raw_value AS DECIMAL(18, 2))::VARCHAR END

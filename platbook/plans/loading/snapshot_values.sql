@@ -15,7 +15,8 @@ WITH fields AS (
 )
 SELECT *, CASE expected_type
   WHEN 'bigint' THEN CASE WHEN regexp_full_match(raw_value, '[+-]?\d+') THEN try_cast(raw_value AS BIGINT)::VARCHAR END
-  WHEN 'date' THEN CASE WHEN regexp_full_match(raw_value, '\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}') AND raw_value NOT LIKE '%0000%'
+  WHEN 'date' THEN CASE WHEN regexp_full_match(raw_value, '\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}')
+    AND raw_value NOT LIKE '%0000%'
     THEN try_strptime(raw_value, ['%Y-%m-%d', '%m/%d/%Y'])::DATE::VARCHAR END
   ELSE raw_value END AS value
 FROM cut

@@ -7,7 +7,8 @@ calendar AS (
     count(DISTINCT (
       address_vacancy_indicator, throw_back_indicator, seasonal_delivery_indicator, drop_indicator,
       delivery_point_usage_code, record_type_code, no_stat__new_growth, no_stat__vacant, no_stat__throwback,
-      no_stat__drop_apartments, general_nostat_indicator, route_num, walk_sequence, congressional_district_number)) AS states
+      no_stat__drop_apartments, general_nostat_indicator, route_num, walk_sequence,
+        congressional_district_number)) AS states
   FROM address_snapshots
   GROUP BY ALL
 )

@@ -1,5 +1,6 @@
 -- uses: ownership_periods, parcel_vacancy
-SELECT start_date, owner, row_number() OVER (PARTITION BY start_date ORDER BY vacant_parcels DESC, owner)::INT AS owner_rank,
+SELECT start_date, owner,
+  row_number() OVER (PARTITION BY start_date ORDER BY vacant_parcels DESC, owner)::INT AS owner_rank,
   parcels, vacant_parcels
 FROM (
   SELECT start_date, owner, count(*) AS parcels, count(*) FILTER (status = 'vacant') AS vacant_parcels

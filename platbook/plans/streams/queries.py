@@ -35,7 +35,8 @@ def stream_geocode(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     before, feed = warehouse.geocodes.read(), f"{warehouse.root}/addresses_to_geocode"
     address_table(warehouse.inputs).write.mode("append").parquet(feed)
-    addresses.geocode_arrivals(read_stream(spark, feed), warehouse, offline_resolver(warehouse.inputs)).awaitTermination()
+    resolver = offline_resolver(warehouse.inputs)
+    addresses.geocode_arrivals(read_stream(spark, feed), warehouse, resolver).awaitTermination()
     return warehouse.geocodes.read().join(before, KEY, "left_anti").select(*GEOCODE_RESULTS.names)
 
 

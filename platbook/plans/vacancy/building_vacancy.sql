@@ -1,4 +1,5 @@
-SELECT * EXCLUDE (unit, is_vacant), count(DISTINCT unit) AS units, count(DISTINCT unit) FILTER (is_vacant) AS vacant_units
+SELECT * EXCLUDE (unit, is_vacant), count(DISTINCT unit) AS units,
+  count(DISTINCT unit) FILTER (is_vacant) AS vacant_units
 FROM (
   SELECT start_date,
     upper(trim(coalesce(zip_code, ''), ' ')) AS zip_code, upper(trim(coalesce(street_num, ''), ' ')) AS street_num,

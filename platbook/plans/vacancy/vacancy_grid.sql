@@ -6,5 +6,6 @@ WITH cells AS (
   GROUP BY ALL
 )
 SELECT a.*, sum(b.vacant) / sum(b.addresses) AS smoothed_rate
-FROM cells a JOIN cells b ON a.start_date = b.start_date AND abs(a.cell_x - b.cell_x) <= 1 AND abs(a.cell_y - b.cell_y) <= 1
+FROM cells a JOIN cells b ON a.start_date = b.start_date AND abs(a.cell_x - b.cell_x) <= 1
+  AND abs(a.cell_y - b.cell_y) <= 1
 GROUP BY ALL

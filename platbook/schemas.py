@@ -188,6 +188,8 @@ ADDRESS_MASTER = define(
     last_sale_price=MONEY,
 )
 
+SALE_GEOCODES = define(sale_id=WHOLE, latitude=REAL, longitude=REAL, geocode_method=TEXT)
+
 VACANCY_SKETCHES = define(zip_code=TEXT, sketch=T.BinaryType(), start_date=DATE)
 
 # Tables that the streaming jobs maintain.

@@ -58,7 +58,8 @@ class CensusGeocoder:
         boundary = uuid4().hex
         form = {'name="benchmark"': self._benchmark, 'name="addressFile"; filename="addresses.csv"': addresses}
         body = "".join(
-            f"--{boundary}\r\nContent-Disposition: form-data; {field}\r\n\r\n{value}\r\n" for field, value in form.items()
+            f"--{boundary}\r\nContent-Disposition: form-data; {field}\r\n\r\n{value}\r\n"
+            for field, value in form.items()
         )
         headers = {"Content-Type": f"multipart/form-data; boundary={boundary}"}
         try:

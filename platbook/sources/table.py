@@ -87,7 +87,8 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The data of superseded and failed writes, for an administrator to clear away while no job runs."""
-        unused = set(SharedPath(self.spark, f"{self.path}/data").names()) - {each.path for each in self._latest().folders}
+        in_use = {folder.path for folder in self._latest().folders}
+        unused = set(SharedPath(self.spark, f"{self.path}/data").names()) - in_use
         return [f"{self.path}/data/{name}" for name in sorted(unused)]
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, **conditions: Column) -> dict[str, int]:

@@ -47,6 +47,7 @@ class Warehouse:
     geocodes = _Stored(schemas.GEOCODES)
     geocode_cache = _Stored(schemas.GEOCODE_CACHE)
     service_calls = _Stored(schemas.SERVICE_CALLS)
+    sale_geocodes = _Stored(schemas.SALE_GEOCODES)
     parcel_links = _Stored(schemas.LINKS)
     address_master = _Stored(schemas.ADDRESS_MASTER)
     vacancy_sketches = _Stored(schemas.VACANCY_SKETCHES)

@@ -5,14 +5,22 @@ from pyspark.sql import functions as F
 
 from platbook.functions.dates import quarters_between
 from platbook.operators.validation import Validation
-from platbook.schemas import GEOCODES, KEY, SNAPSHOT_FIELDS, STATE_COLUMNS
+from platbook.schemas import CARRIED_COLUMNS, GEOCODES, KEY, SNAPSHOT_FIELDS, STATE_COLUMNS
 from platbook.sources.manifest import ADDRESS_FEED
 from platbook.sources.scratch import materialize
 from platbook.transforms.geocoding import lacks_point
 
 # Flags and codes occur in so few combinations that counting those first saves half the work of a profile.
-_CODE_MARKS = ("indicator", "no_stat", "flag", "type", "usage", "suppression", "state_", "filler")
-CODE_COLUMNS = [name for name in SNAPSHOT_FIELDS.names if any(mark in name for mark in _CODE_MARKS)]
+CODE_COLUMNS = [
+    *(name for name in (*STATE_COLUMNS, *CARRIED_COLUMNS) if name not in ("route_num", "walk_sequence")),
+    "college_start_suppression_date",
+    "college_end_suppression_date",
+    "owgm_indicator",
+    "address_type",
+    "delivery_point_type_code",
+    "state_code",
+    "state_num",
+]
 
 
 def delivery_calendar(snapshots: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -39,7 +47,10 @@ def delivery_calendar(snapshots: DataFrame, manifest: DataFrame) -> DataFrame:
     span = known.agg(quarters_between(F.min("start_date"), F.max("start_date")).alias("quarters"))
     is_loaded, is_waiting = F.isnotnull("row_count"), F.isnotnull("waiting")
     status = (
-        F.when(is_loaded & is_waiting, "reissued").when(is_loaded, "loaded").when(is_waiting, "waiting").otherwise("missing")
+        F.when(is_loaded & is_waiting, "reissued")
+        .when(is_loaded, "loaded")
+        .when(is_waiting, "waiting")
+        .otherwise("missing")
     )
     calendar = span.select(F.explode("quarters").alias("start_date")).join(known, "start_date", "left")
     return calendar.select("start_date", status.alias("status"), *counts).fillna(0, list(counts))
@@ -52,7 +63,8 @@ def column_profile(snapshots: DataFrame) -> DataFrame:
     """
     others = [name for name in SNAPSHOT_FIELDS.names if name not in CODE_COLUMNS]
     combinations = snapshots.groupBy("start_date", *CODE_COLUMNS).count()
-    counts = _value_counts(combinations, CODE_COLUMNS).union(_value_counts(snapshots.withColumn("count", F.lit(1)), others))
+    single_rows = snapshots.withColumn("count", F.lit(1))
+    counts = _value_counts(combinations, CODE_COLUMNS).union(_value_counts(single_rows, others))
     commonest = F.min(F.when(F.isnotnull("value"), F.struct((-F.col("count")).alias("rarity"), "value")))
     return counts.groupBy("start_date", "column_name").agg(
         F.sum(F.when(F.isnull("value"), F.col("count")).otherwise(0)).alias("null_rows"),

@@ -150,6 +150,7 @@ def geocode_coverage(addresses: DataFrame, geocodes: DataFrame) -> DataFrame:
         .when(F.col("located"), "located")
         .otherwise("failed")
     )
+    outcomes = "excluded", "pending", "located", "failed"
     rated = (F.col("outcome") == "located") & F.col("confidence").between(0, 1)
     return (
         keyed(addresses)
@@ -158,7 +159,7 @@ def geocode_coverage(addresses: DataFrame, geocodes: DataFrame) -> DataFrame:
         .groupBy("zip_code")
         .agg(
             F.count("*").alias("addresses"),
-            *(F.count_if(F.col("outcome") == name).alias(name) for name in ("excluded", "pending", "located", "failed")),
+            *(F.count_if(F.col("outcome") == name).alias(name) for name in outcomes),
             F.avg(F.when(rated, F.col("confidence"))).alias("mean_confidence"),
         )
     )

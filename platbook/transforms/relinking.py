@@ -13,8 +13,9 @@ from platbook.operators.ranking import first_per_group
 from platbook.operators.similarity import edit_distance_join, trigram_join
 from platbook.operators.skew import lookup
 from platbook.schemas import KEY
+from platbook.sources.frames import union_all
 from platbook.sources.scratch import materialize
-from platbook.transforms.linking import SAME_ADDRESS, standard_addresses, standard_parcels
+from platbook.transforms.linking import SAME_ADDRESS, matches, standard_addresses, standard_parcels
 
 
 def _unmatched(links: DataFrame) -> DataFrame:
@@ -106,6 +107,28 @@ def _parcels_per_shape(outlined: DataFrame) -> DataFrame:
     )
 
 
+def link_cascade(links: DataFrame, parcels: DataFrame, geocodes: DataFrame) -> DataFrame:
+    """One parcel for each address, by the most trustworthy link_method that finds one.
+
+    The exact address comes first, then its spelling, then the next door's number. The outline comes last,
+    because many geocodes are only interpolated along their block.
+    """
+    links = materialize(links)
+    unmatched_geocodes = geocodes.join(links.where(F.isnull("parcel_id")), KEY, "left_semi")
+    attempts = {
+        "address": matches(links),
+        "spelling": link_by_spelling(links, parcels),
+        "nearest_number": link_by_nearest_number(links, parcels),
+        "outline": matches(link_by_outline(unmatched_geocodes, parcels)),
+        "none": links.where(F.isnull("parcel_id")),
+    }
+    offers = union_all(
+        found.select(KEY, "parcel_id", F.lit(method).alias("link_method"), F.lit(preference).alias("preference"))
+        for preference, (method, found) in enumerate(attempts.items())
+    )
+    return first_per_group(offers, [KEY], ["preference"]).drop("preference")
+
+
 def street_name_variants(addresses: DataFrame, parcels: DataFrame, city: str, threshold: float = 0.5) -> DataFrame:
     """For street names that only the parcel roll uses, the mail street names that look like them."""
     uses = standard_addresses(addresses, city).select("street_name", F.lit(True).alias("known"))

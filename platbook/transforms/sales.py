@@ -3,14 +3,16 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platbook.functions.address import standard_parts
+from platbook.functions.address import address_line, standard_parts
 from platbook.functions.geo import has_valid_point
+from platbook.functions.text import cleaned_columns
 from platbook.operators.neighbours import RecentNeighbours
 from platbook.operators.ordered import Carry, along_groups
 from platbook.operators.ranking import exact_median, first_per_group
 from platbook.operators.skew import HotKeys, lookup, lookup_null_safe
 from platbook.schemas import SALE_FIELDS, SALES
 from platbook.sources.scratch import materialize
+from platbook.transforms.geocoding import RESOLVER, UNRESOLVED, is_located, locate_on_ranges
 from platbook.transforms.linking import with_parcel_id
 
 PARCEL = ["parcel_id"]
@@ -71,6 +73,26 @@ def sale_parcel_repair(sales: DataFrame, parcels: DataFrame) -> DataFrame:
     )
 
 
+def unlocated_sales(sales: DataFrame) -> DataFrame:
+    """The current sales without a valid point, which every map and neighbourhood query has to leave out."""
+    current = current_sales(sales, "parcel_id", "address", "zip_code", "longitude", "latitude")
+    return current.where(~has_valid_point()).drop("longitude", "latitude")
+
+
+def locate_sales(unlocated: DataFrame, parcels: DataFrame, street_ranges: DataFrame) -> DataFrame:
+    """Place each sale at its parcel's centre (the least, if it has several), or else along its block."""
+    point = F.struct("latitude", "longitude")
+    centres = parcels.where(has_valid_point()).groupBy(*PARCEL).agg(F.min(point).alias("centre"))
+    parsed = unlocated.select("sale_id", "parcel_id", *cleaned_columns("zip_code"), *standard_parts(F.col("address")))
+    requests = parsed.withColumn("street_name", F.trim(address_line("direction", "street_name")))
+    method = F.when(F.isnotnull("centre"), "parcel").when(is_located(), RESOLVER).otherwise(UNRESOLVED)
+    return lookup(locate_on_ranges(requests, street_ranges), centres, PARCEL).select(
+        "sale_id",
+        *(F.coalesce(f"centre.{axis}", axis).alias(axis) for axis in ("latitude", "longitude")),
+        method.alias("geocode_method"),
+    )
+
+
 def repeat_sales(sales: DataFrame) -> DataFrame:
     """Each market sale with the same parcel's previous one, the days between them and the ratio of prices."""
 

@@ -190,7 +190,8 @@ def route_vacant_stretches(snapshots: DataFrame) -> DataFrame:
 def vacancy_grid(snapshots: DataFrame, geocodes: DataFrame, cells_per_degree: int = 256) -> DataFrame:
     """Vacancy on a regular grid for each quarter, with a rate smoothed over each cell and its neighbours."""
     x, y = (F.floor(F.col(axis) * cells_per_degree) for axis in ("longitude", "latitude"))
-    cells = located_readings(snapshots, geocodes).groupBy("start_date", x.alias("x"), y.alias("y")).agg(*reading_counts())
+    placed = located_readings(snapshots, geocodes)
+    cells = placed.groupBy("start_date", x.alias("x"), y.alias("y")).agg(*reading_counts())
     own = (F.col("x") == F.col("cell_x")) & (F.col("y") == F.col("cell_y"))
     return (
         cells.withColumn("cell_x", F.explode(F.sequence(F.col("x") - 1, F.col("x") + 1)))

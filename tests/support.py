@@ -65,7 +65,7 @@ def rows_of(result: DataFrame | Iterable, *columns: str) -> list[tuple]:
         result = (result.select(*columns) if columns else result).collect()
 
     def order(row: tuple) -> tuple:
-        return tuple((0,) if value is None else (1, round(value, 7) if isinstance(value, float) else value) for value in row)
+        return tuple((value is not None, round(value, 7) if isinstance(value, float) else value) for value in row)
 
     return sorted(map(tuple, result), key=order)
 
@@ -98,7 +98,8 @@ def write_delivery_files(data_dir: str, root: Path) -> str:
         for name, spec in connection.sql("FROM field_references").fetchall():
             (root / name).write_text(spec, encoding="utf-8")
         for feed in ("address", "sale"):
-            listed = f"SELECT start_date, end_date, field_reference, file_path AS path FROM deliveries WHERE feed = '{feed}'"
+            columns = "start_date, end_date, field_reference, file_path AS path"
+            listed = f"SELECT {columns} FROM deliveries WHERE feed = '{feed}'"
             connection.sql(listed).write_csv(str(root / f"{feed}.csv"))
         contents = connection.sql("FROM snapshot_lines UNION ALL FROM sale_csv_records ORDER BY 1").fetchall()
         for file_path, header in connection.sql("SELECT file_path, header_line FROM deliveries").fetchall():

@@ -51,7 +51,8 @@ def test_batches_are_bounded_bad_rows_isolated_and_clients_closed(cramped_spark,
 
     limits = CallLimits(batch_size=30, clients=2)
     answers = call_in_batches(cramped_spark.range(200), define(id=WHOLE), define(double=WHOLE), Doubler, limits)
-    assert rows_of(answers) == [(n, None, "ValueError: unlucky") if n % 50 == 7 else (n, 2 * n, None) for n in range(200)]
+    expected = [(n, None, "ValueError: unlucky") if n % 50 == 7 else (n, 2 * n, None) for n in range(200)]
+    assert rows_of(answers) == expected
     assert [path.read_text() for path in tmp_path.iterdir()] == ["30", "30"]
 
 
@@ -84,12 +85,14 @@ class CannedConnection:
 
 
 def ask_census(connection):
-    requests = pd.DataFrame([[number, "E OAK", "", "TOWN, THE", "QV", "01013"] for number in "12"], columns=REQUEST_PARTS)
+    addresses = [[number, "E OAK", "", "TOWN, THE", "QV", "01013"] for number in "12"]
+    requests = pd.DataFrame(addresses, columns=REQUEST_PARTS)
     return CensusGeocoder("https://geocoder.invalid/batch?x=1", connect=lambda host, timeout: connection).send(requests)
 
 
 def test_census_answers_are_put_back_in_order():
-    connection = CannedConnection(200, '"1","2 E OAK","Match","Exact","2 E OAK ST","-38.5,41.25","9","L"\n"0","1 E OAK","No_Match"\n')
+    match = '"1","2 E OAK","Match","Exact","2 E OAK ST","-38.5,41.25","9","L"\n'
+    connection = CannedConnection(200, match + '"0","1 E OAK","No_Match"\n')
     answers = ask_census(connection)
     assert answers.iloc[0].isna().all() and list(answers.iloc[1]) == [41.25, -38.5, 1.0]
     assert connection.sent[0] == "/batch?x=1" and '1,2 E OAK,"TOWN, THE",QV,01013' in connection.sent[1]

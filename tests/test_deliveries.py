@@ -65,12 +65,16 @@ def test_a_delivery_may_be_a_folder_of_compressed_parts(spark, tmp_path):
     (tmp_path / "spring" / "1.dat.gz").write_bytes(gzip.compress(b"a\r\nb\r\n"))
     (tmp_path / "spring" / "2.dat").write_text("c")
     (tmp_path / "summer.dat").write_text("d\n")
-    lines = fixed_width.read_lines(spark, str(tmp_path), [Delivery("spring", *SPRING, {}), Delivery("summer.dat", *SUMMER, {})])
-    assert rows_of(lines, "line_text", "file_path") == [("a", "spring"), ("b", "spring"), ("c", "spring"), ("d", "summer.dat")]
+    deliveries = [Delivery("spring", *SPRING, {}), Delivery("summer.dat", *SUMMER, {})]
+    lines = fixed_width.read_lines(spark, str(tmp_path), deliveries)
+    expected = [("a", "spring"), ("b", "spring"), ("c", "spring"), ("d", "summer.dat")]
+    assert rows_of(lines, "line_text", "file_path") == expected
 
 
 def test_validation_modes(spark):
-    rows = frame(spark, "id int, stop string, day string", [(1, "07", None), (2, "12X", "00/00/0000"), (3, "x", "2024-04-01")])
+    # The unfit values are made up for the test.
+    values = [(1, "07", None), (2, "12X", "00/00/0000"), (3, "x", "2024-04-01")]
+    rows = frame(spark, "id int, stop string, day string", values)
     checked = Validation(rows, define(stop=WHOLE, day=DATE))
     assert rows_of(checked.accepted()) == [(1, 7, None)]
     assert rows_of(checked.lenient()) == [(1, 7, None), (2, None, None), (3, None, SPRING[0])]

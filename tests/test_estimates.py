@@ -21,7 +21,9 @@ def assert_close_counts(estimated, data_dir, exact_sql):
 
 
 def test_key_counts(spark, large_data):
-    exact = "SELECT start_date, count(*), count(DISTINCT address_key) FROM address_snapshots GROUP BY ROLLUP (start_date)"
+    exact = """
+        SELECT start_date, count(*), count(DISTINCT address_key) FROM address_snapshots GROUP BY ROLLUP (start_date)
+    """
     assert_close_counts(key_count_estimate(spark, large_data), large_data, exact)
 
 
@@ -34,7 +36,8 @@ def test_key_counts_without_keys(spark, inputs, empty_data):
 def test_vacancy_sketches_are_extended_quarter_by_quarter(spark, large_data):
     warehouse = Warehouse(spark, large_data)
     for years in ("<= 2022", ">= 2022"):
-        extend_vacancy_sketches(warehouse, warehouse.inputs.read("address_snapshots").where(f"year(start_date) {years}"))
+        quarters = warehouse.inputs.read("address_snapshots").where(f"year(start_date) {years}")
+        extend_vacancy_sketches(warehouse, quarters)
     exact = """
         SELECT zip_code, year(start_date) AS snapshot_year, count(DISTINCT address_key) FROM address_snapshots
         WHERE address_key IS NOT NULL AND zip_code IS NOT NULL AND address_vacancy_indicator = 'Y'
@@ -47,7 +50,8 @@ def test_price_quantiles_are_real_prices_of_about_the_right_rank(spark, large_da
     groups = defaultdict(list)
     with duck(large_data) as connection:
         priced = f"SELECT property_class_code, year(sale_date), amt_sale_price FROM ({definition('current_sales')})"
-        for kind, year, price in connection.sql(f"{priced} WHERE amt_sale_price > 0 AND sale_date IS NOT NULL").fetchall():
+        priced += " WHERE amt_sale_price > 0 AND sale_date IS NOT NULL"
+        for kind, year, price in connection.sql(priced).fetchall():
             groups[kind, year].append(price)
     quantiles = sale_price_quantiles(spark, large_data).collect()
     assert {row[:3] for row in quantiles} == {(*group, pct) for group in groups for pct in (10, 25, 50, 75, 90)}

@@ -61,13 +61,17 @@ def test_runs_bridge_gaps_treat_null_as_a_value_and_overlap_on_conflicts(spark):
 def test_every_state_column_and_no_carried_one_starts_a_run(spark):
     rows = []
     for key, name in enumerate([*STATE_COLUMNS, *CARRIED_COLUMNS]):
-        rows += [snapshot(key, 2022, 1), snapshot(key, 2022, 2) | {name: 1 if SNAPSHOTS[name].dataType == WHOLE else "1"}]
+        changed = {name: 1 if SNAPSHOTS[name].dataType == WHOLE else "1"}
+        rows += [snapshot(key, 2022, 1), snapshot(key, 2022, 2) | changed]
     runs = state_history(frame(spark, SNAPSHOTS, rows)).groupBy("address_key").count()
     assert [count for _, count in rows_of(runs)] == [2] * len(STATE_COLUMNS) + [1] * len(CARRIED_COLUMNS)
 
 
 def test_each_address_field_takes_its_own_least_text(spark):
-    rows = [snapshot(1, 2022, 1, street_num="99", street_name="ASH"), snapshot(1, 2022, 3, street_num="100", street_name="OAK")]
+    rows = [
+        snapshot(1, 2022, 1, street_num="99", street_name="ASH"),
+        snapshot(1, 2022, 3, street_num="100", street_name="OAK"),
+    ]
     collapsed = unique_addresses(frame(spark, SNAPSHOTS, rows))
     assert rows_of(collapsed, "street_num", "street_name", "end_date") == [("100", "ASH", date(2022, 9, 30))]
 

@@ -9,7 +9,7 @@ from platbook.jobs.tasks import TASKS
 from platbook.plans.common import address_table, delivered_rows, offline_resolver
 from platbook.plans.definitions import definition
 from platbook.plans.loading.queries import run_all_tasks, run_phase_strict
-from platbook.schemas import ADDRESSES
+from platbook.schemas import ADDRESSES, ANSWER
 from platbook.sources.geocoders import RehearsalGeocoder
 from platbook.sources.inbox import TableInbox
 from platbook.sources.warehouse import Warehouse
@@ -73,7 +73,8 @@ def test_all_tasks_build_on_each_other(spark, tiny_data):
         ]
         store("geocodes", "geocode_incremental", "*, {'x': geom_x, 'y': geom_y, 'srid': geom_srid} AS geom")
         kept = size(connection, "geocodes WHERE geocode_method IS DISTINCT FROM 'unresolved'")
-        expected += [count(connection, "geocode_recovery") - kept, count(connection, "parcel_link", "match_score = 1"), 0]
+        matched = count(connection, "parcel_link", "match_score = 1")
+        expected += [count(connection, "geocode_recovery") - kept, matched, 0]
     assert run_all_tasks(spark, tiny_data).collect() == [
         (task.name, order, task.phase, rows, True, None) for order, (task, rows) in enumerate(zip(TASKS, expected), 1)
     ]
@@ -96,7 +97,8 @@ def test_the_command_line_loads_files_and_signals_failure(spark, small_data, tmp
     command = ["run", "--data", small_data, "--warehouse", stored, "--files", files, "--task", "snapshot_ingest"]
     assert main([*command, "--strict"]) == 1
     assert main(command) == 0
-    assert_matches_definition(Warehouse(spark, small_data, stored).address_snapshots.read(), "snapshot_ingest", small_data)
+    loaded = Warehouse(spark, small_data, stored).address_snapshots.read()
+    assert_matches_definition(loaded, "snapshot_ingest", small_data)
 
     assert main(["query", "current_sales", "--data", small_data, "--output", str(tmp_path / "out")]) == 0
     assert_matches_definition(spark.read.parquet(str(tmp_path / "out")), "current_sales", small_data)
@@ -112,8 +114,12 @@ class TestGeocoding:
 
     @pytest.fixture
     def town(self, spark, inputs):
-        cached = {"entry_id": 1, "house_number": "2", "street_name": "oak ", "latitude": 2.0, "longitude": 3.0, "cached_at": 0}
-        stored = [{"address_key": 1, "geocode_method": "unresolved"}, {"address_key": 6, "latitude": 6.0, "longitude": 7.0}]
+        request, answer = {"house_number": "2", "street_name": "oak "}, {"latitude": 2.0, "longitude": 3.0}
+        cached = {"entry_id": 1, "cached_at": 0, **request, **answer}
+        stored = [
+            {"address_key": 1, "geocode_method": "unresolved"},
+            {"address_key": 6, "latitude": 6.0, "longitude": 7.0},
+        ]
         return Warehouse(spark, inputs(geocode_cache=[cached], geocodes=stored))
 
     def test_the_resolver_sees_each_pending_cache_miss_once(self, town, addresses):
@@ -121,7 +127,7 @@ class TestGeocoding:
 
         def resolver(requests):
             asked.extend(rows_of(requests, "house_number"))
-            return requests.where("house_number = '3'").withColumns(dict.fromkeys(["latitude", "longitude", "confidence"], F.lit("1")))
+            return requests.where("house_number = '3'").withColumns(dict.fromkeys(ANSWER.names, F.lit("1")))
 
         assert [geocode.geocode_pending(town, addresses, resolver).rows for _ in range(2)] == [4, 0]
         assert asked == [("3",), ("5A",)]
@@ -136,7 +142,7 @@ class TestGeocoding:
 
     def test_unfit_answers_are_not_stored(self, town, addresses):
         def resolver(requests):
-            return requests.withColumns(dict.fromkeys(["latitude", "longitude", "confidence"], F.col("street_name")))
+            return requests.withColumns(dict.fromkeys(ANSWER.names, F.col("street_name")))
 
         with pytest.raises(Exception, match="latitude must be double, found 'OAK'"):
             geocode.geocode_pending(town, addresses, resolver)

@@ -59,10 +59,12 @@ def test_predicted_prices_beat_the_median_without_seeing_later_prices(data):
     sales, cutoff = data.read("property_sales"), date(2023, 1, 1)
     rows = prices.predict_prices(sales, data.read("parcels"), cutoff).rows.collect()
     market = market_sales(sales).collect()
-    assert_same_rows([row[:2] for row in rows], [(sale.sale_id, sale.price) for sale in market if sale.sale_date >= cutoff])
+    held_out = [(sale.sale_id, sale.price) for sale in market if sale.sale_date >= cutoff]
+    assert_same_rows([row[:2] for row in rows], held_out)
     one_price = np.median([float(sale.price) for sale in market if sale.sale_date < cutoff])
     error, baseline = np.median(
-        [[abs(math.log(guess / float(row.price))) for guess in (row.predicted_price, one_price)] for row in rows], axis=0
+        [[abs(math.log(guess / float(row.price))) for guess in (row.predicted_price, one_price)] for row in rows],
+        axis=0,
     )
     assert error <= 0.7 * baseline
 
@@ -72,9 +74,12 @@ def test_predicted_prices_beat_the_median_without_seeing_later_prices(data):
 
 
 def test_the_price_index_is_the_least_squares_fit(spark, data):
-    pairs = [pair for pair in repeat_sales(data.read("property_sales")).collect() if pair.sale_date.year != pair.previous_sale_date.year]
+    resales = repeat_sales(data.read("property_sales"))
+    pairs = resales.where("year(sale_date) != year(previous_sale_date)").collect()
     years = sorted({day.year for pair in pairs for day in (pair.sale_date, pair.previous_sale_date)})
-    design = np.array([[(pair.sale_date.year == year) - (pair.previous_sale_date.year == year) for year in years] for pair in pairs])
+    design = np.array(
+        [[(pair.sale_date.year == year) - (pair.previous_sale_date.year == year) for year in years] for pair in pairs]
+    )
     levels, *_ = np.linalg.lstsq(design[:, 1:], np.log([pair.price_ratio for pair in pairs]))
     expected = zip(years, np.abs(design).sum(axis=0), 100 * np.exp([0, *levels]))
     assert_same_rows(queries.repeat_sales_index(spark, data.root), expected)
@@ -134,13 +139,16 @@ def test_parsing_finds_more_right_parcels_than_the_rules_do(data, parser):
     assert scored.quality["same_street_name"] >= 0.98 and scored.quality["same_house_number"] >= 0.98
     truth = set(rows_of(sales.dropna(subset="parcel_id"), "sale_id", "parcel_id"))
     by_rules = sale_parcel_repair(sales.withColumn("parcel_id", F.lit("unknown")), parcels)
-    right_by_parser, right_by_rules = (len(truth & set(rows_of(links, "sale_id", "parcel_id"))) for links in (scored.rows, by_rules))
+    right_by_parser, right_by_rules = (
+        len(truth & set(rows_of(links, "sale_id", "parcel_id"))) for links in (scored.rows, by_rules)
+    )
     assert right_by_parser > right_by_rules
 
 
 def test_owners_are_joined_by_evidence_and_not_by_likeness_alone(spark):
     # The names and their misspellings are made up for the test.
-    purchases = [(f"lot {n}", "ALDER HOLDINGS LLC") for n in range(20)] + [(f"row {n}", "ELM FUND 1 LLC") for n in range(20)]
+    purchases = [(f"lot {n}", "ALDER HOLDINGS LLC") for n in range(20)]
+    purchases += [(f"row {n}", "ELM FUND 1 LLC") for n in range(20)]
     purchases += [
         ("a", "Alder Holdings, L.L.C."),
         ("b", "ALDER HODLINGS LLC\nC/O BIRCH TITLE"),
@@ -153,9 +161,12 @@ def test_owners_are_joined_by_evidence_and_not_by_likeness_alone(spark):
         ("g", " "),
         ("h", None),
     ]
-    rows = [{"sale_id": n, "parcel_id": lot, "grantee": name, "sale_date": date(2020, 1, 1)} for n, (lot, name) in enumerate(purchases)]
+    rows = [
+        {"sale_id": number, "parcel_id": lot, "grantee": name, "sale_date": date(2020, 1, 1)}
+        for number, (lot, name) in enumerate(purchases)
+    ]
     resolved = owners.resolve_owners(frame(spark, SALES, rows))
-    assert rows_of(resolved.select("owner", "is_organization", "owner_spellings", "owner_mentions", "parcels_held").distinct()) == [
+    assert rows_of(resolved.drop("name", "mentions").distinct()) == [
         ("ALDER HOLDINGS LLC", True, 3, 22, 21),
         ("ELM FUND 1 LLC", True, 1, 20, 20),
         ("ELM FUND 2 LLC", True, 1, 1, 1),

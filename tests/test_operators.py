@@ -49,7 +49,8 @@ def test_first_per_group_discards_rows_before_the_shuffle(spark):
 @pytest.mark.parametrize("reverse", [False, True])
 def test_carry(cramped_spark, carry, reverse):
     chance = random.Random(1)
-    rows = [(chance.choice([None, None, None, None, 1, 2]), at, at if chance.random() < 0.03 else None) for at in range(300)]
+    keys = chance.choices([None, 1, 2], weights=[4, 1, 1], k=300)
+    rows = [(key, at, at if chance.random() < 0.03 else None) for at, key in enumerate(keys)]
     expected, last = [], {}
     for key, at, value in reversed(rows) if reverse else rows:
         expected.append((key, at, value, last.get(key)))
@@ -61,7 +62,9 @@ def test_carry(cramped_spark, carry, reverse):
 def test_exact_median(spark):
     chance = random.Random(2)
     groups = {
-        size or None: [chance.choice([0.0, 1e5, 1e5 + chance.random(), chance.uniform(-9, 1e6)]) for _ in range(size + 1)]
+        size or None: [
+            chance.choice([0.0, 1e5, 1e5 + chance.random(), chance.uniform(-9, 1e6)]) for _ in range(size + 1)
+        ]
         for size in range(40)
     }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
@@ -71,7 +74,8 @@ def test_exact_median(spark):
 
 def test_narrowest_range(spark):
     chance = random.Random(3)
-    spans = [(low, low + chance.choice([-5, 0, 9, 99, chance.randrange(900)])) for low in chance.choices(range(-50, 2500), k=40)]
+    lows = chance.choices(range(-50, 2500), k=40)
+    spans = [(low, low + chance.choice([-5, 0, 9, 99, chance.randrange(900)])) for low in lows]
     spans += [(1000, 1999), (None, 5), (2900, 2**63 - 1), (-(2**63), 3)]
     numbers = [*range(3000), 999_999_999]
     ranges = frame(spark, "street int, id int, low long, high long", [(1, id, *span) for id, span in enumerate(spans)])

@@ -27,10 +27,11 @@ def check(spark, name, data_dir):
 def outcomes(request):
     """Starts all selected cases at once, since one small query cannot keep the cores busy."""
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    fixture = request.getfixturevalue
     with ThreadPoolExecutor(6) as pool:
         yield {
             (case["name"], case["data"]): pool.submit(
-                check, request.getfixturevalue(SESSIONS[case["data"]]), case["name"], request.getfixturevalue(case["data"])
+                check, fixture(SESSIONS[case["data"]]), case["name"], fixture(case["data"])
             )
             for case in selected
         }

@@ -58,10 +58,12 @@ def test_patches(any_spark):
     points = [(id, id % 2, *point) for id, point in enumerate(scattered(3, 400))]
     patches = []
     for point in points:
-        touched = [patch for patch in patches if any(p[1] == point[1] and metres(p[2:], point[2:]) <= 30 for p in patch)]
+        near = {other for other in points if other[1] == point[1] and metres(other[2:], point[2:]) <= 30}
+        touched = [patch for patch in patches if near.intersection(patch)]
         patches = [patch for patch in patches if patch not in touched] + [sum(touched, [point])]
     found = with_patches(frame(any_spark, POINTS, points), ["layer"], "id", 30, "patch", "size")
-    assert_same_rows(found.select("id", "patch", "size"), [(p[0], min(patch)[0], len(patch)) for patch in patches for p in patch])
+    expected = [(point[0], min(patch)[0], len(patch)) for patch in patches for point in patch]
+    assert_same_rows(found.select("id", "patch", "size"), expected)
 
 
 def test_recent_neighbours(any_spark):
@@ -96,9 +98,10 @@ def test_outlines_may_be_concave_shared_or_huge(spark):
         ("broken", ring((0, 0), (9, 0), (9, 9))),
         ("unmapped", None),
     ]
-    points = [(1.5, 1.5), (2.5, 2.5), (3 + 5e-10, 1.5), (3 + 5e-9, 1.5), (2, 2), (1.5, 2), (-90, 0), (5.5, 5.5), (0, 0), (1, None)]
+    points = [(1.5, 1.5), (2.5, 2.5), (3 + 5e-10, 1.5), (3 + 5e-9, 1.5), (2, 2), (1.5, 2), (-90, 0), (5.5, 5.5)]
+    geocodes = [(key, *point) for key, point in enumerate([*points, (0, 0), (1, None)])]
     links = link_by_outline(
-        frame(spark, "address_key long, longitude double, latitude double", [(key, *point) for key, point in enumerate(points)]),
+        frame(spark, "address_key long, longitude double, latitude double", geocodes),
         frame(spark, "parcel_id string, outline array<struct<x: double, y: double>>", parcels),
     )
     in_the_flats, outside = ("flat 1", 3), (None, 0)

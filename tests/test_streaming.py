@@ -55,20 +55,25 @@ def run_with_a_crash(spark, tmp_path, monkeypatch):
 
 def test_snapshot_lines(warehouse, run_with_a_crash, tiny_data):
     listed = TableInbox(warehouse.inputs).deliveries(ADDRESS_FEED)
-    run_with_a_crash(warehouse.inputs.read("snapshot_lines"), lambda lines: ingest.ingest_snapshot_lines(lines, listed, warehouse))
+    lines = warehouse.inputs.read("snapshot_lines")
+    run_with_a_crash(lines, lambda rows: ingest.ingest_snapshot_lines(rows, listed, warehouse))
     assert_matches_definition(warehouse.live_snapshots.read(), "stream_snapshot_ingest", tiny_data)
-    quarantined = warehouse.live_quarantine.read().select("line_id", "field_name", "file_path", "raw_value", "expected_type")
+    columns = "line_id", "field_name", "file_path", "raw_value", "expected_type"
+    quarantined = warehouse.live_quarantine.read().select(*columns)
     assert_matches_definition(quarantined, "snapshot_violations", tiny_data)
 
 
 def test_sale_records(warehouse, run_with_a_crash, tiny_data):
     listed = TableInbox(warehouse.inputs).deliveries(SALE_FEED)
-    run_with_a_crash(warehouse.inputs.read("sale_csv_records"), lambda rows: ingest.upsert_sale_records(rows, listed, warehouse))
-    assert_matches_definition(ingest.live_sales(warehouse).read().select(*SALES.names), "stream_sales_upsert", tiny_data)
+    records = warehouse.inputs.read("sale_csv_records")
+    run_with_a_crash(records, lambda rows: ingest.upsert_sale_records(rows, listed, warehouse))
+    current = ingest.live_sales(warehouse).read().select(*SALES.names)
+    assert_matches_definition(current, "stream_sales_upsert", tiny_data)
 
 
 def test_addresses(warehouse, run_with_a_crash, tiny_data):
-    run_with_a_crash(warehouse.inputs.read("address_snapshots"), lambda rows: addresses.track_addresses(rows, warehouse))
+    snapshots = warehouse.inputs.read("address_snapshots")
+    run_with_a_crash(snapshots, lambda rows: addresses.track_addresses(rows, warehouse))
     assert_matches_definition(addresses.live_addresses(warehouse).read(), "stream_unique_addresses", tiny_data)
 
 
@@ -80,7 +85,8 @@ def test_states(warehouse, run_with_a_crash, tiny_data):
 def test_states_with_whole_years_in_and_out_of_order(spark, warehouse, tiny_data, tmp_path):
     landing = str(tmp_path / "landing")
     for years in ("< 2020", "> 2020", "= 2020"):
-        warehouse.inputs.read("address_snapshots").where(f"year(start_date) {years}").write.mode("append").parquet(landing)
+        arrivals = warehouse.inputs.read("address_snapshots").where(f"year(start_date) {years}")
+        arrivals.write.mode("append").parquet(landing)
         addresses.track_states(read_stream(spark, landing), warehouse).awaitTermination()
     assert_matches_definition(addresses.live_states(warehouse).read().select(*STATES.names), "state_history", tiny_data)
 
