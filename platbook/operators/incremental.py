@@ -66,10 +66,11 @@ def key_range_batches(rows: DataFrame, row_count: int, key: Column, batch_rows:
         return
     cuts = rows.agg(F.percentile_approx(key, [part / batches for part in range(1, batches)])).first()[0]
     cuts = sorted(set(cuts))
-    yield rows.where(key <= cuts[0])
-    for low, high in pairwise(cuts):
-        yield rows.where((key > low) & (key <= high))
-    yield rows.where(key > cuts[-1])
+    # Stored in a folder each, the batches are read without scanning the others.
+    numbered = rows.withColumn("batch_number", F.size(F.filter(F.lit(cuts), lambda cut: cut < key)))
+    stored = materialize(numbered, partition_by=["batch_number"])
+    for number in range(len(cuts) + 1):
+        yield stored.where(F.col("batch_number") == number).drop("batch_number")
 
 
 def process_pending(

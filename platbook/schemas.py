@@ -27,6 +27,7 @@ KEY = "address_key"
 # Both ends of a period are inclusive.
 PERIOD = ("start_date", "end_date")
 
+# The parts of a mail address, without its unit.
 ADDRESS_FIELDS = (
     "street_num",
     "street_pre_directional",
@@ -62,6 +63,7 @@ CARRIED_COLUMNS = ("dnd_indicator", "college_indicator", "address_style_flag", "
 # What a geocoder is asked, and what the geocode cache is keyed by.
 REQUEST_PARTS = ("house_number", "street_name", "street_type", "city", "state_code", "zip_code")
 
+# The fields of the address feed that are kept, in the vendor's order.
 SNAPSHOT_FIELDS = define(
     zip_code=TEXT,
     route_num=TEXT,
@@ -112,6 +114,7 @@ SNAPSHOTS = define(SNAPSHOT_FIELDS, start_date=DATE, end_date=DATE)
 ADDRESSES = subset(SNAPSHOTS, [KEY, *PERIOD, *ADDRESS_FIELDS])
 STATES = subset(SNAPSHOTS, [*ADDRESSES.names, *STATE_COLUMNS, *CARRIED_COLUMNS])
 
+# The columns of a sale export after renaming. Their order breaks ties between versions of a sale.
 SALE_FIELDS = define(
     sale_id=WHOLE,
     parcel_id=TEXT,

@@ -20,6 +20,9 @@ class SharedPath:
         self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        return self._files.makeQualified(self._path).toString()
+
     def uri(self) -> str:
         return self._files.makeQualified(self._path).toUri().toString()
 

@@ -38,7 +38,7 @@ def cut_fields(lines: DataFrame, deliveries: Sequence[Delivery], fields: Sequenc
     """
     spans = [_spans(delivery, fields) for delivery in deliveries]
     stamped = with_delivery(
-        spread(lines).where(F.btrim("line_text", F.lit(PADDING)) != ""),
+        spread(lines).where(F.ltrim("line_text", F.lit(PADDING)) != ""),
         deliveries,
         starts=[[start for start, _ in layout] for layout in spans],
         widths=[[width for _, width in layout] for layout in spans],

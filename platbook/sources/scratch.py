@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -61,14 +61,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+def materialize_counted(
+    rows: DataFrame, where: Column | None = None, partition_by: Sequence[str] = ()
+) -> tuple[DataFrame, int]:
     """Like `materialize`, and count the rows (or those meeting `where`) in the same pass."""
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    counts = write_counted(rows, path, {} if where is None else {"matching": where})
+    counts = write_counted(rows, path, {} if where is None else {"matching": where}, partition_by=partition_by)
     return spark.read.schema(rows.schema).parquet(literal_path(path)), counts.get("matching", counts["rows"])
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once and cut their lineage. Later steps get column pruning and true sizes."""
-    return materialize_counted(rows)[0]
+    return materialize_counted(rows, partition_by=partition_by)[0]

@@ -71,12 +71,17 @@ class Table:
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
-        self._known = _Version(0, [_Folder(seed, is_seed=True)] if seed else [], {})
+        seeded = [_Folder(SharedPath(spark, seed).absolute(), is_seed=True)] if seed else []
+        self._known = _Version(0, seeded, {})
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't affect the returned DataFrame."""
         return self._scan(self._latest().folders)
 
+    def read_newest_write(self) -> DataFrame:
+        """The rows of the last write that had any."""
+        return self._scan(self._latest().folders[-1:])
+
     def is_empty(self) -> bool:
         """Whether the table has neither a seed nor any written rows."""
         return not self._latest().folders

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from platbook.jobs.geocode import append_geocodes
 from platbook.operators.history import update_runs
 from platbook.operators.skew import lookup_null_safe
-from platbook.schemas import KEY
+from platbook.schemas import ADDRESSES, KEY, STATES
 from platbook.sources.table import Batch
 from platbook.sources.warehouse import Warehouse
 from platbook.streaming.sinks import MergedTable, for_each_batch
@@ -33,7 +33,8 @@ def track_addresses(snapshots: DataFrame, warehouse: Warehouse, every: str | Non
     def update(rows: DataFrame, batch: Batch) -> None:
         table.merge(addresses.addresses_with_vacancy(rows), batch)
 
-    return for_each_batch(snapshots, warehouse.checkpoint("addresses"), update, every)
+    needed = snapshots.select(*ADDRESSES.names, "address_vacancy_indicator")
+    return for_each_batch(needed, warehouse.checkpoint("addresses"), update, every)
 
 
 def _newest_runs(runs: DataFrame) -> DataFrame:
@@ -53,16 +54,19 @@ def track_states(snapshots: DataFrame, warehouse: Warehouse, every: str | None =
     """
     states, observations = live_states(warehouse), warehouse.live_observations
 
-    def update(rows: DataFrame, batch: Batch) -> None:
+    def update(arrivals: DataFrame, batch: Batch) -> None:
         earlier = observations.read()
-        observations.append(rows, batch)
+        if not observations.append(arrivals, batch)["rows"]:
+            return
+        # Unlike the micro-batch, its stored copy can be read column by column.
+        rows = observations.read_newest_write()
         touched = rows.groupBy(KEY).agg(F.min("start_date").alias("first_new"), F.max("start_date").alias("last_new"))
         stored = _newest_runs(lookup_null_safe(states.table.read(), touched, [KEY], "inner"))
         overlaps_the_batch = (F.col("start_date") <= F.col("last_new")) & (F.col("end_date") >= F.col("first_new"))
         runs = update_runs(stored, rows, overlaps_the_batch, earlier, addresses.STATE_TRACKING)
         states.merge(runs.withColumn("batch_id", F.lit(batch.number)), batch)
 
-    return for_each_batch(snapshots, warehouse.checkpoint("states"), update, every)
+    return for_each_batch(snapshots.select(*STATES.names), warehouse.checkpoint("states"), update, every)
 
 
 def _added_up(counts: DataFrame) -> DataFrame:
@@ -73,16 +77,28 @@ def live_vacancy_counts(warehouse: Warehouse) -> MergedTable:
     return MergedTable(warehouse.live_vacancy_counts, _added_up)
 
 
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once.
+
+    dropDuplicates would send every copy of a hot row to one task, while an aggregation merges them before the
+    shuffle. In a stream the current time is that of the batch, also when it is replayed, so a row is new if
+    it has been seen at one time only.
+    """
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg(F.min("batch_time").alias("first"), F.max("batch_time").alias("last"))
+    return seen.where(F.col("first") == F.col("last")).select(*stream.columns)
+
+
 def count_vacancies(snapshots: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep distinct addresses and vacant addresses per quarter and zip code in `live_vacancy_counts`.
 
-    A row says that its key was listed, and perhaps that it was vacant. Spark's state store passes each such
-    fact on once, so the counts can simply be added up. The state grows with the facts, so it is kept in
-    RocksDB unless the session names a state store.
+    A row says that its key was listed, and perhaps that it was vacant. Spark's state store remembers each such
+    fact, so only new ones are added to the counts. The state grows with the facts, so it is kept in RocksDB
+    unless the session names a state store.
     """
     counters = F.when(addresses.is_vacant(), F.lit(["addresses", "vacant"])).otherwise(F.lit(["addresses"]))
     facts = addresses.keyed(snapshots).select("start_date", "zip_code", KEY, F.explode(counters).alias("counter"))
-    increments = facts.dropDuplicates().withColumns(
+    increments = _first_sightings(facts).withColumns(
         {name: (F.col("counter") == name).cast("long") for name in ("addresses", "vacant")}
     )
     table = live_vacancy_counts(warehouse)

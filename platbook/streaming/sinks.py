@@ -25,8 +25,8 @@ def for_each_batch(
             apply(rows, Batch(query_id or checkpoint, number))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
-    return writer.trigger(**trigger).start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch)
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 @dataclass(frozen=True)

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from platbook.models import address_parser, link_match, owners, prices, street_segments, vacancy_risk
 from platbook.plans.common import address_table
+from platbook.plans.definitions import definition
 from platbook.plans.models import queries
 from platbook.schemas import SALES, SNAPSHOTS
 from platbook.sources.folder import DataFolder
 from platbook.transforms.sales import market_sales, repeat_sales, sale_parcel_repair
 from platbook.transforms.vacancy import readings
-from tests.support import assert_same_rows, frame, quarter, rows_of
+from tests.support import assert_same_rows, duck, frame, quarter, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -173,3 +174,16 @@ def test_owners_are_joined_by_evidence_and_not_by_likeness_alone(spark):
         ("HALLOWAY, MARA", False, 2, 3, 2),
         ("HALLOWAY, SARA", False, 1, 2, 2),
     ]
+
+
+def test_a_buyer_who_resells_under_a_similar_name_is_one_owner(spark, large_data):
+    handovers = f"""
+        SELECT lag(grantee) OVER (PARTITION BY parcel_id ORDER BY sale_date, sale_id) AS buyer, grantor
+        FROM ({definition("current_sales")})
+        WHERE parcel_id IS NOT NULL
+        QUALIFY buyer <> grantor AND trim(buyer) <> '' AND damerau_levenshtein(upper(buyer), upper(grantor)) <= 2
+    """
+    with duck(large_data) as connection:
+        variants = connection.sql(handovers).fetchall()
+    owner_of = dict(rows_of(queries.owner_resolution(spark, large_data), "name", "owner"))
+    assert np.mean([owner_of[buyer] == owner_of[seller] for buyer, seller in variants]) >= 0.98
