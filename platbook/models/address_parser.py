@@ -56,16 +56,21 @@ def _normalized(text: Column) -> Column:
     return F.coalesce(tidy_line(spaced), F.lit(""))
 
 
+def _masked(text: Column) -> Column:
+    """The classifier sees only that there are digits, so all houses of a street are one pattern to it."""
+    return F.regexp_replace(text, "[0-9]+", "9")
+
+
 def _words(normalized: Column) -> Column:
     return F.array_remove(F.split(normalized, " "), "")
 
 
 def _with_context(lines: DataFrame) -> DataFrame:
-    """One row per `position` and `word` of each line's `words`, with the word's `context` features."""
+    """One row per `position` and `word` of each line's masked `words`, with the word's `context` features."""
     position = F.col("position")
 
     def token(offset: int) -> Column:
-        return F.coalesce(F.regexp_replace(F.get("words", position + offset), "[0-9]+", "9"), F.lit(""))
+        return F.coalesce(F.get("words", position + offset), F.lit(""))
 
     def shape(word: Column) -> Column:
         return F.when(word.contains("9"), "number").otherwise(F.least(F.length(word), F.lit(5)).cast("string"))
@@ -122,9 +127,8 @@ class AddressParser:
     @classmethod
     def train(cls, snapshots: DataFrame) -> "AddressParser":
         given = snapshots.where(is_street_address()).groupBy(*ROLES.values()).count()
-        # The classifier sees only that there are digits, so addresses that differ in them are one example.
         forms = {part: _normalized(F.col(column)) for part, column in ROLES.items()}
-        forms |= {part: F.regexp_replace(forms[part], "[0-9]+", "9") for part in ("house_number", "unit")}
+        forms |= {part: _masked(forms[part]) for part in ("house_number", "unit")}
         patterns = given.groupBy(*(form.alias(part) for part, form in forms.items()))
         patterns = materialize(patterns.agg(F.sum("count").alias("uses")).where(F.col("street_name") != ""))
 
@@ -142,21 +146,26 @@ class AddressParser:
 
         Missing parts are ''. Directions and types are abbreviated, and `respelt` marks a corrected name.
         """
-        words = _with_context(lines.select("line").distinct().withColumn("words", _words(_normalized(F.col("line")))))
-        likeliest = F.array_max(vector_to_array(F.col("probability")))
-        tagged = self.tagger.transform(words).withColumn("confidence", likeliest)
+        text = _normalized(F.col("line"))
+        worded = lines.select("line").distinct().withColumns({"words": _words(text), "pattern": _masked(text)})
+        worded = materialize(worded)
+        tagged = lookup(worded, self._tagged(worded.select("pattern").distinct()), ["pattern"], "inner")
 
         def text_of(role: int) -> Column:
-            in_role = F.collect_list(F.when(F.col("prediction") == role, F.struct("position", "word")))
-            return F.array_join(F.sort_array(in_role)["word"], " ")
+            return F.array_join(F.filter("words", lambda _, position: F.get("roles", position) == role), " ")
 
-        parsed = tagged.groupBy("line").agg(
-            *(text_of(role).alias(part) for role, part in enumerate(PARTS)),
-            F.round(F.min("confidence"), 2).alias("confidence"),
-        )
+        parsed = tagged.select("line", *(text_of(role).alias(part) for role, part in enumerate(PARTS)), "confidence")
         shortened = {part: abbreviated(F.col(part), short_forms) for part, short_forms in SHORT_FORMS.items()}
         return self._respelt(materialize(parsed.withColumns(shortened)))
 
+    def _tagged(self, patterns: DataFrame) -> DataFrame:
+        """The `roles` of each pattern's words, and the confidence in the least sure one."""
+        words = self.tagger.transform(_with_context(patterns.withColumn("words", _words(F.col("pattern")))))
+        return words.groupBy("pattern").agg(
+            F.sort_array(F.collect_list(F.struct("position", "prediction")))["prediction"].alias("roles"),
+            F.round(F.min(F.array_max(vector_to_array(F.col("probability")))), 2).alias("confidence"),
+        )
+
     def _respelt(self, parsed: DataFrame) -> DataFrame:
         known = self.streets.toDF("known_name", "known_uses")
         slips = typo_pairs(parsed, known, "street_name", "known_name").join(known, "known_name")
@@ -175,7 +184,7 @@ def link_sale_addresses(parser: AddressParser, sales: DataFrame, parcels: DataFr
     """Parse the address of each current sale, and find its parcel by parsing the roll the same way.
 
     '12A', '12 1/2' and '12-14' all lie on the lot numbered 12. The sales' own street fields and parcel ids
-    play no part except to judge the result.
+    play no part except to measure the result.
     """
     sold = current_sales(sales, "parcel_id", "address", "street_number", "street_name")
     sold = sold.where(has_text(F.col("address")))

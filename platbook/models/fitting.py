@@ -1,4 +1,4 @@
-"""Fitting linear models and judging them. A fitted model is just a column expression."""
+"""Fitting linear models and measuring them. A fitted model is just a column expression."""
 
 import math
 from collections.abc import Sequence

@@ -80,7 +80,7 @@ def _with_features(standings: DataFrame) -> tuple[DataFrame, list[str]]:
 
 
 def vacancy_risk(snapshots: DataFrame, quarter: date, training_years: int = 3) -> Scored:
-    """The risk for each address occupied in `quarter`. Later rows only supply turned_vacant, to judge it by."""
+    """The risk for each address occupied in `quarter`. Later rows only supply turned_vacant, to measure it by."""
     origins = [quarter.replace(year=quarter.year - years) for years in range(training_years + 1)]
     rows, features = _with_features(materialize(_standings(snapshots, origins)))
     rows = materialize(rows)

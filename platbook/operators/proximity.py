@@ -1,7 +1,7 @@
 """Exact neighbourhood queries on the globe: totals within a radius, the nearest point, and patches.
 
 All inputs have valid `longitude` and `latitude` columns. Points are compared one by one only in sparse
-cells. Crowded cells are judged by their subdivisions' bounding boxes, so a dense pile is never paired up.
+cells. Crowded cells are decided by their subdivisions' bounding boxes, so a dense pile is never paired up.
 """
 
 import math
@@ -29,11 +29,11 @@ def sum_within(
     sites = points.groupBy(*by, site_of().alias("site")).agg(*totals)
     sites = materialize(sites.withColumn("cell", cell_of(F.col("site"), sides)))
 
-    centres = centres.withColumn("origin", site_of())
-    origins = centres.select(*by, "origin").distinct()
+    place = [*by, "longitude", "latitude"]
+    origins = centres.select(*place).distinct().withColumn("origin", site_of())
     probes = cells.with_touched_cells(origins, cells.widened(Box.at(F.col("origin")), reach), sides)
-    found = _within_reach(probes, sites, by, reach, measures).groupBy(*by, "origin").agg(*totals)
-    return lookup(centres, found, [*by, "origin"]).drop("origin").fillna(0, list(measures))
+    found = _within_reach(probes, sites, by, reach, measures).groupBy(*place).agg(*totals)
+    return lookup(centres, found, place).fillna(0, list(measures))
 
 
 def _within_reach(

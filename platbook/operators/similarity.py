@@ -1,7 +1,8 @@
 """Exact joins on similar text.
 
 Each join derives signatures that any two similar texts must share, joins on those, and verifies the
-candidates. Texts without a common signature are never compared.
+candidates. Texts without a common signature are never compared. Spark's size estimates miss that each
+text has many signatures, so these joins ask for a merge and are never broadcast.
 """
 
 from collections.abc import Sequence
@@ -39,7 +40,7 @@ def edit_distance_join(
     ]
     probes = left.withColumn("_signature", F.explode(F.array_distinct(F.array(*sought))))
     index = right.withColumn("_signature", F.explode(F.array(*(signature(right_text, piece) for piece in pieces))))
-    candidates = probes.join(index, ["_signature", *keys]).drop("_signature")
+    candidates = probes.join(index.hint("merge"), ["_signature", *keys]).drop("_signature")
     measured = candidates.withColumn("edits", F.levenshtein(left_text, right_text, max_edits))
     return measured.where(F.col("edits") >= 0).distinct()
 
@@ -63,7 +64,7 @@ def typo_pairs(left: DataFrame, right: DataFrame, left_text: str, right_text: st
     right_texts, right_rests = deletions(right, right_text, "b")
     a, b = F.col("a_at"), F.col("b_at")
     one_slip = (a == 0) | (b == 0) | (a == b) | ((F.abs(a - b) == 1) & (F.col("a_char") == F.col("b_char")))
-    ids = left_rests.join(right_rests, "_rest").where(one_slip & (F.col("a_id") != F.col("b_id")))
+    ids = left_rests.join(right_rests.hint("merge"), "_rest").where(one_slip & (F.col("a_id") != F.col("b_id")))
     pairs = ids.select("a_id", "b_id").distinct().join(left_texts, "a_id").join(right_texts, "b_id")
     return pairs.where(F.levenshtein(left_text, right_text, 2) > 0).select(left_text, right_text)
 
@@ -91,7 +92,8 @@ def trigram_join(left: DataFrame, right: DataFrame, left_text: str, right_text:
 
     sizes = F.col("a_size") + F.col("b_size")
     can_share_enough = F.least("a_remaining", "b_remaining") * (1 + threshold) >= threshold * sizes - _ROUNDING
-    candidates = rarest(left, left_text, "a").join(rarest(right, right_text, "b"), "_gram").where(can_share_enough)
+    index = rarest(right, right_text, "b").hint("merge")
+    candidates = rarest(left, left_text, "a").join(index, "_gram").where(can_share_enough)
     shared = F.size(F.array_intersect("a_grams", "b_grams"))
     similar = candidates.where(shared * (1 + threshold) >= threshold * sizes - _ROUNDING)
     return similar.select(left_text, right_text, (shared / (sizes - shared)).alias("similarity")).distinct()

@@ -9,6 +9,10 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spatial joins do a lot of work per row, so a skewed partition is worth splitting early.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Snapshots compress very well. Going by their bare file size, Spark would broadcast millions of rows.
+    "spark.sql.sources.fileCompressionFactor": "8",
     # The jobs of a run share much of their generated code, more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down planning of wide tables.

@@ -15,6 +15,10 @@ from platbook.sources.frames import write_counted
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Spark sizes tasks and decides on broadcasts by file size. Intermediate rows repeat themselves so much that
+# packed files would understate them dozens of times.
+_UNPACKED = {"compression": "none", "parquet.enable.dictionary": "false"}
+
 _application_folders: dict[str, TemporaryFolder] = {}
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
@@ -67,7 +71,8 @@ def materialize_counted(
     """Like `materialize`, and count the rows (or those meeting `where`) in the same pass."""
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    counts = write_counted(rows, path, {} if where is None else {"matching": where}, partition_by=partition_by)
+    conditions = {} if where is None else {"matching": where}
+    counts = write_counted(rows, path, conditions, partition_by=partition_by, **_UNPACKED)
     return spark.read.schema(rows.schema).parquet(literal_path(path)), counts.get("matching", counts["rows"])
 
 

@@ -5,23 +5,11 @@ from pyspark.sql import functions as F
 
 from platbook.functions.dates import quarters_between
 from platbook.operators.validation import Validation
-from platbook.schemas import CARRIED_COLUMNS, GEOCODES, KEY, SNAPSHOT_FIELDS, STATE_COLUMNS
+from platbook.schemas import GEOCODES, KEY, SNAPSHOT_FIELDS, STATE_COLUMNS
 from platbook.sources.manifest import ADDRESS_FEED
 from platbook.sources.scratch import materialize
 from platbook.transforms.geocoding import lacks_point
 
-# Flags and codes occur in so few combinations that counting those first saves half the work of a profile.
-CODE_COLUMNS = [
-    *(name for name in (*STATE_COLUMNS, *CARRIED_COLUMNS) if name not in ("route_num", "walk_sequence")),
-    "college_start_suppression_date",
-    "college_end_suppression_date",
-    "owgm_indicator",
-    "address_type",
-    "delivery_point_type_code",
-    "state_code",
-    "state_num",
-]
-
 
 def delivery_calendar(snapshots: DataFrame, manifest: DataFrame) -> DataFrame:
     """Every quarter of the series: whether it is loaded, waiting, reissued or missing, and its rows' defects."""
@@ -61,12 +49,12 @@ def column_profile(snapshots: DataFrame) -> DataFrame:
 
     A shifted layout or a changed code set shows as a jump from one quarter to the next.
     """
-    others = [name for name in SNAPSHOT_FIELDS.names if name not in CODE_COLUMNS]
-    combinations = snapshots.groupBy("start_date", *CODE_COLUMNS).count()
-    single_rows = snapshots.withColumn("count", F.lit(1))
-    counts = _value_counts(combinations, CODE_COLUMNS).union(_value_counts(single_rows, others))
+    names = SNAPSHOT_FIELDS.names
+    as_text = F.array(*(F.col(name).cast("string") for name in names))
+    cells = snapshots.select("start_date", F.posexplode(as_text).alias("position", "value"))
+    counts = cells.groupBy("start_date", "position", "value").count()
     commonest = F.min(F.when(F.isnotnull("value"), F.struct((-F.col("count")).alias("rarity"), "value")))
-    return counts.groupBy("start_date", "column_name").agg(
+    return counts.groupBy("start_date", F.get(F.lit(names), "position").alias("column_name")).agg(
         F.sum(F.when(F.isnull("value"), F.col("count")).otherwise(0)).alias("null_rows"),
         F.count("value").alias("distinct_values"),
         commonest["value"].alias("top_value"),
@@ -74,14 +62,6 @@ def column_profile(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _value_counts(rows: DataFrame, names: list[str]) -> DataFrame:
-    """How often each column has each value in each quarter, where a row stands for `count` rows."""
-    as_text = F.array(*(F.col(name).cast("string") for name in names))
-    cells = rows.select("start_date", "count", F.posexplode(as_text).alias("position", "value"))
-    counts = cells.groupBy("start_date", "position", "value").agg(F.sum("count").alias("count"))
-    return counts.withColumn("column_name", F.get(F.lit(names), "position")).drop("position")
-
-
 def geocode_audit(geocodes: DataFrame, snapshots: DataFrame) -> DataFrame:
     """One row per stored geocode and reason not to trust it. Fails if the table breaks its schema."""
     latitude, longitude, geom = F.col("latitude"), F.col("longitude"), F.col("geom")

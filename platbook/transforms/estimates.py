@@ -2,42 +2,49 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platbook.schemas import KEY, MONEY
 from platbook.transforms.addresses import is_vacant, keyed
 from platbook.transforms.sales import current_sales, sale_year
 
-# The relative standard error of a key count.
-KEY_COUNT_ERROR = 0.01
-
-# 2**14 registers give stored sketches a standard error of about 0.8%.
+# 2**14 registers give distinct counts a standard error of about 0.8%.
 HLL_PRECISION = 14
 
 # A quantile's rank is off by about 0.15% at most, and groups up to this size are exact.
 KLL_SIZE = 2_000
 
 
-def key_count_estimate(snapshots: DataFrame) -> DataFrame:
-    """Exact rows and estimated distinct keys for each quarter and, under a null date, for the whole table.
+def _key_sketch() -> Column:
+    return F.hll_sketch_agg(KEY, HLL_PRECISION).alias("sketch")
+
+
+def _distinct_keys(sketch: Column) -> Column:
+    """A sketch that was never merged estimates by the order of its input, so it is merged with itself first."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
-    The estimate depends only on the set of keys, not on their order or repeats.
-    """
-    sizes = F.count("*").alias("row_count"), F.approx_count_distinct(KEY, KEY_COUNT_ERROR).alias("key_estimate")
-    return snapshots.groupBy("start_date").agg(*sizes).unionByName(snapshots.agg(*sizes), allowMissingColumns=True)
+
+def key_count_estimate(snapshots: DataFrame) -> DataFrame:
+    """Exact rows and estimated distinct keys for each quarter and, under a null date, for the whole table."""
+    quarters = snapshots.groupBy("start_date").agg(F.count("*").alias("row_count"), _key_sketch())
+    overall = quarters.agg(
+        F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"), F.hll_union_agg("sketch").alias("sketch")
+    )
+    both = quarters.unionByName(overall, allowMissingColumns=True)
+    return both.select("start_date", "row_count", _distinct_keys(F.col("sketch")).alias("key_estimate"))
 
 
 def vacancy_sketches(snapshots: DataFrame) -> DataFrame:
     """A sketch of the vacant keys of each zip code and quarter."""
     vacant = keyed(snapshots).where(is_vacant() & F.isnotnull("zip_code"))
-    return vacant.groupBy("zip_code", "start_date").agg(F.hll_sketch_agg(KEY, HLL_PRECISION).alias("sketch"))
+    return vacant.groupBy("zip_code", "start_date").agg(_key_sketch())
 
 
 def vacant_address_estimates(sketches: DataFrame) -> DataFrame:
     """How many different addresses were ever vacant, by zip code and year. Null stands for all of them."""
     yearly = sketches.withColumn("snapshot_year", F.year("start_date"))
-    distinct_keys = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    distinct_keys = _distinct_keys(F.hll_union_agg("sketch"))
     return yearly.cube("zip_code", "snapshot_year").agg(distinct_keys.alias("vacant_estimate"))
 
 

@@ -1,11 +1,12 @@
 """A copy of the input tables made hostile on purpose. All of its damage is made up for the tests.
 
-A third of the rows share one key, parcel, deed, route, outline or point; nullable values are lost at random;
-and rows are repeated and shuffled.
+A third of the rows share one key, parcel, deed, route, outline or point; nullable values are lost or made
+extreme at random; and rows are repeated and shuffled.
 """
 
 import random
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
@@ -41,20 +42,33 @@ CROWDS = {
     "street_ranges": [{"from_number": 1, "to_number": 9000}],
 }
 
+# Values at the edge of each type.
+EXTREMES = {
+    pa.string(): ["", " ", "\t", ".", "0", "N", " y", "É𝄞", "\uff21", "1 N ST", "A\nB", "LONG " * 500],
+    pa.int64(): [0, -1, 1, 10**9, 2**61, -(2**61)],
+    pa.float64(): [0.0, -0.0, 90.0, -180.0, 1e-300, 1e6],
+    pa.date32(): [date(1, 1, 1), date(1582, 10, 10), date(1969, 12, 31), date(9999, 12, 31)],
+    pa.decimal128(18, 2): [Decimal("0.01"), Decimal("-5.00"), Decimal("9999999999999999.99")],
+}
+
+
+def _damaged(chance: random.Random, kind: pa.DataType):
+    return chance.choice([None, chance.choice(EXTREMES.get(kind, [None]))])
+
 
-def write_awkward_copy(source: str, folder: Path) -> str:
-    chance = random.Random(7)
+def write_awkward_copy(source: str, folder: Path, seed: int = 7) -> str:
+    chance = random.Random(seed)
     for name in INPUT_TABLES:
         table = pq.read_table(f"{source}/{name}.parquet")
         rows = table.to_pylist()
         if name in MAY_REPEAT:
             rows += [dict(row) for row in chance.sample(rows, len(rows) // 10)]
-        nullable = [column for column in table.column_names if column not in NEVER_NULL.get(name, table.column_names)]
+        nullable = [column for column in table.schema if column.name not in NEVER_NULL.get(name, table.column_names)]
         for row in rows:
             for crowd in CROWDS.get(name, ()):
                 if chance.random() < 1 / 3:
                     row.update(crowd)
-            row.update({column: None for column in nullable if chance.random() < 0.02})
+            row.update({column.name: _damaged(chance, column.type) for column in nullable if chance.random() < 0.04})
         chance.shuffle(rows)
         pq.write_table(pa.Table.from_pylist(rows, table.schema), folder / f"{name}.parquet")
     return str(folder)

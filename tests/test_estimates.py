@@ -27,6 +27,13 @@ def test_key_counts(spark, large_data):
     assert_close_counts(key_count_estimate(spark, large_data), large_data, exact)
 
 
+def test_key_estimates_ignore_repeats_and_order(spark, large_data):
+    snapshots = spark.read.parquet(f"{large_data}/address_snapshots.parquet")
+    versions = snapshots.coalesce(1), snapshots.union(snapshots).repartition(7)
+    plain, jumbled = (rows_of(estimates.key_count_estimate(rows).drop("row_count")) for rows in versions)
+    assert plain == jumbled
+
+
 def test_key_counts_without_keys(spark, inputs, empty_data):
     assert key_count_estimate(spark, empty_data).collect() == [(None, 0, 0)]
     unkeyed = inputs(address_snapshots=[quarter(2024, 1)])
