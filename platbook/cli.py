@@ -1,11 +1,16 @@
-"""The command line: run the routine tasks, or one of the ready-made queries."""
+"""The command line: run the routine tasks, a ready-made query or SQL, or export a table."""
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from functools import partial
+from pathlib import Path
 
+from pyspark.sql import DataFrame
+
+from platbook.jobs.export import export_table
 from platbook.jobs.geocode import service_resolver
 from platbook.jobs.report import log
 from platbook.jobs.tasks import TASKS, Run, run_tasks, select_tasks
@@ -13,6 +18,7 @@ from platbook.operators.batch_calls import CallLimits
 from platbook.plans.catalog import all_queries
 from platbook.plans.common import CITY
 from platbook.session import build_session
+from platbook.sources.database import Database
 from platbook.sources.geocoders import CensusGeocoder
 from platbook.sources.inbox import FileInbox, TableInbox
 from platbook.sources.warehouse import Warehouse
@@ -49,27 +55,47 @@ def _query(options: argparse.Namespace) -> int:
     query = all_queries()[options.name]
     offered = {"warehouse_dir": options.warehouse, "city": options.city}
     accepted = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
-    result = query(build_session(options.master), options.data, **accepted)
-    if options.output:
-        result.write.parquet(options.output)
+    return _deliver(query(build_session(options.master), options.data, **accepted), options.output)
+
+
+def _sql(options: argparse.Namespace) -> int:
+    spark = build_session(options.master)
+    Warehouse(spark, options.data, options.warehouse).create_views()
+    return _deliver(spark.sql(options.statement), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> int:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
     return 0
 
 
+def _export(options: argparse.Namespace) -> int:
+    spark = build_session(options.master)
+    login = json.loads(Path(options.jdbc_options).read_text(encoding="utf-8")) if options.jdbc_options else {}
+    table = Warehouse(spark, options.data, options.warehouse).table(options.table)
+    export_table(table, Database(spark, options.jdbc_url, login), options.into or options.table, options.append)
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--data", required=True, help="folder of the input tables")
     shared.add_argument("--city", default=CITY, help="the city that the parcel roll covers")
     shared.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
 
     parser = argparse.ArgumentParser(prog="platbook", description=__doc__)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="describe all tasks and queries").set_defaults(command=_list)
 
-    run = commands.add_parser("run", parents=[shared], help="run all tasks, one phase or one task")
+    run = commands.add_parser("run", parents=[shared, stored], help="run all tasks, one phase or one task")
     run.set_defaults(command=_run)
-    run.add_argument("--warehouse", required=True, help="folder of the stored tables")
     only = run.add_mutually_exclusive_group()
     only.add_argument("--task", choices=[task.name for task in TASKS])
     only.add_argument("--phase", type=int, choices=sorted({task.phase for task in TASKS}))
@@ -79,11 +105,22 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--geocoder-url", help="ask this batch geocoder instead of using street ranges")
     run.add_argument("--geocoder-rate", type=float, default=200, help="addresses per second that it allows")
 
-    query = commands.add_parser("query", parents=[shared], help="run one query")
+    query = commands.add_parser("query", parents=[shared, result], help="run one query")
     query.set_defaults(command=_query)
     query.add_argument("name", choices=list(all_queries()), metavar="NAME")
     query.add_argument("--warehouse", help="folder for the tables that the query stores; scratch space by default")
-    query.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
+
+    sql = commands.add_parser("sql", parents=[shared, stored, result], help="run Spark SQL on the stored tables")
+    sql.set_defaults(command=_sql)
+    sql.add_argument("statement")
+
+    export = commands.add_parser("export", parents=[shared, stored], help="copy a stored table to a database")
+    export.set_defaults(command=_export)
+    export.add_argument("table", choices=Warehouse.table_names(), metavar="TABLE")
+    export.add_argument("--jdbc-url", required=True)
+    export.add_argument("--jdbc-options", help="a JSON file with the user, password and other JDBC options")
+    export.add_argument("--into", help="the table's name in the database, if it differs")
+    export.add_argument("--append", action="store_true", help="add to the database table instead of replacing it")
     return parser
 
 

@@ -15,7 +15,16 @@ def first_quarter_from(day: Column | str) -> Column:
 
 def quarter_number(day: Column | str) -> Column:
     """A number that rises by one from each quarter to the next."""
-    return F.year(day) * 4 + F.quarter(day)
+    return F.year(day) * 4 + F.quarter(day) - 1
+
+
+def numbered_quarter(number: Column) -> Column:
+    """The quarter that has this `quarter_number`."""
+    return F.make_date(F.floor(number / 4), F.pmod(number, 4) * 3 + 1, F.lit(1))
+
+
+def last_day_of_quarter(quarter: Column) -> Column:
+    return F.date_sub(F.add_months(quarter, 3), 1)
 
 
 def quarters_between(first: Column | str, last: Column | str) -> Column:

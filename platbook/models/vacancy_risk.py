@@ -16,7 +16,7 @@ from platbook.models.fitting import Scored, area_under_roc, fit_probability
 from platbook.operators.skew import lookup
 from platbook.schemas import KEY
 from platbook.sources.scratch import materialize
-from platbook.transforms.vacancy import readings
+from platbook.transforms.vacancy import readings_with
 
 AREAS = {"street": ("zip_code", "street_name"), "route": ("zip_code", "route_num"), "zip": ("zip_code",)}
 TRAITS = {
@@ -41,7 +41,7 @@ def _standings(snapshots: DataFrame, origins: Sequence[date]) -> DataFrame:
         return F.max(F.when(age.between(youngest, oldest), value))
 
     return (
-        readings(snapshots, *areas, *traits)
+        readings_with(snapshots, *areas, *traits)
         .repartition(KEY)
         .withColumn("origin", F.explode(F.lit(list(origins))))
         .groupBy(KEY, "origin")

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platbook.functions.dates import numbered_quarter, quarter_number
 from platbook.operators.ranking import first_per_group
 from platbook.operators.skew import HotKeys, lookup_null_safe
 from platbook.sources.frames import quoted, union_all
@@ -175,13 +176,40 @@ def loaded_periods(rows: DataFrame) -> DataFrame:
     )
 
 
+def quarterly_presence(rows: DataFrame, keys: Sequence[str], **flags: Column) -> DataFrame:
+    """One row per non-null key and calendar quarter in which it has rows, with whether any of them meets each flag.
+
+    Sixty-four quarters are folded into the bits of one number. So the rows are shuffled only once, and yet the
+    result is partitioned by key, ready for a window or a join.
+    """
+    number = F.col("_quarter")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, 64))
+    masks = [F.bit_or(F.when(flag, bit).otherwise(0)).alias(name) for name, flag in flags.items()]
+    folded = (
+        rows.dropna(subset=list(keys))
+        .withColumn("_quarter", quarter_number(START))
+        .groupBy(*keys, (number - F.pmod(number, 64)).alias("_first"))
+        .agg(F.bit_or(bit).alias("_present"), *masks)
+    )
+    return (
+        folded.repartition(*keys)
+        .withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.bit_get("_present", "_bit") == 1)
+        .select(
+            *keys,
+            numbered_quarter(F.col("_first") + F.col("_bit")).alias(START),
+            *((F.bit_get(name, "_bit") == 1).alias(name) for name in flags),
+        )
+    )
+
+
 def presence_gaps(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The times a non-null key was missing from loaded periods and then came back."""
-    seen = rows.select(*keys, START).dropna().distinct().join(loaded_periods(rows), START)
+    """The times a non-null key was missing from loaded quarters and then came back."""
+    seen = quarterly_presence(rows, keys).join(loaded_periods(rows), START)
     timeline = Window.partitionBy(*keys).orderBy(START)
     return seen.select(
         *keys,
         F.lag(START).over(timeline).alias("last_seen"),
         F.col(START).alias("seen_again"),
-        (F.col("position") - F.lag("position").over(timeline) - 1).cast("long").alias("missed"),
-    ).where(F.col("missed") > 0)
+        (F.col("position") - F.lag("position").over(timeline) - 1).cast("long").alias("missed_quarters"),
+    ).where(F.col("missed_quarters") > 0)

@@ -82,7 +82,7 @@ def run_phase_strict(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     tasks = select_tasks(phase=1)
     outcome = run_tasks(Run(warehouse, TableInbox(warehouse.inputs), CITY, strict=True), tasks)
-    sizes = F.lit([getattr(warehouse, task.table).read().count() for task in tasks])
+    sizes = F.lit([warehouse.table(task.table).read().count() for task in tasks])
     table_rows = F.element_at(sizes, F.col("run_order")).cast("long").alias("table_rows")
     return outcome.to_frame(spark).select("task_name", "run_order", "rows_inserted", table_rows, "success", "error")
 

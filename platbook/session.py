@@ -4,23 +4,30 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+# Fixed when the session starts.
+STARTUP = {
     "spark.ui.enabled": "false",
+    # The jobs of a run share much of their generated code, more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression slows down planning of wide tables.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Used where neither the caller nor the cluster has chosen a value.
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Spatial joins do a lot of work per row, so a skewed partition is worth splitting early.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Snapshots compress very well. Going by their bare file size, Spark would broadcast millions of rows.
     "spark.sql.sources.fileCompressionFactor": "8",
-    # The jobs of a run share much of their generated code, more than the default cache holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for every column expression slows down planning of wide tables.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave `master` unset under spark-submit."""
-    builder = SparkSession.builder.appName("platbook").config(map={**DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("platbook").config(map={**STARTUP, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -52,6 +52,7 @@ class Warehouse:
     address_master = _Stored(schemas.ADDRESS_MASTER)
     vacancy_sketches = _Stored(schemas.VACANCY_SKETCHES)
 
+    # Written by streams. Read those that take upserts through their namesakes in platbook.streaming.
     live_snapshots = _Stored(schemas.LIVE_SNAPSHOTS, partition_by=PERIOD)
     live_quarantine = _Stored(schemas.SNAPSHOT_QUARANTINE)
     live_sales = _Stored(schemas.LIVE_SALES)
@@ -66,6 +67,22 @@ class Warehouse:
         self.root = root or scratch_path(spark, "warehouse")
         self.start_empty = start_empty
 
+    @classmethod
+    def table_names(cls) -> list[str]:
+        """The tables of the batch jobs."""
+        declared = [name for name, member in vars(cls).items() if isinstance(member, _Stored)]
+        return [name for name in declared if not name.startswith("live_")]
+
+    def table(self, name: str) -> Table:
+        if name not in self.table_names():
+            raise ValueError(f"The warehouse has no table called {name}.")
+        return getattr(self, name)
+
+    def create_views(self) -> None:
+        """Make the batch jobs' tables, as they are now, available to Spark SQL under their names."""
+        for name in self.table_names():
+            self.table(name).read().createOrReplaceTempView(name)
+
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress. It belongs with the tables that the stream has written."""
         return f"{self.root}/checkpoints/{stream}"

@@ -87,7 +87,7 @@ def state_change_log(snapshots: DataFrame) -> DataFrame:
 
 def presence_gaps(snapshots: DataFrame) -> DataFrame:
     """Addresses that dropped out of deliveries and came back, which the state history doesn't show."""
-    return history.presence_gaps(snapshots, [KEY]).withColumnRenamed("missed", "missed_quarters")
+    return history.presence_gaps(snapshots, [KEY])
 
 
 def address_drift(snapshots: DataFrame) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platbook.functions.address import is_street_address
-from platbook.functions.dates import quarter_number
+from platbook.functions.dates import last_day_of_quarter, quarter_number
 from platbook.functions.geo import has_valid_point
 from platbook.functions.logic import all_of
 from platbook.functions.text import cleaned_columns
-from platbook.operators.history import loaded_periods
+from platbook.operators.history import loaded_periods, quarterly_presence
 from platbook.operators.ordered import Carry, along_groups
 from platbook.operators.proximity import with_patches
 from platbook.operators.skew import HotKeys
@@ -24,9 +24,14 @@ from platbook.transforms.linking import matches
 VACANT, PARTLY_VACANT, OCCUPIED, ABSENT = "vacant", "partly_vacant", "occupied", "absent"
 
 
-def readings(snapshots: DataFrame, *more: Column) -> DataFrame:
-    """One row per key and quarter with the flag `vacant`, and any `more` aggregates of its rows."""
-    return keyed(snapshots).groupBy(KEY, "start_date").agg(F.max(is_vacant()).alias("vacant"), *more)
+def readings(snapshots: DataFrame) -> DataFrame:
+    """One row per key and quarter, with the flag `vacant`."""
+    return quarterly_presence(snapshots, [KEY], vacant=is_vacant())
+
+
+def readings_with(snapshots: DataFrame, *aggregates: Column) -> DataFrame:
+    """`readings` with further aggregates of their rows, which takes about twice the work."""
+    return keyed(snapshots).groupBy(KEY, "start_date").agg(F.max(is_vacant()).alias("vacant"), *aggregates)
 
 
 def located_readings(snapshots: DataFrame, geocodes: DataFrame) -> DataFrame:
@@ -48,7 +53,7 @@ def occupancy(addresses: Column, vacant: Column) -> Column:
 def vacancy_rates(snapshots: DataFrame) -> DataFrame:
     """Quarterly vacancy by zip code, by county and overall, with the change from a year before."""
     area = ["county_name", "zip_code"]
-    placed = readings(snapshots, *(F.min(name).alias(name) for name in area))
+    placed = readings_with(snapshots, *(F.min(name).alias(name) for name in area))
     by_zip = placed.groupBy("start_date", *area).agg(*reading_counts())
     level = F.when(F.grouping("county_name") == 1, "all").when(F.grouping("zip_code") == 1, "county").otherwise("zip")
     areas = by_zip.rollup("start_date", *area).agg(level.alias("area_level"), *summed_counts())
@@ -67,7 +72,7 @@ def vacancy_rates(snapshots: DataFrame) -> DataFrame:
 def vacancy_spells(snapshots: DataFrame) -> DataFrame:
     """Each stretch of successive vacant readings of an address. Quarters without a reading don't end one."""
     timeline = Window.partitionBy(KEY).orderBy("start_date")
-    marked = readings(snapshots, F.max("end_date").alias("end_date")).withColumns(
+    marked = readings(snapshots).withColumns(
         {
             "occupied_before": F.count_if(~F.col("vacant")).over(timeline),
             "next_reading": F.lead("start_date").over(timeline),
@@ -78,7 +83,7 @@ def vacancy_spells(snapshots: DataFrame) -> DataFrame:
         .groupBy(KEY, "occupied_before")
         .agg(
             F.min("start_date").alias("start_date"),
-            F.max("end_date").alias("end_date"),
+            last_day_of_quarter(F.max("start_date")).alias("end_date"),
             F.count("*").alias("quarters"),
             (F.col("occupied_before") == 0).alias("from_first"),
             F.max_by("next_reading", "start_date").alias("reoccupied_on"),

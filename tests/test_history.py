@@ -4,7 +4,7 @@ from itertools import groupby
 
 from pyspark.sql import functions as F
 
-from platbook.operators.history import Tracking, collapse_runs, update_runs
+from platbook.operators.history import Tracking, collapse_runs, quarterly_presence, update_runs
 from platbook.schemas import CARRIED_COLUMNS, SNAPSHOTS, STATE_COLUMNS, WHOLE
 from platbook.transforms.addresses import state_history, unique_addresses
 from tests.support import assert_same_rows, frame, plan_of, quarter, rows_of
@@ -98,6 +98,13 @@ def test_reissued_and_late_quarters_reopen_only_the_runs_that_cover_them(any_spa
     assert_same_rows(update_runs(runs, arrived, covers_one, earlier, TRACKING), plain_runs(kept + new))
 
 
+def test_quarterly_presence_spans_any_number_of_years(spark):
+    rows = random_rows(6, [1, 1969, 2015, 2016, 2031, 2032, 9998])
+    found = quarterly_presence(frame(spark, SCHEMA, rows), ["key"], flagged=F.col("flag") == "Y")
+    flagged = {row[:2] for row in rows if row[3] == "Y"}
+    assert_same_rows(found, {(*row[:2], row[:2] in flagged) for row in rows if row[0] is not None})
+
+
 def test_ordinary_keys_are_shuffled_once_and_stay_in_the_jvm(spark, tiny_data):
     plan = plan_of(state_history(spark.read.parquet(f"{tiny_data}/address_snapshots.parquet")))
     assert plan.count("Exchange") == 1

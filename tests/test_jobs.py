@@ -102,6 +102,8 @@ def test_the_command_line_loads_files_and_signals_failure(spark, small_data, tmp
 
     assert main(["query", "current_sales", "--data", small_data, "--output", str(tmp_path / "out")]) == 0
     assert_matches_definition(spark.read.parquet(str(tmp_path / "out")), "current_sales", small_data)
+    assert main(["sql", "SELECT -count(*) FROM address_snapshots", "--data", small_data, "--warehouse", stored]) == 0
+    assert f"-{loaded.count()}|" in capsys.readouterr().out
     assert main(["list"]) == 0 and "title_chains" in capsys.readouterr().out
 
 
