@@ -5,13 +5,14 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from platbook.jobs.export import export_table
-from platbook.jobs.geocode import service_resolver
+from platbook.jobs.geocode import SERVICE_BATCH_ROWS, service_resolver
 from platbook.jobs.report import log
 from platbook.jobs.tasks import TASKS, Run, run_tasks, select_tasks
 from platbook.operators.batch_calls import CallLimits
@@ -37,14 +38,14 @@ def _list(_: argparse.Namespace) -> int:
 def _run(options: argparse.Namespace) -> int:
     spark = build_session(options.master)
     warehouse = Warehouse(spark, options.data, options.warehouse)
-    inbox, resolver = TableInbox(warehouse.inputs), None
+    run = Run(warehouse, TableInbox(warehouse.inputs), options.city, options.strict)
     if options.files:
-        inbox = FileInbox(spark, options.files, options.manifests or options.files)
+        run = replace(run, inbox=FileInbox(spark, options.files, options.manifests or options.files))
     if options.geocoder_url:
         limits = CallLimits(requests_per_second=options.geocoder_rate)
         resolver = service_resolver(warehouse, partial(CensusGeocoder, options.geocoder_url), limits)
+        run = replace(run, resolver=resolver, geocode_batch_rows=SERVICE_BATCH_ROWS)
 
-    run = Run(warehouse, inbox, options.city, options.strict, resolver)
     outcome = run_tasks(run, select_tasks(options.task, options.phase))
     for result in outcome.results:
         print(f"{result.task_name:<22}{result.rows_inserted:>14,}  {result.error or 'done'}")

@@ -20,6 +20,9 @@ from platbook.transforms.sales import locate_sales, unlocated_sales
 # Addresses per saved batch. Each batch is a distributed job, and the most that a failure can lose.
 BATCH_ROWS = 50_000_000
 
+# The same with an outside service, which needs about an hour for this many.
+SERVICE_BATCH_ROWS = 500_000
+
 
 def _validated(results: DataFrame) -> DataFrame:
     return geocoding.with_points(Validation(results, GEOCODE_RESULTS).strict().select(*GEOCODE_RESULTS.names))

@@ -25,6 +25,7 @@ class Run:
     city: str
     strict: bool = False
     resolver: Resolver | None = None
+    geocode_batch_rows: int = geocode.BATCH_ROWS
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ def unique_addresses(run: Run) -> Report:
 def geocode_incremental(run: Run) -> Report:
     """Geocode the addresses that have no result yet."""
     resolver = run.resolver or range_resolver(run.warehouse.inputs.read("street_ranges"))
-    return geocode.geocode_pending(run.warehouse, run.warehouse.addresses.read(), resolver)
+    return geocode.geocode_pending(run.warehouse, run.warehouse.addresses.read(), resolver, run.geocode_batch_rows)
 
 
 def geocode_recovery(run: Run) -> Report:

@@ -1,5 +1,6 @@
 """Geocoding addresses, and keeping track of what is left to geocode."""
 
+from collections.abc import Callable
 from contextlib import suppress
 from functools import partial
 from itertools import count
@@ -12,7 +13,7 @@ from platbook.functions.geo import make_point, point_text
 from platbook.jobs import geocode
 from platbook.jobs.report import log, report
 from platbook.operators import incremental
-from platbook.operators.batch_calls import CallLimits, ServiceUnavailable
+from platbook.operators.batch_calls import CallLimits, Client, ServiceUnavailable
 from platbook.plans.common import address_table, offline_resolver
 from platbook.schemas import GEOCODE_RESULTS, KEY, REQUEST_PARTS
 from platbook.sources.folder import DataFolder
@@ -82,11 +83,17 @@ def geocode_cache_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 
 def geocode_service_calls(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, open_client=RehearsalGeocoder
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    open_client: Callable[[], Client] | None = None,
 ) -> DataFrame:
-    """The outcome of sending each distinct cache miss to the batch geocoder that `open_client` returns."""
-    warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    geocode.call_geocoder(warehouse, address_table(warehouse.inputs), open_client)
+    """The outcome of sending each distinct cache miss to the batch geocoder that `open_client` returns.
+
+    Without one this is a rehearsal: a stand-in answers, and only a scratch warehouse is written.
+    """
+    warehouse = Warehouse(spark, data_dir, warehouse_dir if open_client else None)
+    geocode.call_geocoder(warehouse, address_table(warehouse.inputs), open_client or RehearsalGeocoder)
     status = F.when(F.isnull("error"), "ok").otherwise("failed").alias("status")
     return warehouse.service_calls.read().select(*REQUEST_PARTS, "addresses", status, "latitude", "longitude", "error")
 
@@ -110,7 +117,7 @@ def geocode_live_service(
         warehouse = Warehouse(spark, data_dir)
         resolver = geocode.service_resolver(warehouse, RehearsalGeocoder)
     before = warehouse.geocodes.read()
-    geocode.append_geocodes(warehouse, address_table(warehouse.inputs), resolver)
+    geocode.append_geocodes(warehouse, address_table(warehouse.inputs), resolver, geocode.SERVICE_BATCH_ROWS)
     return warehouse.geocodes.read().join(before, KEY, "left_anti").select(*GEOCODE_RESULTS.names)
 
 

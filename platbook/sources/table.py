@@ -115,8 +115,8 @@ class Table:
         written, _ = self._write(rows, {})
         added = self._partition_sizes(self._scan(written))
         partitions = sorted({*added, *also})
-        labels = [[str(value) for value in partition] for partition in partitions]
-        removed = self._partition_sizes(self._scan(version.folders).where(self._in_partitions(labels)))
+        removed = self._partition_sizes(self._scan(version.folders).where(self._in_partitions(partitions)))
+        labels = [[str(value) for value in partition] for partition in sorted(removed)]
         kept = [
             replace(folder, replaced=folder.replaced + [new for new in labels if new not in folder.replaced])
             for folder in version.folders
@@ -177,9 +177,9 @@ class Table:
         added = [column for column in self.schema[len(rows.columns) :] if column.name not in rows.columns]
         return rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in added})
 
-    def _in_partitions(self, labels: Iterable[Sequence[str]]) -> Column:
+    def _in_partitions(self, partitions: Iterable[Sequence]) -> Column:
         return any_of(
-            all_of(F.col(name) == value for name, value in zip(self.partition_by, label)) for label in labels
+            all_of(F.col(name) == value for name, value in zip(self.partition_by, values)) for values in partitions
         )
 
     def _partition_sizes(self, rows: DataFrame) -> dict[tuple, int]:
