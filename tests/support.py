@@ -109,6 +109,7 @@ def write_delivery_files(data_dir: str, root: Path) -> str:
     return str(root)
 
 
-def plan_of(result: DataFrame) -> str:
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
     """The physical plan, as adaptive execution left it if the DataFrame has been collected."""
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    text = result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)
+    return text.split("== Initial Plan ==")[0]
