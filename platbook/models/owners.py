@@ -29,7 +29,7 @@ def resolve_owners(sales: DataFrame) -> DataFrame:
     names = names.withColumn("party", party_name(F.col("name"))).withColumn("node", name_key(F.col("party")))
     names = materialize(names).where(F.col("node") != "")
 
-    dealings = lookup(mentions, names.select("name", "node"), ["name"], "inner").select("node", "parcel_id")
+    dealings = lookup(mentions.distinct(), names, ["name"], "inner").select("node", "parcel_id")
     components = connected_components(_slips(names, dealings.distinct()))
     names = lookup(names, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
     return lookup(names, _owners(names), ["component"]).select(

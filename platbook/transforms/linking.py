@@ -72,19 +72,26 @@ def link_outcomes() -> dict[str, Column]:
 
 def link_summary(links: DataFrame, parcels: DataFrame) -> DataFrame:
     """One row that counts the link table's outcomes, and the reasons why addresses found no parcel."""
-    street, door = ["address_street_name"], ["address_street_name", "address_house_number"]
-    doors = standard_parcels(parcels).select("street_name", "house_number").toDF(*door).distinct()
-    known = lookup(links, doors.withColumn("known_door", F.lit(True)), door)
-    known = lookup(known, doors.select(*street).distinct().withColumn("known_street", F.lit(True)), street)
+    door = ["street_name", "house_number"]
+    outcomes = link_outcomes()
+    sought = [F.when(outcomes["unmatched_addresses"], F.col(f"address_{part}")).alias(part) for part in door]
+    counts = links.groupBy(*sought, *(holds.alias(name) for name, holds in outcomes.items())).count()
+
+    doors = standard_parcels(parcels).select(*door).distinct()
+    streets = doors.select("street_name").distinct()
+    counts = lookup(counts, doors.withColumn("known_door", F.lit(True)), door)
+    counts = lookup(counts, streets.withColumn("known_street", F.lit(True)), ["street_name"])
     reason = (
-        F.when(F.isnotnull("parcel_id"), None)
-        .when((F.col("address_house_number") == "") | (F.col("address_street_name") == ""), "incomplete")
+        F.when(~F.col("unmatched_addresses"), None)
+        .when(~SAME_ADDRESS.is_complete(), "incomplete")
         .when(F.isnull("known_street"), "unknown_street")
         .when(F.isnull("known_door"), "unknown_number")
         .otherwise("other_direction")
     )
-    reasons = {name: reason == name for name in ("incomplete", "unknown_street", "unknown_number", "other_direction")}
-    return known.agg(*(F.count_if(holds).alias(name) for name, holds in {**link_outcomes(), **reasons}.items()))
+    tallies = {name: F.col(name) for name in outcomes}
+    tallies |= {name: reason == name for name in ("incomplete", "unknown_street", "unknown_number", "other_direction")}
+    totals = counts.agg(*(F.sum(F.when(holds, F.col("count"))).alias(name) for name, holds in tallies.items()))
+    return totals.fillna(0)
 
 
 def link_changes(old_links: DataFrame, new_links: DataFrame) -> DataFrame:
