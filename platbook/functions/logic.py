@@ -1,4 +1,4 @@
-"""Combining lists of expressions."""
+"""Combining conditions, terms and bits."""
 
 import operator
 from collections.abc import Iterable
@@ -18,3 +18,8 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def total_of(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
+
+
+def single_bit(position: Column) -> Column:
+    """A 64-bit number with one bit set. Positions wrap around."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(position, 64))

@@ -27,3 +27,13 @@ def trigrams(text: Column) -> Column:
     """The distinct three-character pieces of the text, padded with one space at each end."""
     padded = F.concat(F.lit(" "), text, F.lit(" "))
     return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?s)(?=(...))."), 1))
+
+
+def is_one_slip_apart(a: Column, b: Column) -> Column:
+    """Whether one character was added, lost, replaced, or swapped with the next."""
+    letters = F.arrays_zip(F.split(a, "").alias("a"), F.split(b, "").alias("b"))
+    numbered = F.transform(letters, lambda pair, position: pair.withField("position", position))
+    unequal = F.filter(numbered, lambda pair: ~pair["a"].eqNullSafe(pair["b"]))
+    first = F.get(unequal, 0)
+    mirrored = F.struct(first["b"].alias("a"), first["a"].alias("b"), (first["position"] + 1).alias("position"))
+    return (F.levenshtein(a, b, 1) == 1) | (unequal == F.array(first, mirrored))

@@ -148,8 +148,8 @@ class AddressParser:
         """
         text = _normalized(F.col("line"))
         worded = lines.select("line").distinct().withColumns({"words": _words(text), "pattern": _masked(text)})
-        worded = materialize(worded)
-        tagged = lookup(worded, self._tagged(worded.select("pattern").distinct()), ["pattern"], "inner")
+        worded = materialize(worded.withColumn("pattern_id", F.md5("pattern")))
+        tagged = lookup(worded, self._tagged(worded), ["pattern_id"], "inner")
 
         def text_of(role: int) -> Column:
             return F.array_join(F.filter("words", lambda _, position: F.get("roles", position) == role), " ")
@@ -158,10 +158,12 @@ class AddressParser:
         shortened = {part: abbreviated(F.col(part), short_forms) for part, short_forms in SHORT_FORMS.items()}
         return self._respelt(materialize(parsed.withColumns(shortened)))
 
-    def _tagged(self, patterns: DataFrame) -> DataFrame:
+    def _tagged(self, worded: DataFrame) -> DataFrame:
         """The `roles` of each pattern's words, and the confidence in the least sure one."""
-        words = self.tagger.transform(_with_context(patterns.withColumn("words", _words(F.col("pattern")))))
-        return words.groupBy("pattern").agg(
+        patterns = worded.select("pattern_id", "pattern").distinct()
+        in_context = _with_context(patterns.select("pattern_id", _words(F.col("pattern")).alias("words")))
+        words = self.tagger.transform(in_context)
+        return words.groupBy("pattern_id").agg(
             F.sort_array(F.collect_list(F.struct("position", "prediction")))["prediction"].alias("roles"),
             F.round(F.min(F.array_max(vector_to_array(F.col("probability")))), 2).alias("confidence"),
         )

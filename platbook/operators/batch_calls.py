@@ -26,8 +26,12 @@ class Client(Protocol):
         """Release the connection."""
 
 
-class ServiceUnavailable(Exception):
-    """The service is down or throttling, so the batch is worth sending again unchanged."""
+class ServiceUnavailable(ConnectionError):
+    """The service is down or throttling."""
+
+
+# Failures that say nothing about the batch, which is therefore worth sending again unchanged.
+OUTAGES = (ConnectionError, TimeoutError)
 
 
 @dataclass(frozen=True)
@@ -55,7 +59,7 @@ class BatchCaller:
         count = requests.num_rows
         try:
             return self._send_patiently(requests).append_column("error", pa.nulls(count, pa.string()))
-        except ServiceUnavailable:
+        except OUTAGES:
             raise
         except Exception as failure:
             if count == 1:
@@ -67,7 +71,7 @@ class BatchCaller:
         for retry in range(self._limits.attempts - 1):
             try:
                 return self._send(requests)
-            except ServiceUnavailable:
+            except OUTAGES:
                 time.sleep(self._limits.first_retry_seconds * 2**retry)
         return self._send(requests)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platbook.functions.dates import numbered_quarter, quarter_number
-from platbook.functions.logic import all_of
+from platbook.functions.logic import all_of, single_bit
 from platbook.operators.ranking import first_per_group
 from platbook.operators.skew import HotKeys, lookup_null_safe
 from platbook.sources.frames import quoted, union_all
@@ -184,7 +184,7 @@ def quarterly_presence(rows: DataFrame, keys: Sequence[str], **flags: Column) ->
     result is partitioned by key, ready for a window or a join.
     """
     number = F.col("_quarter")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, 64))
+    bit = single_bit(number)
     masks = [F.bit_or(F.when(flag, bit).otherwise(0)).alias(name) for name, flag in flags.items()]
     folded = (
         rows.where(all_of(map(F.isnotnull, keys)))

@@ -10,10 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platbook.functions.text import trigrams
+from platbook.functions.logic import single_bit
+from platbook.functions.text import is_one_slip_apart, trigrams
 from platbook.operators.skew import lookup
 
 _ROUNDING = 1e-9
+_LONG_TEXT = 200
 
 
 def edit_distance_join(
@@ -51,49 +53,75 @@ def typo_pairs(left: DataFrame, right: DataFrame, left_text: str, right_text: st
     Two such texts become equal when at most one character is deleted from each. That stays selective where
     thousands of texts share most of their words.
     """
+    left_texts, right_texts = _identified(left, left_text, "a_id"), _identified(right, right_text, "b_id")
+    probes = left_texts.select("a_id", F.explode(_slip_signatures(F.col(left_text))).alias("_signature"))
+    index = right_texts.select("b_id", F.explode(_slip_signatures(F.col(right_text))).alias("_signature"))
+    candidates = probes.join(index.hint("merge"), "_signature").where(F.col("a_id") != F.col("b_id"))
+    pairs = candidates.select("a_id", "b_id").distinct().join(left_texts, "a_id").join(right_texts, "b_id")
+    return pairs.where(is_one_slip_apart(F.col(left_text), F.col(right_text))).select(left_text, right_text)
 
-    def deletions(rows: DataFrame, text: str, side: str) -> tuple[DataFrame, DataFrame]:
-        texts = rows.select(text).distinct().withColumn(f"{side}_id", F.xxhash64(text))
-        at = F.col(f"{side}_at")
-        shortened = F.concat(F.left(F.col(text), at - 1), F.substring(text, at + 1, F.length(text)))
-        return texts, texts.withColumn(f"{side}_at", F.explode(F.sequence(F.lit(0), F.length(text)))).select(
-            f"{side}_id", at, F.substring(text, at, 1).alias(f"{side}_char"), F.xxhash64(shortened).alias("_rest")
-        )
 
-    left_texts, left_rests = deletions(left, left_text, "a")
-    right_texts, right_rests = deletions(right, right_text, "b")
-    a, b = F.col("a_at"), F.col("b_at")
-    one_slip = (a == 0) | (b == 0) | (a == b) | ((F.abs(a - b) == 1) & (F.col("a_char") == F.col("b_char")))
-    ids = left_rests.join(right_rests.hint("merge"), "_rest").where(one_slip & (F.col("a_id") != F.col("b_id")))
-    pairs = ids.select("a_id", "b_id").distinct().join(left_texts, "a_id").join(right_texts, "b_id")
-    return pairs.where(F.levenshtein(left_text, right_text, 2) > 0).select(left_text, right_text)
+def _identified(rows: DataFrame, text: str, id_column: str) -> DataFrame:
+    """The distinct texts with a short id, so that a long text isn't repeated with each of its signatures."""
+    return rows.select(text).distinct().withColumn(id_column, F.unhex(F.md5(text)))
+
+
+def _slip_signatures(text: Column) -> Column:
+    """A text and all its deletions. For a very long text, where those take too long, its two halves."""
+    length = F.length(text)
+
+    def without(position: Column) -> Column:
+        return F.xxhash64(F.concat(F.left(text, position - 1), F.substring(text, position + 1, length)))
+
+    deletions = F.transform(F.sequence(F.lit(0), length), without)
+    # The halves are sized for a partner that is as long or one shorter, and leave room for a swap between them.
+    halves = [F.xxhash64(end(text, ((length - gap) / 2).cast("int"))) for end in (F.left, F.right) for gap in (1, 2)]
+    return F.array_union(
+        F.when(length <= _LONG_TEXT, deletions).otherwise(F.array()),
+        F.when(length >= _LONG_TEXT, F.array(*halves)).otherwise(F.array()),
+    )
 
 
 def trigram_join(left: DataFrame, right: DataFrame, left_text: str, right_text: str, threshold: float) -> DataFrame:
     """The pairs of texts whose trigram sets have a Jaccard `similarity` of at least `threshold`.
 
     With trigrams ordered from rare to common, two such sets share one of their first few (Xiao, Wang, Lin
-    and Yu, "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+    and Yu, "Efficient Similarity Joins for Near Duplicate Detection", 2008). Each set is also folded into 64
+    bits, and two sets differ in at least as many trigrams as bits, which rules out most candidates cheaply.
     """
-
-    def exploded(rows: DataFrame, text: str) -> DataFrame:
-        return rows.select(text).distinct().withColumn("_gram", F.explode(trigrams(F.col(text))))
-
-    frequencies = exploded(right, right_text).groupBy("_gram").count()
-
-    def rarest(rows: DataFrame, text: str, side: str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(text).orderBy("count", "_gram"))
-        size = F.count("*").over(Window.partitionBy(text))
-        ranked = lookup(exploded(rows, text), frequencies, ["_gram"]).select(
-            text, "_gram", size.alias(f"{side}_size"), (size - rank + 1).alias(f"{side}_remaining")
-        )
-        leading = ranked.where(F.col(f"{side}_remaining") >= threshold * F.col(f"{side}_size") - _ROUNDING)
-        return leading.withColumn(f"{side}_grams", trigrams(F.col(text)))
+    left_texts, right_texts = _identified(left, left_text, "a_id"), _identified(right, right_text, "b_id")
+    left_grams = left_texts.select("a_id", F.explode(trigrams(F.col(left_text))).alias("_gram"))
+    right_grams = right_texts.select("b_id", F.explode(trigrams(F.col(right_text))).alias("_gram"))
+    frequencies = right_grams.groupBy("_gram").count()
+    probes = _rarest_trigrams(left_grams, frequencies, "a", threshold)
+    index = _rarest_trigrams(right_grams, frequencies, "b", threshold)
 
     sizes = F.col("a_size") + F.col("b_size")
-    can_share_enough = F.least("a_remaining", "b_remaining") * (1 + threshold) >= threshold * sizes - _ROUNDING
-    index = rarest(right, right_text, "b").hint("merge")
-    candidates = rarest(left, left_text, "a").join(index, "_gram").where(can_share_enough)
-    shared = F.size(F.array_intersect("a_grams", "b_grams"))
-    similar = candidates.where(shared * (1 + threshold) >= threshold * sizes - _ROUNDING)
-    return similar.select(left_text, right_text, (shared / (sizes - shared)).alias("similarity")).distinct()
+    differing = F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits")))
+    most_shared = F.least("a_remaining", "b_remaining", (sizes - differing) / 2)
+    candidates = (
+        probes.join(index.hint("merge"), "_gram")
+        .where(most_shared * (1 + threshold) >= threshold * sizes - _ROUNDING)
+        .select("a_id", "b_id", sizes.alias("_sizes"))
+        .distinct()
+    )
+    shared = F.size(F.array_intersect(trigrams(F.col(left_text)), trigrams(F.col(right_text))))
+    return (
+        candidates.join(left_texts, "a_id")
+        .join(right_texts, "b_id")
+        .select(left_text, right_text, (shared / (F.col("_sizes") - shared)).alias("similarity"))
+        .where(F.col("similarity") >= threshold)
+    )
+
+
+def _rarest_trigrams(grams: DataFrame, frequencies: DataFrame, side: str, threshold: float) -> DataFrame:
+    """The trigrams of which a similar text must have one, each with the number that are no rarer than it."""
+    whole_text = Window.partitionBy(f"{side}_id")
+    bit = single_bit(F.hash("_gram"))
+    described = lookup(grams, frequencies, ["_gram"]).select(
+        *grams.columns,
+        F.count("*").over(whole_text).alias(f"{side}_size"),
+        F.bit_xor(bit).over(whole_text).alias(f"{side}_bits"),
+        F.row_number().over(whole_text.orderBy(F.desc("count"), "_gram")).alias(f"{side}_remaining"),
+    )
+    return described.where(F.col(f"{side}_remaining") >= threshold * F.col(f"{side}_size") - _ROUNDING)

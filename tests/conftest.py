@@ -15,6 +15,7 @@ def spark():
         "spark.driver.memory": "6g",
         # The tests' jobs are too short to repay the JVM's optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.stage.maxConsecutiveAttempts": "20",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", conf)

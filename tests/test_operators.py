@@ -1,7 +1,7 @@
 """The generic operators, each against a plain Python version of what it computes."""
 
 import random
-from itertools import product
+from itertools import pairwise, product
 from statistics import median
 
 import pytest
@@ -165,6 +165,17 @@ class TestSimilarText:
         expected = [(a, b) for a, b in product(self.left, self.right) if edits(a, b) == 1 or b in swaps(a)]
         assert_same_rows(similarity.typo_pairs(*sides, "a", "b"), expected)
 
+    def test_typos_anywhere_in_long_texts(self, spark):
+        texts = ["".join(chr(first + n) for n in range(first // 100)) for first in (19_900, 20_000, 20_100, 20_200)]
+        slips = {
+            (text, text[:at] + changed + text[at + 2 :])
+            for text in texts
+            for at, (one, two) in enumerate(pairwise(text))
+            for changed in (one, two, two + one, one + "?", "?" + one + two)
+        }
+        originals, damaged = frame(spark, "a string", zip(texts)), frame(spark, "a string, b string", slips)
+        assert_same_rows(similarity.typo_pairs(originals, damaged, "a", "b"), slips)
+
     @pytest.mark.parametrize("threshold", [0.3, 0.5])
     def test_trigram_join(self, sides, threshold):
         def jaccard(*texts):
