@@ -12,14 +12,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platbook.operators.skew import lookup
+from platbook.operators.skew import lookup, with_group_values
 from platbook.schemas import FLAG, WHOLE, define
 from platbook.settings import GRAPH_CHUNK_ROWS
 from platbook.sources.frames import union_all
 from platbook.sources.scratch import materialize, materialize_counted
 
-SALTS = 64
-
 
 def links_by_shared_value(rows: DataFrame, member: str, shared: Sequence[str]) -> DataFrame:
     """Links (node, parent) that connect all members with equal `shared` values.
@@ -27,12 +25,9 @@ def links_by_shared_value(rows: DataFrame, member: str, shared: Sequence[str]) -
     Each member is tied to its group's least one, so a group of n costs n - 1 links and not all pairs. The join
     is salted, so that the members of a huge group fetch that least one in many tasks.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(member), SALTS))
-    groups = salted.groupBy(*shared).agg(
-        F.min(member).alias("parent"), F.max(member).alias("_greatest"), F.collect_set("_salt").alias("_salts")
-    )
-    hubs = groups.where(F.col("parent") != F.col("_greatest")).withColumn("_salt", F.explode("_salts"))
-    return lookup(salted, hubs, [*shared, "_salt"], "inner").select(F.col(member).alias("node"), "parent")
+    ends = [F.min(member).alias("parent"), F.max(member).alias("_greatest")]
+    linked = with_group_values(rows, shared, member, ends, having=F.col("parent") != F.col("_greatest"))
+    return linked.select(F.col(member).alias("node"), "parent")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platbook.settings import HOT_KEY_ROWS
@@ -12,6 +12,9 @@ from platbook.settings import HOT_KEY_ROWS
 # 1 / MAX_HOT_KEYS of the rows and is processed, in full, the ordinary way.
 MAX_HOT_KEYS = 10_000
 
+# A salted key is dealt to this many tasks at most: one for each bit of a long.
+SALTS = 64
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join in which adaptive execution can split the partitions of hot keys in `rows`.
@@ -33,6 +36,23 @@ def lookup_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how
     return lookup(left, right.drop(*keys), ["_keys"], how).drop("_keys")
 
 
+def with_group_values(
+    rows: DataFrame, keys: Sequence[str], spread_by: str, values: Sequence[Column], having: Column | None = None
+) -> DataFrame:
+    """Give each row aggregates of its group, like a window, but without bringing any group into one task.
+
+    Rows are salted by `spread_by`, and a group's values are copied only to the salts that it uses. Rows with
+    a null key, and those whose group fails `having`, are left out.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), SALTS))
+    groups = salted.groupBy(*keys).agg(*values, F.expr("bit_or(shiftleft(1L, _salt))").alias("_salts"))
+    if having is not None:
+        groups = groups.where(having)
+    copies = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    used = copies.where(F.getbit("_salts", F.col("_salt")) == 1).drop("_salts")
+    return lookup(salted, used, [*keys, "_salt"], "inner").drop("_salt")
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The key values with too many rows for one task. Null is a value like any other."""
