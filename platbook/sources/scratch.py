@@ -16,8 +16,8 @@ from platbook.sources.frames import write_counted
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Spark sizes tasks and decides on broadcasts by file size. Intermediate rows repeat themselves so much that
-# packed files would understate them dozens of times.
-_UNPACKED = {"compression": "none", "parquet.enable.dictionary": "false"}
+# dictionaries would understate them dozens of times, so they are only compressed.
+_FORMAT = {"compression": "snappy", "parquet.enable.dictionary": "false"}
 
 _application_folders: dict[str, TemporaryFolder] = {}
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
@@ -72,10 +72,10 @@ def materialize_counted(
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
     conditions = {} if where is None else {"matching": where}
-    counts = write_counted(rows, path, conditions, partition_by=partition_by, **_UNPACKED)
+    counts = write_counted(rows, path, conditions, partition_by=partition_by, **_FORMAT)
     return spark.read.schema(rows.schema).parquet(literal_path(path)), counts.get("matching", counts["rows"])
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute rows once and cut their lineage. Later steps get column pruning and true sizes."""
+    """Compute rows once and cut their lineage. Later steps get column pruning and known sizes."""
     return materialize_counted(rows, partition_by=partition_by)[0]
