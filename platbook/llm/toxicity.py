@@ -26,7 +26,7 @@ from platbook.sources.scratch import materialize
 TERM = re.compile(r"\w+")
 
 # A term is selected if it is this many times as frequent in toxic examples, with at least this G statistic
-# (one term in ten thousand gets there by chance).
+# (one term in ten thousand gets there by chance). Few examples offer few terms, so their bar is 2 log n.
 MIN_LIFT = 8
 MIN_G = 15.0
 
@@ -174,7 +174,8 @@ def _selected_terms(examples: DataFrame, max_terms: int) -> list[str]:
     toxic, clean = F.col("in_toxic"), F.col("in_clean")
     split = log_likelihood(toxic, clean) + log_likelihood(n_toxic - toxic, n_clean - clean)
     g = 2 * (split - log_likelihood(F.lit(n_toxic), F.lit(n_clean)))
-    telling = table.where((g >= MIN_G) & (toxic * n_clean >= MIN_LIFT * clean * n_toxic))
+    bar = min(MIN_G, 2 * math.log(1 + n_toxic + n_clean))
+    telling = table.where((g >= bar) & (toxic * n_clean >= MIN_LIFT * clean * n_toxic))
     return [row.term for row in telling.orderBy(g.desc(), "term").take(max_terms)]
 
 
