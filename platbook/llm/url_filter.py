@@ -90,12 +90,13 @@ def fit_url_model(
     allowed, blocked = (
         urls.where(F.col("label") == label).orderBy(F.xxhash64("url"), "url").limit(rows_per_class) for label in (0, 1)
     )
-    grams = _gram_hashes(F.col("host"), F.col("path")).alias("grams")
-    sample = materialize(with_host_and_path(allowed.union(blocked)).select("label", grams)).coalesce(1)
+    # Stored before anything is derived from it, the sample is planned as a top-k and not as a sort of all URLs.
+    sample = materialize(allowed.union(blocked)).coalesce(1)
     labels = sample.agg(F.collect_set("label")).first()[0]
     if len(labels) < 2:
         return UrlModel((0.0,), math.inf if labels == [1] else -math.inf)
-    features = HashingTF(inputCol="grams", outputCol="features", numFeatures=buckets).transform(sample)
+    grams = with_host_and_path(sample).select("label", _gram_hashes(F.col("host"), F.col("path")).alias("grams"))
+    features = HashingTF(inputCol="grams", outputCol="features", numFeatures=buckets).transform(grams)
     fitted = LogisticRegression(regParam=regularization, standardization=False, maxIter=40, tol=1e-4).fit(features)
     return UrlModel(tuple(round(weight, 6) for weight in fitted.coefficients.toArray().tolist()), fitted.intercept)
 
