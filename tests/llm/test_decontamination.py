@@ -103,4 +103,5 @@ def test_sample_corpus_is_flagged_where_it_quotes_an_item(spark, small_data):
     items = [folded(text) for text in pq.read_table(f"{small_data}/benchmark.parquet")["text"].to_pylist()]
     texts = {row["doc_id"]: folded(row["text"]) for row in pq.read_table(f"{small_data}/documents.parquet").to_pylist()}
     quoting = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
-    assert quoting and {row.doc_id for row in benchmark_leaks(spark, small_data).collect() if row.contaminated} == quoting
+    flagged = {row.doc_id for row in benchmark_leaks(spark, small_data).collect() if row.contaminated}
+    assert quoting and flagged == quoting

@@ -108,7 +108,8 @@ def test_sample_pages_give_exactly_their_articles(spark, large_data):
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<br?>", "", b)).split()) for b in blocks)))
 
-    expected = {row["page_id"]: article(row["html"]) for row in pq.read_table(f"{large_data}/pages.parquet").to_pylist()}
+    pages = pq.read_table(f"{large_data}/pages.parquet").to_pylist()
+    expected = {page["page_id"]: article(page["html"]) for page in pages}
     rows = page_texts(spark, large_data).collect()
     assert {row.page_id: row.text for row in rows} == expected
     assert all(row.n_chars == len(row.text) for row in rows)
