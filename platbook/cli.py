@@ -9,17 +9,19 @@ from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from platbook.jobs.export import export_table
 from platbook.jobs.geocode import SERVICE_BATCH_ROWS, service_resolver
 from platbook.jobs.report import log
 from platbook.jobs.tasks import TASKS, Run, run_tasks, select_tasks
 from platbook.operators.batch_calls import CallLimits
+from platbook.operators.incremental import estimate_backlog
 from platbook.plans.catalog import all_queries
 from platbook.plans.common import CITY
 from platbook.session import build_session
 from platbook.sources.database import Database
+from platbook.sources.external import CatalogSchema, TableStore
 from platbook.sources.geocoders import CensusGeocoder
 from platbook.sources.inbox import FileInbox, TableInbox
 from platbook.sources.warehouse import Warehouse
@@ -35,10 +37,26 @@ def _list(_: argparse.Namespace) -> int:
     return 0
 
 
-def _run(options: argparse.Namespace) -> int:
+def _login(options: argparse.Namespace) -> dict[str, str]:
+    return json.loads(Path(options.jdbc_options).read_text(encoding="utf-8")) if options.jdbc_options else {}
+
+
+def _store(spark: SparkSession, place: str | None, options: argparse.Namespace) -> TableStore | None:
+    if place is None:
+        return None
+    return Database(spark, place, _login(options)) if place.startswith("jdbc:") else CatalogSchema(spark, place)
+
+
+def _warehouse(options: argparse.Namespace) -> Warehouse:
     spark = build_session(options.master)
-    warehouse = Warehouse(spark, options.data, options.warehouse)
+    return Warehouse(spark, options.data, options.warehouse, target=_store(spark, options.target, options))
+
+
+def _run(options: argparse.Namespace) -> int:
+    warehouse = _warehouse(options)
+    spark = warehouse.spark
     run = Run(warehouse, TableInbox(warehouse.inputs), options.city, options.strict)
+    run = replace(run, source=_store(spark, options.source, options), parcel_table=options.parcel_table)
     if options.files:
         run = replace(run, inbox=FileInbox(spark, options.files, options.manifests or options.files))
     if options.geocoder_url:
@@ -60,9 +78,15 @@ def _query(options: argparse.Namespace) -> int:
 
 
 def _sql(options: argparse.Namespace) -> int:
-    spark = build_session(options.master)
-    Warehouse(spark, options.data, options.warehouse).create_views()
-    return _deliver(spark.sql(options.statement), options.output)
+    warehouse = _warehouse(options)
+    warehouse.create_views()
+    return _deliver(warehouse.spark.sql(options.statement), options.output)
+
+
+def _backlog(options: argparse.Namespace) -> int:
+    warehouse = _warehouse(options)
+    print(estimate_backlog(warehouse.addresses.read(), warehouse.geocodes.read()))
+    return 0
 
 
 def _deliver(result: DataFrame, output: str | None) -> int:
@@ -74,10 +98,9 @@ def _deliver(result: DataFrame, output: str | None) -> int:
 
 
 def _export(options: argparse.Namespace) -> int:
-    spark = build_session(options.master)
-    login = json.loads(Path(options.jdbc_options).read_text(encoding="utf-8")) if options.jdbc_options else {}
-    table = Warehouse(spark, options.data, options.warehouse).table(options.table)
-    export_table(table, Database(spark, options.jdbc_url, login), options.into or options.table, options.append)
+    warehouse = _warehouse(options)
+    database = Database(warehouse.spark, options.jdbc_url, _login(options))
+    export_table(warehouse.table(options.table), database, options.into or options.table, options.append)
     return 0
 
 
@@ -88,6 +111,8 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--master", help="Spark master; leave it out under spark-submit")
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    stored.add_argument("--target", help="a JDBC URL or catalog schema that holds the tasks' tables instead")
+    stored.add_argument("--jdbc-options", help="a JSON file with the user, password and other JDBC options")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
 
@@ -101,6 +126,8 @@ def _parser() -> argparse.ArgumentParser:
     only.add_argument("--task", choices=[task.name for task in TASKS])
     only.add_argument("--phase", type=int, choices=sorted({task.phase for task in TASKS}))
     run.add_argument("--strict", action="store_true", help="fail the snapshot load if any line is bad")
+    run.add_argument("--source", help="a JDBC URL or catalog schema that holds the parcel roll")
+    run.add_argument("--parcel-table", default="parcels", help="the name of the parcel roll")
     run.add_argument("--files", help="read deliveries from this folder instead of the input tables")
     run.add_argument("--manifests", help="folder of address.csv, sale.csv and their specs, if not that of --files")
     run.add_argument("--geocoder-url", help="ask this batch geocoder instead of using street ranges")
@@ -115,11 +142,13 @@ def _parser() -> argparse.ArgumentParser:
     sql.set_defaults(command=_sql)
     sql.add_argument("statement")
 
+    backlog = commands.add_parser("backlog", parents=[shared, stored], help="estimate the addresses left to geocode")
+    backlog.set_defaults(command=_backlog)
+
     export = commands.add_parser("export", parents=[shared, stored], help="copy a stored table to a database")
     export.set_defaults(command=_export)
     export.add_argument("table", choices=Warehouse.table_names(), metavar="TABLE")
     export.add_argument("--jdbc-url", required=True)
-    export.add_argument("--jdbc-options", help="a JSON file with the user, password and other JDBC options")
     export.add_argument("--into", help="the table's name in the database, if it differs")
     export.add_argument("--append", action="store_true", help="add to the database table instead of replacing it")
     return parser

@@ -74,9 +74,3 @@ def standard_parts(line: Column) -> list[Column]:
     number, direction, name, kind = (F.regexp_extract(tidy, _STANDARD_LINE, group) for group in (1, 2, 3, 4))
     parts = (number, direction.substr(1, 1), name, abbreviated(kind, STREET_TYPES))
     return [part.alias(label) for part, label in zip(parts, STANDARD_PARTS)]
-
-
-def split_direction(street_name: Column) -> tuple[Column, Column]:
-    """Take a leading N, S, E or W off an already standardized name: 'E RED OAK' gives 'E', 'RED OAK'."""
-    name = F.coalesce(street_name, F.lit(""))
-    return F.regexp_extract(name, "^([NSEW]) ", 1), F.regexp_replace(name, "^[NSEW] ", "")

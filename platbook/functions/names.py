@@ -41,5 +41,10 @@ def name_key(name: Column) -> Column:
     return F.regexp_replace(name, r"[^\p{L}\p{N}&]", "")
 
 
+def given_name_first(name: Column) -> Column:
+    """A person's name in spoken order: 'SMITH, JOHN' becomes 'JOHN SMITH'."""
+    return F.regexp_replace(name, "^([^,]+), ?([^,]+)", "$2 $1")
+
+
 def is_organization(name: Column) -> Column:
     return name.rlike(rf"\b({'|'.join(ORGANIZATION_WORDS)})\b")

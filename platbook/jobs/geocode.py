@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from platbook.jobs.report import Report, log, report
 from platbook.operators.batch_calls import CallLimits, Client, call_in_batches
 from platbook.operators.incremental import key_range_batches, pending_rows, process_pending
+from platbook.operators.ranking import first_per_group
 from platbook.operators.validation import Validation
 from platbook.schemas import ANSWER, GEOCODE_CACHE, GEOCODE_RESULTS, KEY, REQUEST, REQUEST_PARTS
 from platbook.sources.scratch import materialize, materialize_counted
+from platbook.sources.table import Table
 from platbook.sources.warehouse import Warehouse
 from platbook.transforms import geocoding
 from platbook.transforms.geocoding import CACHE, RESOLVER, UNRESOLVED, Resolver
@@ -34,7 +36,19 @@ def append_geocodes(
     """Geocode the addresses that have no row yet, saving batch by batch. A restart skips what was saved."""
     table = warehouse.geocodes
     pending = pending_rows(geocoding.address_requests(addresses), table.read(), [KEY])
-    looked_up, count = materialize_counted(geocoding.look_up_in_cache(pending, warehouse.geocode_cache.read()))
+    return _geocode(table, pending, warehouse.geocode_cache.read(), resolver, batch_rows)
+
+
+def append_few_geocodes(warehouse: Warehouse, addresses: DataFrame, resolver: Resolver) -> Report:
+    """Like `append_geocodes` for a micro-batch: only the stored rows and cache entries that concern it are shuffled."""
+    table, requests = warehouse.geocodes, materialize(geocoding.address_requests(addresses))
+    pending = pending_rows(requests, table.read().join(requests, KEY, "left_semi"), [KEY])
+    cache = geocoding.entries_for(requests, warehouse.geocode_cache.read())
+    return _geocode(table, pending, cache, resolver, BATCH_ROWS)
+
+
+def _geocode(table: Table, pending: DataFrame, cache: DataFrame, resolver: Resolver, batch_rows: int) -> Report:
+    looked_up, count = materialize_counted(geocoding.look_up_in_cache(pending, cache))
     log.info("Addresses to geocode: %d", count)
     inserted = 0
     for batch in key_range_batches(looked_up, count, F.col(KEY), batch_rows):
@@ -45,10 +59,9 @@ def append_geocodes(
 def geocode_pending(
     warehouse: Warehouse, addresses: DataFrame, resolver: Resolver, batch_rows: int = BATCH_ROWS
 ) -> Report:
-    """Geocode the pending addresses, then give older rows any points that they lack."""
-    outcome = append_geocodes(warehouse, addresses, resolver, batch_rows)
+    """Give older rows any points that they lack, then geocode the pending addresses."""
     backfill_points(warehouse)
-    return outcome
+    return append_geocodes(warehouse, addresses, resolver, batch_rows)
 
 
 def recover_unresolved(warehouse: Warehouse, addresses: DataFrame) -> Report:
@@ -59,8 +72,8 @@ def recover_unresolved(warehouse: Warehouse, addresses: DataFrame) -> Report:
     kept = geocoding.with_points(stored.where(~unresolved))
     redone = geocoding.geocode_from_cache(pending_rows(addresses, kept, [KEY]), warehouse.geocode_cache.read())
     rows = kept.unionByName(_validated(redone).withColumn("is_new", F.lit(True)), allowMissingColumns=True)
-    inserted = table.replace(rows, inserted=F.col("is_new"))["inserted"]
-    return report("Geocodes redone", inserted, rows_deleted=stored.where(unresolved).count())
+    deleted = stored.where(unresolved).count()
+    return report("Geocodes redone", table.replace(rows, inserted=F.col("is_new"))["inserted"], rows_deleted=deleted)
 
 
 def backfill_points(warehouse: Warehouse) -> Report:
@@ -104,18 +117,25 @@ def compact_cache(warehouse: Warehouse, addresses: DataFrame, resolver: Resolver
 
 
 def call_geocoder(
-    warehouse: Warehouse, addresses: DataFrame, open_client: Callable[[], Client], limits: CallLimits = CallLimits()
-) -> Report:
-    """Send the distinct cache misses to a batch geocoder and store each outcome in service_calls.
-
-    Failed requests are stored with their error. A later run sends those again, but not the answered ones.
+    warehouse: Warehouse,
+    addresses: DataFrame,
+    open_client: Callable[[], Client],
+    limits: CallLimits = CallLimits(),
+    batch_rows: int = SERVICE_BATCH_ROWS,
+) -> DataFrame:
+    """Send the distinct cache misses to a batch geocoder, and return each with its `addresses` and outcome.
+
+    Outcomes are saved to service_calls after every `batch_rows` requests, so an outage loses one batch at most.
+    A later run sends the failed requests again, but not the answered ones.
     """
     table = warehouse.service_calls
-    answered = table.read().where(F.isnull("error"))
-    misses = geocoding.cache_misses(geocoding.address_requests(addresses), warehouse.geocode_cache.read())
-    calls = call_in_batches(pending_rows(misses, answered, REQUEST_PARTS), REQUEST, ANSWER, open_client, limits)
-    counts = table.replace(answered.unionByName(calls), failed=F.isnotnull("error"))
-    return report("Requests answered", counts["rows"] - counts["failed"], failed=counts["failed"])
+    misses = materialize(geocoding.cache_misses(geocoding.address_requests(addresses), warehouse.geocode_cache.read()))
+    unanswered, count = materialize_counted(pending_rows(misses, table.read().where(F.isnull("error")), REQUEST_PARTS))
+    for batch in key_range_batches(unanswered, count, F.hash(*REQUEST_PARTS), batch_rows):
+        saved = table.append(call_in_batches(batch, REQUEST, ANSWER, open_client, limits), failed=F.isnotnull("error"))
+        report("Requests sent", saved["rows"], failed=saved["failed"])
+    outcomes = first_per_group(table.read(), REQUEST_PARTS, [F.asc_nulls_first("error")])
+    return misses.join(outcomes, list(REQUEST_PARTS))
 
 
 def service_resolver(

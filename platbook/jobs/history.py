@@ -1,13 +1,15 @@
 """Keeping the tables that summarize the snapshots up to date."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platbook.functions.logic import any_of
 from platbook.jobs.ingest import merge_snapshots
 from platbook.jobs.report import Report, report
 from platbook.operators.history import update_runs
 from platbook.sources.inbox import Inbox
+from platbook.sources.table import PartitionChange
 from platbook.sources.warehouse import Warehouse
 from platbook.transforms import addresses, estimates
 
@@ -34,16 +36,24 @@ def upsert_addresses(warehouse: Warehouse, delivered: DataFrame) -> Report:
 def merge_states(warehouse: Warehouse, inbox: Inbox) -> Report:
     """Merge the address deliveries into the snapshots, and then into the stored state history.
 
-    An ordinary new quarter only extends stored runs, and no old snapshot is read. A late or reissued one
-    reopens just the runs that cover it. If the job stops between its two commits, run it again.
+    An ordinary new quarter only extends stored runs, and no old snapshot is read. A reissued one reopens the
+    runs that cover it, and a late one only those that it contradicts. Without a stored history, that of the
+    loaded quarters is built first. If the job stops between its commits, run it again.
     """
-    quarters = [change.partition[0] for change in merge_snapshots(warehouse, inbox).details["periods"]]
-    snapshots, runs = warehouse.address_snapshots.read(), warehouse.address_states.read()
-    is_delivered = F.col("start_date").isin(quarters)
+    if warehouse.address_states.is_empty():
+        rebuild_states(warehouse)
+    merged = merge_snapshots(warehouse, inbox)
+    return report("State runs after the merge", update_states(warehouse, merged.details["periods"]), snapshots=merged)
+
+
+def update_states(warehouse: Warehouse, changes: Sequence[PartitionChange]) -> int:
+    """Carry changed quarters of the snapshots over to the state history, and count its runs."""
+    snapshots, table = warehouse.address_snapshots.read(), warehouse.address_states
+    is_delivered = F.col("start_date").isin([change.partition[0] for change in changes])
+    reissued = [change.partition[0] for change in changes if change.rows_removed]
     arrived, earlier = snapshots.where(is_delivered), snapshots.where(~is_delivered)
-    covers_a_delivery = any_of(F.lit(day).between(F.col("start_date"), F.col("end_date")) for day in quarters)
-    merged = update_runs(runs, arrived, covers_a_delivery, earlier, addresses.STATE_TRACKING)
-    return report("State runs after the merge", warehouse.address_states.replace(merged)["rows"])
+    runs = update_runs(table.read(), arrived, earlier, addresses.STATE_TRACKING, reissued, whole_periods=len(changes))
+    return table.replace(runs)["rows"]
 
 
 def extend_vacancy_sketches(warehouse: Warehouse, quarters: DataFrame) -> Report:

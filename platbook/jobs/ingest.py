@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platbook.jobs.report import Report, log, report
-from platbook.operators.validation import SchemaError
+from platbook.operators.validation import SchemaError, unfit_values
+from platbook.sources.fixed_width import LINES
 from platbook.sources.inbox import Inbox
 from platbook.sources.manifest import SALE_FEED, Delivery
+from platbook.sources.table import Draft, Table
 from platbook.sources.warehouse import Warehouse
 from platbook.transforms import deliveries
 from platbook.transforms.deliveries import LOAD, REFUSE, SKIP
@@ -19,13 +21,13 @@ def load_sales(warehouse: Warehouse, inbox: Inbox) -> Report:
     sales = warehouse.property_sales
     loaded = deliveries.rows_per_period(sales.read())
     plan = {LOAD: [], SKIP: [], REFUSE: []}
-    for delivery in inbox.deliveries(SALE_FEED):
+    for delivery in inbox.deliveries(SALE_FEED, skipped=loaded):
         plan[deliveries.load_action(delivery, loaded)].append(delivery)
-    rows, unfit_values = _read_sales(warehouse, inbox, plan[LOAD])
+    rows, n_unfit = _read_sales(warehouse, inbox, plan[LOAD])
     return report(
         "Sales inserted",
         sales.append(rows)["rows"],
-        unfit_values=unfit_values,
+        unfit_values=n_unfit,
         skipped=[delivery.file_path for delivery in plan[SKIP]],
         refused=_refuse(plan[REFUSE]),
     )
@@ -36,57 +38,66 @@ def reload_sales(warehouse: Warehouse, inbox: Inbox) -> Report:
     sales = warehouse.property_sales
     loaded = deliveries.rows_per_period(sales.read())
     repeated = [delivery for delivery in inbox.deliveries(SALE_FEED) if delivery.period in loaded]
-    usable = [delivery for delivery in repeated if not delivery.missing_headers]
-    rows, unfit_values = _read_sales(warehouse, inbox, usable)
+    usable = [delivery for delivery in repeated if not delivery.faults()]
+    rows, n_unfit = _read_sales(warehouse, inbox, usable)
     changes = sales.replace_partitions(rows, also=[delivery.period for delivery in usable])
     return report(
         "Sales reloaded",
         sum(change.rows_added for change in changes),
         rows_deleted=sum(change.rows_removed for change in changes),
-        unfit_values=unfit_values,
-        refused=_refuse([delivery for delivery in repeated if delivery.missing_headers]),
+        unfit_values=n_unfit,
+        refused=_refuse([delivery for delivery in repeated if delivery.faults()]),
     )
 
 
-def _read_sales(warehouse: Warehouse, inbox: Inbox, chosen: Sequence[Delivery]) -> tuple[DataFrame, int]:
-    """The typed rows of the chosen deliveries. The values that had to become null are stored and counted."""
+def _read_sales(warehouse: Warehouse, inbox: Inbox, chosen: Sequence[Delivery]) -> tuple[Draft, int]:
+    """Parse the chosen deliveries, once. The values that had to become null are stored and counted."""
     checked = deliveries.checked_sales(inbox.sale_text(chosen))
-    table = warehouse.sale_violations
-    is_chosen = F.col("file_path").isin([delivery.file_path for delivery in chosen])
-    findings = table.read().where(~is_chosen).unionByName(deliveries.unfit_sale_values(checked))
-    return checked.lenient(), table.replace(findings, found=is_chosen)["found"]
+    draft = warehouse.property_sales.draft(checked.annotated(), notes=["record_id", "file_path", "unfit"])
+    table, paths = warehouse.sale_violations, [delivery.file_path for delivery in chosen]
+    is_chosen = F.col("file_path").isin(paths) | F.regexp_replace("file_path", "/[^/]*$", "").isin(paths)
+    findings = table.read().where(~is_chosen).unionByName(unfit_values(draft.read(), "record_id", "file_path"))
+    return draft, table.replace(findings, found=is_chosen)["found"]
 
 
 def _refuse(refused: Sequence[Delivery]) -> list[str]:
     for delivery in refused:
-        log.warning("Refused %s: it lacks the columns %s", delivery.file_path, delivery.missing_headers)
+        log.warning("Refused %s: %s", delivery.file_path, "; ".join(delivery.faults()))
     return [delivery.file_path for delivery in refused]
 
 
 def load_snapshots(warehouse: Warehouse, inbox: Inbox, strict: bool = False) -> Report:
     """Rebuild the snapshot table from all address deliveries. If `strict`, one bad line fails the job."""
-    rows, unfit_values = _read_snapshots(warehouse, inbox, strict)
+    rows, n_unfit = _read_snapshots(warehouse, inbox, strict)
     inserted = warehouse.address_snapshots.replace(rows)["rows"]
-    return report("Snapshot rows inserted", inserted, unfit_values=unfit_values)
+    return report("Snapshot rows inserted", inserted, unfit_values=n_unfit)
 
 
 def merge_snapshots(warehouse: Warehouse, inbox: Inbox, strict: bool = False) -> Report:
     """Add new and late quarters and replace reissued ones. The files of other quarters aren't touched."""
-    rows, unfit_values = _read_snapshots(warehouse, inbox, strict)
+    rows, n_unfit = _read_snapshots(warehouse, inbox, strict)
     changes = warehouse.address_snapshots.replace_partitions(rows)
     added = sum(change.rows_added for change in changes)
-    return report("Snapshot rows merged", added, unfit_values=unfit_values, periods=changes)
+    return report("Snapshot rows merged", added, unfit_values=n_unfit, periods=changes)
 
 
-def _read_snapshots(warehouse: Warehouse, inbox: Inbox, strict: bool) -> tuple[DataFrame, int]:
-    """The typed rows of the acceptable lines. The others go to the quarantine table, with their reasons."""
-    checked = deliveries.checked_snapshots(inbox.address_text())
+def draft_snapshots(table: Table, text: DataFrame) -> tuple[Draft, DataFrame]:
+    """Parse address lines once: a draft of the acceptable ones, and the unfit values of the others."""
+    annotated, is_unfit = deliveries.checked_snapshots(text).annotated(), F.isnotnull("unfit")
+    notes = [name for name in (*LINES.names, "unfit") if name not in table.schema.names]
+    draft = table.draft(annotated.withColumns({name: F.when(is_unfit, F.col(name)) for name in notes}), notes, is_unfit)
+    return draft, unfit_values(draft.read(held_back=True), *LINES.names)
+
+
+def _read_snapshots(warehouse: Warehouse, inbox: Inbox, strict: bool) -> tuple[Draft, int]:
+    """The acceptable lines. The others go to the quarantine table, with their reasons."""
+    draft, findings = draft_snapshots(warehouse.address_snapshots, inbox.address_text())
     quarantine = warehouse.snapshot_quarantine
-    unfit_values = quarantine.replace(deliveries.quarantined_values(checked))["rows"]
-    if strict and unfit_values:
+    n_unfit = quarantine.replace(findings)["rows"]
+    if strict and n_unfit:
         first = quarantine.read().orderBy("line_id", "field_name").first()
         raise SchemaError(
-            f"{first.field_name} must be {first.expected_type}, found '{first.raw_value}' in {first.file_path}. "
-            f"The quarantine table lists all {unfit_values} unfit values."
+            f"{first.field_name} must be {first.expected_type}, found '{first.raw_value}' in {first.file_path}, "
+            f"line {first.line_id}. The quarantine table lists all {n_unfit} unfit values."
         )
-    return checked.accepted(), unfit_values
+    return draft, n_unfit

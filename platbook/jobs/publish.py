@@ -1,4 +1,4 @@
-"""Publishing the tables that join the sources: parcel links and the address master."""
+"""Publishing the tables that join the sources: parcel links, and the address and parcel masters."""
 
 from pyspark.sql import DataFrame
 
@@ -7,9 +7,9 @@ from platbook.jobs.report import Report, report
 from platbook.sources.scratch import materialize
 from platbook.sources.warehouse import Warehouse
 from platbook.transforms import linking
-from platbook.transforms.addresses import addresses_with_vacancy
+from platbook.transforms.addresses import addresses_with_vacancy, unique_addresses
 from platbook.transforms.geocoding import Resolver
-from platbook.transforms.sale_vacancy import address_master
+from platbook.transforms.sale_vacancy import address_master, parcel_master
 
 
 def rebuild_links(warehouse: Warehouse, addresses: DataFrame, parcels: DataFrame, city: str) -> Report:
@@ -27,6 +27,23 @@ def rebuild_master(warehouse: Warehouse, parcels: DataFrame, city: str, resolver
     """Geocode what is pending, then replace the table that has everything known about each address."""
     addresses = materialize(addresses_with_vacancy(warehouse.address_snapshots.read()))
     append_geocodes(warehouse, addresses, resolver)
-    links = linking.address_parcels(addresses, parcels, city)
+    return _publish_addresses(warehouse, addresses, linking.address_parcels(addresses, parcels, city))
+
+
+def publish_addresses(warehouse: Warehouse) -> Report:
+    """Replace the address master, from stored geocodes and links that are already up to date."""
+    addresses = addresses_with_vacancy(warehouse.address_snapshots.read())
+    return _publish_addresses(warehouse, addresses, warehouse.parcel_links.read())
+
+
+def _publish_addresses(warehouse: Warehouse, addresses: DataFrame, links: DataFrame) -> Report:
     master = address_master(addresses, warehouse.geocodes.read(), links, warehouse.property_sales.read())
     return report("Addresses published", warehouse.address_master.replace(master)["rows"])
+
+
+def publish_parcels(warehouse: Warehouse, parcels: DataFrame, city: str) -> Report:
+    """Replace the table that has everything known about each parcel on the roll."""
+    snapshots = warehouse.address_snapshots.read()
+    links = materialize(linking.address_parcels(unique_addresses(snapshots), parcels, city))
+    master = parcel_master(parcels, links, warehouse.property_sales.read(), snapshots)
+    return report("Parcels published", warehouse.parcel_master.replace(master)["rows"])

@@ -10,15 +10,20 @@ from pyspark.sql.types import IntegerType
 from platbook.jobs import geocode, history, ingest, publish
 from platbook.jobs.report import Report, log
 from platbook.schemas import FLAG, TEXT, WHOLE, define
+from platbook.sources.external import TableStore
 from platbook.sources.frames import local_frame
 from platbook.sources.inbox import Inbox
+from platbook.sources.scratch import scratch_scope
 from platbook.sources.warehouse import Warehouse
 from platbook.transforms.geocoding import Resolver, range_resolver
 
 
 @dataclass(frozen=True)
 class Run:
-    """What the tasks work with. Without a `resolver`, cache misses are placed on the street ranges."""
+    """What the tasks work with. Without a `resolver`, cache misses are placed on the street ranges.
+
+    The parcel roll is `parcel_table` in the `source`, or among the warehouse's inputs if there is none.
+    """
 
     warehouse: Warehouse
     inbox: Inbox
@@ -26,6 +31,8 @@ class Run:
     strict: bool = False
     resolver: Resolver | None = None
     geocode_batch_rows: int = geocode.BATCH_ROWS
+    source: TableStore | None = None
+    parcel_table: str = "parcels"
 
 
 @dataclass(frozen=True)
@@ -78,7 +85,7 @@ def geocode_recovery(run: Run) -> Report:
 
 def parcel_link(run: Run) -> Report:
     """Link the city's addresses to parcels."""
-    parcels = run.warehouse.inputs.read("parcels")
+    parcels = (run.source or run.warehouse.inputs).read(run.parcel_table)
     return publish.rebuild_links(run.warehouse, run.warehouse.addresses.read(), parcels, run.city)
 
 
@@ -104,12 +111,19 @@ class TaskResult(NamedTuple):
     run_order: int
     phase: int
     rows_inserted: int
+    table_rows: int | None
     success: bool
     error: str | None
 
 
 RESULTS = define(
-    task_name=TEXT, run_order=IntegerType(), phase=IntegerType(), rows_inserted=WHOLE, success=FLAG, error=TEXT
+    task_name=TEXT,
+    run_order=IntegerType(),
+    phase=IntegerType(),
+    rows_inserted=WHOLE,
+    table_rows=WHOLE,
+    success=FLAG,
+    error=TEXT,
 )
 
 
@@ -133,16 +147,21 @@ def select_tasks(name: str | None = None, phase: int | None = None) -> list[Task
     return chosen
 
 
-def run_tasks(run: Run, tasks: Sequence[Task] = TASKS) -> Outcome:
-    """Run tasks in order. A failed task leaves its table as it was, so the later ones still run."""
+def run_tasks(run: Run, tasks: Sequence[Task] = TASKS, count_tables: bool = False) -> Outcome:
+    """Run tasks in order. A failed task leaves its table as it was, so the later ones still run.
+
+    With `count_tables`, each result has the size of the task's table just after the task.
+    """
     results = []
     for position, task in enumerate(tasks, start=1):
         try:
-            rows, error = task.perform(run).rows, None
+            with scratch_scope(run.warehouse.spark):
+                rows, error = task.perform(run).rows, None
         except Exception as failure:
             log.exception("Task %s failed", task.name)
             rows, error = 0, f"{type(failure).__name__}: {failure}"
-        results.append(TaskResult(task.name, position, task.phase, rows, error is None, error))
+        size = run.warehouse.table(task.table).read().count() if count_tables else None
+        results.append(TaskResult(task.name, position, task.phase, rows, size, error is None, error))
     if failed := [result.task_name for result in results if not result.success]:
         log.error("The run failed in: %s", ", ".join(failed))
     return Outcome(results)

@@ -1,7 +1,6 @@
 """A trained parser for free-text address lines with units, fractions, number ranges and misspellings.
 
-The address feed comes already split into fields, so it is labelled training data for free: its addresses
-are written out the way people write them, and a classifier learns each word's role from its context.
+Lines that clerks have split give every word a role, and a classifier learns that role from the word's context.
 """
 
 from dataclasses import dataclass
@@ -9,154 +8,75 @@ from itertools import cycle
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platbook.functions.address import DIRECTIONS, STREET_TYPES, abbreviated, is_street_address, tidy_line
-from platbook.functions.text import has_text
-from platbook.models.fitting import Scored
-from platbook.operators.linkage import best_per_key
-from platbook.operators.ranking import first_per_group
-from platbook.operators.similarity import typo_pairs
+from platbook.functions.address import DIRECTIONS, STREET_TYPES
+from platbook.functions.text import single_spaced
 from platbook.operators.skew import lookup
 from platbook.schemas import TEXT, define
 from platbook.sources.frames import local_frame
 from platbook.sources.scratch import materialize
-from platbook.transforms.linking import SAME_ADDRESS, parcel_line
-from platbook.transforms.sales import current_sales
 
-# The roles that a word can have, in the order of a line, and the feed's column for each.
-ROLES = {
-    "house_number": "street_num",
-    "direction": "street_pre_directional",
-    "street_name": "street_name",
-    "street_type": "street_suffix",
-    "post_direction": "street_post_directional",
-    "unit_type": "secondary_unit_designator",
-    "unit": "secondary_unit_number",
-}
-PARTS = list(ROLES)
+PARTS = ["house_number", "number_suffix", "range_end", "direction", "street_name", "street_type", "unit"]
 
-COMPASS = {**DIRECTIONS, "NORTHEAST": "NE", "NORTHWEST": "NW", "SOUTHEAST": "SE", "SOUTHWEST": "SW"}
-SHORT_FORMS = {"direction": COMPASS, "street_type": STREET_TYPES, "post_direction": COMPASS}
-UNIT_WORDS = ["APT", "APARTMENT", "UNIT", "STE", "SUITE", "#"]
+# The roles of words. NUMBER covers a whole phrase such as '12 1/2' or '40 TO 44'.
+OTHER, NUMBER, DIRECTION, NAME, TYPE, UNIT = range(6)
 
-# The classifier knows at most this many context features, the commonest ones, which bounds its size.
-VOCABULARY = 4_000
+# The usual spellings of directions and street types with their short forms, and words that announce or name a unit.
+DIRECTION_FORMS = DIRECTIONS | {short: short for short in DIRECTIONS.values()}
+TYPE_FORMS = STREET_TYPES | {short: short for short in [*STREET_TYPES.values(), "WAY"]} | {"STR": "ST", "AV": "AVE"}
+UNIT_WORDS = ["APT", "APARTMENT", "UNIT", "STE", "SUITE", "RM", "#"]
+UNIT_NAMES = ["REAR", "FRONT", "UPPER", "LOWER", "BSMT"]
 
-# A street name is corrected to one a single slip away that the feed uses this many times more often.
-CORRECTION_ODDS = 10
-
-
-def _normalized(text: Column) -> Column:
-    """Tidy text in which '#' is a word of its own and a range like '12 - 14' is one word."""
-    spaced = F.regexp_replace(F.regexp_replace(text, "([,#])", " $1 "), r"(?<=[0-9])\s*-\s*(?=[0-9])", "-")
-    return F.coalesce(tidy_line(spaced), F.lit(""))
-
-
-def _masked(text: Column) -> Column:
-    """The classifier sees only that there are digits, so all houses of a street are one pattern to it."""
-    return F.regexp_replace(text, "[0-9]+", "9")
-
-
-def _words(normalized: Column) -> Column:
-    return F.array_remove(F.split(normalized, " "), "")
-
-
-def _with_context(lines: DataFrame) -> DataFrame:
-    """One row per `position` and `word` of each line's masked `words`, with the word's `context` features."""
-    position = F.col("position")
-
-    def token(offset: int) -> Column:
-        return F.coalesce(F.get("words", position + offset), F.lit(""))
-
-    def shape(word: Column) -> Column:
-        return F.when(word.contains("9"), "number").otherwise(F.least(F.length(word), F.lit(5)).cast("string"))
-
-    tokens = {f"token{offset:+d}": token(offset) for offset in (-2, -1, 0, 1, 2)}
-    before, own, after = (F.col(f"token{offset:+d}") for offset in (-1, 0, 1))
-    features = {
-        **{name: [F.col(name)] for name in tokens},
-        "shape": [shape(own)],
-        "place": [shape(own), F.least(position, F.lit(3))],
-        "shapes_before": [shape(before), shape(own)],
-        "shapes_after": [shape(own), shape(after)],
-        "token_before": [own, shape(after)],
-        "token_after": [shape(before), own],
-    }
-    context = F.array(*(F.concat_ws("|", F.lit(name), *values) for name, values in features.items()))
-    exploded = lines.select("*", F.posexplode("words").alias("position", "word")).withColumns(tokens)
-    return exploded.withColumn("context", context).drop("words", *tokens)
-
-
-def _primer(spark: SparkSession) -> DataFrame:
-    """An example of each postal word, so that the classifier knows those that a small feed happens to lack."""
-    rows = []
-    for direction, kind, unit in zip(COMPASS.values(), cycle(STREET_TYPES.values()), cycle(UNIT_WORDS)):
-        rows += [("9", direction, "ELM", kind, "", unit, "9"), ("9 9/9", "", "MAPLE", kind, direction, "", "")]
-    return local_frame(spark, rows, define(**dict.fromkeys(PARTS, TEXT)))
-
-
-def _written_out(addresses: DataFrame) -> DataFrame:
-    """Each address in the feed's own style and in three looser ones, as `words` with their `roles`."""
-    style = F.col("style")
-    parts = {part: F.col(part) for part in PARTS}
-    for part, short_forms in SHORT_FORMS.items():
-        in_full = abbreviated(parts[part], {short: full for full, short in short_forms.items()})
-        parts[part] = F.when(style == "spelt_out", in_full).otherwise(parts[part])
-    other_word = F.get(F.lit(UNIT_WORDS), F.pmod(F.hash("street_name", "style"), F.lit(len(UNIT_WORDS))))
-    parts["unit_type"] = F.when((style != "as_given") & (F.col("unit") != ""), other_word).otherwise(parts["unit_type"])
-    parts["street_type"] = F.when(style == "no_type", "").otherwise(parts["street_type"])
-    parts["house_number"] = F.when(style == "no_number", "").otherwise(parts["house_number"])
-
-    styled = addresses.withColumn("style", F.explode(F.lit(["as_given", "spelt_out", "no_type", "no_number"])))
-    split = styled.select(*(_words(text).alias(part) for part, text in parts.items()))
-    roles = [F.array_repeat(F.lit(float(role)), F.size(part)) for role, part in enumerate(PARTS)]
-    return split.select(F.concat(*PARTS).alias("words"), F.concat(*roles).alias("roles"))
+# Features are hashed to this many weights per role. So the model's size is fixed, and yet none is left out.
+HASH_BUCKETS = 2**15
 
 
 @dataclass(frozen=True)
 class AddressParser:
-    """A word classifier, and the feed's street names with the number of `uses` of each."""
-
     tagger: PipelineModel
-    streets: DataFrame
 
     @classmethod
-    def train(cls, snapshots: DataFrame) -> "AddressParser":
-        given = snapshots.where(is_street_address()).groupBy(*ROLES.values()).count()
-        forms = {part: _normalized(F.col(column)) for part, column in ROLES.items()}
-        forms |= {part: _masked(forms[part]) for part in ("house_number", "unit")}
-        patterns = given.groupBy(*(form.alias(part) for part, form in forms.items()))
-        patterns = materialize(patterns.agg(F.sum("count").alias("uses")).where(F.col("street_name") != ""))
-
-        examples = patterns.drop("uses").unionByName(_primer(snapshots.sparkSession))
-        labelled = _with_context(_written_out(examples)).select("context", F.get("roles", "position").alias("label"))
+    def train(cls, labels: DataFrame) -> "AddressParser":
+        """Learn from rows of `line_text` and its `PARTS`. Unsplit lines and parts that aren't in theirs are ignored."""
+        split = labels.select("line_text", *PARTS).dropna().unionByName(_primer(labels.sparkSession))
+        aligned = _with_roles(materialize(split.withColumn("words", _words(_normalized(F.col("line_text"))))))
+        patterns = aligned.groupBy(F.transform("words", _masked).alias("words"), "roles").count()
+        words = _with_context(patterns).groupBy("context", F.get("roles", "position").alias("label"))
+        examples = materialize(words.agg(F.sqrt(F.sum("count")).alias("weight")))
         steps = [
-            CountVectorizer(inputCol="context", outputCol="features", vocabSize=VOCABULARY),
-            LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40, tol=1e-4),
+            HashingTF(inputCol="context", outputCol="features", numFeatures=HASH_BUCKETS),
+            LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=40, tol=1e-4),
         ]
-        tagger = Pipeline(stages=steps).fit(materialize(labelled.distinct()))
-        return cls(tagger, patterns.groupBy("street_name").agg(F.sum("uses").alias("uses")))
+        return cls(Pipeline(stages=steps).fit(examples.dropna()))
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """One row per distinct `line` with words: its `PARTS`, and the `confidence` in its least sure word.
 
-        Missing parts are ''. Directions and types are abbreviated, and `respelt` marks a corrected name.
+        Missing parts are ''. Directions and types are abbreviated, and the street name stays as it was spelt.
         """
         text = _normalized(F.col("line"))
         worded = lines.select("line").distinct().withColumns({"words": _words(text), "pattern": _masked(text)})
         worded = materialize(worded.withColumn("pattern_id", F.md5("pattern")))
-        tagged = lookup(worded, self._tagged(worded), ["pattern_id"], "inner")
 
-        def text_of(role: int) -> Column:
-            return F.array_join(F.filter("words", lambda _, position: F.get("roles", position) == role), " ")
-
-        parsed = tagged.select("line", *(text_of(role).alias(part) for role, part in enumerate(PARTS)), "confidence")
-        shortened = {part: abbreviated(F.col(part), short_forms) for part, short_forms in SHORT_FORMS.items()}
-        return self._respelt(materialize(parsed.withColumns(shortened)))
+        def having(role: int) -> Column:
+            return F.filter("words", lambda _, position: F.get("roles", position) == role)
+
+        number = F.array_join(having(NUMBER), " ")
+        parts = [
+            F.regexp_extract(number, "^[0-9]+", 0),
+            F.regexp_extract(number, r"^[0-9]+[ -]?(1/2|[A-Z])\b", 1),
+            F.regexp_extract(number, r"^[0-9]+(?:-| [^0-9 ]+ )([0-9]++)(?!/)", 1),
+            _short_form(F.get(having(DIRECTION), 0), DIRECTION_FORMS),
+            F.array_join(having(NAME), " "),
+            _short_form(F.get(having(TYPE), 0), TYPE_FORMS),
+            F.array_join(having(UNIT), " "),
+        ]
+        tagged = lookup(worded, self._tagged(worded), ["pattern_id"], "inner")
+        return materialize(tagged.select("line", *parts, "confidence").toDF("line", *PARTS, "confidence"))
 
     def _tagged(self, worded: DataFrame) -> DataFrame:
         """The `roles` of each pattern's words, and the confidence in the least sure one."""
@@ -168,46 +88,115 @@ class AddressParser:
             F.round(F.min(F.array_max(vector_to_array(F.col("probability")))), 2).alias("confidence"),
         )
 
-    def _respelt(self, parsed: DataFrame) -> DataFrame:
-        known = self.streets.toDF("known_name", "known_uses")
-        slips = typo_pairs(parsed, known, "street_name", "known_name").join(known, "known_name")
-        likelier = slips.join(self.streets, "street_name", "left").where(
-            F.col("known_uses") >= CORRECTION_ODDS * F.coalesce("uses", F.lit(0))
-        )
-        best = first_per_group(likelier, ["street_name"], [F.desc("known_uses"), "known_name"])
+
+def _normalized(text: Column) -> Column:
+    """Capitals without periods, in which commas, brackets and '#' are words and a range like '12 - 14' is one."""
+    plain = F.regexp_replace(F.regexp_replace(F.upper(text), r"\.", ""), "½", " 1/2")
+    spaced = F.regexp_replace(F.regexp_replace(plain, "([,#()])", " $1 "), r"(?<=[0-9])\s*-\s*(?=[0-9])", "-")
+    return F.coalesce(single_spaced(spaced), F.lit(""))
+
+
+def _masked(text: Column) -> Column:
+    """Numbers all look alike, but for those as long as a zip code. So a street's houses are one pattern."""
+    return F.regexp_replace(F.regexp_replace(text, "[0-9]", "9"), "(?<!9)9{1,4}(?!9)", "9")
+
+
+def _words(normalized: Column) -> Column:
+    return F.array_remove(F.split(normalized, " "), "")
+
+
+def _nearest(word: Column, forms: dict[str, str]) -> Column:
+    """The `edits` to the closest of the forms, and its `short` form. Among equally close ones the longest wins."""
+
+    def distance(form: Column, short: Column) -> Column:
+        return F.struct(F.levenshtein(word, form).alias("edits"), -F.length(form), short.alias("short"))
+
+    spellings, shorts = (F.split(F.lit(" ".join(words)), " ") for words in (forms, forms.values()))
+    return F.array_min(F.zip_with(spellings, shorts, distance))
+
+
+def _short_form(word: Column, forms: dict[str, str]) -> Column:
+    return F.when(word.isNotNull(), _nearest(word, forms)["short"]).otherwise("")
+
+
+def _kind(word: Column) -> Column:
+    """What a masked word looks like without its context."""
+    is_symbolic = word.rlike("[9/]") | ~word.rlike(r"\p{L}.*\p{L}")
+    return (
+        F.when(word.isin(*DIRECTION_FORMS), "direction")
+        .when(word.isin(*TYPE_FORMS), "type")
+        .when(word.isin(*UNIT_WORDS), "unit_word")
+        .when(word.isin(*UNIT_NAMES), "unit_name")
+        .when(is_symbolic, F.regexp_replace(word, r"\p{L}", "A"))
+        .when(3 * _nearest(word, TYPE_FORMS)["edits"] <= F.length(word), "nearly_type")
+        .otherwise("word")
+    )
+
+
+def _with_context(lines: DataFrame) -> DataFrame:
+    """One row per `position` and `word` of each line's masked `words`, with the word's `context` features."""
+    position = F.col("position")
+    word, kind = (
+        {at: F.coalesce(F.get(name, position + at), F.lit("")) for at in range(-2, 3)} for name in ("words", "kinds")
+    )
+    passed, ahead = (
+        F.array_join(F.array_sort(F.array_distinct(F.slice("kinds", start, length))), "+")
+        for start, length in ((F.lit(1), position), (position + 2, F.size("kinds")))
+    )
+    features = {
+        **{f"word{at}": [word[at]] for at in word},
+        **{f"kinds{at}": [kind[0], kind[at]] for at in kind},
+        **{f"run{at}": [kind[at - 1], kind[at], kind[at + 1]] for at in (-1, 0, 1)},
+        "size": [kind[-1], kind[0], F.least(F.length(word[0]), F.lit(7))],
+        "word_before": [word[0], kind[1]],
+        "word_after": [kind[-1], word[0]],
+        "passed": [kind[0], passed],
+        "ahead": [kind[0], ahead],
+    }
+    context = F.array(*(F.concat_ws("|", F.lit(name), *values) for name, values in features.items()))
+    kinded = lines.withColumn("kinds", F.transform("words", _kind))
+    exploded = kinded.select("*", F.posexplode("words").alias("position", "word"))
+    return exploded.withColumn("context", context).drop("words", "kinds")
+
+
+def _with_roles(labels: DataFrame) -> DataFrame:
+    """Find the labelled parts among each line's `words`. Its `roles` are null if the name or number isn't there."""
+    places = F.transform("words", lambda _, place: place)
+    has = {part: (F.col(part) != "").cast("int") for part in PARTS}
+    name, name_at, number_at = _words(F.col("street_name")), F.col("name_at"), F.col("number_at")
+    street_at, after_name = name_at - has["direction"], name_at + F.size(name)
+
+    def starts_name(place: Column) -> Column:
+        is_led = (has["direction"] == 0) | F.get("words", place - 1).startswith(F.col("direction"))
+        return (F.slice("words", place + 1, F.size(name)) == name) & is_led
+
+    def starts_number(place: Column) -> Column:
+        digits = F.regexp_extract(F.get("words", place), "^[0-9]++(?!/)", 0)
+        return (place < street_at) & (digits != "") & (digits == F.col("house_number"))
+
+    def role(word: Column, place: Column) -> Column:
         return (
-            lookup(parsed, best.select("street_name", "known_name"), ["street_name"])
-            .withColumns({"street_name": F.coalesce("known_name", "street_name"), "respelt": F.isnotnull("known_name")})
-            .drop("known_name")
+            F.when(place.between(name_at, after_name - 1), NAME)
+            .when(place.between(street_at, name_at - 1), DIRECTION)
+            .when(place.between(after_name, after_name + has["street_type"] - 1), TYPE)
+            .when(place.between(number_at, street_at - 1), NUMBER)
+            .when(word == F.col("unit"), UNIT)
+            .otherwise(OTHER)
         )
 
+    located = labels.withColumn("name_at", F.array_min(F.filter(places, starts_name)))
+    located = located.withColumn("number_at", F.array_max(F.filter(places, starts_number)))
+    is_found = name_at.isNotNull() & (number_at.isNotNull() | (has["house_number"] == 0))
+    return located.withColumn("roles", F.when(is_found, F.transform("words", role)))
 
-def link_sale_addresses(parser: AddressParser, sales: DataFrame, parcels: DataFrame) -> Scored:
-    """Parse the address of each current sale, and find its parcel by parsing the roll the same way.
-
-    '12A', '12 1/2' and '12-14' all lie on the lot numbered 12. The sales' own street fields and parcel ids
-    play no part except to measure the result.
-    """
-    sold = current_sales(sales, "parcel_id", "address", "street_number", "street_name")
-    sold = sold.where(has_text(F.col("address")))
-    sold = materialize(sold.toDF("sale_id", "given_parcel_id", "line", "given_number", "given_name"))
-    listed = parcels.select("parcel_id", parcel_line().alias("line"))
-    parsed = materialize(parser.parse(sold.select("line").union(listed.select("line"))))
-
-    lot_number = F.regexp_extract("house_number", "^[0-9]+", 0)
-    lots = parsed.withColumn("house_number", lot_number).select("line", *SAME_ADDRESS.on)
-    best = best_per_key(lookup(listed, lots, ["line"]), SAME_ADDRESS, ["parcel_id"]).drop("line")
-    placed = parsed.join(lookup(lots, best, SAME_ADDRESS.on).select("line", "parcel_id"), "line")
-    rows = materialize(lookup(sold, placed, ["line"], "inner"))
-
-    checks = {
-        "same_house_number": F.col("house_number") == tidy_line(F.col("given_number")),
-        "same_street_name": F.col("street_name") == tidy_line(F.col("given_name")),
-        "linked": F.isnotnull("parcel_id"),
-        "linked_to_given_parcel": F.col("parcel_id") == F.col("given_parcel_id"),
-    }
-    quality = rows.agg(*(F.avg(holds.cast("int")).alias(name) for name, holds in checks.items())).first()
-    return Scored(
-        rows.select("sale_id", F.col("line").alias("address"), *PARTS, "confidence", "respelt", "parcel_id"),
-        quality.asDict(),
-    )
+
+def _primer(spark: SparkSession) -> DataFrame:
+    """An example of each postal word, so that the classifier knows those that a few labels happen to lack."""
+    rows, sides = [], cycle(DIRECTION_FORMS.items())
+    for (kind, short), (side, letter), unit in zip(TYPE_FORMS.items(), sides, cycle(UNIT_WORDS)):
+        rows += [
+            (f"12 {side} ELM {kind} {unit} 3", "12", "", "", letter, "ELM", short, "3"),
+            (f"12 1/2 RED MAPLE {kind}", "12", "1/2", "", "", "RED MAPLE", short, ""),
+            (f"12-14 {side} {kind}", "12", "", "14", "", side, short, ""),
+        ]
+    return local_frame(spark, rows, define(**dict.fromkeys(["line_text", *PARTS], TEXT)))

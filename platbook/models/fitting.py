@@ -24,9 +24,16 @@ class Scored:
     quality: dict[str, float | None]
 
 
-def fit_linear(training: DataFrame, features: Sequence[str], label: str) -> Column:
-    """The least-squares estimate of `label` from non-null numeric features."""
-    return _fit(training, features, label, "gaussian")
+def fit_robust(training: DataFrame, features: Sequence[str], label: str, tolerance: float, passes: int = 3) -> Column:
+    """The estimate of `label` under the Huber loss, by reweighted least squares on non-null numeric features.
+
+    Every row counts, but one that is off by more than `tolerance` pulls no harder than one off by just that.
+    """
+    estimate = _fit(training, features, label, "gaussian")
+    for _ in range(passes):
+        weight = tolerance / F.greatest(F.abs(F.col(label) - estimate), F.lit(tolerance))
+        estimate = _fit(training, features, label, "gaussian", weight)
+    return estimate
 
 
 def fit_probability(training: DataFrame, features: Sequence[str], label: str) -> Column:
@@ -34,10 +41,11 @@ def fit_probability(training: DataFrame, features: Sequence[str], label: str) ->
     return 1 / (1 + F.exp(-_fit(training, features, label, "binomial")))
 
 
-def _fit(training: DataFrame, features: Sequence[str], label: str, family: str) -> Column:
+def _fit(training: DataFrame, features: Sequence[str], label: str, family: str, weight: Column | float = 1.0) -> Column:
     """The linear predictor, or a constant if there is nothing to learn. Takes a few passes over the rows."""
-    rows = training.select(*(F.col(name).cast("double") for name in (label, *features)))
-    varies = [F.min(name) < F.max(name) for name in rows.columns]
+    names = [label, *features]
+    rows = training.select(*(F.col(name).cast("double") for name in names), F.lit(weight).alias("weight"))
+    varies = [F.min(name) < F.max(name) for name in names]
     count, total, label_varies, *feature_varies = rows.agg(F.count("*"), F.sum(label), *varies).first()
     useful = [name for name, is_useful in zip(features, feature_varies) if is_useful]
     if not count:
@@ -45,9 +53,10 @@ def _fit(training: DataFrame, features: Sequence[str], label: str, family: str)
     if not (label_varies and useful):
         return F.lit(total / count if family == "gaussian" else math.log((total + 1) / (count - total + 1)))
     vectors = VectorAssembler(inputCols=useful, outputCol="features").transform(rows)
-    model = GeneralizedLinearRegression(family=family, labelCol=label, regParam=RIDGE, tol=1e-4).fit(vectors)
+    regression = GeneralizedLinearRegression(family=family, labelCol=label, regParam=RIDGE, tol=1e-4)
+    model = regression.setWeightCol("weight").fit(vectors)
     return model.intercept + total_of(
-        F.col(name).cast("double") * float(weight) for name, weight in zip(useful, model.coefficients)
+        F.col(name).cast("double") * float(factor) for name, factor in zip(useful, model.coefficients)
     )
 
 

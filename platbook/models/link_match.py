@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from platbook.functions.address import address_line, standard_parts
 from platbook.functions.geo import distance_m, valid_point
+from platbook.functions.logic import all_of
 from platbook.models.fitting import Scored, area_under_roc, fit_probability
 from platbook.operators.skew import lookup
 from platbook.schemas import KEY
@@ -46,27 +47,19 @@ def _agreements(mail: Column, roll: Column) -> dict[str, Column]:
 def pair_features(pairs: DataFrame, addresses: DataFrame, parcels: DataFrame, geocodes: DataFrame) -> DataFrame:
     """Add numeric features to distinct pairs of address_key and parcel_id, known or not.
 
-    A parcel can be listed under several addresses. Exact equality is checked against all of them; partial
-    agreement is graded against the first and the last, which is both for a corner lot.
+    A parcel can be listed under several addresses. Each is graded, and a feature takes its best value.
     """
     line = address_line("street_num", "street_pre_directional", "street_name", "street_suffix")
-    mail = addresses.join(geocodes, KEY, "left").select(KEY, _description(line).alias("mail"))
-    listings = materialize(parcels.select("parcel_id", _description(parcel_line()).alias("roll")))
-    ends = listings.groupBy("parcel_id").agg(F.min("roll").alias("first"), F.max("roll").alias("last"))
-
-    def door(side: str) -> Column:
-        return F.struct(*(F.col(side)[part].alias(part) for part in SAME_ADDRESS.on)).alias("door")
-
-    doors = listings.select("parcel_id", door("roll"), F.lit(1.0).alias("listed_at_address")).distinct()
-    described = lookup(lookup(pairs, mail, [KEY]), ends, ["parcel_id"]).select("*", door("mail"))
-    first, last = (_agreements(F.col("mail"), F.col(end)) for end in ("first", "last"))
-    return lookup(described, doors, ["parcel_id", "door"]).select(
-        KEY,
-        "parcel_id",
-        F.isnotnull("first").cast("double").alias("parcel_known"),
-        F.coalesce("listed_at_address", F.lit(0.0)).alias("listed_at_address"),
-        *(F.greatest(first[name].cast("double"), last[name].cast("double"), F.lit(0.0)).alias(name) for name in first),
-    )
+    described = addresses.join(geocodes, KEY, "left").select(KEY, _description(line).alias("mail"))
+    listings = materialize(parcels.select("parcel_id", _description(parcel_line()).alias("roll")).distinct())
+    mail, roll = F.col("mail"), F.col("roll")
+    features = {
+        "parcel_known": roll.isNotNull(),
+        "listed_at_address": all_of(mail[part] == roll[part] for part in SAME_ADDRESS.on),
+        **_agreements(mail, roll),
+    }
+    best = (F.max(F.greatest(grade.cast("double"), F.lit(0.0))).alias(name) for name, grade in features.items())
+    return lookup(lookup(pairs, described, [KEY]), listings, ["parcel_id"]).groupBy(KEY, "parcel_id").agg(*best)
 
 
 def score_reviews(

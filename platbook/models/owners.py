@@ -3,20 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platbook.functions.names import is_organization, name_key, party_name
-from platbook.operators.graph import connected_components
+from platbook.functions.names import given_name_first, is_organization, name_key, party_name
+from platbook.operators.graph import connected_components, links_by_shared_value
 from platbook.operators.ranking import first_per_group
 from platbook.operators.similarity import typo_pairs
 from platbook.operators.skew import lookup
 from platbook.sources.scratch import materialize
 from platbook.transforms.sales import IN_ORDER_OF_SALE, PARCEL, current_sales
 
-# A name is taken for a slip of one that is this many times more common, even with no parcel in common.
+# A name is taken for a slip of a firm's that is this many times more common, even with no parcel in common.
 DOMINANCE = 10
 
-# Shorter names, like 'LEE, AL', are too often one letter away from somebody else's.
-MIN_KEY_LENGTH = 8
-
 
 def resolve_owners(sales: DataFrame) -> DataFrame:
     """One row per written `name`, with its `owner` and that owner's spellings, deed mentions and holdings.
@@ -27,10 +24,12 @@ def resolve_owners(sales: DataFrame) -> DataFrame:
     mentions = deeds.select("parcel_id", F.explode(F.array("grantor", "grantee")).alias("name"))
     names = mentions.groupBy("name").agg(F.count("*").alias("mentions")).join(_holdings(deeds), "name", "left")
     names = names.withColumn("party", party_name(F.col("name"))).withColumn("node", name_key(F.col("party")))
-    names = materialize(names).where(F.col("node") != "")
+    names = materialize(names.withColumn("is_firm", is_organization(F.col("party")))).where(F.col("node") != "")
 
     dealings = lookup(mentions.distinct(), names, ["name"], "inner").select("node", "parcel_id")
-    components = connected_components(_slips(names, dealings.distinct()))
+    persons = names.where(~F.col("is_firm")).select("node", name_key(given_name_first(F.col("party"))).alias("spoken"))
+    reordered = links_by_shared_value(persons, "node", ["spoken"])
+    components = connected_components(_slips(names, dealings.distinct()).unionByName(reordered))
     names = lookup(names, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
     return lookup(names, _owners(names), ["component"]).select(
         "name",
@@ -67,17 +66,17 @@ def _slips(names: DataFrame, dealings: DataFrame) -> DataFrame:
     """Link each misspelt key (node) to the commoner key (parent) that was most likely meant.
 
     Different people do have names one letter apart, so likeness alone isn't enough: the two must have dealt
-    in the same parcel, or one must dwarf the other. Numbered firms ('ELM 1 LLC', 'ELM 2 LLC') stay apart. A
-    key gets one parent at most, so a slip between two real names cannot join them.
+    in the same parcel, unless the commoner is a firm that dwarfs the other. Numbered firms ('ELM 1 LLC',
+    'ELM 2 LLC') stay apart. A key gets one parent at most, so a slip between two real names cannot join them.
     """
-    keys = names.groupBy("node").agg(F.sum("mentions").alias("uses")).where(F.length("node") >= MIN_KEY_LENGTH)
-    parents = keys.toDF("parent", "parent_uses")
+    keys = names.groupBy("node").agg(F.sum("mentions").alias("uses"), F.max("is_firm").alias("is_firm"))
+    parents = keys.toDF("parent", "parent_uses", "parent_is_firm")
     node_digits, parent_digits = (F.regexp_replace(key, "[^0-9]", "") for key in ("node", "parent"))
     is_commoner = F.struct("parent_uses", "parent") > F.struct("uses", "node")
     pairs = typo_pairs(keys, parents, "node", "parent").join(keys, "node").join(parents, "parent")
     pairs = materialize(pairs.where(is_commoner & (node_digits == parent_digits)))
 
-    is_dwarfed = F.col("parent_uses") >= DOMINANCE * F.col("uses")
+    is_dwarfed = F.col("parent_is_firm") & (F.col("parent_uses") >= DOMINANCE * F.col("uses"))
     on_parcels = lookup(dealings, pairs.where(~is_dwarfed), ["node"], "inner")
     met = lookup(on_parcels, dealings.toDF("parent", "parcel_id"), ["parent", "parcel_id"], "left_semi")
     supported = pairs.where(is_dwarfed).unionByName(met.drop("parcel_id"))

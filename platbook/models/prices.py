@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from platbook.functions.geo import has_valid_point
-from platbook.models.fitting import Scored, fit_linear
+from platbook.models.fitting import Scored, fit_robust
 from platbook.operators.skew import lookup
 from platbook.schemas import REAL, WHOLE, define
 from platbook.sources.frames import local_frame
 from platbook.sources.scratch import materialize
 from platbook.transforms.sales import PARCEL, market_sales
 
-# Prices further than this factor from the median are token amounts or slips, and aren't learned from.
-PLAUSIBLE_FACTOR = 30
+# A sale whose log price is further than this from its estimate, like a token amount or a slip, weighs less.
+USUAL_ERROR = 0.5
 
 # The price trend may bend this many years before the end of the training data.
 RECENT_YEARS = 3
@@ -43,14 +43,13 @@ def _building_features(cutoff: date) -> dict[str, Column]:
 
 
 def _with_premiums(rows: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Add the mean `residual` of the other sales in each of a sale's groups. Null residuals don't count."""
+    """Add the weighted mean `residual` of the other sales in each of a sale's groups. Null residuals don't count."""
     groups = F.posexplode(F.array(*PREMIUM_GROUPS)).alias("kind", "group")
-    memberships = rows.select("sale_id", "residual", groups)
-    totals = memberships.groupBy("kind", "group").agg(
-        F.sum("residual").alias("total"), F.count("residual").alias("size")
-    )
-    others = F.col("size") - F.isnotnull("residual").cast("int")
-    premium = (F.col("total") - F.coalesce("residual", F.lit(0.0))) / (others + SHRINKAGE)
+    weight = F.when(F.isnotnull("residual"), USUAL_ERROR / F.greatest(F.abs("residual"), F.lit(USUAL_ERROR)))
+    memberships = rows.select("sale_id", weight.alias("weight"), (weight * F.col("residual")).alias("pull"), groups)
+    memberships = memberships.fillna(0.0, ["weight", "pull"])
+    totals = memberships.groupBy("kind", "group").agg(F.sum("pull").alias("total"), F.sum("weight").alias("size"))
+    premium = (F.col("total") - F.col("pull")) / (F.col("size") - F.col("weight") + SHRINKAGE)
     names = [f"{group}_premium" for group in PREMIUM_GROUPS]
     by_kind = [F.max(F.when(F.col("kind") == kind, premium)).alias(name) for kind, name in enumerate(names)]
     premiums = lookup(memberships, totals, ["kind", "group"]).groupBy("sale_id").agg(*by_kind)
@@ -75,16 +74,13 @@ def predict_prices(sales: DataFrame, parcels: DataFrame, cutoff: date) -> Scored
     )
 
     median = rows.agg(F.percentile_approx("log_price", 0.5)).first()[0] or 0.0
-    # The median is approximate, so it is rounded to keep the choice of training rows the same in every run.
-    typical, spread = round(median, 1), math.log(PLAUSIBLE_FACTOR)
-    is_training = F.abs(F.col("log_price") - typical) <= spread
-    base = fit_linear(rows.where(is_training), list(building), "log_price")
-    rows, premiums = _with_premiums(rows.withColumn("residual", F.when(is_training, F.col("log_price") - base)))
+    is_training = F.isnotnull("log_price")
+    base = fit_robust(rows.where(is_training), list(building), "log_price", USUAL_ERROR)
+    rows, premiums = _with_premiums(rows.withColumn("residual", F.col("log_price") - base))
     rows = materialize(rows)
-    estimate = base + fit_linear(rows.where(is_training), premiums, "residual")
-    bounded = F.least(F.greatest(estimate, F.lit(typical - spread)), F.lit(typical + spread))
+    estimate = base + fit_robust(rows.where(is_training), premiums, "residual", USUAL_ERROR)
 
-    predicted = F.greatest(F.round(F.exp(bounded), 2), F.lit(0.01)).alias("predicted_price")
+    predicted = F.greatest(F.round(F.exp(estimate), 2), F.lit(0.01)).alias("predicted_price")
     held_out = rows.where(F.col("sale_date") >= cutoff).select("sale_id", "price", predicted)
     errors = {"median_error": F.log("predicted_price"), "median_error_of_one_price": F.lit(median)}
     quality = held_out.agg(

@@ -30,9 +30,12 @@ class ServiceUnavailable(ConnectionError):
     """The service is down or throttling."""
 
 
-# Failures that say nothing about the batch, which is therefore worth sending again unchanged.
+# Failures that may say nothing about the batch, which is therefore worth sending again unchanged.
 OUTAGES = (ConnectionError, TimeoutError)
 
+# So many requests of a batch that keeps timing out are tried alone, to see whether the service answers at all.
+PROBES = 3
+
 
 @dataclass(frozen=True)
 class CallLimits:
@@ -53,20 +56,41 @@ class BatchCaller:
         self._answer = answer
         self._limits = limits
         self._not_before = time.monotonic()
+        self._answered: pa.Table | None = None
 
     def answers(self, requests: pa.Table) -> pa.Table:
-        """An answer or an `error` for each request. A lasting outage raises, as no request is at fault."""
+        """An answer or an `error` for each request. A lasting outage raises, as no request is at fault.
+
+        A batch that keeps timing out while the service answers others holds a bad request, like one that it rejects.
+        """
         count = requests.num_rows
         try:
             return self._send_patiently(requests).append_column("error", pa.nulls(count, pa.string()))
-        except OUTAGES:
+        except ConnectionError:
             raise
         except Exception as failure:
+            if isinstance(failure, TimeoutError) and self._is_down(requests):
+                raise
             if count == 1:
                 nothing = pa.Table.from_pylist([{}], self._answer)
                 return nothing.append_column("error", pa.array([f"{type(failure).__name__}: {failure}"]))
         return pa.concat_tables([self.answers(requests[: count // 2]), self.answers(requests[count // 2 :])])
 
+    def _is_down(self, suspects: pa.Table) -> bool:
+        """Whether a request that was answered before times out too, or failing one, several different requests do."""
+        if self._answered is None and suspects.num_rows <= PROBES:
+            return False
+        step = suspects.num_rows // PROBES
+        probes = [suspects.slice(turn * step, 1) for turn in range(PROBES)]
+        for probe in probes if self._answered is None else [self._answered]:
+            try:
+                self._send(probe)
+            except Exception as failure:
+                if isinstance(failure, OUTAGES):
+                    continue
+            return False
+        return True
+
     def _send_patiently(self, requests: pa.Table) -> pa.Table:
         for retry in range(self._limits.attempts - 1):
             try:
@@ -82,6 +106,7 @@ class BatchCaller:
         answers = self._client.send(requests.to_pandas())
         if len(answers) != requests.num_rows:
             raise ValueError(f"{len(answers)} answers to {requests.num_rows} requests")
+        self._answered = requests[:1]
         return pa.table([pa.array(answers[field.name], field.type) for field in self._answer], schema=self._answer)
 
 

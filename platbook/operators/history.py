@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platbook.functions.dates import numbered_quarter, quarter_number
-from platbook.functions.logic import all_of, single_bit
+from platbook.functions.logic import all_of, any_of, single_bit
 from platbook.operators.ranking import first_per_group
 from platbook.operators.skew import HotKeys, lookup_null_safe
 from platbook.sources.frames import quoted, union_all
-from platbook.sources.scratch import materialize_counted
+from platbook.sources.scratch import materialize, materialize_counted
 
 START, END = "start_date", "end_date"
+_DAYS_PER_QUARTER = 91
 
 
 @dataclass(frozen=True)
@@ -106,24 +107,49 @@ def _outer_and_inner_states(rows: DataFrame, tracking: Tracking) -> tuple[DataFr
 
 
 def update_runs(
-    runs: DataFrame, arrived: DataFrame, is_reopened: Column, earlier_rows: DataFrame, tracking: Tracking
+    runs: DataFrame,
+    arrived: DataFrame,
+    earlier_rows: DataFrame,
+    tracking: Tracking,
+    replaced: Sequence[date] = (),
+    whole_periods: int = 0,
 ) -> DataFrame:
-    """Bring stored `runs` up to date with the `arrived` rows.
+    """Bring stored `runs` up to date with the `arrived` rows, which take the place of the `replaced` periods.
 
-    A stored run stands in for the rows that it came from, unless it covers a period whose rows have changed;
-    `is_reopened` must hold for those runs. Only the rows behind them are taken from `earlier_rows`, which isn't
-    read at all if there are none.
+    A stored run stands in for the rows that it came from. It is reopened only if it covers a replaced period, or
+    one in which its key gets a different state. Just the rows behind those runs are taken from `earlier_rows`,
+    which is read only between their dates, and not at all if there are none. Untouched keys bypass the window.
+    If some number of `whole_periods` arrive, they tell which keys are hot, which saves a pass over the earlier rows.
     """
-    keys = tracking.keys
-    parts = [runs.where(~is_reopened), arrived]
-    spans = runs.where(is_reopened).groupBy(*keys).agg(F.min(START).alias("_from"), F.max(END).alias("_until"))
+    keys, state = tracking.keys, F.struct(*tracking.state)
+
+    def covers(day: Column) -> Column:
+        return day.between(F.col(START), F.col(END))
+
+    only_state = F.when(F.min(state) == F.max(state), F.min(state)).alias("state")
+    news = arrived.groupBy(*keys, START).agg(only_state)
+    news = news.groupBy(*keys).agg(F.collect_list(F.struct(START, "state")).alias("_news"))
+    is_contradicted = F.exists("_news", lambda new: covers(new[START]) & ~new["state"].eqNullSafe(state))
+    is_reopened = any_of(covers(F.lit(day)) for day in replaced) | is_contradicted
+    fate = F.when(is_reopened, "reopened").when(F.isnotnull("_news"), "continued").otherwise("quiet").alias("_fate")
+    marked = materialize(lookup_null_safe(runs, news, keys).select(*tracking.columns, fate), partition_by=["_fate"])
+    reopened, continued, quiet = (
+        marked.where(F.col("_fate") == name).drop("_fate") for name in ("reopened", "continued", "quiet")
+    )
+
+    parts, hot = [continued, arrived], None
+    spans = reopened.groupBy(*keys).agg(F.min(START).alias("_from"), F.max(END).alias("_until"))
     spans, reopened_keys = materialize_counted(spans)
-    hot = None
     if reopened_keys:
-        hot = HotKeys.of(union_all(part.select(*keys) for part in (arrived, earlier_rows)), keys)
-        reread = lookup_null_safe(earlier_rows, spans, keys, "inner")
+        first, last = spans.agg(F.min("_from"), F.max("_until")).first()
+        reread = lookup_null_safe(earlier_rows.where(F.col(START).between(first, last)), spans, keys, "inner")
         parts.append(reread.where(F.col(START).between(F.col("_from"), F.col("_until"))))
-    return collapse_runs(union_all(part.select(*tracking.columns) for part in parts), tracking, hot)
+        parts.append(lookup_null_safe(quiet, spans, keys, "left_semi"))
+        quiet = lookup_null_safe(quiet, spans, keys, "left_anti")
+        if whole_periods:
+            all_periods = whole_periods + (last - first).days // _DAYS_PER_QUARTER
+            hot = HotKeys.of(arrived, keys, share=whole_periods / all_periods)
+    return collapse_runs(union_all(part.select(*tracking.columns) for part in parts), tracking, hot).unionByName(quiet)
 
 
 def runs_as_of(runs: DataFrame, tracking: Tracking, days: Sequence[date]) -> DataFrame:

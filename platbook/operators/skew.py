@@ -36,6 +36,18 @@ def lookup_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how
     return lookup(left, right.drop(*keys), ["_keys"], how).drop("_keys")
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Like `lookup`, but hot keys of `rows` are always split, even if they compress too well for Spark to notice.
+
+    Rows are salted by `spread_by`, and the table's rows are copied only to the salts in use. `rows` is read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), SALTS))
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def with_group_values(
     rows: DataFrame, keys: Sequence[str], spread_by: str, values: Sequence[Column], having: Column | None = None
 ) -> DataFrame:
@@ -61,10 +73,10 @@ class HotKeys:
     values: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Count rows per key, in one job that reads only the key columns."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], share: float = 1.0) -> "HotKeys":
+        """Count rows per key, in one job that reads only the key columns. `rows` may be just a `share` of all."""
         spark = rows.sparkSession
-        sizes = rows.groupBy(*keys).count().where(F.col("count") > HOT_KEY_ROWS.of(spark))
+        sizes = rows.groupBy(*keys).count().where(F.col("count") > share * HOT_KEY_ROWS.of(spark))
         hottest = sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(*keys).toArrow()
         if not hottest.num_rows:
             return cls(keys, None)

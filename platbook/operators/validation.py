@@ -24,6 +24,11 @@ def require_columns(rows: DataFrame, names: Sequence[str]) -> None:
         raise SchemaError(f"Missing columns: {missing}")
 
 
+def unfit_values(annotated: DataFrame, *identifiers: str) -> DataFrame:
+    """The `Validation.violations` of rows that were stored with their annotation."""
+    return annotated.select(*identifiers, F.inline("unfit")).where(F.isnotnull("field_name"))
+
+
 class Validation:
     """The outcomes of checking `rows` against `schema`. Each is a lazy plan without a shuffle."""
 
@@ -51,15 +56,15 @@ class Validation:
         """The rows without any unfit value, typed."""
         return self._where(~any_of(self._unfit.values())).withColumns(self._converted)
 
+    def annotated(self) -> DataFrame:
+        """Like `lenient`, plus `unfit`: null for a sound row, and otherwise what `unfit_values` lists."""
+        unfit = F.when(any_of(self._unfit.values()), self._findings())
+        return self._rows.withColumns({**self._converted, "unfit": unfit})
+
     def violations(self, *identifiers: str) -> DataFrame:
         """One row per unfit value: the `identifiers` of its row, field_name, raw_value and expected_type."""
-        findings = [
-            F.when(unfit, F.struct(F.lit(name), F.col(name).cast("string"), F.lit(self._expected(name))))
-            for name, unfit in self._unfit.items()
-        ]
         rejected = self._where(any_of(self._unfit.values()))
-        listed = rejected.select(*identifiers, F.inline(F.array(*findings).cast(T.ArrayType(VIOLATION))))
-        return listed.where(F.isnotnull("field_name"))
+        return unfit_values(rejected.withColumn("unfit", self._findings()), *identifiers)
 
     def strict(self) -> DataFrame:
         """All rows, typed. The job that reads them fails at the first unfit value, naming it.
@@ -72,6 +77,13 @@ class Validation:
             failures.append(F.when(unfit, F.raise_error(message).cast("boolean")).otherwise(False))
         return self._where(~any_of(failures)).withColumns(self._converted)
 
+    def _findings(self) -> Column:
+        findings = [
+            F.when(unfit, F.struct(F.lit(name), F.col(name).cast("string"), F.lit(self._expected(name))))
+            for name, unfit in self._unfit.items()
+        ]
+        return F.array(*findings).cast(T.ArrayType(VIOLATION))
+
     def _where(self, condition: Column) -> DataFrame:
         """Filter on a generated column, which the optimizer cannot push down.
 

@@ -42,8 +42,6 @@ def state_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def state_history_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The state table after the deliveries have extended, split or joined its runs."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    if warehouse.address_states.is_empty():
-        history.rebuild_states(warehouse)
     history.merge_states(warehouse, TableInbox(warehouse.inputs))
     return warehouse.address_states.read()
 

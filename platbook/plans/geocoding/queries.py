@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from contextlib import suppress
-from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +10,13 @@ from pyspark.sql import functions as F
 from platbook.functions.address import is_street_address
 from platbook.functions.geo import make_point, point_text
 from platbook.jobs import geocode
-from platbook.jobs.report import log, report
+from platbook.jobs.report import report
 from platbook.operators import incremental
-from platbook.operators.batch_calls import CallLimits, Client, ServiceUnavailable
+from platbook.operators.batch_calls import Client, ServiceUnavailable
 from platbook.plans.common import address_table, offline_resolver
-from platbook.schemas import GEOCODE_RESULTS, KEY, REQUEST_PARTS
+from platbook.schemas import KEY, REQUEST_PARTS
 from platbook.sources.folder import DataFolder
-from platbook.sources.geocoders import CensusGeocoder, RehearsalGeocoder
+from platbook.sources.geocoders import RehearsalGeocoder
 from platbook.sources.scratch import materialize_counted
 from platbook.sources.warehouse import Warehouse
 from platbook.transforms import geocoding
@@ -52,9 +51,10 @@ def geocode_recovery(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 def point_backfill(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The geocode table after filling in missing points, with the rows that got one marked as `filled`."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    lacking = warehouse.geocodes.read().select(KEY, geocoding.lacks_point().alias("filled"))
+    before = warehouse.geocodes.read().withColumn("lacked_point", geocoding.lacks_point())
     geocode.backfill_points(warehouse)
-    return geocoding.with_flat_points(warehouse.geocodes.read()).join(lacking, KEY)
+    after = geocoding.with_flat_points(geocoding.with_points(before))
+    return after.withColumn("filled", F.col("lacked_point")).drop("lacked_point")
 
 
 def geocode_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,32 +93,9 @@ def geocode_service_calls(
     Without one this is a rehearsal: a stand-in answers, and only a scratch warehouse is written.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir if open_client else None)
-    geocode.call_geocoder(warehouse, address_table(warehouse.inputs), open_client or RehearsalGeocoder)
+    calls = geocode.call_geocoder(warehouse, address_table(warehouse.inputs), open_client or RehearsalGeocoder)
     status = F.when(F.isnull("error"), "ok").otherwise("failed").alias("status")
-    return warehouse.service_calls.read().select(*REQUEST_PARTS, "addresses", status, "latitude", "longitude", "error")
-
-
-def geocode_live_service(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    url: str | None = None,
-    limits: CallLimits = CallLimits(clients=4, requests_per_second=200),
-) -> DataFrame:
-    """Geocode the pending addresses through the service at `url`, cache its answers, and list the new rows.
-
-    Without a URL this is a rehearsal: a stand-in answers, and only a scratch warehouse is written.
-    """
-    if url:
-        warehouse = Warehouse(spark, data_dir, warehouse_dir)
-        resolver = geocode.service_resolver(warehouse, partial(CensusGeocoder, url), limits)
-    else:
-        log.warning("No geocoder URL was given, so this is a rehearsal and resolved coordinates are not real.")
-        warehouse = Warehouse(spark, data_dir)
-        resolver = geocode.service_resolver(warehouse, RehearsalGeocoder)
-    before = warehouse.geocodes.read()
-    geocode.append_geocodes(warehouse, address_table(warehouse.inputs), resolver, geocode.SERVICE_BATCH_ROWS)
-    return warehouse.geocodes.read().join(before, KEY, "left_anti").select(*GEOCODE_RESULTS.names)
+    return calls.select(*REQUEST_PARTS, "addresses", status, "latitude", "longitude", "error")
 
 
 def sale_geocodes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

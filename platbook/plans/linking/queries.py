@@ -1,9 +1,13 @@
 """Linking the city's mail addresses to parcels, and improving and checking those links."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platbook.jobs.ingest import merge_snapshots
 from platbook.jobs.publish import rebuild_links
+from platbook.jobs.report import report
+from platbook.models.address_parser import AddressParser
+from platbook.models.parsed_links import link_mail_addresses
 from platbook.plans.common import CITY, address_parcels, address_table
 from platbook.sources.folder import DataFolder
 from platbook.sources.inbox import TableInbox
@@ -82,10 +86,22 @@ def link_by_outline(spark: SparkSession, data_dir: str) -> DataFrame:
     return relinking.link_by_outline(data.read("geocodes"), data.read("parcels"))
 
 
-def link_cascade(spark: SparkSession, data_dir: str, city: str = CITY) -> DataFrame:
+def link_by_parser(spark: SparkSession, data_dir: str, city: str = CITY) -> DataFrame:
+    """Each address's parts and parcel by the trained parser, so that fractions, letters and units cost no link."""
+    data = DataFolder(spark, data_dir)
+    parcels = data.read("parcels")
+    links = link_mail_addresses(AddressParser.train(data.read("address_labels")), address_table(data), parcels, city)
+    total, matched = links.agg(F.count("*"), F.count("parcel_id")).first()
+    unchosen = parcels.select("parcel_id").subtract(links.select("parcel_id").distinct()).count()
+    report("Addresses matched", matched, unmatched_addresses=total - matched, unmatched_parcels=unchosen)
+    return links
+
+
+def link_cascade(spark: SparkSession, data_dir: str, city: str = CITY, use_parser: bool = False) -> DataFrame:
     """The best parcel for each address from all the ways of linking, and the way that found it."""
     data = DataFolder(spark, data_dir)
-    return relinking.link_cascade(address_parcels(data, city), data.read("parcels"), data.read("geocodes"))
+    parsed = link_by_parser(spark, data_dir, city) if use_parser else None
+    return relinking.link_cascade(address_parcels(data, city), data.read("parcels"), data.read("geocodes"), parsed)
 
 
 def street_name_variants(spark: SparkSession, data_dir: str, city: str = CITY) -> DataFrame:

@@ -1,13 +1,17 @@
 """Loading the waiting deliveries, and looking at them before they are loaded."""
 
+from collections.abc import Sequence
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from platbook.jobs import ingest
-from platbook.jobs.tasks import Run, run_tasks, select_tasks
+from platbook.jobs.quarterly import update_archive
+from platbook.jobs.tasks import TASKS, Run, Task, run_tasks, select_tasks
 from platbook.plans.common import CITY, delivered_rows
 from platbook.schemas import GEOCODE_RESULTS, KEY
 from platbook.sources.database import Database, embedded_database
+from platbook.sources.external import TableStore, scratch_schema
 from platbook.sources.folder import DataFolder
 from platbook.sources.inbox import TableInbox
 from platbook.sources.manifest import SALE_FEED
@@ -37,10 +41,17 @@ def sales_load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.sales_load_plan(listed, data.read("sale_csv_records"), data.read("property_sales"))
 
 
+def sales_mapping_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns a load of each sale delivery would fill or miss, and which of its headers it would drop."""
+    data = DataFolder(spark, data_dir)
+    listed = TableInbox(data).deliveries(SALE_FEED)
+    return deliveries.sales_mapping_check(listed, data.read("sale_csv_records"), data.read("property_sales").columns)
+
+
 def sale_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value in the readable sale files that a load would turn into null, to send back to the office."""
     inbox = TableInbox(DataFolder(spark, data_dir))
-    readable = [delivery for delivery in inbox.deliveries(SALE_FEED) if not delivery.missing_headers]
+    readable = [delivery for delivery in inbox.deliveries(SALE_FEED) if not delivery.faults()]
     return deliveries.unfit_sale_values(deliveries.checked_sales(inbox.sale_text(readable)))
 
 
@@ -74,17 +85,50 @@ def pending_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_all_tasks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, city: str = CITY) -> DataFrame:
     """Run all eight tasks, from raw deliveries to links and points, and list their results."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir, start_empty=["address_snapshots"])
-    return run_tasks(Run(warehouse, TableInbox(warehouse.inputs), city)).to_frame(spark)
+    return run_tasks(Run(warehouse, TableInbox(warehouse.inputs), city)).to_frame(spark).drop("table_rows")
 
 
 def run_phase_strict(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run the loading phase so that one bad address line fails its task, and list results and table sizes."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    tasks = select_tasks(phase=1)
-    outcome = run_tasks(Run(warehouse, TableInbox(warehouse.inputs), CITY, strict=True), tasks)
-    sizes = F.lit([warehouse.table(task.table).read().count() for task in tasks])
-    table_rows = F.element_at(sizes, F.col("run_order")).cast("long").alias("table_rows")
-    return outcome.to_frame(spark).select("task_name", "run_order", "rows_inserted", table_rows, "success", "error")
+    run = Run(warehouse, TableInbox(warehouse.inputs), CITY, strict=True)
+    return run_tasks(run, select_tasks(phase=1), count_tables=True).to_frame(spark).drop("phase")
+
+
+def run_tasks_on_database(
+    spark: SparkSession,
+    data_dir: str,
+    source: TableStore | None = None,
+    target: TableStore | None = None,
+    parcel_table: str = "parcels",
+    tasks: Sequence[Task] = TASKS,
+    city: str = CITY,
+) -> DataFrame:
+    """Run the tasks with the parcel roll in `source` and the archive's tables in `target`, and list their results.
+
+    Each is a `Database` or a `CatalogSchema`. One that isn't given is a scratch schema, filled from the inputs.
+    """
+    data = DataFolder(spark, data_dir)
+    with ExitStack() as stand_ins:
+        if source is None:
+            source = stand_ins.enter_context(scratch_schema(spark))
+            roll = data.read("parcels").select("parcel_id", "street_number", "street_prefix", "street_name")
+            source.replace(parcel_table, roll)
+        warehouse = Warehouse(spark, data_dir, target=target or stand_ins.enter_context(scratch_schema(spark)))
+        if target is None:
+            for name in ("property_sales", "geocodes"):
+                warehouse.table(name).append(data.read(name))
+        run = Run(warehouse, TableInbox(data), city, source=source, parcel_table=parcel_table)
+        return run_tasks(run, tasks, count_tables=True).to_frame(spark)
+
+
+def quarterly_update(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, city: str = CITY
+) -> DataFrame:
+    """Take the waiting deliveries into the whole archive, and return the address table that it publishes."""
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    update_archive(Run(warehouse, TableInbox(warehouse.inputs), city))
+    return warehouse.address_master.read()
 
 
 def database_table_copy(

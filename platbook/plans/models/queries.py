@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from platbook.jobs.report import log
-from platbook.models import address_parser, link_match, owners, prices, street_segments, vacancy_risk
+from platbook.models import link_match, owners, parsed_links, prices, street_segments, vacancy_risk
+from platbook.models.address_parser import AddressParser
 from platbook.models.fitting import Scored
 from platbook.plans.common import address_table
 from platbook.sources.folder import DataFolder
@@ -47,11 +48,11 @@ def street_vacancy_segments(spark: SparkSession, data_dir: str, late_from: date
 
 
 def address_parse_statistical(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sale's free-text address, parsed by a model trained on the address feed and linked to a parcel."""
+    """Each sale's free-text address, parsed by a model learnt from clerks' labels and linked to a parcel."""
     data = DataFolder(spark, data_dir)
-    parser = address_parser.AddressParser.train(data.read("address_snapshots"))
-    scored = address_parser.link_sale_addresses(parser, data.read("property_sales"), data.read("parcels"))
-    return _reported("address parser", scored)
+    parser = AddressParser.train(data.read("address_labels"))
+    tables = map(data.read, ("property_sales", "parcels", "address_snapshots"))
+    return _reported("address parser", parsed_links.link_sale_addresses(parser, *tables))
 
 
 def owner_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

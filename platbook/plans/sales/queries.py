@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platbook.jobs.publish import rebuild_master
+from platbook.jobs.publish import publish_parcels, rebuild_master
 from platbook.plans.common import CITY, address_parcels, offline_resolver, parcel_quarters
 from platbook.sources.folder import DataFolder
 from platbook.sources.warehouse import Warehouse
@@ -86,3 +86,10 @@ def address_master(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     rebuild_master(warehouse, warehouse.inputs.read("parcels"), city, offline_resolver(warehouse.inputs))
     return warehouse.address_master.read()
+
+
+def parcel_master(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, city: str = CITY) -> DataFrame:
+    """The published table of parcels with their owner, last sale, addresses and how long they have stood vacant."""
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    publish_parcels(warehouse, warehouse.inputs.read("parcels"), city)
+    return warehouse.parcel_master.read()

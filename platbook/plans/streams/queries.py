@@ -5,6 +5,7 @@ With the same `warehouse_dir`, a later call takes up only the files that have la
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platbook.operators.incremental import pending_rows
 from platbook.plans.common import address_table, offline_resolver
 from platbook.schemas import GEOCODE_RESULTS, KEY, SALES, STATES
 from platbook.sources.folder import read_stream
@@ -12,6 +13,7 @@ from platbook.sources.inbox import TableInbox
 from platbook.sources.manifest import ADDRESS_FEED, SALE_FEED
 from platbook.sources.warehouse import Warehouse
 from platbook.streaming import addresses, ingest
+from platbook.transforms.geocoding import street_addresses
 
 
 def stream_snapshot_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -31,10 +33,10 @@ def stream_sales_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 
 def stream_geocode(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The geocodes that streaming the address table adds to the stored ones."""
+    """The geocodes that streaming the pending addresses adds to the stored ones."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     before, feed = warehouse.geocodes.read(), f"{warehouse.root}/addresses_to_geocode"
-    address_table(warehouse.inputs).write.mode("append").parquet(feed)
+    pending_rows(street_addresses(address_table(warehouse.inputs)), before, [KEY]).write.mode("append").parquet(feed)
     resolver = offline_resolver(warehouse.inputs)
     addresses.geocode_arrivals(read_stream(spark, feed), warehouse, resolver).awaitTermination()
     return warehouse.geocodes.read().join(before, KEY, "left_anti").select(*GEOCODE_RESULTS.names)

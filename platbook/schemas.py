@@ -163,7 +163,7 @@ GEOCODES = define(GEOCODE_RESULTS, geom=POINT)
 REQUEST = define(**dict.fromkeys(REQUEST_PARTS, TEXT))
 ANSWER = define(latitude=REAL, longitude=REAL, confidence=REAL)
 GEOCODE_CACHE = define(define(entry_id=WHOLE), REQUEST, ANSWER, cached_at=T.TimestampNTZType(), origin=TEXT)
-SERVICE_CALLS = define(REQUEST, ANSWER, addresses=WHOLE, error=TEXT)
+SERVICE_CALLS = define(REQUEST, ANSWER, error=TEXT)
 
 LINKS = define(
     address_key=WHOLE,
@@ -191,6 +191,18 @@ ADDRESS_MASTER = define(
     last_sale_price=MONEY,
 )
 
+PARCEL_MASTER = define(
+    parcel_id=TEXT,
+    addresses=WHOLE,
+    owner=TEXT,
+    owned_since=DATE,
+    last_sale_id=WHOLE,
+    last_sale_date=DATE,
+    last_sale_price=MONEY,
+    status=TEXT,
+    vacant_since=DATE,
+)
+
 SALE_GEOCODES = define(sale_id=WHOLE, latitude=REAL, longitude=REAL, geocode_method=TEXT)
 
 VACANCY_SKETCHES = define(zip_code=TEXT, sketch=T.BinaryType(), start_date=DATE)
@@ -199,5 +211,6 @@ VACANCY_SKETCHES = define(zip_code=TEXT, sketch=T.BinaryType(), start_date=DATE)
 LIVE_SNAPSHOTS = define(define(line_id=WHOLE), SNAPSHOTS)
 LIVE_SALES = define(SALES, record_id=WHOLE)
 LIVE_ADDRESSES = define(ADDRESSES, vacant_now=FLAG)
-LIVE_STATES = define(STATES, batch_id=WHOLE)
+LIVE_OBSERVATIONS = define(STATES, key_bucket=WHOLE)
+LIVE_STATES = define(LIVE_OBSERVATIONS, batch_id=WHOLE)
 LIVE_VACANCY_COUNTS = define(start_date=DATE, zip_code=TEXT, addresses=WHOLE, vacant=WHOLE)

@@ -1,71 +1,100 @@
 """CSV files whose columns are found by header name and renamed by the delivery's mapping.
 
-Both readers return record_id, file_path, the named fields as untrimmed text (null if empty or missing),
-and the delivery's period.
+Files are first cut into whole records, and then split into fields like records that were landed in a table.
 """
 
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from platbook.schemas import PERIOD, TEXT, define
-from platbook.sources.filesystem import literal_path
 from platbook.sources.frames import quoted
-from platbook.sources.manifest import Delivery, parse_header, read_files, with_delivery
+from platbook.sources.lines import first_lines, read_lines
+from platbook.sources.manifest import Delivery, parse_header, with_delivery
+from platbook.sources.scratch import materialize_counted
 
 # A quote inside a quoted field is doubled. Spark's default would treat backslashes as escapes.
 _DIALECT = {"escape": '"'}
 
+# A line that starts a quoted field without ending it, and one that ends a field begun on an earlier line.
+_OPENS_FIELD = r'(?:^|,)"(?:[^"]++|"")*+\z'
+_CLOSES_FIELD = r'^(?:[^"]++|"")*+"(?:,|\r?\z)'
 
-def _cells(deliveries: Sequence[Delivery]) -> StructType:
-    """Enough text columns for the widest of the files."""
+
+def with_cells(records: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
+    """Replace `record_text` by its `cells`, as many as the widest delivery has. Empty records are dropped."""
     count = max([1, *(len(each.header) for each in deliveries)])
-    return define(**{f"cell_{index}": TEXT for index in range(count)})
+    widest = define(**{f"cell_{index}": TEXT for index in range(count)})
+    parsed = records.where(F.col("record_text") != "").withColumn(
+        "cells", F.from_csv("record_text", widest.simpleString(), _DIALECT)
+    )
+    return parsed.withColumn("cells", F.array(*(f"cells.{name}" for name in widest.names))).drop("record_text")
 
 
-def _positions(delivery: Delivery, fields: Sequence[str]) -> list[int]:
-    if delivery.missing_headers:
-        raise ValueError(f"{delivery.file_path} lacks the columns {delivery.missing_headers}")
-    positions = {column: delivery.header.index(name) for name, column in delivery.spec["renames"].items()}
-    if missing := [name for name in fields if name not in positions]:
-        raise ValueError(f"The column mapping of {delivery.file_path} lacks the fields {missing}")
-    return [positions[name] for name in fields]
-
+def split_records(records: DataFrame, deliveries: Sequence[Delivery], fields: Sequence[str]) -> DataFrame:
+    """Split a table or stream of whole CSV records into the named fields, and add the delivery's period.
 
-def _name_cells(records: DataFrame, deliveries: Sequence[Delivery], fields: Sequence[str]) -> DataFrame:
-    stamped = with_delivery(records, deliveries, positions=[_positions(each, fields) for each in deliveries])
-    named = [f"cells[positions[{index}]] AS {quoted(name)}" for index, name in enumerate(fields)]
-    return stamped.selectExpr("record_id", "file_path", *named, *PERIOD)
+    Fields are untrimmed text. They are null if empty, missing, or left out of the mapping's output columns.
+    Empty records and unlisted files are dropped.
+    """
+    positions = [_positions(each, fields) for each in deliveries]
+    stamped = with_delivery(with_cells(records, deliveries), deliveries, positions=positions)
+    named = [f"get(cells, positions[{index}]) AS {quoted(name)}" for index, name in enumerate(fields)]
+    return stamped.selectExpr(*map(quoted, records.drop("record_text").columns), *named, *PERIOD)
 
 
-def split_records(records: DataFrame, deliveries: Sequence[Delivery], fields: Sequence[str]) -> DataFrame:
-    """Split a table or stream of whole CSV records. Empty records and unlisted files are dropped."""
-    widest = _cells(deliveries)
-    parsed = records.where(F.col("record_text") != "").withColumn(
-        "parsed", F.from_csv("record_text", widest.simpleString(), _DIALECT)
-    )
-    cells = F.array(*(f"parsed.{name}" for name in widest.names))
-    return _name_cells(parsed.withColumn("cells", cells), deliveries, fields)
+def _positions(delivery: Delivery, fields: Sequence[str]) -> list[int]:
+    if faults := delivery.faults(fields):
+        raise ValueError(f"{delivery.file_path} cannot be read: {'; '.join(faults)}")
+    wanted = delivery.output_columns(fields)
+    return [delivery.header.index(delivery.header_of(name)) if name in wanted else -1 for name in fields]
 
 
-def with_file_header(spark: SparkSession, root: str, delivery: Delivery) -> Delivery:
-    """Complete a delivery with the header of its file under `root`."""
-    first = spark.read.text(literal_path(f"{root}/{delivery.file_path}")).head()
-    return replace(delivery, header=parse_header(first and first.value))
+def with_file_headers(spark: SparkSession, root: str, deliveries: Sequence[Delivery]) -> list[Delivery]:
+    """Complete deliveries with the header of their files under `root`, noting where a folder's parts disagree."""
+    found = first_lines(spark, root, deliveries).groupBy("file_path").agg(F.min("line_text"), F.max("line_text"))
+    headers = {
+        file_path: {"header": parse_header(least), "parts_differ": least != greatest}
+        for file_path, least, greatest in found.collect()
+    }
+    return [replace(each, **headers.get(each.file_path, {})) for each in deliveries]
 
 
-def read_records(
-    spark: SparkSession, root: str, deliveries: Sequence[Delivery], fields: Sequence[str], multi_line: bool = True
-) -> DataFrame:
-    """Read the delivered CSV files under `root`.
+def read_records(spark: SparkSession, root: str, deliveries: Sequence[Delivery]) -> DataFrame:
+    """The whole records of the CSV files under `root`. `record_id` is a record's first line in `source_file`.
 
-    A file whose fields may hold line breaks is read by one task. Pass `multi_line=False` for feeds that
-    have none, so that Spark can split large files.
+    Files are read as lines, so a large one is split between tasks even if its fields hold line breaks. Only the
+    lines of such records are brought together, and their breaks are kept exactly as they were.
+    """
+    lines = read_lines(spark, root, deliveries, separator="\n")
+    line, record = ["source_file", "line_id"], ["file_path", "source_file", "record_id"]
+    continued, count = materialize_counted(_lines_of_long_records(lines))
+    single = lines.join(continued, line, "left_anti") if count else lines
+    records = single.withColumnsRenamed({"line_id": "record_id", "line_text": "record_text"})
+    if count:
+        in_order = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"]
+        rejoined = lines.join(continued, line).groupBy(*record).agg(F.array_join(in_order, "\n").alias("record_text"))
+        records = records.unionByName(rejoined)
+    return records.where(F.col("record_id") > 1).withColumn("record_text", F.regexp_replace("record_text", r"\r\z", ""))
+
+
+def _lines_of_long_records(lines: DataFrame) -> DataFrame:
+    """The (source_file, record_id, line_id) of every record that has several lines.
+
+    Only a line with an odd number of quotes can open or close a field. Most can do just one of the two, and so
+    settle the state whatever came before; the others flip it. A stray quote therefore harms only its own record.
     """
-    widest = _cells(deliveries)
-    records = read_files(spark, root, deliveries, "csv", widest, header=True, multiLine=multi_line, **_DIALECT)
-    records = records.select(F.col("row_id").alias("record_id"), "file_path", F.array(*widest.names).alias("cells"))
-    return _name_cells(records, deliveries, fields)
+    text, opens, closes = F.col("line_text"), F.col("opens"), F.col("closes")
+    odd = lines.where(F.regexp_count(text, F.lit('"')) % 2 == 1).select(
+        "source_file", "line_id", text.rlike(_OPENS_FIELD).alias("opens"), text.rlike(_CLOSES_FIELD).alias("closes")
+    )
+    in_file = Window.partitionBy("source_file").orderBy("line_id")
+    flips = F.count_if(opens & closes).over(in_file)
+    settled = F.last(F.when(opens != closes, opens.cast("int") + F.col("flips")), ignorenulls=True).over(in_file)
+    states = odd.withColumn("flips", flips).withColumn("inside", (F.coalesce(settled, F.lit(0)) + F.col("flips")) % 2)
+    turns = states.withColumn("was_inside", F.lag("inside", default=0).over(in_file)).where("inside != was_inside")
+    spans = turns.withColumn("last", F.lead("line_id").over(in_file)).where("inside = 1")
+    members = F.explode(F.sequence("record_id", "last")).alias("line_id")
+    return spans.withColumnRenamed("line_id", "record_id").select("source_file", "record_id", members)

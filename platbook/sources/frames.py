@@ -38,11 +38,12 @@ def write_counted(
     conditions: dict[str, Column],
     columns: Sequence[str] = ("*",),
     partition_by: Sequence[str] = (),
+    mode: str = "error",
     **options: str,
 ) -> dict[str, int]:
-    """Write the SQL expressions `columns` to a new Parquet folder, counting rows and each condition on the way."""
+    """Write the SQL expressions `columns` to a Parquet folder, counting rows and each condition on the way."""
     observation = Observation()
     counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
     observed = rows.observe(observation, F.count("*").alias("rows"), *counts)
-    observed.selectExpr(*columns).write.options(**options).partitionBy(*partition_by).parquet(path)
-    return observation.get
+    observed.selectExpr(*columns).write.options(**options).partitionBy(*partition_by).parquet(path, mode)
+    return dict(observation.get)

@@ -69,6 +69,8 @@ class CensusGeocoder:
         except (OSError, HTTPException) as failure:
             # Closing makes the next request reconnect.
             self._connection.close()
+            if isinstance(failure, TimeoutError):
+                raise
             raise ServiceUnavailable(str(failure)) from failure
         if response.status in BAD_BATCH:
             raise ValueError(f"The geocoder rejected the batch: {text}")

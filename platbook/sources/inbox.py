@@ -1,6 +1,6 @@
 """Where deliveries wait to be loaded: as files, or as raw lines that were already landed in tables."""
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from platbook.schemas import SALE_FIELDS, SNAPSHOT_FIELDS
 from platbook.sources import delimited, fixed_width, manifest
 from platbook.sources.folder import DataFolder
-from platbook.sources.manifest import ADDRESS_FEED, SALE_FEED, Delivery
+from platbook.sources.lines import read_lines
+from platbook.sources.manifest import ADDRESS_FEED, SALE_FEED, Delivery, Period
 
 
 class Inbox(Protocol):
-    def deliveries(self, feed: str) -> list[Delivery]:
-        """The manifest's entries for 'address' or 'sale'."""
+    def deliveries(self, feed: str, skipped: Container[Period] = ()) -> list[Delivery]:
+        """The manifest's entries for 'address' or 'sale'. Those of `skipped` periods may come without a header."""
 
     def address_text(self) -> DataFrame:
         """The lines of all address deliveries, cut into text fields."""
@@ -29,7 +30,7 @@ class TableInbox:
 
     data: DataFolder
 
-    def deliveries(self, feed: str) -> list[Delivery]:
+    def deliveries(self, feed: str, skipped: Container[Period] = ()) -> list[Delivery]:
         listed, specs = self.data.read("deliveries"), self.data.read("field_references")
         return manifest.deliveries_from_tables(listed, specs, feed)
 
@@ -48,18 +49,25 @@ class FileInbox:
     spark: SparkSession
     root: str
     manifest_dir: str
-    multi_line_csv: bool = True
 
-    def deliveries(self, feed: str) -> list[Delivery]:
+    def deliveries(self, feed: str, skipped: Container[Period] = ()) -> list[Delivery]:
         listed = manifest.deliveries_from_csv(self.spark, f"{self.manifest_dir}/{feed}.csv", self.manifest_dir)
-        if feed == SALE_FEED:
-            return [delimited.with_file_header(self.spark, self.root, each) for each in listed]
-        return listed
+        if feed != SALE_FEED:
+            return listed
+        wanted = [each for each in listed if each.period not in skipped]
+        opened = iter(delimited.with_file_headers(self.spark, self.root, wanted))
+        return [each if each.period in skipped else next(opened) for each in listed]
 
     def address_text(self) -> DataFrame:
         deliveries = self.deliveries(ADDRESS_FEED)
-        lines = fixed_width.read_lines(self.spark, self.root, deliveries)
-        return fixed_width.cut_fields(lines, deliveries, SNAPSHOT_FIELDS.names)
+        lines = read_lines(self.spark, self.root, deliveries)
+        return _naming_parts(fixed_width.cut_fields(lines, deliveries, SNAPSHOT_FIELDS.names))
 
     def sale_text(self, deliveries: Sequence[Delivery]) -> DataFrame:
-        return delimited.read_records(self.spark, self.root, deliveries, SALE_FIELDS.names, self.multi_line_csv)
+        records = delimited.read_records(self.spark, self.root, deliveries)
+        return _naming_parts(delimited.split_records(records, deliveries, SALE_FIELDS.names))
+
+
+def _naming_parts(rows: DataFrame) -> DataFrame:
+    """Let file_path name the very file, so that with its line number an unfit value can be found and corrected."""
+    return rows.withColumn("file_path", rows["source_file"]).drop("source_file")

@@ -5,43 +5,41 @@ A file's period comes only from the manifest, because file names and contents do
 
 import csv
 import json
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cache
-from posixpath import dirname
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, IntegerType
 
-from platbook.schemas import DATE, TEXT, WHOLE, define
+from platbook.schemas import DATE, PERIOD, SALE_FIELDS, TEXT, define
 from platbook.sources.filesystem import SharedPath, literal_path
 from platbook.sources.frames import local_frame
 
 ADDRESS_FEED = "address"
 SALE_FEED = "sale"
 
-# The manifest is held in memory and broadcast, so a longer one is refused.
-MAX_FILES = 100_000
-
-# Hadoop writes one place as 'file:/a' or as 'file:///a', so locations are compared without this part.
-_SCHEME = "^[^:/]+:/+"
+Period = tuple[date, date]
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """One delivered file. `spec` holds its fixed-width 'widths' or its CSV 'renames'."""
+    """One delivered file or folder of parts.
+
+    `spec` holds its fixed-width 'widths', or its CSV 'renames' and optionally the 'out_cols' to fill.
+    """
 
     file_path: str
     start_date: date
     end_date: date
     spec: dict
     header: tuple[str, ...] = ()
+    parts_differ: bool = False
 
     @property
-    def period(self) -> tuple[date, date]:
+    def period(self) -> Period:
         return self.start_date, self.end_date
 
     @property
@@ -49,12 +47,29 @@ class Delivery:
         """The CSV headers that the column mapping needs and the file lacks."""
         return [name for name in self.spec["renames"] if name not in self.header]
 
+    def header_of(self, column: str) -> str | None:
+        """The header that the mapping renames to this column, the least if there are several."""
+        return min((name for name, target in self.spec["renames"].items() if target == column), default=None)
+
+    def output_columns(self, fields: Sequence[str]) -> list[str]:
+        """The columns that a load fills. A mapping that doesn't say fills all of the table's."""
+        return self.spec.get("out_cols", [*fields, *PERIOD])
+
+    def faults(self, fields: Sequence[str] = SALE_FIELDS.names) -> list[str]:
+        """The reasons why this CSV delivery cannot be loaded into a table with these fields."""
+        wanted = [name for name in self.output_columns(fields) if name not in PERIOD]
+        findings = {
+            "it lacks the columns": self.missing_headers,
+            "its mapping has unknown output columns": [name for name in wanted if name not in fields],
+            "its mapping has no header for": [name for name in wanted if name in fields and not self.header_of(name)],
+        }
+        reasons = [f"{reason} {names}" for reason, names in findings.items() if names]
+        return ["its parts have different headers"] if self.parts_differ else reasons
+
 
 def _listed(manifest: DataFrame) -> list[Row]:
-    entries = manifest.orderBy("start_date", "end_date").take(MAX_FILES + 1)
-    if len(entries) > MAX_FILES:
-        raise ValueError(f"The manifest lists more than {MAX_FILES} files. Load it in parts.")
-    return entries
+    """A manifest has an entry per period and not per file, so it grows only with the calendar."""
+    return sorted(manifest.collect(), key=lambda entry: (entry.start_date, entry.end_date))
 
 
 def parse_header(line: str | None) -> tuple[str, ...]:
@@ -85,44 +100,15 @@ def deliveries_from_csv(spark: SparkSession, manifest_path: str, spec_dir: str)
     ]
 
 
-def read_files(
-    spark: SparkSession, root: str, deliveries: Sequence[Delivery], file_format: str, schema: StructType, **options
-) -> DataFrame:
-    """All deliveries under `root` in one scan, with the manifest's file_path and a unique row_id.
-
-    A delivery is a file, which may be compressed, or a folder of such files.
-    """
-    paths = {each.file_path: f"{root}/{each.file_path}" for each in deliveries}
-    if not paths:
-        return local_frame(spark, [], define(schema, row_id=WHOLE, file_path=TEXT))
-
-    rows = spark.read.load([literal_path(path) for path in paths.values()], file_format, schema, **options)
-    listed = {_location(SharedPath(spark, path).uri()): file_path for file_path, path in paths.items()}
-    located = [(place, listed.get(place) or listed[dirname(place)]) for place in map(_location, rows.inputFiles())]
-    if len(located) > MAX_FILES:
-        raise ValueError(f"The deliveries consist of more than {MAX_FILES} files. Load them in parts.")
-    files = local_frame(spark, located, define(location=TEXT, file_path=TEXT))
-
-    location = F.regexp_replace("_metadata.file_path", _SCHEME, "")
-    rows = rows.withColumns({"row_id": F.monotonically_increasing_id(), "location": location})
-    unplaced = F.raise_error(F.concat(F.lit("The manifest has no entry for the file "), "location"))
-    placed = rows.join(F.broadcast(files), "location", "left")
-    return placed.withColumn("file_path", F.coalesce("file_path", unplaced)).drop("location")
-
-
-def _location(uri: str) -> str:
-    return re.sub(_SCHEME, "", uri)
-
-
 def with_delivery(rows: DataFrame, deliveries: Sequence[Delivery], **numbers: list[list[int]]) -> DataFrame:
     """Keep the rows whose file_path is listed, and stamp them with their delivery's period.
 
     Each keyword adds an array column, from one list of numbers per delivery. Readers use these to handle
-    any number of layouts in a single scan.
+    any number of layouts in a single scan. Spark knows the manifest's size, and broadcasts it if it is small.
     """
     schema = define(
         file_path=TEXT, start_date=DATE, end_date=DATE, **dict.fromkeys(numbers, ArrayType(IntegerType()))
     )
     entries = [(each.file_path, *each.period, *extra) for each, *extra in zip(deliveries, *numbers.values())]
     listed = rows.where(F.col("file_path").isin([each.file_path for each in deliveries]))
-    return listed.join(F.broadcast(local_frame(rows.sparkSession, entries, schema)), "file_path")
+    return listed.join(local_frame(rows.sparkSession, entries, schema), "file_path")

@@ -19,6 +19,26 @@ from platbook.functions.logic import all_of, any_of
 from platbook.sources.filesystem import SharedPath, literal_path
 from platbook.sources.frames import local_frame, quoted, union_all, write_counted
 
+_HELD_BACK = "-held-back"
+
+
+@dataclass(frozen=True)
+class Draft:
+    """Rows that `Table.draft` has written and that no version of the table names yet."""
+
+    spark: SparkSession
+    parent: str
+    name: str
+    schema: StructType
+    counts: dict[str, int]
+
+    def read(self, held_back: bool = False) -> DataFrame:
+        """The rows for the table, or those held back, with their notes."""
+        if not self.counts["held_back" if held_back else "rows"]:
+            return local_frame(self.spark, [], self.schema)
+        path = f"{self.parent}/{self.name}{_HELD_BACK if held_back else ''}"
+        return self.spark.read.schema(self.schema).parquet(literal_path(path))
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -96,20 +116,40 @@ class Table:
         unused = set(SharedPath(self.spark, f"{self.path}/data").names()) - in_use
         return [f"{self.path}/data/{name}" for name in sorted(unused)]
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None, **conditions: Column) -> dict[str, int]:
+    def draft(
+        self, rows: DataFrame, notes: Sequence[str] = (), held_back: Column | None = None, **conditions: Column
+    ) -> Draft:
+        """Write rows without changing the table yet. The draft can be inspected, and then passed to any write.
+
+        The columns `notes` are stored beside the table's own, and `held_back` rows in a folder of their own. The
+        table shows neither, so one pass over costly input yields both its rows and the findings about them.
+        """
+        name, data = f"write={uuid4()}", f"{self.path}/data"
+        columns = [f"CAST({quoted(each.name)} AS {each.dataType.simpleString()})" for each in self.schema] + [*notes]
+        if held_back is None:
+            counts = write_counted(rows, f"{data}/{name}", conditions, columns, self.partition_by)
+        else:
+            own = name.removeprefix("write=")
+            routed = rows.withColumn("write", F.when(held_back, own + _HELD_BACK).otherwise(own))
+            conditions, folders = {**conditions, "held_back": held_back}, ["write", *self.partition_by]
+            counts = write_counted(routed, data, conditions, [*columns, "write"], folders, mode="append")
+            counts["rows"] -= counts["held_back"]
+        return Draft(self.spark, data, name, StructType([*self.schema, *(rows.schema[note] for note in notes)]), counts)
+
+    def replace(self, rows: DataFrame | Draft, batch: Batch | None = None, **conditions: Column) -> dict[str, int]:
         """Make `rows` the whole table. They may be computed from the table itself."""
         version = self._latest()
         written, counts = self._write(rows, conditions)
         self._publish(version, written, batch)
         return counts
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, **conditions: Column) -> dict[str, int]:
+    def append(self, rows: DataFrame | Draft, batch: Batch | None = None, **conditions: Column) -> dict[str, int]:
         version = self._latest()
         written, counts = self._write(rows, conditions)
         self._publish(version, version.folders + written, batch)
         return counts
 
-    def replace_partitions(self, rows: DataFrame, also: Iterable[tuple] = ()) -> list[PartitionChange]:
+    def replace_partitions(self, rows: DataFrame | Draft, also: Iterable[tuple] = ()) -> list[PartitionChange]:
         """Replace the partitions that occur in `rows` or in `also`. No other partition is rewritten."""
         version = self._latest()
         written, _ = self._write(rows, {})
@@ -124,11 +164,9 @@ class Table:
         self._publish(version, kept + written, None)
         return [PartitionChange(each, removed.get(each, 0), added.get(each, 0)) for each in partitions]
 
-    def _write(self, rows: DataFrame, conditions: dict[str, Column]) -> tuple[list[_Folder], dict[str, int]]:
-        name = f"write={uuid4()}"
-        columns = [f"CAST({quoted(each.name)} AS {each.dataType.simpleString()})" for each in self.schema]
-        counts = write_counted(rows, f"{self.path}/data/{name}", conditions, columns, self.partition_by)
-        return [_Folder(name, counts["rows"])] if counts["rows"] else [], counts
+    def _write(self, rows: DataFrame | Draft, conditions: dict[str, Column]) -> tuple[list[_Folder], dict[str, int]]:
+        draft = rows if isinstance(rows, Draft) else self.draft(rows, **conditions)
+        return [_Folder(draft.name, draft.counts["rows"])] if draft.counts["rows"] else [], draft.counts
 
     def _publish(self, parent: _Version, folders: list[_Folder], batch: Batch | None) -> None:
         last_batches = parent.last_batches

@@ -6,27 +6,34 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from platbook import schemas
-from platbook.schemas import PERIOD
+from platbook.schemas import KEY, PERIOD
+from platbook.sources.external import ExternalTable, TableStore
 from platbook.sources.folder import DataFolder
 from platbook.sources.scratch import scratch_path
 from platbook.sources.table import Table
 
 
 class _Stored:
-    """Declares a warehouse table, which is stored under the name of its attribute and opened on first use."""
+    """Declares a warehouse table, which is stored under the name of its attribute and opened on first use.
 
-    def __init__(self, schema: StructType, partition_by: Sequence[str] = ()):
+    A table with a `target_key` belongs in the warehouse's target, if it has one, and is read in ranges of that key.
+    """
+
+    def __init__(self, schema: StructType, partition_by: Sequence[str] = (), target_key: str | None = None):
+        self.target_key = target_key
         self.schema = schema
         self.partition_by = partition_by
 
     def __set_name__(self, owner: type, name: str) -> None:
         self.name = name
 
-    def __get__(self, warehouse: "Warehouse", owner: type) -> Table:
-        inputs = warehouse.inputs
-        is_seeded = self.name not in warehouse.start_empty and inputs.has(self.name)
-        seed = inputs.path(self.name) if is_seeded else None
-        table = Table(warehouse.spark, f"{warehouse.root}/{self.name}", self.schema, self.partition_by, seed)
+    def __get__(self, warehouse: "Warehouse", owner: type) -> Table | ExternalTable:
+        if warehouse.target and self.target_key:
+            table = ExternalTable(warehouse.spark, warehouse.target, self.name, self.schema, self.target_key)
+        else:
+            is_seeded = self.name not in warehouse.start_empty and warehouse.inputs.has(self.name)
+            seed = warehouse.inputs.path(self.name) if is_seeded else None
+            table = Table(warehouse.spark, f"{warehouse.root}/{self.name}", self.schema, self.partition_by, seed)
         setattr(warehouse, self.name, table)
         return table
 
@@ -35,21 +42,23 @@ class Warehouse:
     """Stored tables under `root`, and the read-only `inputs` in `data_dir`.
 
     A table that has a namesake among the inputs begins as that data, unless it is in `start_empty`. Without
-    a `root`, the warehouse is a new scratch folder that lasts as long as the Spark application.
+    a `root`, the warehouse is a new scratch folder that lasts as long as the Spark application. With a `target`,
+    the six tables of the routine tasks are kept in that database or catalog schema instead.
     """
 
-    address_snapshots = _Stored(schemas.SNAPSHOTS, partition_by=PERIOD)
+    address_snapshots = _Stored(schemas.SNAPSHOTS, partition_by=PERIOD, target_key=KEY)
     snapshot_quarantine = _Stored(schemas.SNAPSHOT_QUARANTINE)
-    property_sales = _Stored(schemas.SALES, partition_by=PERIOD)
+    property_sales = _Stored(schemas.SALES, partition_by=PERIOD, target_key="sale_id")
     sale_violations = _Stored(schemas.SALE_VIOLATIONS)
-    addresses = _Stored(schemas.ADDRESSES)
-    address_states = _Stored(schemas.STATES)
-    geocodes = _Stored(schemas.GEOCODES)
+    addresses = _Stored(schemas.ADDRESSES, target_key=KEY)
+    address_states = _Stored(schemas.STATES, target_key=KEY)
+    geocodes = _Stored(schemas.GEOCODES, target_key=KEY)
     geocode_cache = _Stored(schemas.GEOCODE_CACHE)
     service_calls = _Stored(schemas.SERVICE_CALLS)
     sale_geocodes = _Stored(schemas.SALE_GEOCODES)
-    parcel_links = _Stored(schemas.LINKS)
+    parcel_links = _Stored(schemas.LINKS, target_key=KEY)
     address_master = _Stored(schemas.ADDRESS_MASTER)
+    parcel_master = _Stored(schemas.PARCEL_MASTER)
     vacancy_sketches = _Stored(schemas.VACANCY_SKETCHES)
 
     # Written by streams. Read those that take upserts through their namesakes in platbook.streaming.
@@ -57,15 +66,23 @@ class Warehouse:
     live_quarantine = _Stored(schemas.SNAPSHOT_QUARANTINE)
     live_sales = _Stored(schemas.LIVE_SALES)
     live_addresses = _Stored(schemas.LIVE_ADDRESSES)
-    live_observations = _Stored(schemas.STATES)
-    live_states = _Stored(schemas.LIVE_STATES)
+    live_observations = _Stored(schemas.LIVE_OBSERVATIONS, partition_by=["key_bucket"])
+    live_states = _Stored(schemas.LIVE_STATES, partition_by=["key_bucket"])
     live_vacancy_counts = _Stored(schemas.LIVE_VACANCY_COUNTS)
 
-    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None, start_empty: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        root: str | None = None,
+        start_empty: Sequence[str] = (),
+        target: TableStore | None = None,
+    ):
         self.spark = spark
         self.inputs = DataFolder(spark, data_dir)
         self.root = root or scratch_path(spark, "warehouse")
         self.start_empty = start_empty
+        self.target = target
 
     @classmethod
     def table_names(cls) -> list[str]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from platbook.jobs.geocode import append_geocodes
+from platbook.jobs.geocode import append_few_geocodes
 from platbook.operators.history import update_runs
 from platbook.operators.skew import lookup_null_safe
 from platbook.schemas import ADDRESSES, KEY, STATES
@@ -18,6 +18,9 @@ from platbook.transforms import addresses
 from platbook.transforms.geocoding import Resolver
 from platbook.transforms.vacancy import summed_counts
 
+# Part of the stored layout of the streamed history, so it must not change while such tables exist.
+KEY_BUCKETS = 32
+
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -50,21 +53,30 @@ def live_states(warehouse: Warehouse) -> MergedTable:
 def track_states(snapshots: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the state history in `live_states`, rewriting only the keys that a batch mentions.
 
-    A late row can split a run, which takes the rows behind it, so these are kept in live_observations.
+    A late row can split a run, which takes the rows behind it, so these are kept in live_observations. Both
+    tables have a folder per bucket of keys, and a batch reads only the buckets that it touches. Files are sorted
+    by date, so that the dates of the reopened runs prune them further.
     """
     states, observations = live_states(warehouse), warehouse.live_observations
 
+    def filed(rows: DataFrame) -> DataFrame:
+        bucketed = rows.withColumn("key_bucket", F.pmod(F.xxhash64(KEY), KEY_BUCKETS))
+        return bucketed.hint("rebalance", "key_bucket").sortWithinPartitions("key_bucket", "start_date")
+
     def update(arrivals: DataFrame, batch: Batch) -> None:
         earlier = observations.read()
-        if not observations.append(arrivals, batch)["rows"]:
+        if not observations.append(filed(arrivals), batch)["rows"]:
             return
         # Unlike the micro-batch, its stored copy can be read column by column.
         rows = observations.read_newest_write()
-        touched = rows.groupBy(KEY).agg(F.min("start_date").alias("first_new"), F.max("start_date").alias("last_new"))
-        stored = _newest_runs(lookup_null_safe(states.table.read(), touched, [KEY], "inner"))
-        overlaps_the_batch = (F.col("start_date") <= F.col("last_new")) & (F.col("end_date") >= F.col("first_new"))
-        runs = update_runs(stored, rows, overlaps_the_batch, earlier, addresses.STATE_TRACKING)
-        states.merge(runs.withColumn("batch_id", F.lit(batch.number)), batch)
+        if states.table.is_empty():
+            runs = addresses.state_history(rows)
+        else:
+            in_touched_bucket = F.col("key_bucket").isin(rows.agg(F.collect_set("key_bucket")).first()[0])
+            touched = rows.select(KEY).distinct()
+            stored = lookup_null_safe(states.table.read().where(in_touched_bucket), touched, [KEY], "left_semi")
+            runs = update_runs(_newest_runs(stored), rows, earlier.where(in_touched_bucket), addresses.STATE_TRACKING)
+        states.merge(filed(runs).withColumn("batch_id", F.lit(batch.number)), batch)
 
     return for_each_batch(snapshots.select(*STATES.names), warehouse.checkpoint("states"), update, every)
 
@@ -122,6 +134,6 @@ def geocode_arrivals(
     """Append a geocode for each streamed address that has none. A replayed batch finds nothing left to do."""
 
     def geocode(rows: DataFrame, batch: Batch) -> None:
-        append_geocodes(warehouse, addresses.unique_addresses(rows), resolver)
+        append_few_geocodes(warehouse, addresses.unique_addresses(rows), resolver)
 
     return for_each_batch(arrivals, warehouse.checkpoint("geocodes"), geocode, every)

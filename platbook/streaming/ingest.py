@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from platbook.jobs.ingest import draft_snapshots
 from platbook.operators.ranking import first_per_group
 from platbook.schemas import SALE_FIELDS, SNAPSHOT_FIELDS
 from platbook.sources.delimited import split_records
@@ -14,7 +15,7 @@ from platbook.sources.manifest import Delivery
 from platbook.sources.table import Batch
 from platbook.sources.warehouse import Warehouse
 from platbook.streaming.sinks import MergedTable, for_each_batch
-from platbook.transforms.deliveries import checked_sales, checked_snapshots, quarantined_values
+from platbook.transforms.deliveries import checked_sales
 from platbook.transforms.sales import current_sales
 
 
@@ -25,9 +26,9 @@ def ingest_snapshot_lines(
     accepted, quarantine = warehouse.live_snapshots, warehouse.live_quarantine
 
     def load(rows: DataFrame, batch: Batch) -> None:
-        checked = checked_snapshots(cut_fields(rows, deliveries, SNAPSHOT_FIELDS.names))
-        quarantine.append(quarantined_values(checked), batch)
-        accepted.append(checked.accepted(), batch)
+        draft, findings = draft_snapshots(accepted, cut_fields(rows, deliveries, SNAPSHOT_FIELDS.names))
+        quarantine.append(findings, batch)
+        accepted.append(draft, batch)
 
     return for_each_batch(lines, warehouse.checkpoint("snapshot_lines"), load, every)
 
@@ -49,7 +50,7 @@ def upsert_sale_records(
     sales = live_sales(warehouse)
     if sales.table.is_empty():
         sales.table.replace(current_sales(warehouse.property_sales.read()).withColumn("record_id", F.lit(None)))
-    usable = [delivery for delivery in deliveries if not delivery.missing_headers]
+    usable = [delivery for delivery in deliveries if not delivery.faults()]
 
     def upsert(rows: DataFrame, batch: Batch) -> None:
         typed = checked_sales(split_records(rows, usable, SALE_FIELDS.names)).lenient()

@@ -1,21 +1,20 @@
 """Typing delivered text, and deciding what to do with each delivery."""
 
-from collections.abc import Mapping, Sequence
-from datetime import date
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from platbook.operators.incremental import pending_rows
 from platbook.operators.validation import Validation
 from platbook.schemas import DATE, KEY, PERIOD, SALE_FIELDS, SNAPSHOT_FIELDS, TEXT, WHOLE, define
+from platbook.sources.delimited import with_cells
 from platbook.sources.frames import local_frame
-from platbook.sources.manifest import Delivery
+from platbook.sources.manifest import Delivery, Period
 
 LOAD, SKIP, REFUSE = "load", "skip", "refuse"
 
-Period = tuple[date, date]
-
 
 def checked_snapshots(text: DataFrame) -> Validation:
     """Check the fields cut from address lines. A line with an unfit value is set aside whole."""
@@ -41,10 +40,10 @@ def rows_per_period(table: DataFrame) -> dict[Period, int]:
 
 
 def load_action(delivery: Delivery, loaded: Mapping[Period, int]) -> str:
-    """A sale file is skipped if exactly its period is loaded, and refused if it lacks a mapped column."""
+    """A sale file is skipped if exactly its period is loaded, and refused if it doesn't fit its mapping."""
     if delivery.period in loaded:
         return SKIP
-    return REFUSE if delivery.missing_headers else LOAD
+    return REFUSE if delivery.faults() else LOAD
 
 
 def sales_load_plan(deliveries: Sequence[Delivery], records: DataFrame, sales: DataFrame) -> DataFrame:
@@ -69,6 +68,34 @@ def sales_load_plan(deliveries: Sequence[Delivery], records: DataFrame, sales: D
     return plan.fillna(0, ["records"]).select("file_path", *PERIOD, "records", *verdict.names)
 
 
+def sales_mapping_check(deliveries: Sequence[Delivery], records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each sale delivery, what a load would do with each of the table's `columns` and each of its headers."""
+
+    def findings(delivery: Delivery) -> Iterator[tuple]:
+        wanted = delivery.output_columns(columns)
+        places = {name: place for place, name in enumerate(delivery.header, start=1)}
+        sources = {column: delivery.header_of(column) for column in [*wanted, *columns]}
+        for column, name in sources.items():
+            statuses = {
+                "unknown": column not in columns,
+                "omitted": column not in wanted,
+                "stamped": column in PERIOD,
+                "mapped": name in places,
+                "missing": True,
+            }
+            yield delivery.file_path, column, name, next(filter(statuses.get, statuses)), places.get(name)
+        for name in places.keys() - sources.values():
+            yield delivery.file_path, None, name, "dropped", places[name]
+
+    schema = define(file_path=TEXT, column_name=TEXT, header_name=TEXT, status=TEXT, header_position=IntegerType())
+    report = local_frame(records.sparkSession, (row for each in deliveries for row in findings(each)), schema)
+    cells = with_cells(records, deliveries).select("file_path", F.posexplode("cells").alias("index", "cell"))
+    by_place = cells.groupBy("file_path", (F.col("index") + 1).alias("header_position"))
+    filled = by_place.agg(F.count_if(F.col("cell") != "").alias("filled_records"))
+    counted = report.join(filled, ["file_path", "header_position"], "left").fillna(0, "filled_records")
+    return counted.select(*schema.names, "filled_records")
+
+
 def pending_snapshot_rows(delivered: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The first delivered line of each key and quarter that the stored snapshots lack."""
     pending = pending_rows(delivered, snapshots, [KEY, "start_date"], first_by=["line_id"])

@@ -65,6 +65,13 @@ def best_cache_entries(cache: DataFrame) -> DataFrame:
     return first_per_group(usable, REQUEST_PARTS, [F.desc("cached_at"), F.desc("entry_id")])
 
 
+def entries_for(requests: DataFrame, cache: DataFrame) -> DataFrame:
+    """The cache entries that one of the requests asks for."""
+    return cache.withColumns({part: cleaned(part) for part in REQUEST_PARTS}).join(
+        requests, list(REQUEST_PARTS), "left_semi"
+    )
+
+
 def look_up_in_cache(requests: DataFrame, cache: DataFrame) -> DataFrame:
     """Add to each request the cached answer, if any, and its geocode_method."""
     answers = best_cache_entries(cache).select(*REQUEST_PARTS, *ANSWER.names)

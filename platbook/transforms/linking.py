@@ -32,10 +32,14 @@ def standard_parcels(parcels: DataFrame, *kept: str) -> DataFrame:
     return standardize(parcels, parcel_line(), "parcel_id", *kept)
 
 
-def standard_addresses(addresses: DataFrame, city: str, *kept: str) -> DataFrame:
-    """The city's street addresses. Units aren't part of the line, so a building's units share a parcel."""
+def address_lines(addresses: DataFrame, city: str, *kept: str) -> DataFrame:
+    """The city's street addresses. Units aren't part of the `line`, so a building's units share a parcel."""
     line = address_line("street_num", "street_pre_directional", "street_name", "street_suffix")
-    return standardize(street_addresses(addresses).where(is_in_city(city)), line, KEY, *kept)
+    return street_addresses(addresses).where(is_in_city(city) & has_text(line)).select(KEY, *kept, line.alias("line"))
+
+
+def standard_addresses(addresses: DataFrame, city: str, *kept: str) -> DataFrame:
+    return address_lines(addresses, city, *kept).select(KEY, *kept, *standard_parts(F.col("line")))
 
 
 def with_parcel_id(standardized: DataFrame, parcels: DataFrame) -> DataFrame:

@@ -6,22 +6,39 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platbook.functions.address import house_number_value
+from platbook.functions.address import STANDARD_PARTS, address_line, house_number_value
 from platbook.functions.geo import has_valid_point, is_valid_outline
+from platbook.functions.text import single_spaced
 from platbook.operators.polygons import points_in_outlines
 from platbook.operators.ranking import first_per_group
 from platbook.operators.similarity import edit_distance_join, trigram_join
-from platbook.operators.skew import lookup
+from platbook.operators.skew import lookup, salted_lookup, with_group_values
 from platbook.schemas import KEY
 from platbook.sources.frames import union_all
 from platbook.sources.scratch import materialize
-from platbook.transforms.linking import SAME_ADDRESS, matches, standard_addresses, standard_parcels
+from platbook.transforms.linking import (
+    SAME_ADDRESS,
+    matches,
+    standard_addresses,
+    standard_parcels,
+    standardize,
+    with_parcel_id,
+)
+
+# A house number with a letter, a half or the end of a range.
+_EXTENDED_NUMBER = "^([0-9]+)(?:-?[A-Z]|[ -]1/2|-[0-9]+) "
 
 
 def _unmatched(links: DataFrame) -> DataFrame:
     return materialize(links.where(F.isnull("parcel_id")).drop("parcel_id")).where(SAME_ADDRESS.is_complete())
 
 
+def link_by_base_number(links: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Match again without the letter, fraction or range after the number: '12A' and '12 1/2' lie on lot 12."""
+    line = F.regexp_replace(single_spaced(address_line(*STANDARD_PARTS)), _EXTENDED_NUMBER, "$1 ")
+    return matches(with_parcel_id(standardize(links.where(F.isnull("parcel_id")), line, KEY), parcels))
+
+
 def link_by_spelling(links: DataFrame, parcels: DataFrame, max_edits: int = 2) -> DataFrame:
     """Match on house number, direction and zip code, with the street name that is the fewest edits away."""
     block = ["house_number", "direction", "zip_code"]
@@ -76,13 +93,13 @@ def link_by_outline(geocodes: DataFrame, parcels: DataFrame) -> DataFrame:
     shapes = outlined.select("shape", "outline").dropDuplicates(["shape"])
     hits = materialize(points_in_outlines(located.select(*point).distinct(), shapes, *point, "outline"))
 
-    claims = lookup(hits, materialize(_parcels_per_shape(outlined)), ["shape"], "inner")
+    claims = salted_lookup(hits, materialize(_parcels_per_shape(outlined)), ["shape"], point, "inner")
     is_main = F.col("shape") == F.col("main_shape")
     main_hits = hits.withColumnRenamed("shape", "main_shape")
     outside_main = lookup(claims.where(~is_main), main_hits, main_hits.columns, "left_anti")
     counted_once = claims.where(is_main).drop("shape").unionByName(outside_main.drop("shape").distinct())
     totals = counted_once.groupBy(*point).agg(F.min("parcel_id").alias("parcel_id"), F.sum("parcels").alias("parcels"))
-    return lookup(located, totals, point).drop(*point).fillna(0, ["parcels"])
+    return salted_lookup(located, totals, point, [KEY]).drop(*point).fillna(0, ["parcels"])
 
 
 def _parcels_per_shape(outlined: DataFrame) -> DataFrame:
@@ -93,30 +110,31 @@ def _parcels_per_shape(outlined: DataFrame) -> DataFrame:
     parcels with three or more outlines ever need a group of their own.
     """
     pairs = outlined.select("parcel_id", "shape").distinct()
-    per_parcel = (
-        lookup(pairs, pairs.groupBy("shape").count(), ["shape"])
-        .groupBy("parcel_id")
-        .agg(F.max(F.struct("count", "shape"))["shape"].alias("main_shape"), F.count("*").alias("shapes"))
-    )
+    shared = materialize(with_group_values(pairs, ["shape"], "parcel_id", [F.count("*").alias("sharers")]))
+    per_parcel = [F.max(F.struct("sharers", "shape"))["shape"].alias("main_shape"), F.count("*").alias("shapes")]
     apart = F.when((F.col("shapes") > 2) & (F.col("shape") != F.col("main_shape")), F.col("parcel_id"))
     return (
-        lookup(pairs, per_parcel, ["parcel_id"])
+        with_group_values(shared, ["parcel_id"], "shape", per_parcel)
         .groupBy("shape", "main_shape", apart.alias("apart"))
         .agg(F.min("parcel_id").alias("parcel_id"), F.count("*").alias("parcels"))
         .drop("apart")
     )
 
 
-def link_cascade(links: DataFrame, parcels: DataFrame, geocodes: DataFrame) -> DataFrame:
+def link_cascade(
+    links: DataFrame, parcels: DataFrame, geocodes: DataFrame, parsed_links: DataFrame | None = None
+) -> DataFrame:
     """One parcel for each address, by the most trustworthy link_method that finds one.
 
-    The exact address comes first, then its spelling, then the next door's number. The outline comes last,
-    because many geocodes are only interpolated along their block.
+    The exact address comes first, then its plain number, the trained parser's links if they are given, its
+    spelling, and the next door's number. The outline comes last, because many geocodes are only interpolated.
     """
     links = materialize(links)
     unmatched_geocodes = geocodes.join(links.where(F.isnull("parcel_id")), KEY, "left_semi")
     attempts = {
         "address": matches(links),
+        "base_number": link_by_base_number(links, parcels),
+        **({} if parsed_links is None else {"parser": matches(parsed_links)}),
         "spelling": link_by_spelling(links, parcels),
         "nearest_number": link_by_nearest_number(links, parcels),
         "outline": matches(link_by_outline(unmatched_geocodes, parcels)),

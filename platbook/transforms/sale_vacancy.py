@@ -13,11 +13,11 @@ from platbook.operators.history import collapse_runs
 from platbook.operators.proximity import sum_within
 from platbook.operators.ranking import first_per_group, top_per_group
 from platbook.operators.skew import lookup
-from platbook.schemas import ADDRESS_MASTER, KEY, PERIOD
+from platbook.schemas import ADDRESS_MASTER, KEY, PARCEL_MASTER, PERIOD
 from platbook.sources.scratch import materialize
 from platbook.transforms.addresses import STATE_ONLY, keyed
 from platbook.transforms.linking import matches
-from platbook.transforms.ownership import acquisitions
+from platbook.transforms.ownership import acquisitions, ownership_periods
 from platbook.transforms.sales import IN_ORDER_OF_SALE, PARCEL, current_sales, parcel_sales
 from platbook.transforms.vacancy import VACANT, located_readings, occupancy, parcel_vacancy
 
@@ -93,11 +93,36 @@ def owners_of_vacant_parcels(sales: DataFrame, parcel_quarters: DataFrame, top:
     return ranked.select("start_date", "owner", "owner_rank", "parcels", "vacant_parcels")
 
 
-def address_master(addresses: DataFrame, geocodes: DataFrame, links: DataFrame, sales: DataFrame) -> DataFrame:
-    """One row per address of `addresses_with_vacancy`, with its location, parcel and that parcel's last sale."""
+def _last_sales(sales: DataFrame) -> DataFrame:
     newest_first = [F.desc(name) for name in IN_ORDER_OF_SALE]
-    last_sales = first_per_group(parcel_sales(sales, "amt_sale_price"), PARCEL, newest_first).withColumnsRenamed(
+    return first_per_group(parcel_sales(sales, "amt_sale_price"), PARCEL, newest_first).withColumnsRenamed(
         {"sale_id": "last_sale_id", "sale_date": "last_sale_date", "amt_sale_price": "last_sale_price"}
     )
-    properties = lookup(matches(links), last_sales, PARCEL)
+
+
+def address_master(addresses: DataFrame, geocodes: DataFrame, links: DataFrame, sales: DataFrame) -> DataFrame:
+    """One row per address of `addresses_with_vacancy`, with its location, parcel and that parcel's last sale."""
+    properties = lookup(matches(links), _last_sales(sales), PARCEL)
     return keyed(addresses).join(geocodes, KEY, "left").join(properties, KEY, "left").select(*ADDRESS_MASTER.names)
+
+
+def parcel_master(parcels: DataFrame, links: DataFrame, sales: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """One row per parcel on the roll: its addresses, owner, last sale, and vacancy in the latest quarter."""
+    latest = snapshots.agg(F.max("start_date")).first()[0]
+    start, is_vacant = F.col("start_date"), F.col("status") == VACANT
+    from_then_on = Window.partitionBy(*PARCEL).orderBy(start.desc())
+    quarters = parcel_vacancy(snapshots, links).withColumn("stays_vacant", F.min(is_vacant).over(from_then_on))
+    vacancy = quarters.groupBy(*PARCEL).agg(
+        F.max(F.when(start == latest, F.col("status"))).alias("status"),
+        F.min(F.when(F.col("stays_vacant"), start)).alias("vacant_since"),
+    )
+    facts = (
+        matches(links).groupBy(*PARCEL).agg(F.count("*").alias("addresses")),
+        ownership_periods(sales).where(F.isnull("until_date")).withColumnRenamed("from_date", "owned_since"),
+        _last_sales(sales),
+        vacancy.where(F.isnotnull("status")),
+    )
+    master = parcels.select(*PARCEL).distinct()
+    for fact in facts:
+        master = master.join(fact, list(PARCEL), "left")
+    return master.fillna({"addresses": 0, "status": "unknown"}).select(*PARCEL_MASTER.names)

@@ -1,11 +1,9 @@
-import os
-
 import pytest
 
 from platbook.session import build_session
 from platbook.settings import CROWDED_CELL_POINTS, GRAPH_CHUNK_ROWS, HOT_KEY_ROWS
 from tests.awkward_data import write_awkward_copy
-from tests.support import write_inputs
+from tests.support import sample_folder, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -44,17 +42,17 @@ def any_spark(request):
 
 @pytest.fixture(scope="session")
 def tiny_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import os
 from collections.abc import Iterable
 from datetime import date, timedelta
 from pathlib import Path
@@ -8,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -26,9 +28,17 @@ INPUT_TABLES = (
     "geocode_cache",
     "street_ranges",
     "link_reviews",
+    "address_labels",
+    "owner_reviews",
 )
 
 
+def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view on each input table that the folder has."""
     connection = duckdb.connect()

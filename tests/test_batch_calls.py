@@ -71,6 +71,27 @@ def test_outages_are_waited_out_but_not_forever(clock):
         BatchCaller(Flaky(4), DOUBLES, CallLimits()).answers(requests)
 
 
+class Hanging:
+    def __init__(self, ids):
+        self.ids = ids
+
+    def send(self, requests):
+        if requests["id"].isin(self.ids).any():
+            raise TimeoutError("no answer")
+        return pd.DataFrame({"double": requests["id"] * 2})
+
+
+@pytest.mark.parametrize("count, hanging", [(200, 0), (200, 77), (1, 0)])
+def test_a_request_that_hangs_fails_alone(clock, count, hanging):
+    answers = BatchCaller(Hanging([hanging]), DOUBLES, CallLimits()).answers(pa.table({"id": range(count)}))
+    assert answers["double"].to_pylist() == [None if n == hanging else 2 * n for n in range(count)]
+
+
+def test_a_service_that_answers_nothing_is_an_outage(clock):
+    with pytest.raises(TimeoutError):
+        BatchCaller(Hanging(range(200)), DOUBLES, CallLimits()).answers(pa.table({"id": range(200)}))
+
+
 class CannedConnection:
     """Takes the place of an HTTP connection. Its addresses and answers are made up for the tests."""
 

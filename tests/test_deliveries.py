@@ -5,13 +5,16 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from platbook.operators.validation import SchemaError, Validation
 from platbook.schemas import DATE, GEOCODE_RESULTS, WHOLE, define
 from platbook.sources import delimited, fixed_width
 from platbook.sources.folder import DataFolder
 from platbook.sources.inbox import FileInbox, TableInbox
+from platbook.sources.lines import read_lines
 from platbook.sources.manifest import SALE_FEED, Delivery
+from platbook.transforms.deliveries import REFUSE, load_action, sales_mapping_check
 from tests.support import assert_same_rows, frame, rows_of, write_delivery_files
 
 SPRING = date(2024, 4, 1), date(2024, 6, 30)
@@ -63,12 +66,67 @@ def test_files_and_landed_tables_give_the_same_rows(spark, tiny_data, tmp_path):
 def test_a_delivery_may_be_a_folder_of_compressed_parts(spark, tmp_path):
     (tmp_path / "spring").mkdir()
     (tmp_path / "spring" / "1.dat.gz").write_bytes(gzip.compress(b"a\r\nb\r\n"))
-    (tmp_path / "spring" / "2.dat").write_text("c")
+    (tmp_path / "spring" / "2 + 3.dat").write_text("c")
     (tmp_path / "summer.dat").write_text("d\n")
     deliveries = [Delivery("spring", *SPRING, {}), Delivery("summer.dat", *SUMMER, {})]
-    lines = fixed_width.read_lines(spark, str(tmp_path), deliveries)
-    expected = [("a", "spring"), ("b", "spring"), ("c", "spring"), ("d", "summer.dat")]
-    assert rows_of(lines, "line_text", "file_path") == expected
+    lines = read_lines(spark, str(tmp_path), deliveries)
+    assert rows_of(lines, "line_text", "file_path", "source_file", "line_id") == [
+        ("a", "spring", "spring/1.dat.gz", 1),
+        ("b", "spring", "spring/1.dat.gz", 2),
+        ("c", "spring", "spring/2 + 3.dat", 1),
+        ("d", "summer.dat", "summer.dat", 1),
+    ]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_is_read_by_many_tasks_with_its_quoted_line_breaks_intact(spark, tmp_path, line_end):
+    chance, text, expected = random.Random(2), f"A,B{line_end}", []
+    for _ in range(1_000):
+        row, record = ["".join(chance.choices(["a", ",", '"', "\n", "\r\n"], k=3)) for _ in range(2)], io.StringIO()
+        csv.writer(record).writerow(row)
+        expected.append((text.count("\n") + 1, *row))
+        text += record.getvalue().removesuffix("\r\n") + line_end
+    (tmp_path / "f.csv").write_bytes(text.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 2_000)
+    listed = [Delivery("f.csv", *SPRING, {"renames": {"A": "a", "B": "b"}}, ("A", "B"))]
+    assert read_lines(session, str(tmp_path), listed).select(F.spark_partition_id()).distinct().count() > 4
+    records = delimited.split_records(delimited.read_records(session, str(tmp_path), listed), listed, ["a", "b"])
+    assert rows_of(records, "record_id", "a", "b") == expected
+
+
+def test_a_stray_quote_harms_no_other_record(spark, tmp_path):
+    (tmp_path / "f.csv").write_text('A,B\nPIPE 12",x\n"two\nlines",y\n"never closed,z\nlast,w\n')
+    records = delimited.read_records(spark, str(tmp_path), [Delivery("f.csv", *SPRING, {})])
+    assert rows_of(records, "record_id") == [(2,), (3,), (5,), (6,)]
+
+
+def test_a_folder_whose_parts_order_their_columns_differently_is_refused(spark, tmp_path):
+    (tmp_path / "parts").mkdir()
+    (tmp_path / "parts" / "1.csv").write_text("A,B\nseller,buyer\n")
+    (tmp_path / "parts" / "2.csv").write_text("B,A\nbuyer,seller\n")
+    listed = Delivery("parts", *SPRING, {"renames": {"A": "a", "B": "b"}})
+    (opened,) = delimited.with_file_headers(spark, str(tmp_path), [listed])
+    assert opened.faults(["a", "b"]) == ["its parts have different headers"]
+    assert load_action(opened, {}) == REFUSE
+
+
+def test_output_columns_of_a_mapping_are_checked(spark):
+    spec = {"renames": {"A": "a", "B": "b", "C": "c"}, "out_cols": ["a", "c", "typo", "start_date"]}
+    delivery = Delivery("f", *SPRING, spec, header=("Note", "A", "B"))
+    assert delivery.faults(["a", "b", "c"]) == [
+        "it lacks the columns ['C']",
+        "its mapping has unknown output columns ['typo']",
+    ]
+    records = frame(spark, "file_path string, record_text string", [("f", ' ,x,""'), ("f", ",x"), ("other", "x,x,x")])
+    assert rows_of(sales_mapping_check([delivery], records, ["a", "b", "c", "start_date"]).drop("file_path")) == [
+        (None, "Note", "dropped", 1, 1),
+        ("a", "A", "mapped", 2, 2),
+        ("b", "B", "omitted", 3, 0),
+        ("c", "C", "missing", None, 0),
+        ("start_date", None, "stamped", None, 0),
+        ("typo", None, "unknown", None, 0),
+    ]
 
 
 def test_validation_modes(spark):

@@ -42,13 +42,6 @@ def test_standard_parts(check):
     )
 
 
-def test_split_direction(check):
-    check(
-        lambda name: F.struct(*address.split_direction(name)),
-        {"E RED OAK": ("E", "RED OAK"), "E": ("", "E"), "NE OAK": ("", "NE OAK"), None: ("", "")},
-    )
-
-
 def test_only_the_exact_box_name_is_excluded(check):
     check(address.is_street_address, {" PO BOX ": False, None: False, "po box": True, "P.O. BOX": True, "OAK": True})
 

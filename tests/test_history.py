@@ -85,7 +85,7 @@ def test_later_quarters_extend_runs_without_the_old_snapshots(any_spark):
     old, new = random_rows(2, range(2000, 2015)), random_rows(3, range(2015, 2024))
     runs = frame(any_spark, SCHEMA, plain_runs(old))
     unreadable = frame(any_spark, SCHEMA, old).where("raise_error('old snapshots were read') IS NULL")
-    updated = update_runs(runs, frame(any_spark, SCHEMA, new), F.lit(False), unreadable, TRACKING)
+    updated = update_runs(runs, frame(any_spark, SCHEMA, new), unreadable, TRACKING)
     assert_same_rows(updated, plain_runs(old + new))
 
 
@@ -93,9 +93,14 @@ def test_reissued_and_late_quarters_reopen_only_the_runs_that_cover_them(any_spa
     old, new = random_rows(4, range(2000, 2012)), random_rows(5, [2003, 2008])[:25]
     days = sorted({row[1] for row in new})
     kept = [row for row in old if row[1] not in days]
-    covers_one = F.exists(F.lit(days), lambda day: day.between(F.col("start_date"), F.col("end_date")))
     runs, arrived, earlier = (frame(any_spark, SCHEMA, rows) for rows in (plain_runs(old), new, kept))
-    assert_same_rows(update_runs(runs, arrived, covers_one, earlier, TRACKING), plain_runs(kept + new))
+    assert_same_rows(update_runs(runs, arrived, earlier, TRACKING, days, len(days)), plain_runs(kept + new))
+
+
+def test_late_rows_may_agree_with_a_run_or_split_it(any_spark):
+    old, new = random_rows(7, range(2000, 2012)), random_rows(8, range(1999, 2013))[:80]
+    runs, arrived, earlier = (frame(any_spark, SCHEMA, rows) for rows in (plain_runs(old), new, old))
+    assert_same_rows(update_runs(runs, arrived, earlier, TRACKING), plain_runs(old + new))
 
 
 def test_quarterly_presence_spans_any_number_of_years(spark):

@@ -1,20 +1,24 @@
 """What the jobs store and report, and how they behave when run twice or interrupted."""
 
+from functools import partial
+from types import SimpleNamespace
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from platbook.cli import main
 from platbook.jobs import geocode, history, ingest
-from platbook.jobs.tasks import TASKS
+from platbook.operators.batch_calls import CallLimits
 from platbook.plans.common import address_table, delivered_rows, offline_resolver
 from platbook.plans.definitions import definition
-from platbook.plans.loading.queries import run_all_tasks, run_phase_strict
+from platbook.plans.loading.queries import run_all_tasks, run_phase_strict, run_tasks_on_database
 from platbook.schemas import ADDRESSES, ANSWER
-from platbook.sources.geocoders import RehearsalGeocoder
+from platbook.sources.geocoders import CensusGeocoder, RehearsalGeocoder
 from platbook.sources.inbox import TableInbox
 from platbook.sources.warehouse import Warehouse
 from platbook.transforms.geocoding import with_flat_points
-from tests.support import assert_matches_definition, duck, frame, rows_of, write_delivery_files
+from tests.support import assert_matches_definition, duck, frame, quarter, rows_of, write_delivery_files
 
 
 @pytest.fixture
@@ -75,8 +79,33 @@ def test_all_tasks_build_on_each_other(spark, tiny_data):
         kept = size(connection, "geocodes WHERE geocode_method IS DISTINCT FROM 'unresolved'")
         matched = count(connection, "parcel_link", "match_score = 1")
         expected += [count(connection, "geocode_recovery") - kept, matched, 0]
-    assert run_all_tasks(spark, tiny_data).collect() == [
-        (task.name, order, task.phase, rows, True, None) for order, (task, rows) in enumerate(zip(TASKS, expected), 1)
+    names = ["sales_ingest", "snapshot_ingest", "state_history", "unique_addresses"]
+    names += ["geocode_incremental", "geocode_recovery", "parcel_link", "point_backfill"]
+    results = [(*result, True, None) for result in zip(names, range(1, 9), [1, 1, 1, 1, 2, 2, 2, 3], expected)]
+    assert run_all_tasks(spark, tiny_data).collect() == results
+
+    with embedded_database(spark) as database:
+        stored = Warehouse(spark, tiny_data, target=database)
+        database.replace("roll", stored.inputs.read("parcels").drop("outline"))
+        for name in ("property_sales", "geocodes"):
+            stored.table(name).append(stored.inputs.read(name))
+        outcome = run_tasks_on_database(spark, tiny_data, source=database, target=database, parcel_table="roll")
+        assert outcome.drop("table_rows").collect() == results
+        assert_matches_definition(stored.property_sales.read(), "sales_ingest", tiny_data)
+        assert outcome.first().table_rows == stored.property_sales.read().count()
+
+
+def test_a_strict_run_replaces_the_snapshots_if_every_line_is_sound(spark, inputs, tiny_data):
+    manifest = {n: pq.read_table(f"{tiny_data}/{n}.parquet").to_pylist() for n in ("deliveries", "field_references")}
+    path = next(delivery["file_path"] for delivery in manifest["deliveries"] if delivery["feed"] == "address")
+    old = [{"address_key": key, **quarter(2020, 1)} for key in (1, 2, 3)]
+    lines = [{"line_id": 1, "file_path": path, "line_text": "1"}]
+    data = inputs(**manifest, address_snapshots=old, snapshot_lines=lines)
+    assert run_phase_strict(spark, data).collect() == [
+        ("sales_ingest", 1, 0, 0, True, None),
+        ("snapshot_ingest", 2, 1, 1, True, None),
+        ("state_history", 3, 1, 1, True, None),
+        ("unique_addresses", 4, 1, 1, True, None),
     ]
 
 
@@ -166,9 +195,37 @@ class TestGeocoding:
             def send(self, requests):
                 return super().send(requests.assign(house_number="0"))
 
-        assert geocode.call_geocoder(town, addresses, RehearsalGeocoder).details["failed"] == 1
-        assert geocode.call_geocoder(town, addresses, Tolerant).details["failed"] == 0
-        assert rows_of(town.service_calls.read().where("latitude = 41"), "house_number") == [("5A",)]
+        assert geocode.call_geocoder(town, addresses, RehearsalGeocoder).where("error IS NOT NULL").count() == 1
+        calls = geocode.call_geocoder(town, addresses.where("address_key > 3"), Tolerant)
+        assert rows_of(calls, "house_number", "addresses", "latitude", "error") == [
+            ("3", 1, 41 + 3 / 1024, None),
+            ("5A", 1, 41, None),
+            ("6", 1, 41 + 6 / 1024, None),
+        ]
+
+    def test_an_outage_keeps_the_batches_that_were_answered(self, town, addresses, tmp_path):
+        def open_only_once():
+            if (tmp_path / "opened").exists():
+                raise ConnectionError("down")
+            (tmp_path / "opened").touch()
+            return RehearsalGeocoder()
+
+        with pytest.raises(Exception, match="down"):
+            geocode.call_geocoder(town, addresses, open_only_once, CallLimits(clients=1), batch_rows=2)
+        assert town.service_calls.read().count() == 2
+        assert geocode.call_geocoder(town, addresses, RehearsalGeocoder).count() == 4
+        assert town.service_calls.read().where("error IS NULL").count() == 3
+
+    def test_answers_of_the_http_client_reach_the_table(self, town, addresses):
+        def connect(host, timeout):
+            # A made-up answer takes the place of the service, so no connection is opened.
+            response = SimpleNamespace(status=200, read=lambda: b'0,3 OAK,Match,Exact,3 OAK,"-38.5,41.25"')
+            return SimpleNamespace(request=lambda *_: None, getresponse=lambda: response, close=lambda: None)
+
+        resolver = geocode.service_resolver(town, partial(CensusGeocoder, "https://geocoder.invalid", connect=connect))
+        geocode.append_geocodes(town, addresses.where("street_num = '3'"), resolver)
+        resolved = town.geocodes.read().where("geocode_method = 'resolver'")
+        assert rows_of(resolved, "address_key", "latitude") == [(3, 41.25), (4, 41.25)]
 
     def test_a_restart_finishes_what_a_stop_left(self, spark, tiny_data):
         warehouse = Warehouse(spark, tiny_data, start_empty=["geocodes"])

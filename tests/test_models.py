@@ -7,12 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from platbook.models import address_parser, link_match, owners, prices, street_segments, vacancy_risk
-from platbook.plans.common import address_table
+from platbook.models import address_parser, link_match, owners, parsed_links, prices, street_segments, vacancy_risk
+from platbook.plans.common import CITY, address_table
 from platbook.plans.definitions import definition
 from platbook.plans.models import queries
-from platbook.schemas import SALES, SNAPSHOTS
+from platbook.schemas import ADDRESSES, GEOCODES, SALES, SNAPSHOTS
 from platbook.sources.folder import DataFolder
+from platbook.transforms import linking, relinking
 from platbook.transforms.sales import market_sales, repeat_sales, sale_parcel_repair
 from platbook.transforms.vacancy import readings
 from tests.support import assert_same_rows, duck, frame, quarter, rows_of
@@ -42,6 +43,31 @@ def test_link_scores_separate_held_out_verdicts_without_seeing_them(data):
     assert_same_rows(link_match.score_reviews(flipped, *sources, cutoff).rows, scored.rows)
 
 
+def test_every_listing_of_a_parcel_is_graded(spark, data):
+    doors = [(10, "ASH"), (20, "MAPEL"), (30, "YEW")]
+    listings = [{"parcel_id": "p", "street_number": number, "street_name": name} for number, name in doors]
+    features = link_match.pair_features(
+        frame(spark, "address_key long, parcel_id string", [(1, "p")]),
+        frame(spark, ADDRESSES, [{"address_key": 1, "street_num": "20", "street_name": "MAPLE"}]),
+        frame(spark, data.read("parcels").schema, listings),
+        frame(spark, GEOCODES, []),
+    )
+    assert_same_rows(features.select("same_number", "name_likeness"), [(1.0, 0.6)])
+
+
+def test_very_dear_sales_are_learned_from_and_token_prices_do_little_harm(spark, data):
+    terms = {"term_of_sale": "MARKET", "is_multi_parcel_sale": "N"}
+    sold = [("house", 50_000, 2022)] * 200 + [("house", 1, 2022)] * 4 + [("tower", 9_000_000, 2022)] * 20
+    sales = [
+        {"sale_id": n, "parcel_id": lot, "amt_sale_price": price, "sale_date": date(year, 1, 1), **terms}
+        for n, (lot, price, year) in enumerate([("house", 1, 2023), ("tower", 1, 2023), *sold])
+    ]
+    lots = [{"parcel_id": "house", "floor_area": 1_000}, {"parcel_id": "tower", "floor_area": 90_000}]
+    parcels = frame(spark, data.read("parcels").schema, lots)
+    predicted = prices.predict_prices(frame(spark, SALES, sales), parcels, date(2023, 1, 1)).rows
+    assert [row[2] for row in rows_of(predicted)] == pytest.approx([50_000, 9_000_000], rel=0.1)
+
+
 def test_vacancy_risk_is_ranked_calibrated_and_blind_to_the_future(data):
     snapshots, origin = data.read("address_snapshots"), date(2023, 10, 1)
     rows = vacancy_risk.vacancy_risk(snapshots, origin).rows.collect()
@@ -117,26 +143,44 @@ def test_few_distinct_streets_get_a_segment_each(spark):
 
 @pytest.fixture(scope="module")
 def parser(data):
-    return address_parser.AddressParser.train(data.read("address_snapshots"))
+    return address_parser.AddressParser.train(data.read("address_labels").where("year(queued_on) < 2024"))
 
 
 def test_the_parser_handles_lines_and_streets_it_has_not_seen(spark, parser):
     # The lines and their misspellings are made up for the test.
     expected = {
-        "12 1/2 East Quillfeather Avenue, Apt 4": ("12 1/2", "E", "QUILLFEATHER", "AVE", "", "APT", "4"),
-        "40 - 44 n. red marrow st. #7": ("40-44", "N", "RED MARROW", "ST", "", "#", "7"),
-        "7 North St": ("7", "", "NORTH", "ST", "", "", ""),
-        "5A St Quentin Rd S": ("5A", "", "ST QUENTIN", "RD", "S", "", ""),
-        "Quillfeather Way Unit 2": ("", "", "QUILLFEATHER", "WAY", "", "UNIT", "2"),
-        "900 E FULADWODO": ("900", "E", "FULADWOOD", "", "", "", ""),
+        "12 1/2 East Quillfeather Avenue, Apt 4": ("12", "1/2", "", "E", "QUILLFEATHER", "AVE", "4"),
+        "40 - 44 n. red marrow st. #7": ("40", "", "44", "N", "RED MARROW", "ST", "7"),
+        "7 North St": ("7", "", "", "", "NORTH", "ST", ""),
+        "5A St Quentin Rd": ("5", "A", "", "", "ST QUENTIN", "RD", ""),
+        "Quillfeather Way Unit 2": ("", "", "", "", "QUILLFEATHER", "WAY", "2"),
+        "Unit 2B 900 Oak Srteet": ("900", "", "", "", "OAK", "ST", "2B"),
     }
     parsed = parser.parse(frame(spark, "line string", zip([*expected, " ", None])))
     assert {row[0]: row[1:] for row in rows_of(parsed, "line", *address_parser.PARTS)} == expected
 
 
+def test_the_parser_agrees_with_held_out_labels(data, parser):
+    labels = data.read("address_labels").where("year(queued_on) = 2024").dropna().withColumnRenamed("line_text", "line")
+    parsed = {row[0]: row[1:] for row in rows_of(parser.parse(labels), "line", *address_parser.PARTS)}
+    rows = rows_of(labels, "line", *address_parser.PARTS)
+    assert np.mean([parsed.get(row[0], ("",) * 7) == row[1:] for row in rows]) >= 0.95
+
+
+def test_parsed_links_keep_the_exact_ones_and_add_those_on_a_base_number(data, parser):
+    addresses, parcels = address_table(data), data.read("parcels")
+    parsed = parsed_links.link_mail_addresses(parser, addresses, parcels, CITY)
+    by_rules = linking.address_parcels(addresses, parcels, CITY)
+    found = set(rows_of(parsed, "address_key", "parcel_id"))
+    assert parsed.count() == by_rules.count()
+    for links, least in ((linking.matches(by_rules), 0.95), (relinking.link_by_base_number(by_rules, parcels), 0.85)):
+        assert np.mean([link in found for link in rows_of(links)]) >= least
+
+
 def test_parsing_finds_more_right_parcels_than_the_rules_do(data, parser):
     sales, parcels = data.read("property_sales"), data.read("parcels")
-    scored = address_parser.link_sale_addresses(parser, sales, parcels)
+    scored = parsed_links.link_sale_addresses(parser, sales, parcels, data.read("address_snapshots"))
+    assert_same_rows(scored.rows.select("sale_id"), sales.select("sale_id").dropna().distinct())
     assert scored.quality["same_street_name"] >= 0.98 and scored.quality["same_house_number"] >= 0.98
     truth = set(rows_of(sales.dropna(subset="parcel_id"), "sale_id", "parcel_id"))
     by_rules = sale_parcel_repair(sales.withColumn("parcel_id", F.lit("unknown")), parcels)
@@ -176,7 +220,27 @@ def test_owners_are_joined_by_evidence_and_not_by_likeness_alone(spark):
     ]
 
 
-def test_a_buyer_who_resells_under_a_similar_name_is_one_owner(spark, large_data):
+def test_short_firms_reordered_names_and_frequent_namesakes(spark):
+    # The names and their misspellings are made up for the test.
+    names = ["ACME LLC", "HALLOWAY, MARA"] * 10 + ["ACNE LLC", "HALLOWAY, SARA", "JOHN SMITH"] + ["SMITH, JOHN"] * 2
+    rows = [{"sale_id": n, "parcel_id": str(n), "grantee": name} for n, name in enumerate(names)]
+    resolved = owners.resolve_owners(frame(spark, SALES, rows)).where("name != owner")
+    assert rows_of(resolved, "name", "owner") == [("ACNE LLC", "ACME LLC"), ("JOHN SMITH", "SMITH, JOHN")]
+
+
+@pytest.fixture(scope="module")
+def owner_of(spark, large_data):
+    return dict(rows_of(queries.owner_resolution(spark, large_data), "name", "owner"))
+
+
+def test_owners_agree_with_the_verdicts_of_clerks(data, owner_of):
+    reviews = rows_of(data.read("owner_reviews").dropna(), "name_a", "name_b", "is_same")
+    judged = [(owner_of[a] == owner_of[b], same) for a, b, same in reviews if a in owner_of and b in owner_of]
+    assert np.mean([same for joined, same in judged if joined]) >= 0.9
+    assert np.mean([joined for joined, same in judged if same]) >= 0.85
+
+
+def test_a_buyer_who_resells_under_a_similar_name_is_one_owner(large_data, owner_of):
     handovers = f"""
         SELECT lag(grantee) OVER (PARTITION BY parcel_id ORDER BY sale_date, sale_id) AS buyer, grantor
         FROM ({definition("current_sales")})
@@ -185,5 +249,4 @@ def test_a_buyer_who_resells_under_a_similar_name_is_one_owner(spark, large_data
     """
     with duck(large_data) as connection:
         variants = connection.sql(handovers).fetchall()
-    owner_of = dict(rows_of(queries.owner_resolution(spark, large_data), "name", "owner"))
     assert np.mean([owner_of[buyer] == owner_of[seller] for buyer, seller in variants]) >= 0.98
