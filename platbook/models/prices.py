@@ -24,6 +24,7 @@ RECENT_YEARS = 3
 
 # A group's premium is shrunk as if it had this many more sales at no premium.
 SHRINKAGE = 3
+FOLDS = 5
 
 CELLS_PER_DEGREE = 256
 PREMIUM_GROUPS = ("property_class_code", "neighborhood", "ecf_neighborhood", "map_cell", "parcel_id")
@@ -43,13 +44,21 @@ def _building_features(cutoff: date) -> dict[str, Column]:
 
 
 def _with_premiums(rows: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Add the weighted mean `residual` of the other sales in each of a sale's groups. Null residuals don't count."""
+    """Add the weighted mean `residual` of the sales of other folds in each of a sale's groups.
+
+    A sale with a null residual is in no fold, and so learns from all. Leaving out only the sale itself would let
+    a regression read its own price back from a large group's mean.
+    """
     groups = F.posexplode(F.array(*PREMIUM_GROUPS)).alias("kind", "group")
-    weight = F.when(F.isnotnull("residual"), USUAL_ERROR / F.greatest(F.abs("residual"), F.lit(USUAL_ERROR)))
-    memberships = rows.select("sale_id", weight.alias("weight"), (weight * F.col("residual")).alias("pull"), groups)
-    memberships = memberships.fillna(0.0, ["weight", "pull"])
-    totals = memberships.groupBy("kind", "group").agg(F.sum("pull").alias("total"), F.sum("weight").alias("size"))
-    premium = (F.col("total") - F.col("pull")) / (F.col("size") - F.col("weight") + SHRINKAGE)
+    fold = F.when(F.isnotnull("residual"), F.pmod(F.hash("sale_id"), FOLDS)).alias("fold")
+    memberships = rows.select("sale_id", "residual", fold, groups)
+
+    def mean_without(left_out: int) -> Column:
+        weight = F.when(F.col("fold") != left_out, USUAL_ERROR / F.greatest(F.abs("residual"), F.lit(USUAL_ERROR)))
+        return F.sum(weight * F.col("residual")) / (F.sum(weight) + SHRINKAGE)
+
+    totals = memberships.groupBy("kind", "group").agg(F.array(*map(mean_without, range(FOLDS + 1))).alias("means"))
+    premium = F.get("means", F.coalesce("fold", F.lit(FOLDS)))
     names = [f"{group}_premium" for group in PREMIUM_GROUPS]
     by_kind = [F.max(F.when(F.col("kind") == kind, premium)).alias(name) for kind, name in enumerate(names)]
     premiums = lookup(memberships, totals, ["kind", "group"]).groupBy("sale_id").agg(*by_kind)
