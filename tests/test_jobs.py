@@ -61,7 +61,9 @@ def test_address_upsert_counts_its_changes(warehouse, tiny_data):
     assert (second.rows, second.details["updated"]) == (0, 0)
 
 
-def test_all_tasks_build_on_each_other(spark, tiny_data):
+@pytest.fixture(scope="module")
+def results(tiny_data):
+    """What the eight tasks must report, worked out by chaining their SQL definitions."""
     with duck(tiny_data) as connection:
 
         def store(table, name, columns="*"):
@@ -82,9 +84,14 @@ def test_all_tasks_build_on_each_other(spark, tiny_data):
         expected += [count(connection, "geocode_recovery") - kept, matched, 0]
     names = ["sales_ingest", "snapshot_ingest", "state_history", "unique_addresses"]
     names += ["geocode_incremental", "geocode_recovery", "parcel_link", "point_backfill"]
-    results = [(*result, True, None) for result in zip(names, range(1, 9), [1, 1, 1, 1, 2, 2, 2, 3], expected)]
+    return [(*result, True, None) for result in zip(names, range(1, 9), [1, 1, 1, 1, 2, 2, 2, 3], expected)]
+
+
+def test_all_tasks_build_on_each_other(spark, tiny_data, results):
     assert run_all_tasks(spark, tiny_data).collect() == results
 
+
+def test_all_tasks_give_the_same_in_a_database(spark, tiny_data, results):
     with embedded_database(spark) as database:
         stored = Warehouse(spark, tiny_data, target=database)
         database.replace("roll", stored.inputs.read("parcels").drop("outline"))
