@@ -90,7 +90,7 @@ def geocode_sales(
 ) -> Report:
     """Find a place for the sales that came without one and that earlier runs haven't tried."""
     sales = unlocated_sales(warehouse.property_sales.read())
-    locate = partial(locate_sales, parcels=parcels, street_ranges=street_ranges)
+    locate = partial(locate_sales, parcels=parcels, streets=geocoding.index_streets(street_ranges))
     return report("Sales geocoded", process_pending(sales, warehouse.sale_geocodes, ["sale_id"], locate, batch_rows))
 
 

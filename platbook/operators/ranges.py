@@ -1,34 +1,48 @@
 """Finding the narrowest range that holds a number, without pairing numbers with ranges."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platbook.operators.ranking import first_per_group
 from platbook.operators.skew import lookup
+from platbook.sources.scratch import materialize
 
 DIGITS = 9
 
 
-def narrowest_range(
-    numbers: DataFrame, ranges: DataFrame, keys: Sequence[str], number: str, low: str, high: str, tie_break: str
-) -> DataFrame:
-    """Join each distinct row of `numbers` to the narrowest range with equal keys and low <= number <= high.
+@dataclass(frozen=True)
+class RangeIndex:
+    """Ranges tiled with decimal blocks (1200 to 1319 is 12xx, 130x and 131x), of which each keeps its best range.
 
-    Numbers have up to nine digits and no sign; rows that no range holds are dropped. Each range is tiled
-    with decimal blocks (1200 to 1319 is 12xx, 130x and 131x) and each block keeps its best range. A number
-    then needs one lookup per block size in use, however many ranges overlap it.
+    A number then needs one lookup per block size in use, however many ranges overlap it.
     """
-    ranges = ranges.withColumn("_width", F.col(high).cast("decimal(20)") - F.col(low))
-    best_first = ["_width", tie_break]
-    block = [*keys, "_size", "_block"]
-    blocks = first_per_group(_tiled(ranges, F.col(low), F.col(high)), block, best_first)
-
-    sizes = blocks.groupBy(*keys).agg(F.collect_set("_size").alias("_sizes"))
-    probes = lookup(numbers, sizes, keys, "inner").withColumn("_size", F.explode("_sizes"))
-    fits = lookup(probes.withColumn("_block", F.floor(F.col(number) / F.col("_size"))), blocks, block, "inner")
-    return first_per_group(fits, numbers.columns, best_first).drop("_sizes", "_size", "_block", "_width")
+
+    blocks: DataFrame
+    keys: Sequence[str]
+    tie_break: str
+
+    @classmethod
+    def of(cls, ranges: DataFrame, keys: Sequence[str], low: str, high: str, tie_break: str) -> "RangeIndex":
+        """Tile the ranges now and store the blocks, so that any number of batches can share them."""
+        measured = ranges.withColumn("_width", F.col(high).cast("decimal(20)") - F.col(low))
+        tiles = _tiled(measured, F.col(low), F.col(high))
+        blocks = first_per_group(tiles, [*keys, "_size", "_block"], ["_width", tie_break])
+        return cls(materialize(blocks), keys, tie_break)
+
+    def narrowest(self, numbers: DataFrame, number: str) -> DataFrame:
+        """Join each distinct row of `numbers` to the narrowest range with equal keys and low <= number <= high.
+
+        Numbers have up to nine digits and no sign; rows that no range holds are dropped.
+        """
+        sizes = self.blocks.groupBy(*self.keys).agg(F.collect_set("_size").alias("_sizes"))
+        probes = lookup(numbers, sizes, self.keys, "inner").withColumn("_size", F.explode("_sizes"))
+        probes = probes.withColumn("_block", F.floor(F.col(number) / F.col("_size")))
+        fits = lookup(probes, self.blocks, [*self.keys, "_size", "_block"], "inner")
+        best = first_per_group(fits, numbers.columns, ["_width", self.tie_break])
+        return best.drop("_sizes", "_size", "_block", "_width")
 
 
 def _tiled(ranges: DataFrame, low: Column, high: Column) -> DataFrame:

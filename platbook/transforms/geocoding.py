@@ -1,6 +1,7 @@
 """Finding coordinates for addresses: from the cache first, and from a resolver for the rest."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from platbook.functions.address import address_line, house_number_value, is_stre
 from platbook.functions.geo import make_point
 from platbook.functions.logic import all_of
 from platbook.functions.text import cleaned, cleaned_columns
-from platbook.operators.ranges import narrowest_range
+from platbook.operators.ranges import RangeIndex
 from platbook.operators.ranking import first_per_group
 from platbook.operators.skew import lookup
 from platbook.operators.validation import Validation
@@ -95,19 +96,24 @@ def resolve_misses(looked_up: DataFrame, resolver: Resolver) -> DataFrame:
     return looked_up.where(is_located()).unionByName(resolved.select(*looked_up.columns))
 
 
-def locate_on_ranges(requests: DataFrame, street_ranges: DataFrame) -> DataFrame:
-    """Place each request along the narrowest house-number range of its street that holds its number.
-
-    Adds the interpolated point, the range's confidence and its range_id, all null without a fit.
-    """
+def index_streets(street_ranges: DataFrame) -> RangeIndex:
+    """The house-number ranges that have coordinates at both ends, by street."""
     street = ["street_name", "street_type", "zip_code"]
     ends = ["from_latitude", "from_longitude", "to_latitude", "to_longitude"]
     ranges = street_ranges.where(all_of(map(F.isnotnull, ends))).select(
         "range_id", *cleaned_columns(*street), "from_number", "to_number", *ends, "confidence"
     )
+    return RangeIndex.of(ranges, street, "from_number", "to_number", "range_id")
+
+
+def locate_on_ranges(requests: DataFrame, streets: RangeIndex) -> DataFrame:
+    """Place each request along the narrowest house-number range of its street that holds its number.
+
+    Adds the interpolated point, the range's confidence and its range_id, all null without a fit.
+    """
     numbered = requests.withColumn("number", house_number_value(F.col("house_number")))
-    doors = numbered.select(*street, "number").distinct()
-    fits = narrowest_range(doors, ranges, street, "number", "from_number", "to_number", "range_id")
+    doors = numbered.select(*streets.keys, "number").distinct()
+    fits = streets.narrowest(doors, "number")
 
     low, high = F.col("from_number").cast("double"), F.col("to_number").cast("double")
     along = F.coalesce(F.try_divide(F.col("number") - low, high - low), F.lit(0.5))
@@ -120,8 +126,8 @@ def locate_on_ranges(requests: DataFrame, street_ranges: DataFrame) -> DataFrame
 
 
 def range_resolver(street_ranges: DataFrame) -> Resolver:
-    """A resolver that works offline, from block data."""
-    return lambda requests: locate_on_ranges(requests, street_ranges)
+    """A resolver that works offline, from block data. The ranges are indexed here, once for all its calls."""
+    return partial(locate_on_ranges, streets=index_streets(street_ranges))
 
 
 def geocode_from_cache(addresses: DataFrame, cache: DataFrame) -> DataFrame:
@@ -129,7 +135,7 @@ def geocode_from_cache(addresses: DataFrame, cache: DataFrame) -> DataFrame:
 
 
 def geocode_by_street_range(addresses: DataFrame, street_ranges: DataFrame) -> DataFrame:
-    placed = locate_on_ranges(address_requests(addresses), street_ranges)
+    placed = locate_on_ranges(address_requests(addresses), index_streets(street_ranges))
     return placed.withColumn("geocode_method", _method(RESOLVER)).select(*GEOCODE_RESULTS.names, "range_id")
 
 

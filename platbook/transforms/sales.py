@@ -8,6 +8,7 @@ from platbook.functions.geo import has_valid_point
 from platbook.functions.text import cleaned_columns
 from platbook.operators.neighbours import RecentNeighbours
 from platbook.operators.ordered import Carry, along_groups
+from platbook.operators.ranges import RangeIndex
 from platbook.operators.ranking import exact_median, first_per_group
 from platbook.operators.skew import HotKeys, lookup, lookup_null_safe
 from platbook.schemas import SALE_FIELDS, SALES
@@ -79,14 +80,14 @@ def unlocated_sales(sales: DataFrame) -> DataFrame:
     return current.where(~has_valid_point()).drop("longitude", "latitude")
 
 
-def locate_sales(unlocated: DataFrame, parcels: DataFrame, street_ranges: DataFrame) -> DataFrame:
+def locate_sales(unlocated: DataFrame, parcels: DataFrame, streets: RangeIndex) -> DataFrame:
     """Place each sale at its parcel's centre (the least, if it has several), or else along its block."""
     point = F.struct("latitude", "longitude")
     centres = parcels.where(has_valid_point()).groupBy(*PARCEL).agg(F.min(point).alias("centre"))
     parsed = unlocated.select("sale_id", "parcel_id", *cleaned_columns("zip_code"), *standard_parts(F.col("address")))
     requests = parsed.withColumn("street_name", F.trim(address_line("direction", "street_name")))
     method = F.when(F.isnotnull("centre"), "parcel").when(is_located(), RESOLVER).otherwise(UNRESOLVED)
-    return lookup(locate_on_ranges(requests, street_ranges), centres, PARCEL).select(
+    return lookup(locate_on_ranges(requests, streets), centres, PARCEL).select(
         "sale_id",
         *(F.coalesce(f"centre.{axis}", axis).alias(axis) for axis in ("latitude", "longitude")),
         method.alias("geocode_method"),

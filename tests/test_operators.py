@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from platbook.operators import graph, incremental, similarity
 from platbook.operators.linkage import MatchRule, Side, link_records
 from platbook.operators.ordered import carry_across_tasks, carry_in_one_task
-from platbook.operators.ranges import narrowest_range
+from platbook.operators.ranges import RangeIndex
 from platbook.operators.ranking import exact_median, first_per_group
 from platbook.operators.skew import HotKeys, lookup
 from platbook.schemas import WHOLE, define
@@ -84,7 +84,7 @@ def test_narrowest_range(spark):
         number: [(high - low, id) for id, (low, high) in enumerate(spans) if low is not None and low <= number <= high]
         for number in numbers
     }
-    found = narrowest_range(asked, ranges, ["street"], "number", "low", "high", "id")
+    found = RangeIndex.of(ranges, ["street"], "low", "high", "id").narrowest(asked, "number")
     assert_same_rows(found.select("number", "id"), [(number, min(fit)[1]) for number, fit in fits.items() if fit])
 
 

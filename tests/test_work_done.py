@@ -8,12 +8,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from platbook.jobs import history, ingest
+from platbook.jobs import geocode, history, ingest
 from platbook.plans.geocoding.queries import point_backfill
 from platbook.sources.folder import read_stream
 from platbook.sources.inbox import TableInbox
+from platbook.sources.scratch import materialize
 from platbook.sources.warehouse import Warehouse
 from platbook.streaming.addresses import track_states
+from platbook.transforms.addresses import unique_addresses
+from platbook.transforms.geocoding import address_requests, range_resolver, street_addresses
 from platbook.transforms.relinking import link_by_outline
 from tests.support import plan_of
 
@@ -92,5 +95,25 @@ def test_no_task_gets_the_flats_that_share_an_outline_and_a_point(spark, measure
     assert max(max(rows) / sum(rows) for rows in work.dealt.values() if sum(rows) > 1_000) < 0.15
 
 
+def test_a_micro_batch_shuffles_only_the_geocodes_and_cache_entries_that_concern_it(spark, large_data, measured):
+    warehouse = Warehouse(spark, large_data)
+    stored, cache = warehouse.geocodes.read(), warehouse.geocode_cache.read()
+    addresses = street_addresses(unique_addresses(warehouse.address_snapshots.read()))
+    arrivals = materialize(addresses.join(stored, "address_key", "left_anti").limit(5))
+    no_answer = dict.fromkeys(["latitude", "longitude", "confidence"], F.lit(None).cast("double"))
+    with measured() as work:
+        geocode.append_few_geocodes(warehouse, arrivals, lambda requests: requests.withColumns(no_answer))
+    assert warehouse.geocodes.read().count() == stored.count() + 5
+    assert sum(map(sum, work.dealt.values())) < min(stored.count(), cache.count()) / 20
+
+
+def test_a_resolver_tiles_the_street_ranges_once(spark, tiny_data):
+    warehouse = Warehouse(spark, tiny_data)
+    street_ranges = warehouse.inputs.read("street_ranges")
+    answers = range_resolver(street_ranges)(address_requests(unique_addresses(warehouse.address_snapshots.read())))
+    assert answers.where(F.isnotnull("latitude")).count() > 0
+    assert not set(answers.inputFiles()) & set(street_ranges.inputFiles())
+
+
 def test_backfilled_points_need_no_join(spark, tiny_data):
     assert "Join" not in plan_of(point_backfill(spark, tiny_data))
