@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import accumulate
+from itertools import accumulate, product
 
 # HTML elements by kind. Any other element is inline.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -23,7 +23,7 @@ BLOCKS = PROSE | CONTAINERS
 ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDED_BY |= {"tr": {"td", "th", "tr"}} | dict.fromkeys([*HEADINGS, "p"], HEADINGS)
 
-# What tags, and words in `class`, `id` and `role`, commonly say about an element's part in the page.
+# What tags, and words in `class`, `id`, `role` and `itemprop`, commonly say about an element's part in the page.
 CUE_TAGS = {
     "article": "content", "main": "content", "nav": "menu", "menu": "menu", "header": "header", "footer": "footer",
     "aside": "sidebar", "form": "form", "dialog": "notice",
@@ -39,9 +39,20 @@ CUE_WORDS = {
     "header": "banner head header logo masthead topbar",
     "content": "article content entry main post story",
 }
-_CUE_OF_WORD = {word: cue for cue, words in CUE_WORDS.items() for word in words.split()}
+# Names are often run together, as in 'leftsidebar' or 'commentbox'.
+_PREFIXES = ("", "left", "main", "page", "reader", "right", "site", "top", "user")
+_SUFFIXES = ("", "area", "bar", "block", "box", "container", "list", "section", "slot", "wrap", "wrapper")
+_CUE_OF_WORD = {
+    "".join(parts): cue for cue, words in CUE_WORDS.items() for parts in product(_PREFIXES, words.split(), _SUFFIXES)
+}
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_STATE_NAMES = re.compile(r"(?<!\S)(?:has|no|with|is|tag|category)[-_]\S+")
+# Names like 'has-sidebar', 'margin-bottom' and 'comments-open' give an element's state or looks, not its part.
+_STATE_NAMES = re.compile(
+    r"(?<!\S)(?:(?:has|no|with|is|tag|category|align|border|margin|padding)[-_]\S+|comments[-_](?:open|closed))"
+)
+_COMMENTS_TITLE = re.compile(
+    r"(?:\d+ |reader |user )?comments?(?: \(\d+\))?|\d+ (?:replies|responses)|leave a (?:comment|reply)", re.IGNORECASE
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -144,6 +155,8 @@ def described_blocks(html: str | None) -> tuple[list[str], list[list[str]]]:
     """The texts of a page's blocks in page order, and the features of each."""
     page = Page((html or "").removeprefix("\ufeff"))
     blocks = page.blocks
+    _name_comment_threads(page)
+    _unname_wrappers(page)
     _inherit(page)
     core, story = _densest_container(blocks), _headline_container(blocks)
     marked = any(block.element.cues == {"content"} for block in blocks)
@@ -182,21 +195,56 @@ def _cue(tag: str, attrs: list[tuple[str, str | None]]) -> str | None:
     values = {name: value or "" for name, value in attrs}
     if "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
         return "hidden"
+    if tag in CONTAINERS and (label := values.get("aria-label")):
+        if _COMMENTS_TITLE.fullmatch(label):
+            return "comments"
+        if _CUE_OF_WORD.get(label.lower()) == "advert":
+            return "advert"
     # A heading's id usually spells its own words.
-    naming = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
+    naming = ("class", "role") if tag in HEADINGS else ("class", "role", "itemprop", "id")
     names = _STATE_NAMES.sub("", " ".join(values.get(name, "") for name in naming))
     found = {own, *(_CUE_OF_WORD.get(part.lower()) for part in _NAME_PARTS.findall(names))}
     return next((cue for cue in CUE_WORDS if cue in found), None)
 
 
-def _inherit(page: Page) -> None:
-    """Pass tags and cues down. An element with the headline and most of the text is a wrapper, whatever its name."""
+def _name_comment_threads(page: Page) -> None:
+    """An unnamed container that opens with a heading like '12 comments' holds comments."""
+    for number, block in enumerate(page.blocks):
+        tag, container = block.element.block.tag, block.element.container
+        opens_unnamed = container.first == number and container.cue is None
+        if opens_unnamed and tag in HEADINGS and tag != "h1" and _COMMENTS_TITLE.fullmatch(block.text):
+            container.cue = "comments"
+
+
+def _unname_wrappers(page: Page) -> None:
+    """Take the cue from elements that wrap the article, such as a form around the page or a 'sidebar-right' layout.
+
+    A wrapper holds the `main` element, or most of the text together with the headline or all named content.
+    """
     chars = [0, *accumulate(len(block.text) for block in page.blocks)]
     headlines = [0, *accumulate(block.element.block.tag == "h1" for block in page.blocks)]
+    around_main: set[Element] = set()
+    contents: Counter[Element] = Counter()
+    for element in reversed(page.elements[1:]):
+        if element.tag == "main" or element in around_main:
+            around_main |= {element, element.parent}
+        contents[element.parent] += contents[element] + (element.cue == "content")
+    for element in page.elements[1:]:
+        if element.cue in (None, "content", "header"):
+            continue
+        has_most_text = chars[element.end] - chars[element.first] > 0.6 * chars[-1]
+        has_headline = headlines[element.end] > headlines[element.first]
+        # Comments and asides have articles of their own.
+        is_layout = element.cue in ("sidebar", "form") and element.tag != "aside" and not headlines[-1]
+        has_content = is_layout and 0 < contents[element] == contents[page.elements[0]]
+        if element in around_main or (has_most_text and (has_headline or has_content)):
+            element.cue = None
+
+
+def _inherit(page: Page) -> None:
+    """Pass tags and cues down."""
     for element in page.elements[1:]:
         tags, cues, cue = element.parent.tags, element.parent.cues, element.cue
-        if cue not in (None, "content", "header") and headlines[element.end] > headlines[element.first]:
-            cue = None if chars[element.end] - chars[element.first] > 0.6 * chars[-1] else cue
         element.tags = tags | {element.tag} if element.tag in BLOCKS and element.tag not in tags else tags
         element.cues = cues | {cue} if cue else cues
 

@@ -35,6 +35,15 @@ LAYOUTS = [
     f"<div role=navigation>{LINKS}</div><div role=main>{ARTICLE}</div><div role=complementary>{CHATTER}</div>",
     f"<nav>{LINKS}</nav>{ARTICLE}<footer>{CHATTER}</footer>",
     ARTICLE,
+    f"<nav>{LINKS}</nav><article class='post comments-open'>{ARTICLE}</article><div id=comments>{CHATTER * 8}</div>",
+    f"<div class=content-sidebar-wrap><main>{ARTICLE}</main><aside>{CHATTER}</aside></div><footer>{CHATTER * 12}",
+    f"<div id=topmenu>{LINKS}</div><div id=maincontent>{ARTICLE}<div class=adbox>{CHATTER}</div></div>"
+    f"<div id=usercomments>{CHATTER * 6}</div><div id=leftsidebar>{CHATTER}</div><div id=pagefooter>{CHATTER}</div>",
+    f"<main><div>{ARTICLE}</div><section aria-label='Reader comments'>{CHATTER * 6}</section>"
+    f"<div aria-label=Advertisement>{CHATTER}</div></main>",
+    f"<div><div itemprop=articleBody>{ARTICLE}</div><div itemprop=comment>{CHATTER * 7}</div></div>",
+    f"<div>{LINKS}</div><div>{ARTICLE}</div><div><h3>12 Comments</h3>{CHATTER * 6}</div>",
+    "<article>" + ARTICLE.replace("<p>", "<p class=margin-bottom>"),
 ]
 
 
@@ -87,6 +96,16 @@ def test_article_is_found_in_hand_written_layouts(spark, model):
     assert extracted(spark, model, LAYOUTS) == [EXPECTED] * len(LAYOUTS)
 
 
+def test_article_without_a_headline_is_found_in_a_wrapper_named_like_furniture(spark, model):
+    body = f"<p>{FIRST}</p><p>{SECOND}</p>"
+    pages = [
+        f"<div class='layout sidebar-right'><article>{body}</article><aside>{CHATTER}</aside></div>",
+        f"<form><nav>{LINKS}</nav><main>{body}</main></form>",
+        f"<article>{body}</article><div class=sidebar><article>{CHATTER * 9}</article></div>",
+    ]
+    assert extracted(spark, model, pages) == [f"{FIRST}\n{SECOND}"] * len(pages)
+
+
 def test_held_out_starter_pages(spark, model):
     pages = starter_pages(spark, 300, seed=1).withColumnRenamed("text", "truth")
     rows = extract_main_text(pages, model).collect()
