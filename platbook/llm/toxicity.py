@@ -99,7 +99,7 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, examples_per_class: int = 5_000, max_terms: int = 5_000, neighbours: int = 15
+    docs: DataFrame, labels: DataFrame, examples_per_class: int = 5_000, neighbours: int = 15
 ) -> ToxicityModel:
     """Learn from `labels` (doc_id, toxic), using at most `examples_per_class` documents of each label.
 
@@ -110,7 +110,7 @@ def fit_toxicity_model(
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     examples, class_sizes = _examples(texts, labels, examples_per_class)
-    space = _weighted(texts, _selected_terms(examples, max_terms))
+    space = _weighted(texts, _selected_terms(examples))
 
     def vectors(column: pa.Array) -> dict[str, Sequence]:
         return dict(zip(("present", "weights"), zip(*map(space.vector, column.to_pylist()))))
@@ -158,8 +158,8 @@ def _examples(texts: DataFrame, labels: DataFrame, per_class: int) -> tuple[Data
     return materialize(originals.select("doc_id", "text", "toxic")), np.array([sizes.get(0, 0), sizes.get(1, 0)])
 
 
-def _selected_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms that are significantly and markedly more frequent in toxic examples, strongest first."""
+def _selected_terms(examples: DataFrame) -> list[str]:
+    """All terms that are significantly and markedly more frequent in the sample's toxic texts, strongest first."""
     n_toxic, n_clean = examples.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
 
     def distinct_terms(column: pa.Array) -> dict[str, Sequence]:
@@ -176,7 +176,7 @@ def _selected_terms(examples: DataFrame, max_terms: int) -> list[str]:
     g = 2 * (split - log_likelihood(F.lit(n_toxic), F.lit(n_clean)))
     bar = min(MIN_G, 2 * math.log(1 + n_toxic + n_clean))
     telling = table.where((g >= bar) & (toxic * n_clean >= MIN_LIFT * clean * n_toxic))
-    return [row.term for row in telling.orderBy(g.desc(), "term").take(max_terms)]
+    return [row.term for row in telling.orderBy(g.desc(), "term").collect()]
 
 
 def _weighted(texts: DataFrame, terms: Sequence[str]) -> TermSpace:
