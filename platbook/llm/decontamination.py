@@ -52,7 +52,9 @@ def drop_contaminated(
 
 def _occurrences(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, index_chars: int) -> DataFrame:
     keyed = docs.select(row_key("text").alias("key"), valid_text("text").alias("text"))
-    items = benchmark.select("item_id", valid_text("text").alias("text")).where(F.col("text").isNotNull())
+    items = benchmark.select("item_id", valid_text("text").alias("text"))
+    # Without the items that are never searched, the bound on an index's characters also bounds its rows.
+    items = items.where(F.length("text") >= tolerance.min_chars)
     key_type, id_type = keyed.schema["key"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()
 
     def scan(part: pa.Table) -> DataFrame:
