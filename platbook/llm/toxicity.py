@@ -104,9 +104,9 @@ def fit_toxicity_model(
     """Learn from `labels` (doc_id, toxic), using at most `examples_per_class` documents of each label.
 
     Document frequencies are counted over all of `docs`. Near copies among the examples count once, or their words
-    would all seem to predict their label. Labels that are null or have no text are ignored, and a document
-    labelled both ways is toxic. Scores are calibrated on leave-one-out votes, to the classes' true shares.
-    Without any example, every text scores 0.5.
+    would all seem to predict their label. Labels that are null or have no text are ignored, a document labelled
+    both ways is toxic, and rows that share an id give one example, their longest text. Scores are calibrated on
+    leave-one-out votes, to the classes' true shares. Without any example, every text scores 0.5.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     examples, class_sizes = _examples(texts, labels, examples_per_class)
@@ -151,7 +151,9 @@ def _examples(texts: DataFrame, labels: DataFrame, per_class: int) -> tuple[Data
     clean, toxic = (
         known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(per_class) for label in (0, 1)
     )
-    sample = materialize(MinHash(shingle_words=2).sketch(texts.join(F.broadcast(clean.union(toxic)), "doc_id")))
+    chosen = texts.join(F.broadcast(clean.union(toxic)), "doc_id")
+    longest = F.max(F.struct(F.length("text"), "text"))["text"].alias("text")
+    sample = materialize(MinHash(shingle_words=2).sketch(chosen.groupBy("doc_id", "toxic").agg(longest)))
     banded = sample.select("doc_id", "toxic", F.explode("bands").alias("band"))
     copies = links_by_shared_value(banded, "doc_id", ["toxic", "band"]).where(F.col("node") != F.col("parent"))
     originals = sample.where(F.col("n_shingles") > 0).join(copies, F.col("doc_id") == F.col("node"), "left_anti")

@@ -82,6 +82,13 @@ def test_no_labels_one_label_and_no_rows(spark):
     assert all(row.score < 0.5 for row in score_toxicity(docs, all_clean).collect())
 
 
+def test_rows_that_share_an_id_stay_within_the_bound_on_examples(spark):
+    chance = random.Random(15)
+    docs = documents(spark, [*((1, prose(chance, 9)) for _ in range(300)), (1, None), (2, "other words")])
+    fitted = fit_toxicity_model(docs, frame(spark, LABELS, [(1, 1), (2, 0)]), examples_per_class=1)
+    assert fitted.counts.sum(axis=0).tolist() == [1, 1]
+
+
 def test_held_out_precision_recall_and_calibration(spark, large_data):
     labels = spark.read.parquet(f"{large_data}/labels.parquet")
     rows = toxicity_scores(spark, large_data).join(labels, "doc_id").collect()
