@@ -60,9 +60,10 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from rows of (text, lang). Rows with a null, or labelled 'und', are ignored.
 
-    The training sample is about `rows_per_language` rows, picked by a hash of their text, for each of the
-    `max_languages` most frequent labels. The languages share `max_nodes` equally and keep their most frequent
-    nodes, which bounds the model at about 50 bytes per node. Rarer contexts are coded through escapes.
+    The training sample is at most about `rows_per_language` texts, picked by their hash, for each of the
+    `max_languages` most frequent labels. A text is learnt once, however many copies it has. The languages share
+    `max_nodes` equally and keep their most frequent nodes, which bounds the model at about 50 bytes per node.
+    Rarer contexts are coded through escapes.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 0 to {MAX_ORDER}.")
@@ -73,7 +74,7 @@ def fit_language_model(
 
     sizes = F.map_from_arrays(F.lit(list(documents)), F.lit(list(documents.values())))
     sample = rows.where(F.pmod(F.xxhash64("text"), F.try_element_at(sizes, "lang")) < rows_per_language)
-    nodes = _node_counts(sample.dropna().select("lang", valid_text("text").alias("text")), order)
+    nodes = _node_counts(sample.dropna().select("lang", valid_text("text").alias("text")).distinct(), order)
     # Among equal counts the shorter node comes first, so no node outlives its suffix.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "node"))
     kept = nodes.withColumn("rank", rank).where(F.col("rank") <= max_nodes // len(documents)).toArrow()

@@ -89,6 +89,13 @@ def test_ties_pruned_trees_and_missing_labels(spark):
     assert identify_languages(nothing, blank).count() == 0
 
 
+def test_copies_of_a_text_do_not_bend_the_model(spark):
+    rows = [(1, "abra cadabra", "aa"), (2, "accept all cookies", "aa")]
+    docs, flooded = (documents(spark, rows + rows[1:] * copies, "lang string") for copies in (0, 500))
+    plain, after_flood = (identify_languages(docs, fit_language_model(taught)) for taught in (docs, flooded))
+    assert rows_of(after_flood, "doc_id", "bits_per_byte") == rows_of(plain, "doc_id", "bits_per_byte")
+
+
 def test_held_out_accuracy(spark, small_data):
     rows = document_languages(spark, small_data).join(spark.read.parquet(f"{small_data}/documents.parquet"), "doc_id")
     rows = rows.select("doc_id", "held_out", "lang", "lang_pred").collect()
