@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import accumulate, product
@@ -46,6 +47,7 @@ _CUE_OF_WORD = {
     "".join(parts): cue for cue, words in CUE_WORDS.items() for parts in product(_PREFIXES, words.split(), _SUFFIXES)
 }
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_LETTERS = re.compile(r"[a-z]+")
 # Names like 'has-sidebar', 'margin-bottom' and 'comments-open' give an element's state or looks, not its part.
 _STATE_NAMES = re.compile(
     r"(?<!\S)(?:(?:has|no|with|is|tag|category|align|border|margin|padding)[-_]\S+|comments[-_](?:open|closed))"
@@ -68,6 +70,7 @@ class Element:
     cue: str | None
     parent: "Element | None"
     first: int
+    attrs: Sequence[tuple[str, str | None]] = ()
     end: int = 0
     block: "Element | None" = None
     container: "Element | None" = None
@@ -114,7 +117,7 @@ class Page(HTMLParser):
             self._pop()
         if tag not in VOID:
             parent = self._top
-            self._top = element = Element(tag, _cue(tag, attrs), parent, len(self.blocks))
+            self._top = element = Element(tag, _cue(tag, attrs), parent, len(self.blocks), attrs)
             element.block = element if tag in BLOCKS else parent.block
             element.container = element if tag in CONTAINERS else parent.container
             self.elements.append(element)
@@ -156,6 +159,7 @@ def described_blocks(html: str | None) -> tuple[list[str], list[list[str]]]:
     page = Page((html or "").removeprefix("\ufeff"))
     blocks = page.blocks
     _name_comment_threads(page)
+    _unname_chapters(page)
     _unname_wrappers(page)
     _inherit(page)
     core, story = _densest_container(blocks), _headline_container(blocks)
@@ -216,6 +220,23 @@ def _name_comment_threads(page: Page) -> None:
             container.cue = "comments"
 
 
+def _unname_chapters(page: Page) -> None:
+    """Ignore an id like 'social-life' or 'legal-status' that only spells the heading of a chapter of prose.
+
+    Comments, adverts and notices keep their cue, as do boxes of links or forms, and ids made of cue words alone.
+    """
+    unlinked = [0, *accumulate(len(block.text) - 3 * block.link_chars for block in page.blocks)]
+    around_form = {element.parent.container for element in page.elements if element.tag in ("form", "input")}
+    for element in page.elements:
+        if element.cue not in ("sidebar", "footer", "header", "form") or element.end - element.first < 2:
+            continue
+        heading, name = page.blocks[element.first], _LETTERS.findall((dict(element.attrs).get("id") or "").lower())
+        spells_heading = heading.element.block.tag in HEADINGS and name == _LETTERS.findall(heading.text.lower())
+        is_prose = unlinked[element.end] > unlinked[element.first + 1] and element not in around_form
+        if spells_heading and is_prose and not all(word in _CUE_OF_WORD for word in name):
+            element.cue = _cue(element.tag, [attr for attr in element.attrs if attr[0] != "id"])
+
+
 def _unname_wrappers(page: Page) -> None:
     """Take the cue from elements that wrap the article, such as a form around the page or a 'sidebar-right' layout.
 

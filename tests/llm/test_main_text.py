@@ -106,6 +106,23 @@ def test_article_without_a_headline_is_found_in_a_wrapper_named_like_furniture(s
     assert extracted(spark, model, pages) == [f"{FIRST}\n{SECOND}"] * len(pages)
 
 
+@pytest.mark.parametrize(
+    "name, inside, kept",
+    [
+        ("Social life", f"<p>{SECOND}</p>", True),
+        ("Legal status", f"<p>{SECOND}</p>", True),
+        ("Side effects", f"<p>{SECOND}</p>", True),
+        ("Related stories", LINKS, False),
+        ("Subscribe today", f"{CHATTER}<form><input></form>", False),
+        ("Newsletter", CHATTER, False),
+        ("Your comments", CHATTER, False),
+    ],
+)
+def test_chapter_whose_id_spells_its_heading_is_told_from_furniture(spark, model, name, inside, kept):
+    page = f"<article>{ARTICLE}<section id={name.lower().replace(' ', '-')}><h2>{name}</h2>{inside}</section></article>"
+    assert extracted(spark, model, [page]) == [EXPECTED + f"\n{name}\n{SECOND}" * kept]
+
+
 def test_held_out_starter_pages(spark, model):
     pages = starter_pages(spark, 300, seed=1).withColumnRenamed("text", "truth")
     rows = extract_main_text(pages, model).collect()
