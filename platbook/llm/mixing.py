@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platbook.llm.columns import quotient, row_key, word_count
+from platbook.llm.copies import numbered_copies
 from platbook.llm.offsets import total_before, with_offset
 from platbook.operators.skew import lookup
 from platbook.sources.scratch import materialize, materialize_counted
@@ -67,7 +68,7 @@ class Mix:
         """Per input row: `doc_id`, `source`, `size`, `source_size`, `target`, words `taken` and its `first_slot`."""
         place = ["stream", "offset", "size"]
         used = self.pieces.groupBy(*place).agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
-        rows = lookup(self.documents.join(used, place, "left"), self.sources, ["stream"]).fillna(0, "taken")
+        rows = lookup(lookup(self.documents, used, place), self.sources, ["stream"]).fillna(0, "taken")
         return rows.select("key.doc_id", "source", "size", "source_size", "target", "taken", "first_slot")
 
     def draw(self, docs: DataFrame) -> DataFrame:
@@ -95,14 +96,19 @@ def plan_mix(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> Mix:
     """
     # Wrapped in a struct, the null source joins like any other.
     stream = F.struct(F.col("source").cast("string").alias("source")).alias("stream")
-    sized, n_rows = materialize_counted(docs.select(_key().alias("key"), stream, word_count("text").alias("size")))
-    totals = sized.groupBy("stream").agg(F.sum("size").alias("source_size")).select("*", "stream.source")
+    rows = docs.select(_key().alias("key"), stream, word_count("text").alias("size"))
+    # Identical rows would all be sorted in one stripe, so they are placed as one and told apart afterwards.
+    sized, n_distinct = materialize_counted(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
+    words = F.col("size") * F.col("copies")
+    totals = sized.groupBy("stream").agg(F.sum(words).alias("source_size")).select("*", "stream.source")
     weighted = totals.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
     sources = materialize(_with_targets(weighted, recipe).withColumn("quota", F.round("target").cast("long")))
 
     shuffled = sized.withColumn("draw", F.xxhash64(F.lit(recipe.seed), "key"))
-    stripe = F.pmod("draw", _stripes(n_rows))
-    documents = materialize(with_offset(shuffled, F.col("size"), ["stream"], stripe, ["draw", "key"]).drop("draw"))
+    placed = with_offset(shuffled, words, ["stream"], F.pmod("draw", _stripes(n_distinct)), ["draw", "key"])
+    copies = numbered_copies(placed, "draw", sized.agg(F.max("copies")).first()[0] or 0)
+    own_offset = (F.col("offset") + F.col("copy") * F.col("size")).alias("offset")
+    documents = materialize(copies.select("stream", "key", "size", own_offset))
 
     n_blocks = quotient(F.col("quota") + recipe.block_words - 1, recipe.block_words)
     slots = schedule(sources.select("stream", n_blocks.alias("blocks")))

@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platbook.llm.columns import quotient
+from platbook.llm.copies import numbered_copies
 from platbook.llm.offsets import with_offset
 from platbook.sources.filesystem import literal_path
 from platbook.sources.scratch import materialize
 
-# So many buckets have their offsets added up in one task, and so many copies of a row are numbered in one.
+# So many buckets have their offsets added up in one task.
 RUN_LENGTH = 4_096
 
 
@@ -48,7 +49,7 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_size: Buck
 
     if most_copies > 1:
         distinct = materialize(packed.groupBy("row").agg(F.count("*").alias("copies")).select("*", content))
-        rows, outline = (_numbered_copies(side, most_copies) for side in (distinct, distinct.drop("row")))
+        rows, outline = (numbered_copies(side, "content", most_copies) for side in (distinct, distinct.drop("row")))
     else:
         only_copy = F.lit(0).cast("long").alias("copy")
         rows, outline = packed.select("row", content, only_copy), census.select("content", only_copy)
@@ -87,18 +88,6 @@ def fisher_yates_place(index: Column, count: Column, seed: Column) -> Column:
     )
 
 
-def _numbered_copies(distinct: DataFrame, most_copies: int) -> DataFrame:
-    """Repeat each row `copies` times, with a `copy` number. Very many copies are made in many tasks."""
-    runs = distinct.withColumn("run", F.lit(0).cast("long"))
-    if most_copies > RUN_LENGTH:
-        further = F.explode(F.sequence(F.lit(RUN_LENGTH), F.col("copies") - 1, F.lit(RUN_LENGTH)))
-        frequent = distinct.where(F.col("copies") > RUN_LENGTH).withColumn("run", further)
-        tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        runs = runs.unionByName(frequent.repartition(tasks, "content", "run"))
-    last = F.least(F.col("run") + RUN_LENGTH, F.col("copies")) - 1
-    return runs.withColumn("copy", F.explode(F.sequence("run", last)))
-
-
 def _shuffled_buckets(rows: DataFrame, outline: DataFrame, seed: int) -> DataFrame:
     """Add each row's `position` in the whole order. `outline` has the same buckets as `rows`, but is cheap to read."""
     counts = outline.groupBy("bucket").count()

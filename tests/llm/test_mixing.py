@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 
+from platbook.llm.copies import COPIES_AT_ONCE
 from platbook.llm.mixing import Recipe, named_weights, plan_mix, repeating_weights, schedule
 from platbook.llm.queries import source_mix
 from tests.llm.support import ODD_TEXTS, documents, words_of
@@ -88,6 +89,15 @@ def test_drawn_documents_are_whole_and_repeated_by_epoch(spark):
     assert rows_of(drawn, "doc_id", "text") == [(1, "a b"), (1, "a b"), (2, "a b c d")]
 
 
+def test_very_many_identical_rows_each_get_a_place_of_their_own(cramped_spark):
+    copies = 2 * COPIES_AT_ONCE + 5
+    rows = [(None, "a b", "hot")] * copies + [(1, "c d", "hot"), (2, "e " * 9_000, "cold")]
+    mix = plan_mix(documents(cramped_spark, rows, "source string"), repeating_weights(5, 2, 1), RECIPE)
+    offsets = sorted(row.offset for row in mix.documents.where("stream.source = 'hot'").collect())
+    assert offsets == list(range(0, 2 * copies + 2, 2))
+    assert_on_target(mix.usage().collect())
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_corpus_without_words(spark, rows):
     usage = plan_mix(documents(spark, rows, "source string"), repeating_weights(1)).usage()

@@ -58,6 +58,7 @@ def test_odd_rows_are_all_kept(spark, rows):
 
 def test_identical_rows_are_scattered_over_all_shards(spark, monkeypatch):
     monkeypatch.setattr(sharding, "RUN_LENGTH", 16)
+    monkeypatch.setattr("platbook.llm.copies.COPIES_AT_ONCE", 16)
     rows = [(0, "copy")] * 1_000 + [(number, "other") for number in range(1, 2_001)]
     sharded = assign_shards(documents(spark, rows), 10, bucket_size=BucketSize(rows=50))
     placed = sharded.collect()
