@@ -84,7 +84,7 @@ def remove_repeated_passages(
     buckets = max((text_bytes or 0) // TEXT_BYTES_PER_BUCKET, 4 * partitions)
 
     def with_marks(rows: DataFrame, name: str, find: Callable, settle: _Settle) -> DataFrame:
-        verdicts = _exchange(rows, find, settle, buckets)
+        verdicts = _exchange(rows, find, settle, buckets, partitions)
         together = verdicts.select(F.struct(*_DOCUMENT).alias("document"), "mark").repartition("document")
         marks = together.groupBy("document").agg(F.collect_list("mark").alias(name))
         return rows.join(marks, "document", "left")
@@ -235,7 +235,7 @@ def _gathered(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
 
 
 def _exchange(
-    docs: DataFrame, find: Callable[[pa.RecordBatch], np.ndarray], settle: _Settle, buckets: int
+    docs: DataFrame, find: Callable[[pa.RecordBatch], np.ndarray], settle: _Settle, buckets: int, partitions: int
 ) -> DataFrame:
     """Let all occurrences with equal anchors meet, and return the (key, variant, mark) of those with a verdict."""
     at_once = OCCURRENCES_AT_ONCE
@@ -249,7 +249,7 @@ def _exchange(
             order = np.lexsort([outgoing["key"], homes])
             used, starts = np.unique(homes[order], return_index=True)
             parcels = np.split(outgoing.take(order).astype(_SHIPPED), starts[1:])
-            yield pa.record_batch({"bucket": used, "occurrences": [parcel.tobytes() for parcel in parcels]})
+            yield pa.record_batch({"bucket": used.astype("i4"), "occurrences": [each.tobytes() for each in parcels]})
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrivals = (np.frombuffer(b"".join(batch["occurrences"].to_pylist()), _SHIPPED) for batch in batches)
@@ -261,5 +261,6 @@ def _exchange(
             done = done.take(np.argsort(done["key"]))
             yield pa.record_batch({"key": done["key"], "variant": done["variant"], "mark": done["mark"].astype("i8")})
 
-    parcels = docs.mapInArrow(scatter, "bucket long, occurrences binary")
+    # Buckets are equally large, so they are dealt out in turn. Hashing would give some tasks several times their share.
+    parcels = docs.mapInArrow(scatter, "bucket int, occurrences binary").repartitionById(partitions, "bucket")
     return parcels.groupBy("bucket").applyInArrow(meet, "key long, variant int, mark long")
