@@ -6,11 +6,13 @@ large for one index is cut into parts, with one scan for each.
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from platbook.llm.batches import in_portions
+from platbook.llm.batches import in_portions, with_computed
 from platbook.llm.columns import quotient, row_key, valid_text
 from platbook.llm.offsets import with_offset
 from platbook.llm.qgram_index import QGramIndex, Tolerance
@@ -35,7 +37,8 @@ def find_leaks(
     each other, so null and repeated ids pass through. A repeated item counts once. Other columns are ignored.
     """
     leaks = F.array_sort(F.collect_set(F.struct("start", "end", "item_id", "edits"))).alias("leaks")
-    per_document = _occurrences(docs, benchmark, tolerance, index_chars).groupBy("key").agg(leaks)
+    found = union_all(_occurrences(docs, part, tolerance) for part in _parts(benchmark, tolerance, index_chars))
+    per_document = found.groupBy("key").agg(leaks)
     return lookup(docs.select(row_key("text").alias("key")), per_document, ["key"]).select(
         "key.doc_id", F.col("leaks").isNotNull().alias("contaminated"), F.coalesce("leaks", F.array()).alias("leaks")
     )
@@ -44,35 +47,43 @@ def find_leaks(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), index_chars: int = INDEX_CHARS
 ) -> DataFrame:
-    """The rows, unchanged, in which `find_leaks` finds nothing."""
-    leaking = _occurrences(docs, benchmark, tolerance, index_chars).select("key")
-    keyed = docs.select(F.struct("*").alias("row"), row_key("text").alias("key"))
-    return keyed.join(leaking, "key", "left_anti").select("row.*")
+    """The rows, unchanged, in which `find_leaks` finds nothing.
 
+    With a benchmark that fits one index, this is a filter and shuffles nothing. The leaks of any further parts
+    are listed first and then joined away.
+    """
+    parts = _parts(benchmark, tolerance, index_chars)
+    index = QGramIndex(next(parts)["text"].combine_chunks(), tolerance)
 
-def _occurrences(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, index_chars: int) -> DataFrame:
-    keyed = docs.select(row_key("text").alias("key"), valid_text("text").alias("text"))
-    items = benchmark.select("item_id", valid_text("text").alias("text"))
-    # Without the items that are never searched, the bound on an index's characters also bounds its rows.
-    items = items.where(F.length("text") >= tolerance.min_chars)
-    key_type, id_type = keyed.schema["key"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()
+    def flag(column: pa.Array) -> dict[str, np.ndarray]:
+        return {"leaks": np.isin(np.arange(len(column)), index.search(column)["text"])}
 
-    def scan(part: pa.Table) -> DataFrame:
-        index, item_ids = QGramIndex(part["text"].combine_chunks(), tolerance), part["item_id"].combine_chunks()
+    keyed = docs.select(F.struct("*").alias("row"), row_key("text").alias("key"), "text")
+    kept = with_computed(keyed, "text", "leaks boolean", flag).where(~F.col("leaks"))
+    if further := [_occurrences(docs, part, tolerance) for part in parts]:
+        kept = kept.join(union_all(further), "key", "left_anti")
+    return kept.select("row.*")
 
-        def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for portion in in_portions(batches):
-                found = index.search(portion["text"])
-                names = {"key": portion["key"].take(found.pop("text")), "item_id": item_ids.take(found.pop("item"))}
-                yield pa.record_batch(names | found)
 
-        schema = f"key {key_type}, item_id {id_type}, edits long, start long, end long"
-        return materialize(keyed.mapInArrow(search, schema))
+def _occurrences(docs: DataFrame, part: pa.Table, tolerance: Tolerance) -> DataFrame:
+    index, item_ids = QGramIndex(part["text"].combine_chunks(), tolerance), part["item_id"].combine_chunks()
 
-    return union_all(map(scan, _parts(items, index_chars)))
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in in_portions(batches):
+            found = index.search(portion["text"])
+            names = {"key": portion["key"].take(found.pop("text")), "item_id": item_ids.take(found.pop("item"))}
+            yield pa.record_batch(names | found)
+
+    keyed = docs.select(row_key("text").alias("key"), valid_text("text").alias("text"))
+    key_type, id_type = keyed.schema["key"].dataType.simpleString(), from_arrow_type(item_ids.type).simpleString()
+    return materialize(keyed.mapInArrow(search, f"key {key_type}, item_id {id_type}, edits long, start long, end long"))
 
 
-def _parts(items: DataFrame, index_chars: int) -> Iterator[pa.Table]:
+def _parts(benchmark: DataFrame, tolerance: Tolerance, index_chars: int) -> Iterator[pa.Table]:
+    """The items for one index at a time. There is always a first part, which may be empty."""
+    items = benchmark.select("item_id", valid_text("text").alias("text"))
+    # Without the items that are never searched, the bound on an index's characters also bounds its rows.
+    items = items.where(F.length("text") >= tolerance.min_chars)
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     if total <= index_chars:
         yield items.toArrow()

@@ -11,7 +11,7 @@ from platbook.llm.decontamination import drop_contaminated, find_leaks
 from platbook.llm.qgram_index import QGramIndex, Tolerance
 from platbook.llm.queries import benchmark_leaks
 from tests.llm.support import ODD_TEXTS, documents, prose
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 # A made-up benchmark question.
 QUESTION = "Which river flows through Zürich, and into which larger river does it empty?"
@@ -94,6 +94,13 @@ def test_null_and_repeated_ids_and_empty_tables(spark):
     assert find_leaks(documents(spark, []), benchmark).count() == 0
 
 
+def test_dropping_the_leaks_of_one_index_is_a_filter_without_a_shuffle(cramped_spark):
+    docs = frame(cramped_spark, "doc_id long, text string, leaks int", [(1, QUESTION, 7), (2, "clean", 8)])
+    kept = drop_contaminated(docs, frame(cramped_spark, "item_id long, text string", [(1, QUESTION)]))
+    assert rows_of(kept) == [(2, "clean", 8)]
+    assert not any(node in plan_of(kept) for node in ("Exchange", "Join"))
+
+
 def test_tolerance_that_defeats_the_filter_is_refused():
     with pytest.raises(ValueError):
         Tolerance(error_rate=0.2, gram=8)
