@@ -29,9 +29,9 @@ def find_leaks(
 ) -> DataFrame:
     """One row per input row: `doc_id`, `contaminated`, and its `leaks` of `benchmark` (item_id, text).
 
-    A leak is the best occurrence of one passage of an item (see `Tolerance`): its `start` and `end` in code
-    points, the `item_id` and the `edits`. Case, punctuation and spacing are ignored. Among equally good
-    occurrences the first counts.
+    A leak is an occurrence of a passage from anywhere in an item (see `Tolerance`): its `start` and `end` in code
+    points, the `item_id` and the `edits`. Case, punctuation and spacing are ignored. The best passage of each item is
+    listed, or of each overlapping section of a long item. Among its equally good occurrences the first counts.
 
     Null and empty texts match nothing, on either side, and texts of any length are read whole. Rows don't affect
     each other, so null and repeated ids pass through. A repeated item counts once. Other columns are ignored.

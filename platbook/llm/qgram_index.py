@@ -1,17 +1,22 @@
-"""Finding approximate occurrences of short passages, by q-gram counting and banded alignment.
+"""Finding approximate occurrences of any passage of some items, by q-gram counting and banded alignment.
 
 By the q-gram lemma (Jokinen and Ukkonen 1991), a passage of m characters that occurs with at most k edits shares
 at least m - q + 1 - k * q of its q-grams with that occurrence, all on k + 1 neighbouring diagonals. Shared q-grams
 are counted in bands of diagonals that overlap by half, and only bands that reach the bound are aligned. The
 filter loses no occurrence.
+
+A passage may start anywhere. One of twice the least length or more always has a shorter part that occurs at the same
+error rate, so items are indexed in sections that overlap by that much, and the bound is that of the shorter parts.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 from platbook.llm.arrays import bounds_of, opens_run, ranges
 from platbook.llm.texts import SPACE, Texts
@@ -22,20 +27,21 @@ BANDS_AT_ONCE = 4_000
 
 _NO_CHARACTER = 0x110000
 _HASH_FACTOR = np.uint32(0x9E3779B1)
+_UNREACHED = 1 << 62
 
 
 @dataclass(frozen=True)
 class Tolerance:
     """What counts as an occurrence.
 
-    An item is cut into equal passages of `passage_chars` up to twice that, or is one passage if shorter. Each may
-    occur with `error_rate` edits per character, so an item that occurs whole at that rate is always found, and so is
-    a long excerpt. An item under `min_chars` would occur by chance and proves nothing.
+    A passage is any stretch of an item with at least `passage_chars` characters, or the whole item if that is shorter.
+    It may occur with `error_rate` edits per character. An item under `min_chars` would occur by chance and proves
+    nothing.
     """
 
     error_rate: float = 0.1
-    gram: int = 8
-    passage_chars: int = 80
+    gram: int = 7
+    passage_chars: int = 50
     min_chars: int = 32
 
     def __post_init__(self) -> None:
@@ -75,60 +81,85 @@ class _Folded:
         return cls(codes, bounds[:-1] + gap * np.arange(1, len(bounds)), lengths, origins)
 
 
+def _outermost(found: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The occurrences that don't lie inside another of the same item, as those of overlapping sections can."""
+    order = np.lexsort([found["edits"], -found["end"], found["start"], found["item"], found["text"]])
+    pairs = np.cumsum(opens_run(found["text"][order], found["item"][order]))
+    kept = order[opens_run(np.maximum.accumulate(pairs << 32 | found["end"][order]))]
+    return {name: values[kept] for name, values in found.items()}
+
+
+def _gram_hashes(codes: np.ndarray, gram: int, bits: int) -> np.ndarray:
+    """A hash of the q-gram at every place. Collisions only add to the counts, so they lose nothing."""
+    hashes = np.zeros(len(codes) - gram + 1, np.uint32)
+    for shift in range(gram):
+        hashes += codes[shift : shift + len(hashes)]
+        hashes *= _HASH_FACTOR
+    return hashes >> np.uint32(32 - bits)
+
+
 class QGramIndex:
-    """The passages of some items, and where each hashed q-gram stands in them."""
+    """The overlapping sections of some items, and where each hashed q-gram stands in them."""
 
     def __init__(self, items: pa.Array, tolerance: Tolerance):
-        folded = _Folded.of(items, gap=tolerance.gram)
-        counts = np.maximum(folded.lengths // tolerance.passage_chars, 1) * (folded.lengths >= tolerance.min_chars)
-        self._items, number = np.repeat(np.arange(len(counts)), counts), ranges(0, counts)
-        first, end = (folded.lengths[self._items] * cut // counts[self._items] for cut in (number, number + 1))
-        self._codes, self._starts, self._lengths = folded.codes, folded.starts[self._items] + first, end - first
-        self._budgets, self._needed = tolerance.edits(self._lengths), tolerance.shared_grams(self._lengths)
-        self._gram = tolerance.gram
-        self._half_band = int(self._budgets.max(initial=0)) + 1
-        self._reach = int(self._lengths.max(initial=0)) + self._half_band
+        folded, stride = _Folded.of(items, gap=tolerance.gram), 2 * tolerance.passage_chars
+        counts = np.maximum((folded.lengths - 1) // stride, 1) * (folded.lengths >= tolerance.min_chars)
+        self._items, first = np.repeat(np.arange(len(counts)), counts), ranges(0, counts) * stride
+        self._codes, self._starts = folded.codes, folded.starts[self._items] + first
+        self._lengths = np.minimum(folded.lengths[self._items] - first, 2 * stride)
+        self._shortest, longest = (np.minimum(self._lengths, limit) for limit in (tolerance.passage_chars, stride - 1))
+        self._needed = tolerance.shared_grams(longest)
+        for length in range(tolerance.passage_chars, stride):
+            self._needed = np.minimum(self._needed, tolerance.shared_grams(np.minimum(longest, length)))
+        self._tolerance, self._gram, self._short_gram = tolerance, tolerance.gram, (tolerance.gram + 1) // 2
+        self._half_band = int(tolerance.edits(longest).max(initial=0)) + 1
+        self._budget = int(tolerance.edits(self._lengths).max(initial=0))
+        self._rows = int(self._lengths.max(initial=tolerance.passage_chars))
+        self._reach = self._rows + self._half_band
 
         n_grams = self._lengths - self._gram + 1
-        self._passage_of, self._offset_of = np.repeat(np.arange(len(n_grams)), n_grams), ranges(0, n_grams)
+        self._section_of, self._offset_of = np.repeat(np.arange(len(n_grams)), n_grams), ranges(0, n_grams)
         self._slot_bits = min(len(self._offset_of).bit_length() + 4, 23)
-        slots = self._slots(self._codes)[ranges(self._starts, n_grams)]
+        slots = _gram_hashes(self._codes, self._gram, self._slot_bits)[ranges(self._starts, n_grams)]
         self._postings = np.argsort(slots, kind="stable")
         self._slot_bounds = bounds_of(np.bincount(slots, minlength=1 << self._slot_bits)).astype(np.int32)
         self._slot_used = np.diff(self._slot_bounds) > 0
+        self._section_of, self._offset_of = self._section_of.astype(np.int32), self._offset_of.astype(np.int32)
+        self._short_hashes = self._hash_short_grams(self._codes, padding=(0, self._rows))
 
     def search(self, column: pa.Array) -> dict[str, np.ndarray]:
-        """The best occurrence of each passage in each text, if it is within the budget.
+        """For each text and section, the occurrence of a passage that leaves most of its allowed edits unused.
 
         Gives the indexes of `text` and `item`, the `edits`, and `start` and `end` in code points of the text.
         """
-        gap = max(self._half_band, self._gram)
+        gap = max(self._budget + 1, self._gram)
         folded = _Folded.of(column, gap)
-        found = [np.empty((4, 0), np.int64)]
-        for passages, diagonals in self._promising_bands(folded.codes):
-            for first in range(0, len(passages), BANDS_AT_ONCE):
+        padding = 2 * self._reach
+        short_hashes = self._hash_short_grams(folded.codes, (padding, padding))
+        found = [np.empty((7, 0), np.int64)]
+        for sections, diagonals in self._promising_bands(folded.codes):
+            dense = np.zeros(len(sections), bool)
+            for first in range(0, len(sections), BANDS_AT_ONCE):
                 some = slice(first, first + BANDS_AT_ONCE)
-                found.append(self._align(folded.codes, passages[some], diagonals[some]))
-        passages, edits, starts, ends = np.concatenate(found, axis=1)
+                dense[some] = self._has_dense_stretch(short_hashes, sections[some], diagonals[some] + padding)
+            found.extend(self._occurrences(folded.codes, sections[dense], diagonals[dense]))
+        sections, costs, offsets, lengths, edits, starts, ends = np.concatenate(found, axis=1)
         texts = np.searchsorted(folded.starts, (starts + ends) // 2, "right") - 1
-        order = np.lexsort([starts, edits, passages, texts])
-        best = order[opens_run(texts[order], passages[order])]
-        texts, items, edges = texts[best], self._items[passages[best]], (starts[best], ends[best] - 1)
+        order = np.lexsort([starts, -lengths, offsets, costs, sections, texts])
+        best = order[opens_run(texts[order], sections[order])]
+        texts, items, edges = texts[best], self._items[sections[best]], (starts[best], ends[best] - 1)
         inside = folded.starts[texts], folded.starts[texts] + folded.lengths[texts] - 1
-        first, last = (folded.origins[np.clip(at, *inside) - gap * (texts + 1)] for at in edges)
-        return {"text": texts, "item": items, "edits": edits[best], "start": first, "end": last + 1}
+        first, last = (np.clip(at, *inside) for at in edges)
+        edges = first + (folded.codes[first] == SPACE), last - (folded.codes[last] == SPACE)
+        first, last = (folded.origins[at - gap * (texts + 1)] for at in edges)
+        return _outermost({"text": texts, "item": items, "edits": edits[best], "start": first, "end": last + 1})
 
-    def _slots(self, codes: np.ndarray) -> np.ndarray:
-        """The hash slot of the q-gram at every place. Collisions only add to the counts, so they lose nothing."""
-        hashes = np.zeros(len(codes) - self._gram + 1, np.uint32)
-        for shift in range(self._gram):
-            hashes += codes[shift : shift + len(hashes)]
-            hashes *= _HASH_FACTOR
-        return hashes >> np.uint32(32 - self._slot_bits)
+    def _hash_short_grams(self, codes: np.ndarray, padding: tuple[int, int]) -> np.ndarray:
+        return np.pad(_gram_hashes(codes, self._short_gram, 16).astype(np.uint16), padding)
 
     def _promising_bands(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Passages and the lowest diagonals of the bands in which they have enough q-grams."""
-        slots = self._slots(codes)
+        """Sections and the lowest diagonals of the bands in which they have enough q-grams."""
+        slots = _gram_hashes(codes, self._gram, self._slot_bits)
         places = np.flatnonzero(self._slot_used.take(slots))
         firsts = self._slot_bounds[slots[places]]
         counts = self._slot_bounds[slots[places] + 1] - firsts
@@ -144,7 +175,7 @@ class QGramIndex:
     def _count_in_bands(self, grams: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hits = np.sort((diagonals + self._reach) // self._half_band << 32 | grams)
         hits = hits[opens_run(hits)]
-        cells = hits >> 32 << 32 | self._passage_of[hits & 0xFFFFFFFF]
+        cells = hits >> 32 << 32 | self._section_of[hits & 0xFFFFFFFF]
         firsts = np.flatnonzero(opens_run(cells))
         cells, counts = cells[firsts], np.diff(firsts, append=len(hits))
 
@@ -152,35 +183,89 @@ class QGramIndex:
             at = np.minimum(np.searchsorted(cells, wanted), len(cells) - 1)
             return counts[at] * (cells[at] == wanted)
 
-        # A band is two neighbouring cells of one passage, and one of them must hold half of what is needed.
+        # A band is two neighbouring cells of one section, and one of them must hold half of what is needed.
         strong = cells[2 * counts >= self._needed[cells & 0xFFFFFFFF]]
         bands = np.union1d(strong, strong - (1 << 32))
         lower, upper = count_in(bands), count_in(bands + (1 << 32))
         bands = bands[(lower > 0) & (lower + upper >= self._needed[bands & 0xFFFFFFFF])]
         return bands & 0xFFFFFFFF, (bands >> 32) * self._half_band - self._reach
 
-    def _align(self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Rows of passages, edits, starts and ends for the bands that hold an alignment within the budget.
+    def _has_dense_stretch(self, short_hashes: np.ndarray, sections: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        """Which bands meet the q-gram bound for some passage with grams of half the length too.
+
+        Two shared words can meet the bound for long grams, but leave far too many short ones missing.
+        """
+        gram, n_diagonals = self._short_gram, 3 * self._half_band
+        n_grams, least = self._rows - gram + 1, self._tolerance.passage_chars - gram + 1
+        wanted = sliding_window_view(self._short_hashes, n_grams)[self._starts[sections]].T.copy()
+        offered = sliding_window_view(short_hashes, n_grams + n_diagonals)[diagonals - self._half_band].T.copy()
+        missing = np.ones(wanted.shape, bool)
+        missing[:least] = np.arange(least)[:, None] <= self._lengths[sections] - gram
+        for shift in range(n_diagonals):
+            missing &= wanted != offered[shift : shift + n_grams]
+        # An edit spoils at most `gram` grams. `excess` is how many more than allowed are missing before each place.
+        allowed = gram * self._tolerance.error_rate
+        excess = np.zeros((n_grams + 1, len(sections)))
+        highest, lowest_rise = np.zeros(len(sections)), np.full(len(sections), np.inf)
+        for end in range(1, n_grams + 1):
+            excess[end] = excess[end - 1] + missing[end - 1] - allowed
+            if end >= least:
+                np.maximum(highest, excess[end - least], out=highest)
+                np.minimum(lowest_rise, excess[end] - highest, out=lowest_rise)
+        return lowest_rise <= allowed * (gram - 1) + 1e-6
+
+    def _occurrences(self, codes: np.ndarray, sections: np.ndarray, diagonals: np.ndarray) -> Iterator[np.ndarray]:
+        """Results of `_align` that are passages within their budget. The best one of each band is among them.
+
+        All starts are tried at once. If the best stretch is too short, it may hide a passage, so the range of starts
+        is halved. A single start gives no stretch that is too short.
+        """
+        latest = (self._lengths - self._shortest)[sections]
+        pending = np.array([sections, diagonals, np.zeros_like(latest), latest])
+        while pending.size:
+            tried, pending = pending[:, :BANDS_AT_ONCE], pending[:, BANDS_AT_ONCE:]
+            aligned = self._align(codes, *tried)
+            sections, costs, _, lengths = aligned[:4]
+            long_enough = lengths >= self._shortest[sections]
+            yield aligned[:, (costs <= 0) & long_enough]
+            sections, diagonals, earliest, latest = tried[:, (costs <= 0) & ~long_enough]
+            middle = (earliest + latest) // 2
+            halves = [sections, diagonals, earliest, middle], [sections, diagonals, middle + 1, latest]
+            pending = np.concatenate([*halves, pending], axis=1)
+
+    def _align(
+        self, codes: np.ndarray, sections: np.ndarray, diagonals: np.ndarray, earliest: np.ndarray, latest: np.ndarray
+    ) -> np.ndarray:
+        """Each band's cheapest stretch that starts from `earliest` to `latest` and ends where a passage could.
 
-        A band is widened by the budget on both sides. A cell holds `edits * width` plus its path's first column.
+        Gives rows of sections, costs, offsets and lengths in the section, edits, and starts and ends in `codes`. The
+        cost is in proportion to the edits beyond those allowed. A band is widened by the budget on both sides.
+        A cell holds `cost * unit` plus the number of its path's first cell.
         """
-        width = 4 * self._half_band
-        columns = np.arange(width, dtype=np.int32)
-        lowest = diagonals - self._half_band
-        cells = np.tile(columns, (len(passages), 1))
-        found, row = [np.empty((4, 0), np.int64)], 0
-        while len(passages):
-            wanted = self._codes[self._starts[passages] + row]
-            differs = codes.take((lowest + row)[:, None] + columns, mode="clip") != wanted[:, None]
-            stepped = cells + np.int32(width) * differs
-            np.minimum(stepped[:, :-1], cells[:, 1:] + width, out=stepped[:, :-1])
-            cells = np.minimum.accumulate(stepped - width * columns, axis=1) + width * columns
-            row += 1
-            edits, origins = np.divmod(cells.min(axis=1), width)
-            viable, finished = edits <= self._budgets[passages], self._lengths[passages] == row
-            if finished.any():
-                ends = lowest + row + cells.argmin(axis=1)
-                found.append(np.array([passages, edits, lowest + origins, ends])[:, viable & finished])
-            going_on = viable & ~finished
-            passages, lowest, cells = passages[going_on], lowest[going_on], cells[going_on]
-        return np.concatenate(found, axis=1)
+        rate = Fraction(self._tolerance.error_rate).limit_denominator()
+        width = self._half_band + 2 * self._budget
+        unit = self._rows * width
+        edit, credit = rate.denominator * unit, rate.numerator * unit
+        columns, lowest = np.arange(width), diagonals - self._budget
+        best, end_rows, ends = np.full(len(sections), _UNREACHED), np.zeros_like(lowest), np.zeros_like(lowest)
+        live, rows, cells = np.arange(len(sections)), earliest, np.full((len(sections), width), _UNREACHED)
+        while len(live):
+            own = sections[live]
+            np.minimum(cells, np.where(rows <= latest[live], rows * width, _UNREACHED)[:, None] + columns, out=cells)
+            wanted = self._codes[self._starts[own] + rows]
+            differs = codes.take((lowest[live] + rows)[:, None] + columns, mode="clip") != wanted[:, None]
+            stepped = cells + edit * differs
+            np.minimum(stepped[:, :-1], cells[:, 1:] + edit, out=stepped[:, :-1])
+            cells = np.minimum.accumulate(stepped - edit * columns, axis=1) + (edit * columns - credit)
+            rows, cheapest = rows + 1, cells.min(axis=1)
+            better = (rows - earliest[live] >= self._shortest[own]) & (cheapest // width <= best[live] // width)
+            at = live[better]
+            best[at], end_rows[at] = cheapest[better], rows[better]
+            ends[at] = lowest[at] + rows[better] + cells[better].argmin(axis=1)
+            left = self._lengths[own] - rows
+            going_on = (left > 0) & ((rows <= latest[live]) | (cheapest - credit * left < unit))
+            live, rows, cells = live[going_on], rows[going_on], cells[going_on]
+        costs, origins = np.divmod(best, unit)
+        offsets, first_columns = np.divmod(origins, width)
+        edits = (costs + rate.numerator * (end_rows - offsets)) // rate.denominator
+        return np.array([sections, costs, offsets, end_rows - offsets, edits, lowest + offsets + first_columns, ends])

@@ -31,10 +31,26 @@ def least_edits(passage, text):
     return row.min()
 
 
+def best_passage_edits(item, text):
+    """The full dynamic program from every start: the edits of the passage that is furthest within its budget."""
+    least = min(len(item), Tolerance().passage_chars)
+    codes, places = np.array([*map(ord, text)]), np.arange(len(text) + 1)
+    rows, passages = np.zeros((0, len(text) + 1), int), []
+    for end, char in enumerate(item, 1):
+        rows = np.vstack([rows, np.zeros_like(places)])
+        stepped = rows + 1
+        stepped[:, 1:] = np.minimum(stepped[:, 1:], rows[:, :-1] + (codes != ord(char)))
+        rows = np.minimum.accumulate(stepped - places, axis=1) + places
+        long_enough = enumerate(rows.min(axis=1)[: max(end - least + 1, 0)].tolist())
+        passages += [(10 * edits - (end - start), start, -end, edits) for start, edits in long_enough]
+    excess, _, _, edits = min(passages)
+    return edits if excess <= 0 else None
+
+
 def corrupted(chance, text, edits):
     """Deliberately damaged text, with edits at random places or as evenly spread as can be."""
-    chars, kinds = list(text), chance.choice(["ids", "i", "d", "s"])
-    places = chance.choice([chance.sample(range(len(text)), edits), range(7, len(text), 8)[:edits]])
+    chars, kinds, gram = list(text), chance.choice(["ids", "i", "d", "s"]), Tolerance().gram
+    places = chance.choice([chance.sample(range(len(text)), edits), range(gram - 1, len(text), gram)[:edits]])
     for place in sorted(places, reverse=True):
         chars[place : place + 1] = {"i": [chars[place], "z"], "d": [], "s": ["z"]}[chance.choice(kinds)]
     return "".join(chars)
@@ -51,15 +67,33 @@ def test_filter_and_banded_alignment_equal_the_full_alignment(monkeypatch, lette
         quote = corrupted(chance, item, max(0, len(item) // 10 + chance.randint(-3, 2)))
         before, after = (prose(chance, chance.randrange(9), letters) for _ in range(2))
         texts.append(f"{before} {quote} {after}")
-    expected = {
-        (t, i): edits
-        for t, text in enumerate(texts)
-        for i, item in enumerate(items)
-        if (edits := least_edits(item, folded(text) + " ")) <= len(item) // 10
-    }
+    pairs = {(t, i): (item, folded(text) + " ") for t, text in enumerate(texts) for i, item in enumerate(items)}
+    whole = {pair for pair, (item, text) in pairs.items() if least_edits(item, text) <= len(item) // 10}
+    expected = {pair: edits for pair in pairs if (edits := best_passage_edits(*pairs[pair])) is not None}
     found = QGramIndex(pa.array(items), Tolerance()).search(pa.array(texts))
     assert 50 < len(expected) < 150
     assert dict(zip(zip(found["text"], found["item"]), found["edits"])) == expected
+    assert 50 < len(whole) and whole < expected.keys()
+
+
+@pytest.mark.parametrize("length, edits", [(50, 0), (50, 5), (80, 0), (80, 8), (130, 13)])
+def test_excerpts_are_found_at_every_offset(length, edits):
+    chance = random.Random(length + edits)
+    items = ["".join(chance.choices("abcdefghijklmnop", k=size)) for size in (81, 150, 218, 257, 700)]
+    excerpts = [(i, item[at : at + length]) for i, item in enumerate(items) for at in range(len(item) - length + 1)]
+    texts = [f"{prose(chance, 9)} {corrupted(chance, excerpt, edits)} {prose(chance, 9)}" for _, excerpt in excerpts]
+    found = QGramIndex(pa.array(items), Tolerance()).search(pa.array(texts))
+    assert set(zip(found["text"], found["item"])) == {(t, i) for t, (i, _) in enumerate(excerpts)}
+
+
+def test_a_quote_from_the_middle_of_an_item_is_located_and_dropped(spark):
+    words = prose(random.Random(16), 40).split()
+    quote = " ".join(words[8:32])
+    docs = documents(spark, [(1, f"12345 {quote} 67890"), (2, " ".join(words[18:23]))])
+    benchmark = frame(spark, "item_id long, text string", [(7, " ".join(words))])
+    leaks = {row.doc_id: [tuple(leak) for leak in row.leaks] for row in find_leaks(docs, benchmark).collect()}
+    assert leaks == {1: [(6, 6 + len(quote), 7, 0)], 2: []}
+    assert rows_of(drop_contaminated(docs, benchmark), "doc_id") == [(2,)]
 
 
 def test_leaks_point_at_the_quotation_whatever_its_case_and_punctuation(spark):
