@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from platbook.llm.batches import in_portions, with_computed
 from platbook.llm.columns import quotient, row_key, valid_text
 from platbook.llm.offsets import with_offset
-from platbook.llm.qgram_index import QGramIndex, Tolerance
+from platbook.llm.qgram_index import QGramIndex, ShortItemIndex, Tolerance
 from platbook.operators.skew import lookup
 from platbook.sources.frames import union_all
 from platbook.sources.scratch import materialize
@@ -27,69 +27,88 @@ INDEX_CHARS = 2_000_000
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), index_chars: int = INDEX_CHARS
 ) -> DataFrame:
-    """One row per input row: `doc_id`, `contaminated`, and its `leaks` of `benchmark` (item_id, text).
+    """One row per input row: `doc_id`, `contaminated`, its `leaks` and `short_matches` of `benchmark` (item_id, text).
 
     A leak is an occurrence of a passage from anywhere in an item (see `Tolerance`): its `start` and `end` in code
     points, the `item_id` and the `edits`. Case, punctuation and spacing are ignored. The best passage of each item is
     listed, or of each overlapping section of a long item. Among its equally good occurrences the first counts.
 
+    Items under `tolerance.min_chars` are matched exactly, as whole words. They may occur by chance, so their first
+    occurrences are listed apart, as `short_matches`, and don't make a document `contaminated`.
+
     Null and empty texts match nothing, on either side, and texts of any length are read whole. Rows don't affect
     each other, so null and repeated ids pass through. A repeated item counts once. Other columns are ignored.
     """
-    leaks = F.array_sort(F.collect_set(F.struct("start", "end", "item_id", "edits"))).alias("leaks")
-    found = union_all(_occurrences(docs, part, tolerance) for part in _parts(benchmark, tolerance, index_chars))
-    per_document = found.groupBy("key").agg(leaks)
-    return lookup(docs.select(row_key("text").alias("key")), per_document, ["key"]).select(
-        "key.doc_id", F.col("leaks").isNotNull().alias("contaminated"), F.coalesce("leaks", F.array()).alias("leaks")
-    )
+    match = F.struct("start", "end", "item_id", "edits")
+    kinds = {"leaks": ~F.col("short"), "short_matches": F.col("short")}
+    parts = _parts(benchmark, tolerance, index_chars)
+    found = union_all(_occurrences(docs, part, tolerance, with_short=True) for part in parts)
+    lists = (F.array_sort(F.collect_set(F.when(chosen, match))).alias(name) for name, chosen in kinds.items())
+    listed = lookup(docs.select(row_key("text").alias("key")), found.groupBy("key").agg(*lists), ["key"])
+    listed = listed.withColumns({name: F.coalesce(name, F.array()) for name in kinds})
+    return listed.select("key.doc_id", (F.size("leaks") > 0).alias("contaminated"), *kinds)
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), index_chars: int = INDEX_CHARS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    tolerance: Tolerance = Tolerance(),
+    index_chars: int = INDEX_CHARS,
+    drop_short_matches: bool = False,
 ) -> DataFrame:
-    """The rows, unchanged, in which `find_leaks` finds nothing.
+    """The rows, unchanged, in which `find_leaks` finds no leak, and with `drop_short_matches` no short match either.
 
     With a benchmark that fits one index, this is a filter and shuffles nothing. The leaks of any further parts
     are listed first and then joined away.
     """
     parts = _parts(benchmark, tolerance, index_chars)
-    index = QGramIndex(next(parts)["text"].combine_chunks(), tolerance)
+    indexes = _indexes(next(parts), tolerance, drop_short_matches)
 
     def flag(column: pa.Array) -> dict[str, np.ndarray]:
-        return {"leaks": np.isin(np.arange(len(column)), index.search(column)["text"])}
+        quoting = np.concatenate([index.search(column)["text"] for index in indexes])
+        return {"leaks": np.isin(np.arange(len(column)), quoting)}
 
     keyed = docs.select(F.struct("*").alias("row"), row_key("text").alias("key"), "text")
     kept = with_computed(keyed, "text", "leaks boolean", flag).where(~F.col("leaks"))
-    if further := [_occurrences(docs, part, tolerance) for part in parts]:
+    if further := [_occurrences(docs, part, tolerance, drop_short_matches) for part in parts]:
         kept = kept.join(union_all(further), "key", "left_anti")
     return kept.select("row.*")
 
 
-def _occurrences(docs: DataFrame, part: pa.Table, tolerance: Tolerance) -> DataFrame:
-    index, item_ids = QGramIndex(part["text"].combine_chunks(), tolerance), part["item_id"].combine_chunks()
+def _indexes(part: pa.Table, tolerance: Tolerance, with_short: bool) -> list[QGramIndex | ShortItemIndex]:
+    kinds = (QGramIndex, ShortItemIndex) if with_short else (QGramIndex,)
+    return [kind(part["text"].combine_chunks(), tolerance) for kind in kinds]
+
+
+def _occurrences(docs: DataFrame, part: pa.Table, tolerance: Tolerance, with_short: bool) -> DataFrame:
+    indexes, item_ids = _indexes(part, tolerance, with_short), part["item_id"].combine_chunks()
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in in_portions(batches):
-            found = index.search(portion["text"])
-            names = {"key": portion["key"].take(found.pop("text")), "item_id": item_ids.take(found.pop("item"))}
-            yield pa.record_batch(names | found)
+            for index in indexes:
+                found = index.search(portion["text"])
+                found["short"] = np.full(len(found["text"]), isinstance(index, ShortItemIndex))
+                names = {"key": portion["key"].take(found.pop("text")), "item_id": item_ids.take(found.pop("item"))}
+                yield pa.record_batch(names | found)
 
     keyed = docs.select(row_key("text").alias("key"), valid_text("text").alias("text"))
     key_type, id_type = keyed.schema["key"].dataType.simpleString(), from_arrow_type(item_ids.type).simpleString()
-    return materialize(keyed.mapInArrow(search, f"key {key_type}, item_id {id_type}, edits long, start long, end long"))
+    schema = f"key {key_type}, item_id {id_type}, edits long, start long, end long, short boolean"
+    return materialize(keyed.mapInArrow(search, schema))
 
 
 def _parts(benchmark: DataFrame, tolerance: Tolerance, index_chars: int) -> Iterator[pa.Table]:
     """The items for one index at a time. There is always a first part, which may be empty."""
     items = benchmark.select("item_id", valid_text("text").alias("text"))
-    # Without the items that are never searched, the bound on an index's characters also bounds its rows.
-    items = items.where(F.length("text") >= tolerance.min_chars)
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    items = items.where(F.length("text") > 0)
+    # Short items count as longer ones, so that the bound on an index's characters also bounds its rows.
+    size = F.greatest(F.length("text"), F.lit(tolerance.min_chars))
+    total = items.agg(F.sum(size)).first()[0] or 0
     if total <= index_chars:
         yield items.toArrow()
         return
     n_parts = total // index_chars + 1
     stripe = F.pmod(F.xxhash64("item_id", "text"), n_parts)
-    placed = materialize(with_offset(items, F.length("text"), [], stripe, ["item_id", "text"]))
+    placed = materialize(with_offset(items, size, [], stripe, ["item_id", "text"]))
     for part in range(n_parts):
         yield placed.where(quotient(F.col("offset"), index_chars) == part).toArrow()

@@ -35,8 +35,8 @@ class Tolerance:
     """What counts as an occurrence.
 
     A passage is any stretch of an item with at least `passage_chars` characters, or the whole item if that is shorter.
-    It may occur with `error_rate` edits per character. An item under `min_chars` would occur by chance and proves
-    nothing.
+    It may occur with `error_rate` edits per character. An item under `min_chars` would occur by chance that way, so it
+    must occur exactly and as whole words.
     """
 
     error_rate: float = 0.1
@@ -98,6 +98,43 @@ def _gram_hashes(codes: np.ndarray, gram: int, bits: int) -> np.ndarray:
     return hashes >> np.uint32(32 - bits)
 
 
+class ShortItemIndex:
+    """The items that have a word but are too short for `QGramIndex`, sorted by their folded text for each length."""
+
+    def __init__(self, items: pa.Array, tolerance: Tolerance):
+        folded, self._gap, self._by_length = _Folded.of(items, gap=1), max(tolerance.min_chars, 1), {}
+        for length in np.intersect1d(folded.lengths, np.arange(1, tolerance.min_chars)):
+            own = np.flatnonzero(folded.lengths == length)
+            phrases = self._phrases(folded.codes, folded.starts[own], length)
+            self._by_length[length] = np.sort(phrases), own[np.argsort(phrases)]
+
+    def search(self, column: pa.Array) -> dict[str, np.ndarray]:
+        """The first exact occurrence of each item as whole words of each text, in the form of `QGramIndex.search`."""
+        found = [np.empty((5, 0), np.int64), *(self._occurrences(column) if self._by_length else ())]
+        return dict(zip(("text", "item", "edits", "start", "end"), np.concatenate(found, axis=1)))
+
+    def _occurrences(self, column: pa.Array) -> Iterator[np.ndarray]:
+        folded = _Folded.of(column, self._gap)
+        in_word = (folded.codes != SPACE) & (folded.codes != _NO_CHARACTER)
+        word_starts = np.flatnonzero(in_word & ~np.roll(in_word, 1))
+        for length, (phrases, items) in self._by_length.items():
+            starts = word_starts[folded.codes[word_starts + length] == SPACE]
+            offered = self._phrases(folded.codes, starts, length)
+            firsts = np.searchsorted(phrases, offered)
+            hits = np.flatnonzero(phrases.take(firsts, mode="clip") == offered)
+            texts = np.searchsorted(folded.starts, starts[hits], "right") - 1
+            _, earliest = np.unique(texts * len(phrases) + firsts[hits], return_index=True)
+            hits, texts = hits[earliest], texts[earliest]
+            counts = np.searchsorted(phrases, offered[hits], "right") - firsts[hits]
+            texts, places = np.repeat([texts, starts[hits] - self._gap * (texts + 1)], counts, axis=1)
+            first, last = folded.origins[places], folded.origins[places + length - 1]
+            yield np.array([texts, items[ranges(firsts[hits], counts)], np.zeros_like(texts), first, last + 1])
+
+    @staticmethod
+    def _phrases(codes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+        return sliding_window_view(codes, length)[starts].ravel().view(f"S{length * codes.itemsize}")
+
+
 class QGramIndex:
     """The overlapping sections of some items, and where each hashed q-gram stands in them."""
 

@@ -118,6 +118,22 @@ def test_excerpts_of_long_items_are_found_however_the_benchmark_is_cut(spark, in
     assert rows_of(kept, "doc_id") == [(99,)]
 
 
+@pytest.mark.parametrize("index_chars", [10**6, 100])
+def test_short_items_are_matched_exactly_as_whole_words_and_reported_apart(spark, index_chars):
+    # Made-up questions. The third is short only once its punctuation is gone.
+    items = [(1, "Who wrote Émile?"), (2, "who wrote émile"), (3, "Two plus two is " + "_" * 30), (4, "?!")]
+    texts = ["Who wrote Émile?", "🙂 Two, plus TWO is 4; two plus two is 4", "who wrote Émiles", "Ywho wrote Émile"]
+    docs = documents(spark, enumerate([*texts, "who wrote", "Émile", "who wrate Émile", "?!", None, QUESTION]))
+    benchmark = frame(spark, "item_id long, text string", [*items, (5, QUESTION)])
+    rows = find_leaks(docs, benchmark, index_chars=index_chars).collect()
+    matches = {row.doc_id: [*map(tuple, row.short_matches)] for row in rows if row.short_matches}
+    assert matches == {0: [(0, 15, 1, 0), (0, 15, 2, 0)], 1: [(2, 18, 3, 0)]}
+    assert [row.doc_id for row in rows if row.contaminated or row.leaks] == [9]
+    for drop_short_matches, first_kept in ((False, 0), (True, 2)):
+        kept = drop_contaminated(docs, benchmark, index_chars=index_chars, drop_short_matches=drop_short_matches)
+        assert rows_of(kept, "doc_id") == [(doc_id,) for doc_id in range(first_kept, 9)]
+
+
 def test_null_and_repeated_ids_and_empty_tables(spark):
     benchmark = frame(spark, "item_id long, text string", [(None, QUESTION)])
     docs = documents(spark, [(1, QUESTION), (1, "clean"), (1, "clean"), (None, QUESTION), (None, None)])
