@@ -20,6 +20,9 @@ from platbook.llm.texts import SPACE, Texts
 
 UNDETERMINED = "und"
 
+# Beyond this many languages the model grows, so that rare labels don't starve every tree of nodes.
+MOST_SHARES = 500
+
 # ASCII digits, punctuation and controls say little about a language, so they all read as a space.
 _FOLDED = np.array([byte if byte > 0x7F or chr(byte).isalpha() else SPACE for byte in range(256)], np.uint8)
 
@@ -41,13 +44,18 @@ class LanguageModel:
             grams, bounds = _byte_grams(column.filter(has_letter), self.order)
             encoded = pa.array(grams).dictionary_encode()
             distinct, which = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-            costs = (self.trees[name].code_lengths(distinct) for name in names)
-            bits = np.column_stack([np.add.reduceat(cost[which], bounds[:-1]) for cost in costs])
-            with_prior = bits - np.log2([self.documents[name] for name in names])
-            best = with_prior.argmin(axis=1)
+            # One language at a time, so that the working arrays don't grow with their number.
+            best, (best_bits, odds) = np.zeros(judged.sum(), np.intp), np.zeros((2, judged.sum()))
+            least = np.full(len(best), np.inf)
+            for number, name in enumerate(names):
+                bits = np.add.reduceat(self.trees[name].code_lengths(distinct)[which], bounds[:-1])
+                with_prior = bits - np.log2(self.documents[name])
+                better, lower = with_prior < least, np.minimum(with_prior, least)
+                best[better], best_bits[better] = number, bits[better]
+                odds, least = odds * np.exp2(lower - least) + np.exp2(lower - with_prior), lower
             lang[judged] = np.array(names, object)[best]
-            score[judged] = 1 / np.exp2(with_prior.min(axis=1, keepdims=True) - with_prior).sum(axis=1)
-            rate[judged] = bits[np.arange(len(best)), best] / np.diff(bounds)
+            score[judged] = 1 / odds
+            rate[judged] = best_bits / np.diff(bounds)
         return {"lang_pred": pa.array(lang), "score": pa.array(score), "bits_per_byte": pa.array(rate, mask=~judged)}
 
 
@@ -55,29 +63,32 @@ def fit_language_model(
     labelled: DataFrame,
     order: int = 3,
     rows_per_language: int = 4_000,
-    max_languages: int = 500,
     max_nodes: int = 2_000_000,
 ) -> LanguageModel:
     """Learn from rows of (text, lang). Rows with a null, or labelled 'und', are ignored.
 
-    The training sample is at most about `rows_per_language` texts, picked by their hash, for each of the
-    `max_languages` most frequent labels. A text is learnt once, however many copies it has. The languages share
-    `max_nodes` equally and keep their most frequent nodes, which bounds the model at about 50 bytes per node.
-    Rarer contexts are coded through escapes.
+    Every label is learnt, from at most about `rows_per_language` of its distinct texts, picked by their hash. Copies
+    of a text change neither the sample nor the trees. The languages keep their most frequent nodes, of about 50 bytes
+    each: an equal share of `max_nodes`, but no less than one in `MOST_SHARES`. Rarer contexts are coded through
+    escapes.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 0 to {MAX_ORDER}.")
     rows = labelled.select(F.col("lang").cast("string"), "text").where(F.col("lang") != UNDETERMINED)
-    documents = dict(rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages))
+    rows = rows.withColumn("text", valid_text("text"))
+    digest = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("n_rows"), F.count_distinct(digest).alias("n_texts")).toArrow()
+    documents = dict(zip(sizes["lang"].to_pylist(), sizes["n_rows"].to_pylist()))
     if not documents:
         return LanguageModel(order, {}, {})
 
-    sizes = F.map_from_arrays(F.lit(list(documents)), F.lit(list(documents.values())))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.try_element_at(sizes, "lang")) < rows_per_language)
-    nodes = _node_counts(sample.dropna().select("lang", valid_text("text").alias("text")).distinct(), order)
+    sized = rows.join(F.broadcast(labelled.sparkSession.createDataFrame(sizes)), "lang")
+    sample = sized.where(F.pmod(digest, F.greatest("n_texts", F.lit(1))) < rows_per_language)
+    nodes = _node_counts(sample.select("lang", "text").distinct(), order)
     # Among equal counts the shorter node comes first, so no node outlives its suffix.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "node"))
-    kept = nodes.withColumn("rank", rank).where(F.col("rank") <= max_nodes // len(documents)).toArrow()
+    share = max(max_nodes // min(len(documents), MOST_SHARES), 1)
+    kept = nodes.withColumn("rank", rank).where(F.col("rank") <= share).toArrow()
     trees = {}
     for name in pc.unique(kept["lang"]).to_pylist():
         own = kept.filter(pc.equal(kept["lang"], name))

@@ -96,6 +96,25 @@ def test_copies_of_a_text_do_not_bend_the_model(spark):
     assert rows_of(after_flood, "doc_id", "bits_per_byte") == rows_of(plain, "doc_id", "bits_per_byte")
 
 
+def test_copies_do_not_crowd_other_texts_out_of_the_sample(spark):
+    chance = random.Random(17)
+    rows = [(n, prose(chance, 20, LETTERS[lang]), lang) for n, lang in enumerate([*LETTERS] * 8)]
+    docs, flooded = (documents(spark, rows + rows[:1] * copies, "lang string") for copies in (0, 5_000))
+    models = (fit_language_model(taught, rows_per_language=5) for taught in (docs, flooded))
+    plain, after_flood = (rows_of(identify_languages(docs, m), "doc_id", "lang_pred", "bits_per_byte") for m in models)
+    assert after_flood == plain
+    assert {row[:2] for row in plain} == {(n, lang) for n, _, lang in rows}
+
+
+def test_every_label_is_learnt_however_many_there_are(spark):
+    chance = random.Random(18)
+    rows = [(n, prose(chance, 8), f"l{n}") for n in range(510)] + [(999, "漢字漢字漢字", "zz")]
+    docs = documents(spark, rows, "lang string")
+    fitted = fit_language_model(docs)
+    assert len(fitted.trees) == keep_identified(docs, fitted).count() == 511
+    assert all(row.lang_pred == row.lang for row in identify_languages(docs, fitted).collect())
+
+
 def test_held_out_accuracy(spark, small_data):
     rows = document_languages(spark, small_data).join(spark.read.parquet(f"{small_data}/documents.parquet"), "doc_id")
     rows = rows.select("doc_id", "held_out", "lang", "lang_pred").collect()
