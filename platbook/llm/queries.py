@@ -91,7 +91,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _texts(spark, data_dir, held_out.alias("held_out"))
     model = fit_toxicity_model(docs, DataFolder(spark, data_dir).read("labels").where(~held_out))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
-    return score_toxicity(docs, model).select("doc_id", "held_out", "score", predicted, "terms", "evidence")
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", "held_out", "score", predicted, "terms", "evidence", "weak_terms")
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

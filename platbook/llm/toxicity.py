@@ -11,6 +11,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,11 @@ from platbook.sources.scratch import materialize
 
 TERM = re.compile(r"\w+")
 
-# A term is selected if it is this many times as frequent in toxic examples, with at least this G statistic
-# (one term in ten thousand gets there by chance). Few examples offer few terms, so their bar is 2 log n.
+# A term is selected if it is this many times as frequent in toxic examples. It has its full weight from this G
+# statistic on (one term in ten thousand gets there by chance). Most weaker terms are chance, so their weight falls
+# steeply, with the cube of the statistic.
 MIN_LIFT = 8
-MIN_G = 15.0
+FULL_G = 15.0
 
 # The weight of the length dimension, where a term has its inverse document frequency.
 LENGTH_WEIGHT = 0.3
@@ -41,18 +43,23 @@ EVIDENCE_EXAMPLES = 3
 
 @dataclass(frozen=True)
 class TermSpace:
-    """Selected terms with their dimensions, and each dimension's weight. The last is the length."""
+    """Strong and then weak terms with their dimensions, and each dimension's weight. The last is the length."""
 
     dimensions: Mapping[str, int]
+    weak_dimensions: Mapping[str, int]
     weights: Sequence[float]
 
+    @cached_property
+    def all_dimensions(self) -> Mapping[str, int]:
+        return {**self.dimensions, **self.weak_dimensions}
+
     def vector(self, text: str | None) -> SparseVector:
         """The unit vector of (1 + log count) * weight, which is empty for a text without terms."""
         terms = _terms(text)
         if not terms:
             return (), ()
-        counts = Counter(map(self.dimensions.get, filter(self.dimensions.__contains__, terms)))
-        counts[len(self.dimensions)] = len(terms)
+        counts = Counter(map(self.all_dimensions.get, filter(self.all_dimensions.__contains__, terms)))
+        counts[len(self.all_dimensions)] = len(terms)
         present = tuple(sorted(counts))
         weights = [(1 + math.log(counts[dimension])) * self.weights[dimension] for dimension in present]
         norm = math.hypot(*weights)
@@ -90,10 +97,11 @@ class ToxicityModel:
         vectors = [self.space.vector(text) for text in column.to_pylist()]
         outcomes = {vector: self.vote(vector) for vector in set(vectors)}
         votes, evidence = zip(*(outcomes[vector] for vector in vectors))
-        names = list(self.space.dimensions)
+        names, n_strong = list(self.space.all_dimensions), len(self.space.dimensions)
         return {
             "score": _logistic(self.slope * np.array(votes) + self.intercept),
-            "terms": [[names[dimension] for dimension in present[:-1]] for present, _ in vectors],
+            "terms": [[names[at] for at in present[:-1] if at < n_strong] for present, _ in vectors],
+            "weak_terms": [[names[at] for at in present[:-1] if at >= n_strong] for present, _ in vectors],
             "evidence": evidence,
         }
 
@@ -129,12 +137,13 @@ def fit_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add the probability `score`, the selected `terms` that the text has, and the nearest examples as `evidence`.
+    """Add the probability `score`, the text's strong `terms` and `weak_terms`, and the nearest examples as `evidence`.
 
     Only `text` is read, whole and without regard to case. A text that is null or has no word has no neighbours
     and gets the lowest score. Equal examples share their votes. Rows don't affect each other.
     """
-    schema = "score double, terms array<string>, evidence array<struct<example_id: long, toxic: int, cosine: double>>"
+    evidence = "array<struct<example_id: long, toxic: int, cosine: double>>"
+    schema = f"score double, terms array<string>, weak_terms array<string>, evidence {evidence}"
     return with_computed(docs, "text", schema, model.predict)
 
 
@@ -160,8 +169,8 @@ def _examples(texts: DataFrame, labels: DataFrame, per_class: int) -> tuple[Data
     return materialize(originals.select("doc_id", "text", "toxic")), np.array([sizes.get(0, 0), sizes.get(1, 0)])
 
 
-def _selected_terms(examples: DataFrame) -> list[str]:
-    """All terms that are significantly and markedly more frequent in the sample's toxic texts, strongest first."""
+def _selected_terms(examples: DataFrame) -> dict[str, float]:
+    """All terms that are markedly more frequent in the toxic examples, with strengths up to 1, strongest first."""
     n_toxic, n_clean = examples.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
 
     def distinct_terms(column: pa.Array) -> dict[str, Sequence]:
@@ -176,13 +185,13 @@ def _selected_terms(examples: DataFrame) -> list[str]:
     toxic, clean = F.col("in_toxic"), F.col("in_clean")
     split = log_likelihood(toxic, clean) + log_likelihood(n_toxic - toxic, n_clean - clean)
     g = 2 * (split - log_likelihood(F.lit(n_toxic), F.lit(n_clean)))
-    bar = min(MIN_G, 2 * math.log(1 + n_toxic + n_clean))
-    telling = table.where((g >= bar) & (toxic * n_clean >= MIN_LIFT * clean * n_toxic))
-    return [row.term for row in telling.orderBy(g.desc(), "term").collect()]
+    telling = table.where((toxic * n_clean >= MIN_LIFT * clean * n_toxic) & (toxic * n_clean > 0))
+    ranked = telling.select("term", g.alias("g")).orderBy(F.desc("g"), "term")
+    return {row.term: min(row.g / FULL_G, 1) ** 3 for row in ranked.collect()}
 
 
-def _weighted(texts: DataFrame, terms: Sequence[str]) -> TermSpace:
-    """Weigh terms by their smoothed inverse frequency among all documents."""
+def _weighted(texts: DataFrame, terms: Mapping[str, float]) -> TermSpace:
+    """Weigh terms by their strength times their smoothed inverse frequency among all documents."""
     dimensions = {term: dimension for dimension, term in enumerate(terms)}
 
     def present(column: pa.Array) -> dict[str, Sequence]:
@@ -192,7 +201,9 @@ def _weighted(texts: DataFrame, terms: Sequence[str]) -> TermSpace:
     listed = with_computed(texts, "text", "present array<int>", present).select(F.explode("present").alias("dimension"))
     frequency = Counter(dict(listed.groupBy("dimension").count().collect()))
     idf = [1 + math.log((1 + frequency[len(terms)]) / (1 + frequency[dimension])) for dimension in range(len(terms))]
-    return TermSpace(dimensions, [*idf, LENGTH_WEIGHT])
+    strong = {term: at for term, at in dimensions.items() if terms[term] == 1}
+    weak = {term: at for term, at in dimensions.items() if term not in strong}
+    return TermSpace(strong, weak, [*(terms[term] * idf[at] for term, at in dimensions.items()), LENGTH_WEIGHT])
 
 
 def _calibrated(model: ToxicityModel, vectors: Sequence[SparseVector], class_sizes: np.ndarray) -> ToxicityModel:

@@ -73,6 +73,18 @@ def test_odd_texts_are_clean_and_long_ones_are_read_to_the_end(spark, model):
     assert all(0 <= score < 0.1 for score in scores[:-1]) and scores[-1] > 0.7
 
 
+def test_a_word_with_few_examples_counts_with_less_weight(spark, corpus):
+    chance = random.Random(19)
+    # "quibnax" is a made-up insult that only three examples have.
+    rare = [(700 + n, f"{prose(chance, 60)} quibnax quibnax quibnax", 1) for n in range(4)]
+    docs = documents(spark, corpus[:400] + rare, "toxic int")
+    fitted = fit_toxicity_model(docs, docs.where("doc_id != 703"))
+    scored = sorted(score_toxicity(documents(spark, rare, "toxic int"), fitted).collect())
+    assert all(row.score > 0.7 and row.evidence[0].example_id in (700, 701, 702) for row in scored[:3])
+    assert scored[3].weak_terms.count("quibnax") == 1 and all(example.toxic for example in scored[3].evidence)
+    assert 0 < fitted.space.weights[fitted.space.weak_dimensions["quibnax"]] < 1 + math.log(405 / 5)
+
+
 def test_no_labels_one_label_and_no_rows(spark):
     docs = documents(spark, [(1, "some text"), (2, "other words")])
     untrained = fit_toxicity_model(docs.limit(0), frame(spark, LABELS, []))
