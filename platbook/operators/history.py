@@ -203,11 +203,16 @@ def loaded_periods(rows: DataFrame) -> DataFrame:
     )
 
 
-def quarterly_presence(rows: DataFrame, keys: Sequence[str], **flags: Column) -> DataFrame:
+def quarterly_presence(
+    rows: DataFrame, keys: Sequence[str], details: DataFrame | None = None, **flags: Column
+) -> DataFrame:
     """One row per non-null key and calendar quarter in which it has rows, with whether any of them meets each flag.
 
     Sixty-four quarters are folded into the bits of one number. So the rows are shuffled only once, and yet the
-    result is partitioned by key, ready for a window or a join.
+    result is partitioned by key, ready for a window.
+
+    To join a table by these keys, pass it as `details`. It is then matched before the quarters are unfolded, and
+    by a shuffle: Spark takes the unfolded rows to be as small as their compressed files, and would broadcast them.
     """
     number = F.col("_quarter")
     bit = single_bit(number)
@@ -218,14 +223,18 @@ def quarterly_presence(rows: DataFrame, keys: Sequence[str], **flags: Column) ->
         .groupBy(*keys, (number - F.pmod(number, 64)).alias("_first"))
         .agg(F.bit_or(bit).alias("_present"), *masks)
     )
+    if details is None:
+        folded, added = folded.repartition(*keys), []
+    else:
+        folded, added = folded.join(details.hint("merge"), list(keys)), details.drop(*keys).columns
     return (
-        folded.repartition(*keys)
-        .withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        folded.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
         .where(F.bit_get("_present", "_bit") == 1)
         .select(
             *keys,
             numbered_quarter(F.col("_first") + F.col("_bit")).alias(START),
             *((F.bit_get(name, "_bit") == 1).alias(name) for name in flags),
+            *added,
         )
     )
 

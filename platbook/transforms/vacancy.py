@@ -24,9 +24,9 @@ from platbook.transforms.linking import matches
 VACANT, PARTLY_VACANT, OCCUPIED, ABSENT = "vacant", "partly_vacant", "occupied", "absent"
 
 
-def readings(snapshots: DataFrame) -> DataFrame:
-    """One row per key and quarter, with the flag `vacant`."""
-    return quarterly_presence(snapshots, [KEY], vacant=is_vacant())
+def readings(snapshots: DataFrame, details: DataFrame | None = None) -> DataFrame:
+    """One row per key and quarter, with the flag `vacant`. With `details`, only their keys, with their columns."""
+    return quarterly_presence(snapshots, [KEY], details, vacant=is_vacant())
 
 
 def readings_with(snapshots: DataFrame, *aggregates: Column) -> DataFrame:
@@ -35,7 +35,7 @@ def readings_with(snapshots: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def located_readings(snapshots: DataFrame, geocodes: DataFrame) -> DataFrame:
-    return readings(snapshots).join(geocodes.where(has_valid_point()).select(KEY, "longitude", "latitude"), KEY)
+    return readings(snapshots, geocodes.where(has_valid_point()).select(KEY, "longitude", "latitude"))
 
 
 def reading_counts() -> list[Column]:
@@ -165,7 +165,7 @@ def building_vacancy(snapshots: DataFrame) -> DataFrame:
 
 def parcel_vacancy(snapshots: DataFrame, links: DataFrame) -> DataFrame:
     """Each parcel's linked addresses, vacant addresses and resulting status, by quarter."""
-    counts = readings(snapshots).join(matches(links), KEY).groupBy("parcel_id", "start_date").agg(*reading_counts())
+    counts = readings(snapshots, matches(links)).groupBy("parcel_id", "start_date").agg(*reading_counts())
     return counts.withColumn("status", occupancy(F.col("addresses"), F.col("vacant")))
 
 
