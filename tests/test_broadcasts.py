@@ -10,6 +10,7 @@ from tests.support import plan_of
 # Each query with the column of a join whose sides both grow with the city.
 LARGE_JOINS = [
     ("parcel_vacancy", "address_key"),
+    ("owners_of_vacant_parcels", "address_key"),
 ]
 
 
