@@ -52,7 +52,8 @@ def reoccupancy_after_sale(sales: DataFrame, parcel_quarters: DataFrame) -> Data
     outlook = parcel_quarters.withColumns(
         {"reoccupied_on": F.min(in_use).over(from_the_end), "last_observed": F.max("start_date").over(from_the_end)}
     ).where(F.col("status") == VACANT)
-    return lookup(_with_quarter(parcel_sales(sales)), outlook, PARCEL_QUARTER, "inner").select(
+    # Both sides grow with the city, and Spark would go by the sales' file size and broadcast them.
+    return lookup(_with_quarter(parcel_sales(sales)), outlook.hint("merge"), PARCEL_QUARTER, "inner").select(
         "sale_id",
         "parcel_id",
         "sale_date",
