@@ -13,6 +13,7 @@ LARGE_JOINS = [
     ("owners_of_vacant_parcels", "address_key"),
     ("reoccupancy_after_sale", "address_key"),
     ("reoccupancy_after_sale", "parcel_id"),
+    ("vacancy_at_sale", "address_key"),
 ]
 
 
