@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from platbook.functions.dates import numbered_quarter, quarter_number
 from platbook.functions.logic import all_of, any_of, single_bit
 from platbook.operators.ranking import first_per_group
 from platbook.operators.skew import HotKeys, lookup_null_safe
+from platbook.settings import SORTED_ROWS
 from platbook.sources.frames import quoted, union_all
 from platbook.sources.scratch import materialize, materialize_counted
 
@@ -71,16 +73,24 @@ def collapse_runs(rows: DataFrame, tracking: Tracking, hot: HotKeys | None = Non
     Null is a value. Missing periods don't end a run, and conflicting rows of one period give runs that
     overlap. Each carried column takes its own least value in the run. Ordinary keys are shuffled once.
     """
-    ordinary, heavy = (hot or HotKeys.of(rows, tracking.keys)).split(_packed(rows, tracking))
+    hot = hot or HotKeys.of(rows, tracking.keys)
+    ordinary, heavy = hot.split(_packed(rows, tracking))
     if heavy is None:
-        runs = _runs_by_window(ordinary, tracking)
+        runs = _runs_by_window(_dealt_by_key(ordinary, hot), tracking)
     else:
         outer, inner = _outer_and_inner_states(heavy, tracking)
-        runs = _runs_by_window(ordinary.unionByName(outer), tracking).unionByName(inner)
+        runs = _runs_by_window(_dealt_by_key(ordinary.unionByName(outer), hot), tracking).unionByName(inner)
     carried = ["_carried.*"] if tracking.carried else []
     return runs.select(*tracking.keys, START, END, "_state.*", *carried)
 
 
+def _dealt_by_key(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    """Size the sorting tasks by their rows. Spark goes by shuffled bytes, a small part of what snapshots take up."""
+    spark = rows.sparkSession
+    tasks, cores = ceil(hot.ordinary_rows / SORTED_ROWS.of(spark)), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores * ceil(tasks / cores), *hot.keys) if tasks > 1 else rows
+
+
 def _runs_by_window(rows: DataFrame, tracking: Tracking) -> DataFrame:
     timeline = Window.partitionBy(*tracking.keys).orderBy(START, "_state")
     flagged = rows.withColumn("_changed", ~F.col("_state").eqNullSafe(F.lag("_state").over(timeline)))
@@ -98,7 +108,9 @@ def _outer_and_inner_states(rows: DataFrame, tracking: Tracking) -> tuple[DataFr
     in between is a finished run of its own, so those never have to meet in one task.
     """
     period = [*tracking.keys, START]
-    states = rows.groupBy(*period, "_state").agg(F.max(END).alias(END), _least_carried(tracking))
+    # The least of some texts takes a sort. A hash aggregation first keeps repeated rows out of it.
+    variants = rows.groupBy(*period, "_state", "_carried").agg(F.max(END).alias(END))
+    states = variants.groupBy(*period, "_state").agg(F.max(END).alias(END), _least_carried(tracking))
     content = F.struct("_state", END, "_carried")
     extremes = states.groupBy(*period).agg(F.array(F.min(content), F.max(content)).alias("_ends"))
     outer = extremes.select(*period, F.inline(F.array_distinct("_ends")))

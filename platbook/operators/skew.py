@@ -67,20 +67,22 @@ def with_group_values(
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The key values with too many rows for one task. Null is a value like any other."""
+    """The key values with too many rows for one task, and how many rows the others have. Null is a value too."""
 
     keys: Sequence[str]
     values: DataFrame | None
+    ordinary_rows: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], share: float = 1.0) -> "HotKeys":
         """Count rows per key, in one job that reads only the key columns. `rows` may be just a `share` of all."""
         spark = rows.sparkSession
-        sizes = rows.groupBy(*keys).count().where(F.col("count") > share * HOT_KEY_ROWS.of(spark))
-        hottest = sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(*keys).toArrow()
-        if not hottest.num_rows:
-            return cls(keys, None)
-        return cls(keys, spark.createDataFrame(hottest).select(F.struct(*keys).alias("_hot")))
+        if_hot = F.when(F.col("count") > share * HOT_KEY_ROWS.of(spark), F.struct(*keys)).alias("_hot")
+        sizes = rows.groupBy(*keys).count().groupBy(if_hot).agg(F.sum("count").alias("count"))
+        found = sizes.orderBy(F.isnotnull("_hot"), F.desc("count")).limit(1 + MAX_HOT_KEYS).toArrow()
+        ordinary_rows = sum(found["count"].filter(found["_hot"].is_null()).to_pylist())
+        hottest = found.select(["_hot"]).drop_null()[:MAX_HOT_KEYS]
+        return cls(keys, spark.createDataFrame(hottest) if hottest.num_rows else None, round(ordinary_rows / share))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of ordinary keys, and those of hot keys if there are any. Neither is shuffled."""

@@ -17,6 +17,9 @@ class Setting:
 # A key with more rows than this is spread over many tasks instead of being sorted in one.
 HOT_KEY_ROWS = Setting("spark.platbook.hotKeyRows", 50_000)
 
+# About this many snapshot rows are sorted in one task.
+SORTED_ROWS = Setting("spark.platbook.sortedRows", 250_000)
+
 # A map cell with more points than this is subdivided before points are compared.
 CROWDED_CELL_POINTS = Setting("spark.platbook.crowdedCellPoints", 256)
 

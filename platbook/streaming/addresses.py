@@ -11,6 +11,7 @@ from platbook.jobs.geocode import append_few_geocodes
 from platbook.operators.history import update_runs
 from platbook.operators.skew import lookup_null_safe
 from platbook.schemas import ADDRESSES, KEY, STATES
+from platbook.settings import SORTED_ROWS
 from platbook.sources.table import Batch
 from platbook.sources.warehouse import Warehouse
 from platbook.streaming.sinks import MergedTable, for_each_batch
@@ -21,6 +22,10 @@ from platbook.transforms.vacancy import summed_counts
 # Part of the stored layout of the streamed history, so it must not change while such tables exist.
 KEY_BUCKETS = 32
 
+# About what a snapshot row takes up in a compressed shuffle. In a sort it takes some twenty times as much.
+SHUFFLED_ROW_BYTES = 32
+
+TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -64,6 +69,8 @@ def track_states(snapshots: DataFrame, warehouse: Warehouse, every: str | None =
         return bucketed.hint("rebalance", "key_bucket").sortWithinPartitions("key_bucket", "start_date")
 
     def update(arrivals: DataFrame, batch: Batch) -> None:
+        # Micro-batches have a session of their own, so this leaves the caller's setting alone.
+        arrivals.sparkSession.conf.set(TASK_BYTES, SORTED_ROWS.of(warehouse.spark) * SHUFFLED_ROW_BYTES)
         earlier = observations.read()
         if not observations.append(filed(arrivals), batch)["rows"]:
             return

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from platbook.jobs import geocode, history, ingest
 from platbook.plans.geocoding.queries import point_backfill
+from platbook.settings import HOT_KEY_ROWS, SORTED_ROWS
 from platbook.sources.folder import read_stream
 from platbook.sources.inbox import TableInbox
 from platbook.sources.scratch import materialize
@@ -81,6 +82,19 @@ def test_one_late_row_reads_only_its_own_bucket(spark, small_data, tmp_path, mea
     assert work.rows_read < snapshots.count() / 8
 
 
+def test_a_large_batch_of_snapshots_is_sorted_in_tasks_of_bounded_size(spark, small_data, tmp_path, measured):
+    session, landing = spark.newSession(), str(tmp_path / "landing")
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    session.conf.set(SORTED_ROWS.key, 1_000)
+    session.conf.set(HOT_KEY_ROWS.key, 500)
+    warehouse, settings = Warehouse(session, small_data), session.conf.getAll
+    warehouse.inputs.read("address_snapshots").repartition(16).write.parquet(landing)
+    with measured() as work:
+        track_states(read_stream(session, landing), warehouse).awaitTermination()
+    assert max(map(max, work.dealt.values())) < warehouse.live_observations.read().count() / 4
+    assert session.conf.getAll == settings
+
+
 def test_no_task_gets_the_flats_that_share_an_outline_and_a_point(spark, measured):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
