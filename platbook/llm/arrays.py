@@ -46,6 +46,19 @@ def in_long_run(opens: np.ndarray) -> np.ndarray:
     return ~(opens & np.roll(opens, -1))
 
 
+def least_in_run(opens: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+    """Which items are the least of their run, by the first integer key and then by the next. Ties all count."""
+    heads, runs, is_least = np.flatnonzero(opens), np.cumsum(opens) - 1, np.ones(len(opens), bool)
+    for key in keys:
+        is_least &= key == np.minimum.reduceat(np.where(is_least, key, np.iinfo(key.dtype).max), heads)[runs]
+    return is_least
+
+
+def stable_order(labels: np.ndarray) -> np.ndarray:
+    """A stable argsort of labels from 0 up to 2**31, by way of numpy's much faster plain sort."""
+    return np.sort(labels.astype(np.int64) << 32 | np.arange(len(labels))) & 0xFFFFFFFF
+
+
 class SequenceHasher:
     """Hashes any stretch of a sequence of 64-bit hashes in constant time, whatever its position."""
 

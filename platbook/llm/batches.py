@@ -1,6 +1,7 @@
 """Handing texts to Python in portions of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from tempfile import SpooledTemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,9 @@ from platbook.llm.columns import valid_text
 # Working arrays take some tens of times this much memory, and mostly stay in the processor's cache.
 PORTION_BYTES = 2**20
 
+# Results that have to wait stay in memory up to this size, and move to a temporary file beyond it.
+WAITING_BYTES = 32 * 2**20
+
 
 def _portions(texts: pa.Array) -> Iterator[slice]:
     """Consecutive rows with at most `PORTION_BYTES` of text. A longer text is a portion of its own, uncut."""
@@ -34,6 +38,25 @@ def in_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[portion]
 
 
+def map_in_turns(
+    rows: DataFrame, transform: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Like `mapInArrow` for large results: a task sends them only once it has received all its input.
+
+    If Spark and the Python worker both fill their socket at once, the connection can stall and the task with it.
+    """
+    waiting_bytes = WAITING_BYTES
+
+    def in_turns(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with SpooledTemporaryFile(waiting_bytes) as spool:
+            waiting = [(spool.write(result.serialize()), result.schema) for result in transform(batches)]
+            spool.seek(0)
+            for size, layout in waiting:
+                yield pa.ipc.read_record_batch(pa.py_buffer(spool.read(size)), layout)
+
+    return rows.mapInArrow(in_turns, schema)
+
+
 def with_computed(
     rows: DataFrame, source: str, schema: str, compute: Callable[[pa.Array], Mapping[str, Sequence]]
 ) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import re
 
 import duckdb
 import pytest
@@ -71,6 +72,13 @@ def test_null_and_repeated_ids_and_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
 
 
+def test_copied_words_are_not_shuffled_as_rows_of_their_own(cramped_spark):
+    text = prose(random.Random(8), 20_000)
+    result = remove_repeated_passages(documents(cramped_spark, [(doc_id, text) for doc_id in range(6)]))
+    assert sorted(row.n_removed for row in result.collect()) == [0] + [20_000] * 5
+    assert max(map(float, re.findall(r"rowCount=([\d.E+]+)", plan_of(result, "formatted")))) < 500
+
+
 def test_residues_must_cover_all_differences():
     with pytest.raises(ValueError):
         DifferenceCover(13, (0, 1, 2, 3))
