@@ -32,7 +32,8 @@ def rebuild_master(warehouse: Warehouse, parcels: DataFrame, city: str, resolver
 
 def publish_addresses(warehouse: Warehouse) -> Report:
     """Replace the address master, from stored geocodes and links that are already up to date."""
-    addresses = addresses_with_vacancy(warehouse.address_snapshots.read())
+    # The master shows no address fields, and Spark cannot prune them itself because rows are grouped by them.
+    addresses = addresses_with_vacancy(warehouse.address_snapshots.read(), fields=())
     return _publish_addresses(warehouse, addresses, warehouse.parcel_links.read())
 
 

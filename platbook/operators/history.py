@@ -73,8 +73,12 @@ def collapse_runs(rows: DataFrame, tracking: Tracking, hot: HotKeys | None = Non
     Null is a value. Missing periods don't end a run, and conflicting rows of one period give runs that
     overlap. Each carried column takes its own least value in the run. Ordinary keys are shuffled once.
     """
+    return _collapse_packed(_packed(rows, tracking), tracking, hot)
+
+
+def _collapse_packed(rows: DataFrame, tracking: Tracking, hot: HotKeys | None) -> DataFrame:
     hot = hot or HotKeys.of(rows, tracking.keys)
-    ordinary, heavy = hot.split(_packed(rows, tracking))
+    ordinary, heavy = hot.split(rows)
     if heavy is None:
         runs = _runs_by_window(_dealt_by_key(ordinary, hot), tracking)
     else:
@@ -149,19 +153,20 @@ def update_runs(
         marked.where(F.col("_fate") == name).drop("_fate") for name in ("reopened", "continued", "quiet")
     )
 
-    parts, hot = [continued, arrived], None
+    parts, hot = [_packed(continued, tracking), _packed(arrived, tracking)], None
     spans = reopened.groupBy(*keys).agg(F.min(START).alias("_from"), F.max(END).alias("_until"))
     spans, reopened_keys = materialize_counted(spans)
     if reopened_keys:
         first, last = spans.agg(F.min("_from"), F.max("_until")).first()
-        reread = lookup_null_safe(earlier_rows.where(F.col(START).between(first, last)), spans, keys, "inner")
-        parts.append(reread.where(F.col(START).between(F.col("_from"), F.col("_until"))))
-        parts.append(lookup_null_safe(quiet, spans, keys, "left_semi"))
+        earlier = _packed(earlier_rows.where(F.col(START).between(first, last)), tracking)
+        reread = lookup_null_safe(earlier, spans, keys, "inner")
+        parts.append(reread.where(F.col(START).between(F.col("_from"), F.col("_until"))).select(*earlier.columns))
+        parts.append(lookup_null_safe(_packed(quiet, tracking), spans, keys, "left_semi"))
         quiet = lookup_null_safe(quiet, spans, keys, "left_anti")
         if whole_periods:
             all_periods = whole_periods + (last - first).days // _DAYS_PER_QUARTER
             hot = HotKeys.of(arrived, keys, share=whole_periods / all_periods)
-    return collapse_runs(union_all(part.select(*tracking.columns) for part in parts), tracking, hot).unionByName(quiet)
+    return _collapse_packed(union_all(parts), tracking, hot).unionByName(quiet)
 
 
 def runs_as_of(runs: DataFrame, tracking: Tracking, days: Sequence[date]) -> DataFrame:

@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platbook.settings import HOT_KEY_ROWS
+from platbook.sources.frames import quoted
 
 # At most this many keys are singled out, which bounds their broadcast. Any other key holds less than
 # 1 / MAX_HOT_KEYS of the rows and is processed, in full, the ordinary way.
@@ -65,6 +67,13 @@ def with_group_values(
     return lookup(salted, used, [*keys, "_salt"], "inner").drop("_salt")
 
 
+def _is_among(key: str, numbers: Sequence[int | None]) -> Column:
+    """Whether the column has one of these values, null included. Never null."""
+    listed = ", ".join(f"{number}L" for number in numbers if number is not None)
+    is_listed = F.isnotnull(key) & F.expr(f"{quoted(key)} IN ({listed})") if listed else F.lit(False)
+    return is_listed | F.isnull(key) if None in numbers else is_listed
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The key values with too many rows for one task, and how many rows the others have. Null is a value too."""
@@ -72,6 +81,7 @@ class HotKeys:
     keys: Sequence[str]
     values: DataFrame | None
     ordinary_rows: int = 0
+    condition: Column | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], share: float = 1.0) -> "HotKeys":
@@ -82,11 +92,17 @@ class HotKeys:
         found = sizes.orderBy(F.isnotnull("_hot"), F.desc("count")).limit(1 + MAX_HOT_KEYS).toArrow()
         ordinary_rows = sum(found["count"].filter(found["_hot"].is_null()).to_pylist())
         hottest = found.select(["_hot"]).drop_null()[:MAX_HOT_KEYS]
-        return cls(keys, spark.createDataFrame(hottest) if hottest.num_rows else None, round(ordinary_rows / share))
+        values = spark.createDataFrame(hottest) if hottest.num_rows else None
+        # Unlike a join, a filter reaches the scan, so rows are dropped before anything is computed from them.
+        first, *others = hottest.flatten().columns
+        condition = _is_among(keys[0], first.to_pylist()) if pa.types.is_integer(first.type) and not others else None
+        return cls(keys, values, round(ordinary_rows / share), condition)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of ordinary keys, and those of hot keys if there are any. Neither is shuffled."""
         if self.values is None:
             return rows, None
+        if self.condition is not None:
+            return rows.where(~self.condition), rows.where(self.condition)
         hot, is_hot = F.broadcast(self.values), F.struct(*self.keys) == F.col("_hot")
         return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")

@@ -45,14 +45,14 @@ def unique_addresses(snapshots: DataFrame) -> DataFrame:
     return history.collapse_entities(snapshots, [KEY], ADDRESS_FIELDS)
 
 
-def addresses_with_vacancy(snapshots: DataFrame) -> DataFrame:
-    """`unique_addresses`, plus vacant_now: whether any row of the key's latest quarter is vacant."""
-    return combine_addresses(snapshots.withColumn("vacant_now", is_vacant()))
+def addresses_with_vacancy(snapshots: DataFrame, fields: Sequence[str] = ADDRESS_FIELDS) -> DataFrame:
+    """`unique_addresses` with these `fields`, plus vacant_now: whether a row of the key's latest quarter is vacant."""
+    return combine_addresses(snapshots.withColumn("vacant_now", is_vacant()), fields)
 
 
-def combine_addresses(parts: DataFrame) -> DataFrame:
+def combine_addresses(parts: DataFrame, fields: Sequence[str] = ADDRESS_FIELDS) -> DataFrame:
     """Combine several results of `addresses_with_vacancy`, in any order."""
-    return history.collapse_entities(parts, [KEY], ADDRESS_FIELDS, latest=["vacant_now"])
+    return history.collapse_entities(parts, [KEY], fields, latest=["vacant_now"])
 
 
 def upsert_addresses(stored: DataFrame, delivered: DataFrame) -> DataFrame:

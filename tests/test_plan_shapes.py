@@ -10,7 +10,7 @@ from platbook.plans.common import CITY, address_table, delivered_rows
 from platbook.sources.folder import DataFolder
 from platbook.sources.warehouse import Warehouse
 from platbook.transforms import addresses, geocoding, linking, sales, vacancy
-from tests.support import plan_of
+from tests.support import assert_same_rows, plan_of
 
 CORE_PLANS = {
     "parsing": delivered_rows,
@@ -47,6 +47,18 @@ def test_a_hot_key_reaches_the_window_with_two_rows_per_quarter(cramped_spark, t
     assert int(window_input[1]) == 2 * snapshots.select("start_date").distinct().count() < run_count / 10
 
 
+def test_hot_address_keys_are_split_off_in_the_scan(cramped_spark, tiny_data):
+    plan = plan_of(addresses.state_history(DataFolder(cramped_spark, tiny_data).read("address_snapshots")), "formatted")
+    assert re.search(r"PushedFilters: .*In\(address_key", plan) and "Broadcast" not in plan
+
+
+def test_latest_vacancy_needs_no_address_fields(data):
+    snapshots = data.read("address_snapshots")
+    narrow = addresses.addresses_with_vacancy(snapshots, fields=())
+    assert "street_name" not in plan_of(narrow, "formatted")
+    assert_same_rows(narrow, addresses.addresses_with_vacancy(snapshots).select(*narrow.columns))
+
+
 def test_the_link_table_scans_the_snapshots_once(data):
     links = CORE_PLANS["links"](data)
     links.collect()
