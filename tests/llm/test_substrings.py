@@ -79,6 +79,17 @@ def test_copied_words_are_not_shuffled_as_rows_of_their_own(cramped_spark):
     assert max(map(float, re.findall(r"rowCount=([\d.E+]+)", plan_of(result, "formatted")))) < 500
 
 
+def test_a_task_sends_one_parcel_to_each_other_task(spark):
+    session, tasks = spark.newSession(), 8
+    session.conf.set("spark.sql.shuffle.partitions", tasks)
+    chance = random.Random(9)
+    passages = [prose(chance, 30) for _ in range(200)]
+    rows = list(enumerate([" ".join(chance.sample(passages, 50)) for _ in range(24)] + [" ".join(passages)] * 24))
+    result = remove_repeated_passages(documents(session, rows).repartition(tasks))
+    assert outcomes(result) == brute_force(rows, 20)
+    assert max(map(float, re.findall(r"rowCount=([\d.E+]+)", plan_of(result, "formatted")))) <= tasks * tasks
+
+
 def test_residues_must_cover_all_differences():
     with pytest.raises(ValueError):
         DifferenceCover(13, (0, 1, 2, 3))
