@@ -45,7 +45,8 @@ def standard_addresses(addresses: DataFrame, city: str, *kept: str) -> DataFrame
 def with_parcel_id(standardized: DataFrame, parcels: DataFrame) -> DataFrame:
     """Add the least parcel_id listed under each row's standardized address, or null."""
     best = best_per_key(standard_parcels(parcels), SAME_ADDRESS, ["parcel_id"])
-    return lookup(standardized, best.select(*SAME_ADDRESS.on, "parcel_id"), SAME_ADDRESS.on)
+    # Both sides grow with the city, and Spark would go by their compressed files and broadcast one of them.
+    return lookup(standardized, best.select(*SAME_ADDRESS.on, "parcel_id").hint("merge"), SAME_ADDRESS.on)
 
 
 def address_parcels(addresses: DataFrame, parcels: DataFrame, city: str) -> DataFrame:

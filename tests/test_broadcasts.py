@@ -11,6 +11,7 @@ from tests.support import plan_of
 LARGE_JOINS = [
     ("parcel_vacancy", "address_key"),
     ("owners_of_vacant_parcels", "address_key"),
+    ("owners_of_vacant_parcels", "house_number"),
     ("reoccupancy_after_sale", "address_key"),
     ("reoccupancy_after_sale", "parcel_id"),
     ("vacancy_at_sale", "address_key"),
