@@ -33,7 +33,9 @@ def vacancy_at_sale(sales: DataFrame, snapshots: DataFrame, links: DataFrame) ->
     runs = collapse_runs(keyed(snapshots), STATE_ONLY)
     covered = runs.select(KEY, "address_vacancy_indicator", F.explode(quarters_between(*PERIOD)).alias("start_date"))
     dated = _with_quarter(current_sales(sales, "parcel_id", "sale_date"))
-    counted = lookup(dated, parcel_vacancy(covered, links), PARCEL_QUARTER).fillna(0, ["addresses", "vacant"])
+    # There is a row for every parcel and quarter, far more than there are sales, so they are never broadcast.
+    quarters = parcel_vacancy(covered, links).hint("merge")
+    counted = lookup(dated, quarters, PARCEL_QUARTER).fillna(0, ["addresses", "vacant"])
     known, vacant = F.col("addresses"), F.col("vacant")
     return counted.select(
         "sale_id",

@@ -15,6 +15,7 @@ LARGE_JOINS = [
     ("reoccupancy_after_sale", "address_key"),
     ("reoccupancy_after_sale", "parcel_id"),
     ("vacancy_at_sale", "address_key"),
+    ("vacancy_at_sale", "house_number"),
 ]
 
 
@@ -27,6 +28,12 @@ def test_large_joins_are_shuffled(spark, tiny_data, name, column):
     assert not broadcast_joins(all_queries()[name](spark, tiny_data), column)
 
 
+def test_sales_meet_their_parcel_quarters_in_a_shuffle(spark, tiny_data):
+    result = all_queries()["vacancy_at_sale"](spark, tiny_data)
+    result.collect()
+    assert not broadcast_joins(result, "parcel_id")
+
+
 def test_readings_meet_their_geocodes_in_a_shuffle(spark, tiny_data):
     data = DataFolder(spark, tiny_data)
     assert not broadcast_joins(located_readings(data.read("address_snapshots"), data.read("geocodes")), "address_key")
