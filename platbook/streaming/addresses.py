@@ -26,6 +26,7 @@ KEY_BUCKETS = 32
 SHUFFLED_ROW_BYTES = 32
 
 TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -61,22 +62,31 @@ def track_states(snapshots: DataFrame, warehouse: Warehouse, every: str | None =
     A late row can split a run, which takes the rows behind it, so these are kept in live_observations. Both
     tables have a folder per bucket of keys, and a batch reads only the buckets that it touches. Files are sorted
     by date, so that the dates of the reopened runs prune them further.
+
+    The first batch brings the archive, and its rows are sorted by key instead. An address hardly changes between
+    quarters, so side by side its rows compress to little in the shuffle that builds the history.
     """
     states, observations = live_states(warehouse), warehouse.live_observations
 
-    def filed(rows: DataFrame) -> DataFrame:
-        bucketed = rows.withColumn("key_bucket", F.pmod(F.xxhash64(KEY), KEY_BUCKETS))
-        return bucketed.hint("rebalance", "key_bucket").sortWithinPartitions("key_bucket", "start_date")
+    def filed(rows: DataFrame, *order: str, slices: int = 1) -> DataFrame:
+        dealt = rows.withColumn("_slice", F.pmod(F.xxhash64(KEY), KEY_BUCKETS * slices)).hint("rebalance", "_slice")
+        bucketed = dealt.withColumn("key_bucket", F.col("_slice") % KEY_BUCKETS).drop("_slice")
+        return bucketed.sortWithinPartitions("key_bucket", *order, "start_date")
+
+    def filed_by_key(rows: DataFrame) -> DataFrame:
+        # Spark splits a large bucket by input file, which parts a key's quarters. Slices of its keys don't.
+        partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+        return filed(rows, KEY, slices=max(1, partitions // KEY_BUCKETS))
 
     def update(arrivals: DataFrame, batch: Batch) -> None:
         # Micro-batches have a session of their own, so this leaves the caller's setting alone.
         arrivals.sparkSession.conf.set(TASK_BYTES, SORTED_ROWS.of(warehouse.spark) * SHUFFLED_ROW_BYTES)
-        earlier = observations.read()
-        if not observations.append(filed(arrivals), batch)["rows"]:
+        earlier, is_first = observations.read(), states.table.is_empty()
+        if not observations.append(filed_by_key(arrivals) if is_first else filed(arrivals), batch)["rows"]:
             return
         # Unlike the micro-batch, its stored copy can be read column by column.
         rows = observations.read_newest_write()
-        if states.table.is_empty():
+        if is_first:
             runs = addresses.state_history(rows)
         else:
             in_touched_bucket = F.col("key_bucket").isin(rows.agg(F.collect_set("key_bucket")).first()[0])

@@ -1,21 +1,23 @@
 """Streams whose rows come in any order, and that crash after saving a batch but before Spark records it."""
 
 import random
-from itertools import count
+from itertools import count, groupby
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from platbook.plans.common import address_table, offline_resolver
-from platbook.schemas import SALES, STATES
+from platbook.schemas import KEY, SALES, STATES
 from platbook.sources.folder import read_stream
 from platbook.sources.inbox import TableInbox
 from platbook.sources.manifest import ADDRESS_FEED, SALE_FEED
 from platbook.sources.warehouse import Warehouse
 from platbook.streaming import addresses, ingest, sinks
 from platbook.transforms.geocoding import with_flat_points
-from tests.support import assert_matches_definition
+from tests.support import assert_matches_definition, quarter
 
 
 @pytest.fixture
@@ -91,6 +93,34 @@ def test_states_with_whole_years_in_and_out_of_order(spark, warehouse, tiny_data
     assert_matches_definition(addresses.live_states(warehouse).read().select(*STATES.names), "state_history", tiny_data)
 
 
+@pytest.mark.parametrize("partitions", [8, 2 * addresses.KEY_BUCKETS])
+def test_the_first_batch_stores_the_rows_of_a_key_side_by_side(spark, tiny_data, tmp_path, partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    warehouse = Warehouse(session, tiny_data, str(tmp_path / "warehouse"))
+    addresses.track_states(warehouse.inputs.stream("address_snapshots"), warehouse).awaitTermination()
+    files = Path(warehouse.live_observations.path).rglob("*.parquet")
+    stretches = [key for file in files for key, _ in groupby(pq.ParquetFile(file).read([KEY])[KEY].to_pylist())]
+    assert len(stretches) == warehouse.inputs.read("address_snapshots").select(KEY).distinct().count()
+    is_misfiled = F.col("key_bucket") != F.pmod(F.xxhash64(KEY), addresses.KEY_BUCKETS)
+    assert warehouse.live_observations.read().where(is_misfiled).count() == 0
+
+
+def test_states_with_null_keys_and_repeated_conflicting_or_no_rows(spark, inputs, tmp_path):
+    rows = [
+        {"address_key": key, **quarter(2022, number), "address_vacancy_indicator": flag, "street_name": name}
+        for key, copies in [(None, 4), (1, 2), (2, 1)]
+        for number, flag, name in [(1, "N", "OAK"), (3, "N", None), (4, None, ""), (4, "", " ")] * copies
+    ]
+    late = [{"address_key": key, **quarter(2022, 2)} for key in (None, 1)]
+    data, landing = inputs(address_snapshots=rows + late), str(tmp_path / "landing")
+    warehouse = Warehouse(spark, data, str(tmp_path / "warehouse"))
+    for part in ("false", "quarter(start_date) <> 2", "quarter(start_date) = 2"):
+        warehouse.inputs.read("address_snapshots").where(part).write.mode("append").parquet(landing)
+        addresses.track_states(read_stream(spark, landing), warehouse).awaitTermination()
+    assert_matches_definition(addresses.live_states(warehouse).read().select(*STATES.names), "state_history", data)
+
+
 def test_vacancy_counts(spark, warehouse, run_with_a_crash, tiny_data):
     snapshots = warehouse.inputs.read("address_snapshots")
     run_with_a_crash(snapshots.union(snapshots), lambda rows: addresses.count_vacancies(rows, warehouse))
