building_vacancy: shuffle the rows once, by street

Symptom: Counting units in 27 MB of snapshots wrote and read 121 MB of shuffle.
Evidence: Grouping by unit (57 MB) and then by building (64 MB) merged little before either shuffle: 2.39 and 1.84 million rows for 156,259 results.
Fix: Deal rows out once by quarter and street, in tasks sized by a count of their rows, and count units in one sort; streets too large for a task keep the two aggregations.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 285 -> 406 s, shuffle 1.81 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.19 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 570 -> 76 MB; at 6 GB of input CPU 1377 -> 1014 s, shuffle 11.19 -> 1.92 GB, spill 2.05 -> 0.00 GB, read 0.41 -> 1.12 GB, longest task 38 -> 13 s, peak JVM execution memory of a task 1007 -> 805 MB; with hot keys, at 1 GB of input CPU 318 -> 318 s, shuffle 1.81 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.22 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 604 -> 76 MB.

@@ -5,6 +5,8 @@ the key's rows in that quarter is. A key has at most one reading per quarter how
 window over a key's readings is always small.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from platbook.operators.ordered import Carry, along_groups
 from platbook.operators.proximity import with_patches
 from platbook.operators.skew import HotKeys
 from platbook.schemas import KEY
+from platbook.settings import SORTED_ROWS
 from platbook.transforms.addresses import BUILDING_FIELDS, UNIT_FIELDS, is_vacant, keyed
 from platbook.transforms.linking import matches
 
@@ -150,17 +153,51 @@ def vacancy_transitions(snapshots: DataFrame) -> DataFrame:
 
 
 def building_vacancy(snapshots: DataFrame) -> DataFrame:
-    """The units and vacant units of each building that has at least two, by quarter."""
-    units = (
+    """The units and vacant units of each building that has at least two, by quarter.
+
+    Rows are shuffled once, by quarter and street, so that neighbours stay together and compress well. Only a
+    street with too many rows for one task is spread by unit, which takes a second shuffle.
+    """
+    spark = snapshots.sparkSession
+    # Streets with the same digest merely share a task. HotKeys needs a nullable column.
+    street = F.nullif(F.hash("start_date", "zip_code", "street_name"), F.lit(0))
+    rows = (
         snapshots.where(F.isnotnull("street_num") & is_street_address())
-        .groupBy("start_date", *cleaned_columns(*BUILDING_FIELDS, *UNIT_FIELDS))
-        .agg(F.max(is_vacant()).alias("vacant"))
+        .select("start_date", *cleaned_columns(*BUILDING_FIELDS, *UNIT_FIELDS), is_vacant().alias("vacant"))
+        .withColumn("_street", street)
     )
-    return (
-        units.groupBy("start_date", *BUILDING_FIELDS)
-        .agg(F.count("*").alias("units"), F.count_if("vacant").alias("vacant_units"))
-        .where(F.col("units") > 1)
+    hot = HotKeys.of(rows, ["_street"])
+    ordinary, heavy = hot.split(rows)
+    # Whole streets fill tasks unevenly, so these are planned half full.
+    tasks = max(ceil(2 * hot.ordinary_rows / SORTED_ROWS.of(spark)), spark.sparkContext.defaultParallelism)
+    buildings = _units_by_window(ordinary.repartition(tasks, "_street"))
+    if heavy is not None:
+        buildings = buildings.unionByName(_units_by_aggregation(heavy))
+    return buildings.where(F.col("units") > 1)
+
+
+def _units_by_window(rows: DataFrame) -> DataFrame:
+    """Count the units of buildings that have several rows. One sort takes less memory than two aggregations."""
+    building = ["start_date", *BUILDING_FIELDS]
+    # The digest makes sorting on texts cheap. A unit's last row is vacant if any of its rows is.
+    in_order = Window.partitionBy("_digest", "_street", *building).orderBy(*UNIT_FIELDS, "vacant")
+    marked = rows.withColumn("_digest", F.xxhash64(*building)).withColumns(
+        {
+            "_ends_unit": ~all_of(F.lead(name).over(in_order).eqNullSafe(F.col(name)) for name in UNIT_FIELDS),
+            "_is_first": F.row_number().over(in_order) == 1,
+            "_is_last": F.lead("vacant").over(in_order).isNull(),
+        }
     )
+    units = marked.where(F.col("_ends_unit") & ~(F.col("_is_first") & F.col("_is_last")))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = {"units": F.count("*").over(so_far), "vacant_units": F.count_if("vacant").over(so_far)}
+    return units.withColumns(counts).where("_is_last").select(*building, *counts)
+
+
+def _units_by_aggregation(rows: DataFrame) -> DataFrame:
+    building = ["start_date", *BUILDING_FIELDS]
+    units = rows.groupBy(*building, *UNIT_FIELDS).agg(F.max("vacant").alias("vacant"))
+    return units.groupBy(*building).agg(F.count("*").alias("units"), F.count_if("vacant").alias("vacant_units"))
 
 
 def parcel_vacancy(snapshots: DataFrame, links: DataFrame) -> DataFrame:

@@ -52,6 +52,11 @@ def test_hot_address_keys_are_split_off_in_the_scan(cramped_spark, tiny_data):
     assert re.search(r"PushedFilters: .*In\(address_key", plan) and "Broadcast" not in plan
 
 
+def test_buildings_of_ordinary_streets_take_one_shuffle_and_one_sort(data):
+    plan = plan_of(vacancy.building_vacancy(data.read("address_snapshots")))
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+
+
 def test_latest_vacancy_needs_no_address_fields(data):
     snapshots = data.read("address_snapshots")
     narrow = addresses.addresses_with_vacancy(snapshots, fields=())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from platbook.jobs import geocode, history, ingest
 from platbook.plans.geocoding.queries import point_backfill
+from platbook.schemas import SNAPSHOTS
 from platbook.settings import HOT_KEY_ROWS, SORTED_ROWS
 from platbook.sources.folder import read_stream
 from platbook.sources.inbox import TableInbox
@@ -19,7 +20,8 @@ from platbook.streaming.addresses import track_states
 from platbook.transforms.addresses import unique_addresses
 from platbook.transforms.geocoding import address_requests, range_resolver, street_addresses
 from platbook.transforms.relinking import link_by_outline
-from tests.support import plan_of
+from platbook.transforms.vacancy import building_vacancy
+from tests.support import frame, plan_of, quarter, rows_of
 
 
 @pytest.fixture
@@ -95,6 +97,21 @@ def test_a_large_batch_of_snapshots_is_sorted_in_tasks_of_bounded_size(spark, sm
     assert session.conf.getAll == settings
 
 
+def test_no_task_gets_all_units_of_a_huge_building(spark, measured):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set(HOT_KEY_ROWS.key, 500)
+    rows = [
+        {**quarter(2022, 1), "street_num": "1", "street_name": street, "secondary_unit_number": str(unit)}
+        for street, units in [("OAK", 2_000), ("ELM", 20)]
+        for unit in range(units)
+    ]
+    with measured() as work:
+        buildings = building_vacancy(frame(session, SNAPSHOTS, rows))
+        assert rows_of(buildings, "street_name", "units") == [("ELM", 20), ("OAK", 2_000)]
+    assert max(map(max, work.dealt.values())) < 500
+
+
 def test_no_task_gets_the_flats_that_share_an_outline_and_a_point(spark, measured):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
