@@ -7,6 +7,7 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType
 
 from platbook.functions.dates import numbered_quarter, quarter_number
 from platbook.functions.logic import all_of, any_of, single_bit
@@ -18,6 +19,7 @@ from platbook.sources.scratch import materialize, materialize_counted
 
 START, END = "start_date", "end_date"
 _DAYS_PER_QUARTER = 91
+_EXACT_AS_TEXT = (StringType(), IntegerType(), LongType())
 
 
 @dataclass(frozen=True)
@@ -80,10 +82,10 @@ def _collapse_packed(rows: DataFrame, tracking: Tracking, hot: HotKeys | None) -
     hot = hot or HotKeys.of(rows, tracking.keys)
     ordinary, heavy = hot.split(rows)
     if heavy is None:
-        runs = _runs_by_window(_dealt_by_key(ordinary, hot), tracking)
+        runs = _runs_by_window(ordinary, tracking, hot)
     else:
         outer, inner = _outer_and_inner_states(heavy, tracking)
-        runs = _runs_by_window(_dealt_by_key(ordinary.unionByName(outer), hot), tracking).unionByName(inner)
+        runs = _runs_by_window(ordinary.unionByName(outer), tracking, hot).unionByName(inner)
     carried = ["_carried.*"] if tracking.carried else []
     return runs.select(*tracking.keys, START, END, "_state.*", *carried)
 
@@ -95,13 +97,35 @@ def _dealt_by_key(rows: DataFrame, hot: HotKeys) -> DataFrame:
     return rows.repartition(cores * ceil(tasks / cores), *hot.keys) if tasks > 1 else rows
 
 
-def _runs_by_window(rows: DataFrame, tracking: Tracking) -> DataFrame:
+def _carried_to_json(rows: DataFrame, tracking: Tracking) -> DataFrame:
+    """Move the carried columns into `_json`. In a struct even one letter takes 16 bytes to shuffle and sort.
+
+    JSON turns invalid UTF-8 into replacement characters, so a row that shows any keeps its struct as well.
+    """
+    texts = F.array(*(F.col("_carried")[name].cast("string") for name in tracking.carried))
+    if_altered = F.when(F.col("_json").contains("\N{REPLACEMENT CHARACTER}"), F.col("_carried"))
+    return rows.withColumn("_json", F.to_json(texts)).withColumn("_carried", if_altered)
+
+
+def _carried_from_json(rows: DataFrame) -> DataFrame:
+    texts = F.from_json("_json", "array<string>", {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)})
+    fields = enumerate(rows.schema["_carried"].dataType)
+    parsed = F.struct(*(F.col("_texts")[place].cast(field.dataType).alias(field.name) for place, field in fields))
+    return rows.withColumn("_texts", texts).withColumn("_carried", F.coalesce("_carried", parsed))
+
+
+def _runs_by_window(rows: DataFrame, tracking: Tracking, hot: HotKeys) -> DataFrame:
+    as_json = tracking.carried and all(field.dataType in _EXACT_AS_TEXT for field in rows.schema["_carried"].dataType)
+    rows = _dealt_by_key(_carried_to_json(rows, tracking) if as_json else rows, hot)
     timeline = Window.partitionBy(*tracking.keys).orderBy(START, "_state")
     flagged = rows.withColumn("_changed", ~F.col("_state").eqNullSafe(F.lag("_state").over(timeline)))
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = flagged.withColumn("_run", F.sum(F.col("_changed").cast("int")).over(so_far))
     run = [*tracking.keys, "_run", "_state"]
-    variants = numbered.groupBy(*run, "_carried").agg(*_span())
+    if as_json:
+        variants = _carried_from_json(numbered.groupBy(*run, "_json", "_carried").agg(*_span()))
+    else:
+        variants = numbered.groupBy(*run, "_carried").agg(*_span())
     return variants.groupBy(*run).agg(*_span(), _least_carried(tracking)).drop("_run")
 
 

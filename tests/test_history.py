@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from platbook.operators.history import Tracking, collapse_runs, quarterly_presence, update_runs
 from platbook.schemas import CARRIED_COLUMNS, SNAPSHOTS, STATE_COLUMNS, WHOLE
 from platbook.transforms.addresses import state_history, unique_addresses
-from tests.support import assert_same_rows, frame, quarter, rows_of
+from tests.support import assert_same_rows, frame, plan_of, quarter, rows_of
 
 SCHEMA = "key long, start_date date, end_date date, flag string, stop long, note string"
 TRACKING = Tracking(["key"], ["flag", "stop"], ["note"])
@@ -81,6 +81,22 @@ def test_runs_equal_plain_run_length_encoding(any_spark):
     assert_same_rows(collapse_runs(frame(any_spark, SCHEMA, rows), TRACKING), plain_runs(rows))
 
 
+def test_carried_columns_cross_the_shuffle_as_one_text(spark):
+    plan = plan_of(collapse_runs(frame(spark, SCHEMA, random_rows(1, [2000])), TRACKING))
+    assert "_json#" in plan.split("Exchange")[1]
+
+
+def test_odd_carried_values_come_back_unchanged(spark):
+    # These texts are made up for the test, and the last two are invalid UTF-8 on purpose.
+    texts = [None, b"", b" ", b"null", b'","\\\n\x00', "é𝄞\ufffd".encode(), b"\xe9", b"\xed\xa0\x80"]
+    numbers, period = [None, 0, -(2**63), 2**63 - 1] * 2, quarter(2022, 1).values()
+    rows = [(key or None, *period, None, *carried) for key, carried in enumerate(zip(numbers, texts))]
+    raw = frame(spark, SCHEMA.replace("note string", "note binary"), rows * 2)
+    table = raw.withColumn("note", F.col("note").cast("string"))
+    runs = collapse_runs(table, Tracking(["key"], ["flag"], ["stop", "note"]))
+    assert_same_rows(runs.withColumn("note", F.col("note").cast("binary")), rows)
+
+
 def test_later_quarters_extend_runs_without_the_old_snapshots(any_spark):
     old, new = random_rows(2, range(2000, 2015)), random_rows(3, range(2015, 2024))
     runs = frame(any_spark, SCHEMA, plain_runs(old))
